@@ -1,0 +1,17 @@
+"""The labels that reports show in place of a missing or a summed-over attribute."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+UNKNOWN = "unknown"
+ALL = "all"
+
+
+def or_unknown(name: str) -> Column:
+    """The column under its own name, with ``unknown`` for null."""
+    return F.coalesce(name, F.lit(UNKNOWN)).alias(name)
+
+
+def or_all(name: str) -> Column:
+    """A cube's dimension under its own name, with ``all`` on its subtotals."""
+    return F.coalesce(name, F.lit(ALL)).alias(name)
