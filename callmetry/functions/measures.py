@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from callmetry.functions.aggregates import or_zero, stable_sum
 
 # The scale on which customers rate a call.
-LOWEST_SCORE = 1.0
-HIGHEST_SCORE = 5.0
+LOWEST_SCORE = 1
+HIGHEST_SCORE = 5
 
 
 def is_failure() -> Column:
@@ -15,6 +15,11 @@ def is_failure() -> Column:
     return F.col("is_success") == 0
 
 
+def is_on_scale() -> Column:
+    """Whether a call's score lies on the scale; null for an unrated call."""
+    return F.col("csat_score").between(LOWEST_SCORE, HIGHEST_SCORE)
+
+
 def calls() -> Column:
     """The number of rows, as ``calls``."""
     return F.count("*").alias("calls")

@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callmetry.functions.measures import HIGHEST_SCORE, LOWEST_SCORE
+from callmetry.functions.measures import is_on_scale
 from callmetry.sources.warehouse import Warehouse
 
 CLEAN_TABLE = "inference_logs_clean"
@@ -57,6 +57,6 @@ def _breaches() -> dict[str, Column]:
         "unknown_model": F.isnotnull("model") & F.isnull("_in_catalog"),
         "negative_measure": reduce(or_, (F.col(name) < 0 for name in _MEASURES)),
         "token_mismatch": ~tokens_missing & ~tokens_add_up,
-        "csat_range": ~F.col("csat_score").between(LOWEST_SCORE, HIGHEST_SCORE),
+        "csat_range": ~is_on_scale(),
         "flag_mismatch": ~F.col("is_success").eqNullSafe(F.isnull("error_type").cast("long")),
     }

@@ -35,6 +35,16 @@ class Assumptions:
     fallback_uplift: float = 0.3
     fallback_uplift_others: float = 0.05
 
+    def routing(self) -> Column:
+        """The points that faster routing adds, given a customer's ``avg_csat``."""
+        unhappy = F.col("avg_csat") < self.low_csat
+        return F.when(unhappy, self.routing_uplift).otherwise(self.routing_uplift_others)
+
+    def fallback(self) -> Column:
+        """The points that a fallback model adds, given a customer's ``error_rate``."""
+        error_prone = F.col("error_rate") > self.high_error_rate
+        return F.when(error_prone, self.fallback_uplift).otherwise(self.fallback_uplift_others)
+
 
 def score_customers(customers: DataFrame, assumed: Assumptions = Assumptions()) -> DataFrame:
     """Add ``baseline_csat``, ``improved_csat`` and ``csat_lift_pct`` to the customer table.
@@ -42,15 +52,11 @@ def score_customers(customers: DataFrame, assumed: Assumptions = Assumptions())
     An unknown score or error rate earns the smaller uplift, and so does a table that has no
     ``error_rate`` column at all.
     """
-    error_rate = F.col("error_rate") if "error_rate" in customers.columns else F.lit(None)
-    unhappy = F.col("avg_csat") < assumed.low_csat
-    error_prone = error_rate > assumed.high_error_rate
-    routing = F.when(unhappy, assumed.routing_uplift).otherwise(assumed.routing_uplift_others)
-    fallback = F.when(error_prone, assumed.fallback_uplift).otherwise(
-        assumed.fallback_uplift_others
-    )
+    has_error_rate = "error_rate" in customers.columns
+    fallback = assumed.fallback() if has_error_rate else assumed.fallback_uplift_others
     baseline = F.coalesce("avg_csat", F.lit(assumed.unrated_csat))
-    improved = round_half_even(F.least(baseline + routing + fallback, F.lit(HIGHEST_SCORE)), 3)
+    capped = F.least(baseline + assumed.routing() + fallback, F.lit(HIGHEST_SCORE))
+    improved = round_half_even(capped, 3)
     return customers.withColumns(
         {
             "baseline_csat": baseline,

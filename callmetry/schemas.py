@@ -77,7 +77,7 @@ PROFILE_UPDATES = StructType(
 
 CSV_LINES = schema_of(file_name=STRING, line_no=LONG, line_text=STRING)
 
-# The labels that the service writes into a call's use_case and error_type.
+# The labels that the service writes into a call's use_case and error_type, and a profile's plan.
 USE_CASES = (
     "chat",
     "summarisation",
@@ -88,3 +88,4 @@ USE_CASES = (
     "translation",
 )
 ERROR_TYPES = ("timeout", "rate_limit", "context_length", "server_error")
+PLANS = ("free_tier", "starter", "growth", "enterprise")
