@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callmetry.functions import measures
-from callmetry.functions.aggregates import add_up, or_zero, stable_sum
+from callmetry.functions.aggregates import add_up, stable_sum
 from callmetry.functions.calendar import day_of, month_number, month_of, slot_of
-from callmetry.functions.labels import or_all, or_unknown
+from callmetry.functions.nulls import or_all, or_unknown, or_zero, present
 from callmetry.functions.numbers import percent
 from callmetry.operators.deduplication import distinct_calls
 from callmetry.operators.ranking import most_frequent
@@ -102,7 +102,7 @@ def rolling_active_customers(logs: DataFrame, spans: Sequence[int] = (1, 7, 30))
 
 def cohort_retention(logs: DataFrame, profiles: DataFrame) -> DataFrame:
     """The share of each sign-up month's customers who make calls in that and each later month."""
-    members = profiles.dropna(subset="signup_date").select(
+    members = profiles.where(present("signup_date")).select(
         "customer_id", month_of("signup_date").alias("cohort_month")
     )
     sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
@@ -153,7 +153,7 @@ def favourite_model_migration(logs: DataFrame) -> DataFrame:
     Those who stay with their model count as a move from it to itself.
     """
     favourites = (
-        _dated_by_customer(logs.dropna(subset="model"))
+        _dated_by_customer(logs.where(present("model")))
         .groupBy("customer_id", month_of("timestamp").alias("month"), "model")
         .agg(measures.calls(), F.min("log_id").alias("first_log_id"))
         .repartition("customer_id")
@@ -165,7 +165,7 @@ def favourite_model_migration(logs: DataFrame) -> DataFrame:
     leavers = F.sum("customers").over(Window.partitionBy("month", "from_model"))
     return (
         favourites.withColumn("from_model", F.when(adjacent, F.lag("to_model").over(by_month)))
-        .dropna(subset="from_model")
+        .where(present("from_model"))
         .groupBy("month", "from_model", "to_model")
         .agg(F.count("*").alias("customers"))
         .withColumn("share_pct", percent("customers", leavers))
@@ -199,4 +199,4 @@ def segment_usage_cube(logs: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _dated_by_customer(logs: DataFrame) -> DataFrame:
-    return logs.dropna(subset=["customer_id", "timestamp"])
+    return logs.where(present("customer_id", "timestamp"))

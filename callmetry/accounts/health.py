@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callmetry.curated.calls import list_price
+from callmetry.curated.model_metrics import dated_rows
 from callmetry.functions import measures
-from callmetry.functions.aggregates import or_zero, stable_mean
+from callmetry.functions.aggregates import stable_mean
 from callmetry.functions.calendar import day_of, week_of
-from callmetry.functions.labels import or_unknown
+from callmetry.functions.nulls import is_true, or_unknown, or_zero, present
 from callmetry.functions.numbers import percent
 from callmetry.reports.whatif import HIGH_ERROR_RATE, LOW_CSAT
 
@@ -20,14 +21,15 @@ from callmetry.reports.whatif import HIGH_ERROR_RATE, LOW_CSAT
 OUTREACH_DAYS = 7
 OUTREACH_CSAT = 3.0
 
-# The use cases in which somebody is waiting for the answer.
+# The use cases in which somebody is waiting for the answer, and how many models count as fast.
 LATENCY_SENSITIVE = ("code_gen", "qa")
+FAST_MODELS = 2
 
 
 def customer_days(logs: DataFrame) -> DataFrame:
     """Calls and the parts of the mean score for each customer and active day."""
     return (
-        logs.dropna(subset=["customer_id", "timestamp"])
+        logs.where(present("customer_id", "timestamp"))
         .groupBy("customer_id", day_of("timestamp").alias("date"))
         .agg(measures.calls(), *measures.csat_parts())
     )
@@ -46,12 +48,12 @@ def low_csat_outreach(logs: DataFrame, threshold: float = OUTREACH_CSAT) -> Data
         F.sum("calls").over(week).alias("calls_7d"),
         F.try_divide(F.sum("csat_sum").over(week), F.sum("ratings").over(week)).alias("csat_7d"),
     )
-    return rolling.withColumn("needs_outreach", (F.col("csat_7d") < threshold).eqNullSafe(True))
+    return rolling.withColumn("needs_outreach", is_true(F.col("csat_7d") < threshold))
 
 
 def weekly_account_report(logs: DataFrame, profiles: DataFrame) -> DataFrame:
     """How each model served each profiled customer by week, against last week and all callers."""
-    rows = logs.dropna(subset=["timestamp", "model"]).withColumn("week_start", week_of("timestamp"))
+    rows = dated_rows(logs).withColumn("week_start", week_of("date"))
     everyone = rows.groupBy("week_start", "model").agg(F.avg("csat_score").alias("model_csat"))
     accounts = rows.groupBy("customer_id", "week_start", "model").agg(
         measures.calls(),
@@ -97,13 +99,15 @@ def routing_candidates(
 ) -> DataFrame:
     """Unhappy customers' latency-sensitive traffic on slow models, and where to route it.
 
-    A use case's target is the one of the :func:`fastest_models` that all callers rate best on it.
+    The fast models are those with the lowest nominal latency. A use case's target is the one
+    among them that all callers rate best on it.
     """
-    fast = fastest_models(catalog)
+    fast = catalog.orderBy("avg_latency_ms", "model").limit(FAST_MODELS)
+    fast_flags = F.broadcast(fast.select("model", F.lit(True).alias("is_fast")))
     is_candidate = F.isnotnull("model") & F.isnull("is_fast") & F.col("use_case").isin(*use_cases)
     traffic = (
-        logs.dropna(subset="customer_id")
-        .join(fast.select("model", F.lit(True).alias("is_fast")), "model", "left")
+        logs.where(present("customer_id"))
+        .join(fast_flags, "model", "left")
         .groupBy("customer_id", F.when(is_candidate, F.col("use_case")).alias("use_case"))
         .agg(
             measures.calls(),
@@ -132,11 +136,6 @@ def routing_candidates(
     )
 
 
-def fastest_models(catalog: DataFrame, count: int = 2) -> DataFrame:
-    """The ``count`` catalogue models with the lowest nominal latency."""
-    return catalog.orderBy("avg_latency_ms", "model").limit(count)
-
-
 def _routing_targets(logs: DataFrame, fast: DataFrame, use_cases: Sequence[str]) -> DataFrame:
     scores = (
         logs.where(F.col("use_case").isin(*use_cases))

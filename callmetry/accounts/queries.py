@@ -16,7 +16,7 @@ def monthly_billing_lines(
 ) -> DataFrame:
     """Store, by month, what each customer was charged per model beside the list price."""
     lines = billing.billing_lines(read_logs(spark, data_dir), read_catalog(spark, data_dir))
-    return Warehouse.at(spark, output_dir).overwrite("billing_lines", lines, partition_by="month")
+    return Warehouse.at(spark, output_dir).publish("billing_lines", lines, partition_by="month")
 
 
 def budget_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,13 +29,18 @@ def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.spend_concentration(read_logs(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, split by new, returned, growing, fading and lost accounts."""
+    return billing.revenue_bridge(read_logs(spark, data_dir))
+
+
 def customer_plan_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every version of each customer's plan and budget with the period in which it held."""
     updates = read_input(spark, data_dir, "profile_updates")
     history = subscriptions.plan_history(read_profiles(spark, data_dir), updates)
-    return Warehouse.at(spark, output_dir).overwrite("dim_customer_plan_history", history)
+    return Warehouse.at(spark, output_dir).publish("dim_customer_plan_history", history)
 
 
 def spend_by_plan_at_call_time(spark: SparkSession, data_dir: str) -> DataFrame:

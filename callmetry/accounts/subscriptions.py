@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from callmetry.functions import measures
 from callmetry.functions.aggregates import stable_sum
 from callmetry.functions.calendar import month_of
-from callmetry.functions.labels import or_unknown
+from callmetry.functions.nulls import or_unknown, present
 from callmetry.maintenance.change_feeds import is_deletion
 from callmetry.operators import scans
 from callmetry.operators.deduplication import distinct_calls, latest_per_key
+from callmetry.operators.lookups import computed_lookup
 from callmetry.sources.scratch import materialize
 
 _CUSTOMER = ["customer_id"]
@@ -54,16 +55,15 @@ def spend_by_plan(logs: DataFrame, profiles: DataFrame, updates: DataFrame) -> D
     is carried forward, so a customer's calls are never multiplied by that customer's updates.
     """
     plans = _states(profiles, updates).select("customer_id", "at", "terms.plan")
-    timeline = materialize(
-        _usage_between_updates(logs, updates)
-        .unionByName(plans.withColumn("plan", or_unknown("plan")), allowMissingColumns=True)
-        .withColumn(scans.BLOCK, month_of("at"))
+    timeline = _usage_between_updates(logs, updates).unionByName(
+        plans.withColumn("plan", or_unknown("plan")), allowMissingColumns=True
     )
     # Nulls sort first: the profile before all updates, and an update before calls of its moment.
     order = ["at", "calls"]
+    blocks = scans.with_even_blocks(timeline, _CUSTOMER, order)
     return (
-        scans.scan(timeline, _CUSTOMER, order, plan=scans.last_known(F.col("plan")))
-        .dropna(subset="calls")
+        scans.scan(blocks, _CUSTOMER, order, plan=scans.last_known(F.col("plan")))
+        .where(present("calls"))
         .groupBy(month_of("at").alias("month"), or_unknown("plan"))
         .agg(
             F.sum("calls").alias("calls"),
@@ -92,7 +92,7 @@ def _usage_between_updates(logs: DataFrame, updates: DataFrame) -> DataFrame:
     Most months of a customer have no update, and their calls shrink to one row. Only calls that
     lie between two updates of the same month keep their own time.
     """
-    updated_months = materialize(
+    updated_months = computed_lookup(
         updates.groupBy("customer_id", month_of("changed_at").alias("month")).agg(
             F.min("changed_at").alias("first_update"), F.max("changed_at").alias("last_update")
         )
@@ -101,7 +101,7 @@ def _usage_between_updates(logs: DataFrame, updates: DataFrame) -> DataFrame:
         F.col("timestamp") >= F.col("first_update"), F.least("timestamp", "last_update")
     ).otherwise(F.col("month").cast("timestamp_ntz"))
     return (
-        distinct_calls(logs.dropna(subset="timestamp"), "customer_id", "timestamp", "cost_usd")
+        distinct_calls(logs.where(present("timestamp")), "customer_id", "timestamp", "cost_usd")
         .withColumn("month", month_of("timestamp"))
         .join(updated_months, ["customer_id", "month"], "left")
         .groupBy("customer_id", moment.alias("at"))

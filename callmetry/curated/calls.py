@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from callmetry.functions.calendar import day_of
 from callmetry.functions.numbers import classify, round_half_even
 from callmetry.operators.deduplication import distinct_calls
+from callmetry.operators.lookups import broadcast_if_small
 
 # The inclusive upper edge of each class: dollars per call, and milliseconds.
 COST_BUCKETS = {"micro": 0.001, "low": 0.01, "medium": 0.1, "high": math.inf}
@@ -29,6 +30,11 @@ def token_efficiency() -> Column:
     return F.try_divide("output_tokens", "total_tokens")
 
 
+def with_list_rate(calls: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add the model's ``cost_per_1k``, which is null for a model outside the catalogue."""
+    return calls.join(broadcast_if_small(catalog.select("model", "cost_per_1k")), "model", "left")
+
+
 def list_price(tokens: Column) -> Column:
     """What ``tokens`` cost at the rate in the row's ``cost_per_1k``."""
     return F.col("cost_per_1k") * tokens / 1000
@@ -63,7 +69,7 @@ def price_calls(logs: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("error_type").isNull().cast("long").alias("is_success"),
         F.col("cost_usd").alias("logged_cost_usd"),
     )
-    return calls.join(catalog.select("model", "cost_per_1k"), "model", "left").select(
+    return with_list_rate(calls, catalog).select(
         "log_id",
         "model",
         "total_tokens",

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callmetry.functions import measures
-from callmetry.functions.aggregates import add_up, or_zero, stable_sum
+from callmetry.functions.aggregates import add_up, stable_sum
+from callmetry.functions.nulls import or_zero, present
 from callmetry.functions.numbers import round_half_even
 from callmetry.operators.ranking import most_frequent
 
@@ -19,7 +20,7 @@ TALLY_KEYS = ("customer_id", "model", "use_case")
 def usage_tallies(logs: DataFrame) -> DataFrame:
     """Counts, sums and the first ``log_id`` per customer, model and use case."""
     return (
-        logs.dropna(subset="customer_id")
+        logs.where(present("customer_id"))
         .groupBy(*TALLY_KEYS)
         .agg(
             F.min("log_id").alias("first_log_id"),

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from callmetry import schemas
 from callmetry.functions import measures
-from callmetry.functions.aggregates import or_zero, stable_mean, stable_sum
+from callmetry.functions.aggregates import stable_mean, stable_sum
 from callmetry.functions.calendar import day_of
+from callmetry.functions.nulls import or_zero, present
 from callmetry.functions.numbers import percent, round_half_even
 from callmetry.operators.percentiles import aggregate_with_percentile
 
@@ -43,7 +44,7 @@ METRIC_INPUTS = (
 
 def dated_rows(logs: DataFrame) -> DataFrame:
     """The log rows that belong to a day and a model, with that day as ``date``."""
-    return logs.dropna(subset=["timestamp", "model"]).withColumn("date", day_of("timestamp"))
+    return logs.where(present("timestamp", "model")).withColumn("date", day_of("timestamp"))
 
 
 def call_totals() -> list[Column]:
@@ -122,4 +123,4 @@ def usecase_performance(logs: DataFrame) -> DataFrame:
     }
     rounded = [round_half_even(mean, 4).alias(name) for name, mean in means.items()]
     keys = ["use_case", "model"]
-    return logs.dropna(subset=keys).groupBy(*keys).agg(measures.calls(), *rounded)
+    return logs.where(present(*keys)).groupBy(*keys).agg(measures.calls(), *rounded)

@@ -32,7 +32,7 @@ def daily_model_metrics(
 ) -> DataFrame:
     """Store the fact table of how each model performed on each day."""
     facts = model_metrics.daily_model_metrics(read_logs(spark, data_dir))
-    return Warehouse.at(spark, output_dir).overwrite(DAILY_METRICS_TABLE, facts)
+    return Warehouse.at(spark, output_dir).publish(DAILY_METRICS_TABLE, facts)
 
 
 def weekly_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +45,13 @@ def usecase_performance(
 ) -> DataFrame:
     """Store the fact table of how each model performs on each use case."""
     facts = model_metrics.usecase_performance(read_logs(spark, data_dir))
-    return Warehouse.at(spark, output_dir).overwrite(USECASE_PERFORMANCE_TABLE, facts)
+    return Warehouse.at(spark, output_dir).publish(USECASE_PERFORMANCE_TABLE, facts)
 
 
 def customer_usage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the customer table: every profile with its usage and favourites."""
     usage = customers.customer_usage(read_logs(spark, data_dir), read_profiles(spark, data_dir))
-    return Warehouse.at(spark, output_dir).overwrite(CUSTOMER_USAGE_TABLE, usage)
+    return Warehouse.at(spark, output_dir).publish(CUSTOMER_USAGE_TABLE, usage)
 
 
 def usage_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from callmetry.curated.model_metrics import dated_rows
-from callmetry.functions.aggregates import or_zero, stable_sum
+from callmetry.functions.aggregates import stable_sum
+from callmetry.functions.nulls import or_zero, present
 from callmetry.operators.ranges import LONGEST_RANGE, range_totals
 
 
@@ -110,7 +111,7 @@ def _schedule(experiments: DataFrame) -> DataFrame:
     # The longest range exceeds the whole calendar, so no length is cut short in effect.
     end = start + F.least("duration_days", F.lit(LONGEST_RANGE))
     return (
-        experiments.dropna(subset=["model", "start_date"])
+        experiments.where(present("model", "start_date"))
         .where(F.col("duration_days") > 0)
         .select("experiment_id", "model", "metric", start.alias("start"), end.alias("end"))
     )

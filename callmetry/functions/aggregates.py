@@ -10,11 +10,6 @@ from callmetry.functions.numbers import as_column, shift_decimals
 _EXACT_PLACES = 6
 
 
-def or_zero(value: Column | str) -> Column:
-    """Zero in place of null, as for a sum of nothing."""
-    return F.coalesce(value, F.lit(0))
-
-
 def stable_sum(value: Column | str) -> Column:
     """A sum of doubles that does not depend on row order or partitioning.
 

@@ -4,7 +4,8 @@
 move the hour that daylight saving skips. Nothing here does.
 """
 
-from datetime import timedelta
+from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +24,13 @@ def day_of(time: Column | str) -> Column:
     return as_column(time).cast("date")
 
 
+def is_on(time: Column | str, days: Collection[date]) -> Column:
+    """Whether a time falls on one of the days; an unbroken run of days is tested as a range."""
+    if days and (max(days) - min(days)).days < len(set(days)):
+        return day_of(time).between(min(days), max(days))
+    return day_of(time).isin(sorted(days))
+
+
 def week_of(time: Column | str) -> Column:
     """The Monday that starts the week."""
     return F.trunc(day_of(time), "week")

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from callmetry.functions.aggregates import or_zero, stable_sum
+from callmetry.functions.aggregates import stable_sum
+from callmetry.functions.nulls import or_zero
 
 # The scale on which customers rate a call.
 LOWEST_SCORE = 1

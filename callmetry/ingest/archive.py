@@ -1,7 +1,5 @@
 """The log archive: every call once, in a table partitioned by day."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,9 +34,9 @@ class LogArchive:
         """Replace the whole archive with the distinct rows of ``logs``."""
         self._warehouse.overwrite(_TABLE, _filed(logs), LOG_DAY)
 
-    def reload_days(self, logs: DataFrame, days: Collection[str]) -> None:
-        """Replace the given days with their rows in ``logs``; no other day's files are touched."""
-        self._warehouse.replace_partitions(_TABLE, _filed(logs), LOG_DAY, days)
+    def reload_days(self, logs: DataFrame) -> None:
+        """Replace each day that ``logs`` delivers anew; no other day's files are touched."""
+        self._warehouse.replace_partitions(_TABLE, _filed(logs), LOG_DAY)
 
     def add_new(self, logs: DataFrame) -> None:
         """Append the rows that are not archived yet, reading only the days they fall on.

@@ -13,15 +13,20 @@ from callmetry.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of delivery: the table that it fills and the declared schema of its lines."""
+    """A kind of delivery: the input that it supplies and the declared schema of its lines."""
 
-    table: str
+    name: str
     schema: StructType
 
+    @property
+    def table(self) -> str:
+        """The table of typed records, named so that its folder can serve as a data folder."""
+        return f"{self.name}.parquet"
+
     @property
     def quarantine(self) -> str:
         """The table of rejected lines, with their file, line number, text and reason."""
-        return f"{self.table}_rejected_lines"
+        return f"{self.name}_rejected_lines"
 
 
 LOG_FEED = Feed("inference_logs", schemas.INFERENCE_LOGS)
@@ -59,4 +64,4 @@ def audit_log_files(lines: DataFrame) -> DataFrame:
 
 def _store(delivery: csv_lines.Delivery, feed: Feed, warehouse: Warehouse) -> DataFrame:
     warehouse.overwrite(feed.quarantine, delivery.rejected)
-    return warehouse.overwrite(feed.table, delivery.accepted)
+    return warehouse.publish(feed.table, delivery.accepted)

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callmetry.functions.measures import is_on_scale
+from callmetry.functions.nulls import is_true, present
+from callmetry.operators.lookups import broadcast_if_small
 from callmetry.sources.warehouse import Warehouse
 
 CLEAN_TABLE = "inference_logs_clean"
@@ -21,8 +23,8 @@ def split_by_rules(logs: DataFrame, catalog: DataFrame) -> tuple[DataFrame, Data
     """Return the rows that break no rule, and the others with their ``broken_rules``."""
     breaches = _breaches()
     known = catalog.select("model", F.lit(True).alias("_in_catalog"))
-    rows = logs.join(known, "model", "left")
-    breaks_any = reduce(or_, breaches.values()).eqNullSafe(True)
+    rows = logs.join(broadcast_if_small(known), "model", "left")
+    breaks_any = is_true(reduce(or_, breaches.values()))
     broken = F.array_compact(F.array(*(F.when(test, rule) for rule, test in breaches.items())))
     return (
         rows.where(~breaks_any).select(*logs.columns),
@@ -36,8 +38,8 @@ def validate_logs(logs: DataFrame, catalog: DataFrame, warehouse: Warehouse) ->
     A row may break several rules; ``any_rule`` counts it once.
     """
     clean, faulty = split_by_rules(logs, catalog)
-    stored = warehouse.overwrite(QUARANTINE_TABLE, faulty).unionByName(
-        warehouse.overwrite(CLEAN_TABLE, clean), allowMissingColumns=True
+    stored = warehouse.publish(QUARANTINE_TABLE, faulty).unionByName(
+        warehouse.publish(CLEAN_TABLE, clean), allowMissingColumns=True
     )
     counts = stored.agg(
         F.count("*").alias("checked"),
@@ -50,13 +52,12 @@ def validate_logs(logs: DataFrame, catalog: DataFrame, warehouse: Warehouse) ->
 
 def _breaches() -> dict[str, Column]:
     """Each rule's name, and a condition that is true for the rows that break it."""
-    tokens_missing = reduce(or_, map(F.isnull, _TOKEN_COUNTS))
     tokens_add_up = F.col("total_tokens").eqNullSafe(F.try_add("input_tokens", "output_tokens"))
     return {
-        "missing_key": reduce(or_, map(F.isnull, _KEYS)),
+        "missing_key": ~present(*_KEYS),
         "unknown_model": F.isnotnull("model") & F.isnull("_in_catalog"),
         "negative_measure": reduce(or_, (F.col(name) < 0 for name in _MEASURES)),
-        "token_mismatch": ~tokens_missing & ~tokens_add_up,
+        "token_mismatch": present(*_TOKEN_COUNTS) & ~tokens_add_up,
         "csat_range": ~is_on_scale(),
         "flag_mismatch": ~F.col("is_success").eqNullSafe(F.isnull("error_type").cast("long")),
     }

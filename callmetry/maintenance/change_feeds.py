@@ -11,7 +11,7 @@ from callmetry import schemas
 from callmetry.functions.calendar import day_of
 from callmetry.operators.deduplication import latest_per_key
 from callmetry.sources.batch_tables import UpsertTable
-from callmetry.sources.warehouse import Warehouse, partition_values
+from callmetry.sources.warehouse import Warehouse
 
 NamedBatches = Iterator[tuple[str, DataFrame]]
 
@@ -54,8 +54,8 @@ class RevisedTable:
     def initialise(self, records: DataFrame) -> None:
         """Start a new table with one row per key, each older than any change."""
         unversioned = {field.name: F.lit(None).cast(field.dataType) for field in self._feed.version}
-        present = records.withColumns({**unversioned, "is_deleted": F.lit(0).cast("long")})
-        self._table.initialise(present)
+        existing = records.withColumns({**unversioned, "is_deleted": F.lit(0).cast("long")})
+        self._table.initialise(existing)
 
     def apply(self, batch: str, changes: DataFrame) -> DataFrame:
         """Apply a batch, once, and return the changes that took effect, deletions included."""
@@ -80,9 +80,12 @@ def is_deletion() -> Column:
 
 
 def daily_batches(changes: DataFrame, time: str) -> NamedBatches:
-    """Cut a backlog of whole days into one batch per day, earliest first, named for the day."""
-    for day in partition_values(changes, day_of(time)):
-        yield day.isoformat(), changes.where(day_of(time) == day)
+    """Cut a backlog into one batch per day, earliest first.
+
+    A batch is named for its day and size, so a day that has grown since is applied again.
+    """
+    for day, size in sorted(changes.groupBy(day_of(time)).count().collect()):
+        yield f"{day}+{size}", changes.where(day_of(time) == day)
 
 
 def id_range_batches(changes: DataFrame, number: str, count: int) -> NamedBatches:

@@ -35,6 +35,10 @@ class IncrementalUsage:
         self._usage.upsert(batch, usage_from_tallies(their_tallies))
         return True
 
+    def callers(self) -> DataFrame:
+        """The stored usage of every caller."""
+        return self._usage.read()
+
     def read(self, profiles: DataFrame) -> DataFrame:
         """The given profiles with their stored usage, as in the customer table."""
-        return profiles_with_usage(profiles, self._usage.read())
+        return profiles_with_usage(profiles, self.callers())

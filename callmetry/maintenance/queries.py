@@ -46,6 +46,7 @@ def restate_daily_metrics(
     """Store the daily facts, then rewrite the days that late and corrected calls touch."""
     facts = RestatableFacts(Warehouse.at(spark, output_dir))
     logs = read_logs(spark, data_dir)
-    facts.rebuild(logs)
-    facts.restate(logs, read_input(spark, data_dir, "log_revisions"))
+    facts.initialise(logs)
+    revisions = read_input(spark, data_dir, "log_revisions")
+    facts.restate(f"{revisions.count()} revisions", logs, revisions)
     return facts.read()

@@ -7,57 +7,66 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callmetry import schemas
-from callmetry.curated.model_metrics import DAILY_METRICS, METRIC_INPUTS, daily_model_metrics
-from callmetry.functions.calendar import day_of
+from callmetry.curated.model_metrics import (
+    DAILY_KEYS,
+    DAILY_METRICS,
+    METRIC_INPUTS,
+    daily_model_metrics,
+)
+from callmetry.functions.calendar import day_of, is_on
 from callmetry.maintenance.change_feeds import is_deletion
 from callmetry.operators.deduplication import distinct_calls, latest_per_key
+from callmetry.operators.lookups import broadcast_if_small
+from callmetry.sources.batch_tables import UpsertTable
 from callmetry.sources.scratch import materialize
 from callmetry.sources.warehouse import Warehouse, partition_values
 
-_TABLE = "fact_daily_model_metrics_by_day"
 _SCHEMA = StructType([*DAILY_METRICS, *schemas.schema_of(restated=schemas.BOOLEAN)])
 
 
 class RestatableFacts:
-    """Daily model metrics that count each call once, partitioned by day.
+    """Daily model metrics that count each call once and can take corrections.
 
     A p95 cannot be adjusted by a difference, so a touched day is computed anew from its calls.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._warehouse = warehouse
+        self._facts = UpsertTable(warehouse, "restated_daily_metrics", _SCHEMA, DAILY_KEYS)
 
     def read(self) -> DataFrame:
         """The stored facts; ``restated`` marks those of days that revisions have touched."""
-        return self._warehouse.read(_TABLE, _SCHEMA)
+        return self._facts.read()
 
-    def rebuild(self, logs: DataFrame) -> None:
-        """Store the facts of the unrevised calls."""
-        facts = _facts(distinct_calls(logs, *METRIC_INPUTS), restated=False)
-        self._warehouse.overwrite(_TABLE, facts, "date")
+    def initialise(self, logs: DataFrame) -> None:
+        """Store the facts of the unrevised calls, unless an earlier run has done so."""
+        if not self._facts.exists():
+            self._facts.initialise(_facts_of(distinct_calls(logs, *METRIC_INPUTS), restated=False))
 
-    def restate(self, logs: DataFrame, revisions: DataFrame) -> list[date]:
-        """Apply ``revisions`` to the stored facts, given the calls ``logs`` that these stem from.
+    def restate(self, batch: str, logs: DataFrame, revisions: DataFrame) -> list[date]:
+        """Apply a batch of revisions, once, given the calls ``logs`` that the facts stem from.
 
         A day is touched if a revised call lay on it before or lies on it now; these days are
-        returned. A fact that has lost all its calls disappears. Nothing is computed from the
-        stored facts, so a stopped run is simply run again.
+        returned. All their facts change in one step, and those left without calls are removed.
         """
         changes = revisions.select("log_id", "revision_id", "is_deleted", *METRIC_INPUTS)
         deciding = materialize(latest_per_key(changes, ["log_id"], ["revision_id"]))
+        revised_ids = broadcast_if_small(deciding.select("log_id"))
         calls = logs.select("log_id", *METRIC_INPUTS)
-        replaced = calls.join(deciding, "log_id", "left_semi")
+        replaced = calls.join(revised_ids, "log_id", "left_semi")
         replacements = deciding.where(~is_deletion()).select(*calls.columns)
 
         days = partition_values(replaced.unionByName(replacements), day_of("timestamp"))
-        on_these_days = calls.where(day_of("timestamp").isin(days))
-        unrevised = on_these_days.distinct().join(deciding, "log_id", "left_anti")
-        facts = _facts(unrevised.unionByName(replacements), restated=True)
-        self._warehouse.replace_partitions(_TABLE, facts, "date", days)
+        on_these_days = calls.where(is_on("timestamp", days))
+        unrevised = on_these_days.distinct().join(revised_ids, "log_id", "left_anti")
+        facts = _facts_of(unrevised.unionByName(replacements), restated=True)
+
+        earlier = self.read().where(is_on("date", days)).select(*DAILY_KEYS)
+        new_and_gone = facts.join(earlier, list(DAILY_KEYS), "full")
+        self._facts.upsert(batch, new_and_gone, delete_if=F.isnull("total_calls"))
         return days
 
 
-def _facts(calls: DataFrame, restated: bool) -> DataFrame:
+def _facts_of(calls: DataFrame, restated: bool) -> DataFrame:
     # The p95 reads its input twice, and the shuffle that finds distinct calls should run once.
     facts = daily_model_metrics(materialize(calls.drop("log_id")))
     return facts.withColumn("restated", F.lit(restated))

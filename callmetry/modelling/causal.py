@@ -11,12 +11,11 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callmetry.accounts.health import LATENCY_SENSITIVE
+from callmetry.accounts.health import FAST_MODELS, LATENCY_SENSITIVE
 from callmetry.curated.customers import customer_usage
-from callmetry.functions.aggregates import or_zero
 from callmetry.functions.calendar import month_of
-from callmetry.functions.labels import or_all, or_unknown
 from callmetry.functions.measures import is_on_scale
+from callmetry.functions.nulls import or_all, or_unknown, or_zero, present
 from callmetry.operators.deduplication import distinct_calls
 from callmetry.reliability.errors import retry_outcomes
 from callmetry.reports.whatif import Assumptions
@@ -89,9 +88,8 @@ def _contrasts_by_customer(logs: DataFrame, fast_models: list[str]) -> DataFrame
     A stratum's difference is the mean score of its treated calls less that of its untreated
     ones. It weighs n1 * n0 / (n1 + n0), as in a regression with a fixed effect per stratum.
     """
-    usable = logs.dropna(subset=["customer_id", "timestamp", "model", "use_case"]).where(
-        is_on_scale() & F.col("is_success").isin(0, 1)
-    )
+    has_keys = present("customer_id", "timestamp", "model", "use_case")
+    usable = logs.where(has_keys & is_on_scale() & F.col("is_success").isin(0, 1))
     stratum = ["customer_id", "use_case", "month"]
     dated = usable.withColumn("month", month_of("timestamp"))
     calls = distinct_calls(dated, *stratum, "model", "is_success", "csat_score")
@@ -136,16 +134,14 @@ def _clustered_error() -> Column:
     return F.try_divide(F.sqrt(corrected), "weight")
 
 
-def _fastest_in_practice(logs: DataFrame, count: int = 2) -> list[str]:
+def _fastest_in_practice(logs: DataFrame) -> list[str]:
     """The established models whose successful calls have the lowest typical latency."""
-    timed = logs.dropna(subset="model").where(
-        (F.col("is_success") == 1) & (F.col("latency_ms") > 0)
-    )
+    timed = logs.where(present("model") & (F.col("is_success") == 1) & (F.col("latency_ms") > 0))
     models = timed.groupBy("model").agg(
         F.count("*").alias("calls"), F.avg(F.log("latency_ms")).alias("log_latency")
     )
     is_established = F.col("calls") >= _MIN_TRAFFIC_SHARE * timed.agg(F.count("*")).scalar()
-    fastest = models.where(is_established).orderBy("log_latency", "model").take(count)
+    fastest = models.where(is_established).orderBy("log_latency", "model").take(FAST_MODELS)
     return [row.model for row in fastest]
 
 

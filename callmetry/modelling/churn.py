@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callmetry.functions import measures
-from callmetry.functions.aggregates import or_zero
 from callmetry.functions.calendar import day_of
+from callmetry.functions.nulls import or_zero
 from callmetry.functions.numbers import clip
 from callmetry.modelling.logistic import fit_probability, plan_indicators
 from callmetry.sources.scratch import materialize

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from callmetry.curated.model_metrics import dated_rows
 from callmetry.functions import measures
-from callmetry.functions.aggregates import or_zero
+from callmetry.functions.nulls import or_zero
 from callmetry.modelling import TRAINING_END
 from callmetry.operators.deduplication import distinct_calls
+from callmetry.operators.lookups import broadcast_if_small
 from callmetry.sources.scratch import materialize
 
 # Each effect is the mean of what the earlier ones leave unexplained in its group of calls.
@@ -38,15 +39,16 @@ def expected_latency(logs: DataFrame, training_end: date = TRAINING_END) -> Data
         .agg(measures.calls(), F.sum(F.log("latency_ms")).alias("log_sum"))
     )
     mean_log = F.sum("log_sum") / F.sum("calls")
-    level = cells.agg(F.coalesce(mean_log, F.lit(math.log(_LATENCY_WITHOUT_TRAINING_MS))))
-    prediction = F.lit(level.first()[0])
+    level, cell_count = cells.agg(mean_log, F.count("*")).first()
+    prediction = F.lit(level if cell_count else math.log(_LATENCY_WITHOUT_TRAINING_MS))
 
     scored = calls.where(~is_training)
     for name, keys in _EFFECTS.items():
         group = Window.partitionBy(*keys)
         unexplained = F.sum(F.col("log_sum") - F.col("calls") * prediction).over(group)
         cells = cells.withColumn(name, unexplained / (F.sum("calls").over(group) + _PRIOR_CALLS))
-        scored = scored.join(cells.groupBy(*keys).agg(F.max(name).alias(name)), keys, "left")
+        effects = cells.groupBy(*keys).agg(F.max(name).alias(name))
+        scored = scored.join(broadcast_if_small(effects, cell_count), keys, "left")
         prediction += or_zero(name)
     return scored.select(
         "log_id", "model", "latency_ms", F.exp(prediction).alias("expected_latency_ms")

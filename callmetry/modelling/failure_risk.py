@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callmetry.functions import measures
-from callmetry.functions.aggregates import or_zero
 from callmetry.functions.calendar import HOUR, MINUTE, day_of, slot_of
+from callmetry.functions.nulls import or_zero, present
 from callmetry.functions.numbers import clip, round_half_even
 from callmetry.modelling import TRAINING_END
 from callmetry.modelling.logistic import fit_probability, plan_indicators
 from callmetry.operators.deduplication import distinct_calls
+from callmetry.operators.lookups import computed_lookup
 from callmetry.sources.scratch import materialize
 
 # A call sees its model's record up to the start of its own slot.
@@ -34,11 +35,11 @@ def failure_risk(
     past hour and the past six. The others are its long-run rate, the prompt's size and the plan.
     """
     columns = ("timestamp", "customer_id", "model", "input_tokens", "is_success")
-    calls = materialize(distinct_calls(logs.dropna(subset="timestamp"), *columns))
+    calls = materialize(distinct_calls(logs.where(present("timestamp")), *columns))
     calls = calls.withColumn("slot", slot_of("timestamp", _SLOT))
     features = _features()
     described = (
-        calls.join(materialize(_model_records(calls)), ["model", "slot"], "left")
+        calls.join(computed_lookup(_model_records(calls)), ["model", "slot"], "left")
         .join(profiles.select("customer_id", "plan"), "customer_id", "left")
         .withColumns(features)
     )

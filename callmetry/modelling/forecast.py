@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callmetry.curated.model_metrics import DAILY_KEYS, dated_rows
 from callmetry.functions import measures
-from callmetry.functions.aggregates import or_zero
+from callmetry.functions.nulls import or_zero, present
 from callmetry.sources.scratch import materialize
 
 
@@ -39,7 +39,7 @@ def volume_forecast(
     grid = (
         catalog.select("model", F.explode(days).alias("day"))
         .withColumn("date", F.date_add(end, day - (horizon_days - 1)))
-        .dropna(subset="date")
+        .where(present("date"))
         .join(counts, list(DAILY_KEYS), "left")
     )
 

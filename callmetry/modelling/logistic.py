@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callmetry.functions.aggregates import or_zero
+from callmetry.functions.nulls import or_zero
 from callmetry.schemas import PLANS
 
 _RIDGE_PENALTY = 1e-4

@@ -11,9 +11,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from callmetry.functions.aggregates import or_zero
 from callmetry.functions.calendar import day_of
 from callmetry.functions.measures import HIGHEST_SCORE, LOWEST_SCORE, is_on_scale
+from callmetry.functions.nulls import or_zero, present
 from callmetry.functions.numbers import clip
 from callmetry.modelling import TRAINING_END
 from callmetry.operators.deduplication import distinct_calls
@@ -140,7 +140,7 @@ def _raters(logs: DataFrame, catalog: DataFrame) -> tuple[range, DataFrame]:
     models = sorted(row.model for row in catalog.select("model").take(MAX_MODELS + 1))
     if len(models) > MAX_MODELS:
         raise ValueError(f"cannot compare a catalogue of more than {MAX_MODELS} models")
-    rated = logs.dropna(subset="customer_id").where(F.col("model").isin(models) & is_on_scale())
+    rated = logs.where(present("customer_id") & F.col("model").isin(models) & is_on_scale())
 
     def cell(slot: int, model: str | None) -> Column:
         score = F.when(F.col("model") == model, F.col("csat_score"))

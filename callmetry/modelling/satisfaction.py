@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callmetry.functions.measures import is_on_scale
+from callmetry.functions.nulls import present
 from callmetry.operators.deduplication import distinct_calls
 from callmetry.operators.least_squares import least_squares
 
 
 def csat_regression(logs: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each catalogue model, the points that a second, a failure and 1,000 tokens are worth."""
-    complete = logs.dropna(subset=["model", "latency_ms", "total_tokens"]).where(
-        is_on_scale() & F.col("is_success").isin(0, 1)
-    )
+    is_measured = present("model", "latency_ms", "total_tokens")
+    complete = logs.where(is_measured & is_on_scale() & F.col("is_success").isin(0, 1))
     calls = distinct_calls(
         complete, "model", "csat_score", "latency_ms", "is_success", "total_tokens"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callmetry.functions import measures
+from callmetry.functions.nulls import present
 from callmetry.operators.deduplication import distinct_calls
 from callmetry.schemas import USE_CASES
 from callmetry.sources.scratch import materialize
@@ -23,11 +24,8 @@ def customer_segments(logs: DataFrame, segments: int = 5, seed: int = 1) -> Data
 
     Returns each customer's ``calls``, ``segment`` and ``distance`` from the segment's centre.
     """
-    calls = distinct_calls(
-        logs.dropna(subset="customer_id").where(F.col("use_case").isin(*USE_CASES)),
-        "customer_id",
-        "use_case",
-    )
+    known = logs.where(present("customer_id") & F.col("use_case").isin(*USE_CASES))
+    calls = distinct_calls(known, "customer_id", "use_case")
     shares = [F.avg((F.col("use_case") == name).cast("int")).alias(name) for name in USE_CASES]
     points = materialize(calls.groupBy("customer_id").agg(measures.calls(), *shares))
     if points.isEmpty():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from callmetry.functions import measures
 from callmetry.functions.calendar import MINUTE, slot_of, week_of
-from callmetry.functions.labels import or_unknown
+from callmetry.functions.nulls import or_unknown, present
 from callmetry.operators.deduplication import distinct_calls
 from callmetry.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ def unusual_accounts(
         .join(profiles.select("customer_id", "plan"), "customer_id", "left")
         .withColumn("plan", or_unknown("plan"))
         .unpivot(["customer_id", "plan", "week_start", "calls"], list(SIGNALS), "signal", "value")
-        .dropna(subset="value")
+        .where(present("value"))
     )
     peer_group = ["plan", "week_start", "signal"]
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75])
@@ -71,7 +71,7 @@ def unusual_accounts(
 
 def _weekly_signals(logs: DataFrame) -> DataFrame:
     """Each customer's weeks; bursts (most calls in a minute) and prompt size are logarithms."""
-    dated = logs.dropna(subset=["customer_id", "timestamp"])
+    dated = logs.where(present("customer_id", "timestamp"))
     calls = distinct_calls(dated, "customer_id", "timestamp", "input_tokens", "is_success")
     log_tokens = F.log(F.when(F.col("input_tokens") > 0, F.col("input_tokens")))
     minutes = calls.groupBy(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callmetry.functions.aggregates import or_zero
+from callmetry.functions.nulls import or_zero, present
 
 
 def fill_cells(cells: DataFrame, keys: Sequence[str], index: str, size: int) -> DataFrame:
@@ -14,10 +14,10 @@ def fill_cells(cells: DataFrame, keys: Sequence[str], index: str, size: int) ->
     ``cells`` has at most one row per group and index. Added rows are null in the other columns.
     """
     others = [name for name in cells.columns if name not in (*keys, index)]
-    present = F.map_from_entries(F.collect_list(F.struct(index, F.struct(*others))))
+    by_index = F.map_from_entries(F.collect_list(F.struct(index, F.struct(*others))))
     return (
         cells.groupBy(*keys)
-        .agg(present.alias("_cells"))
+        .agg(by_index.alias("_cells"))
         .withColumn(index, F.explode(F.sequence(F.lit(0), F.lit(size - 1))))
         .withColumn("_cell", F.try_element_at("_cells", index))
         .select(*keys, index, "_cell.*")
@@ -51,7 +51,7 @@ def density_histogram(rows: DataFrame, series: str, value: str, bins: int) -> Da
         .otherwise(guess)
     )
     counts = (
-        rows.dropna(subset=value)
+        rows.where(present(value))
         .groupBy(series, value)
         .count()
         .withColumns(extent)

@@ -1,42 +1,69 @@
 """Find the row that follows each row closely in time."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callmetry.functions.calendar import epoch_micros, micros_in
+from callmetry.functions.calendar import epoch_micros, micros_in, slot_of
+from callmetry.functions.nulls import or_zero
 from callmetry.functions.numbers import floor_divide
+from callmetry.operators import scans
 
 _REACHES_PER_SLICE = 15
 
+# Any task can sort this many rows, however small a share of all rows it ought to get.
+_HARMLESS_ROWS = 100_000
 
-def with_next_within(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    tiebreak: str,
-    reach: timedelta,
-    value: Column,
-    name: str,
-) -> DataFrame:
-    """Add, as ``name``, the ``value`` of the group's next row if it is at most ``reach`` later.
 
-    Time is cut into slices, and each slice borrows the rows at the start of the next one. A task
-    therefore sorts one slice of a group and never the group's whole history, in one shuffle.
+@dataclass(frozen=True)
+class Timeline:
+    """Rows in groups of ``keys``, ordered by ``time`` and then by the unique ``tiebreak``.
+
+    Attributes:
+        reach: The longest time from a row to the next at which the two count as neighbours.
     """
-    distance = micros_in(reach)
-    width = distance * _REACHES_PER_SLICE
-    moment = F.col("_moment")
-    own_slice = floor_divide(moment, width)
-    slices_in_reach = F.sequence(floor_divide(moment - distance, width), own_slice)
-    in_order = Window.partitionBy(*keys, "_slice").orderBy(moment, tiebreak)
-    is_close = F.lead(moment).over(in_order) - moment <= distance
-    return (
-        rows.withColumn("_moment", epoch_micros(time))
-        .withColumn("_slice", F.explode(slices_in_reach))
-        .withColumn(name, F.when(is_close, F.lead(value).over(in_order)))
-        .where(F.col("_slice") == own_slice)
-        .drop("_moment", "_slice")
-    )
+
+    keys: Sequence[str]
+    time: str
+    tiebreak: str
+    reach: timedelta
+
+    def is_crowded(self, rows: DataFrame) -> bool:
+        """Whether some slice of time holds more rows than one task should sort."""
+        slices = rows.groupBy(slot_of(self.time, self.reach * _REACHES_PER_SLICE)).count()
+        largest, total = slices.agg(or_zero(F.max("count")), or_zero(F.sum("count"))).first()
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return largest > max(_HARMLESS_ROWS, total / tasks)
+
+    def with_next(self, rows: DataFrame, value: Column, name: str, *, crowded: bool) -> DataFrame:
+        """Add, as ``name``, the ``value`` of the group's next row if that is within reach.
+
+        No task sorts a whole group. Usually time is cut into slices, which takes one shuffle.
+        ``crowded`` rows are cut into even blocks instead, which costs more but splits any burst.
+        """
+        timed = rows.withColumn("_moment", epoch_micros(self.time))
+        follow = self._follow_in_blocks if crowded else self._follow_in_slices
+        followed = follow(timed, F.struct("_moment", value.alias("value")))
+        is_close = F.col("_next._moment") - F.col("_moment") <= micros_in(self.reach)
+        neighbour = F.when(is_close, F.col("_next.value"))
+        return followed.select(*rows.columns, neighbour.alias(name))
+
+    def _follow_in_slices(self, rows: DataFrame, row: Column) -> DataFrame:
+        """Each slice borrows the rows at the start of the next, so that its last has a follower."""
+        moment, reach = F.col("_moment"), micros_in(self.reach)
+        own_slice = floor_divide(moment, reach * _REACHES_PER_SLICE)
+        earliest_slice = floor_divide(moment - reach, reach * _REACHES_PER_SLICE)
+        in_order = Window.partitionBy(*self.keys, "_slice").orderBy(moment, self.tiebreak)
+        return (
+            rows.withColumn("_slice", F.explode(F.sequence(earliest_slice, own_slice)))
+            .withColumn("_next", F.lead(row).over(in_order))
+            .where(F.col("_slice") == own_slice)
+        )
+
+    def _follow_in_blocks(self, rows: DataFrame, row: Column) -> DataFrame:
+        order = ["_moment", self.tiebreak]
+        blocks = scans.with_even_blocks(rows, self.keys, order)
+        return scans.scan(blocks, self.keys, order, _next=scans.following(row))

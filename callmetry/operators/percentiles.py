@@ -7,18 +7,29 @@ hundred. Both passes combine on the map side, and the input itself is never shuf
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from callmetry.functions.aggregates import add_up
+from callmetry.functions.nulls import present
+from callmetry.operators.lookups import broadcast_if_small
 from callmetry.sources.scratch import materialize
 
 MAX_SORTED_VALUES = 1_000_000
 
 _BANDS_PER_LOG_UNIT = 16
 _BANDS_PER_BRACKET = 1024
-_BRACKET = ("_low", "_high", "_position", "_entries")
+_BRACKET = ("_low", "_high", "_position")
+
+
+class _Progress(NamedTuple):
+    """The stored groups, how many of their brackets are open and how many rows the widest holds."""
+
+    groups: DataFrame
+    open_brackets: int
+    widest: int
 
 
 def aggregate_with_percentile(
@@ -47,11 +58,12 @@ def aggregate_with_percentile(
     number = F.col(value)
     occurrences = F.when(number.isNotNull(), F.col(weight) if weight else 1)
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_LOG_UNIT)
-    bands = rows.groupBy(*keys, band.alias("_band")).agg(*_band_extent(number, occurrences), *totals)
+    extent = _band_extent(number, occurrences)
+    bands = rows.groupBy(*keys, band.alias("_band")).agg(*extent, *totals)
     total_names = bands.columns[len(bands.columns) - len(totals) :]
 
     position = fraction * (F.sum("_weight").over(Window.partitionBy(*keys)) - 1)
-    groups, widest = _store(
+    progress = _store(
         bands.withColumn("_position", position)
         .withColumn("_bracket", _bracket(keys))
         .groupBy(*keys)
@@ -59,12 +71,13 @@ def aggregate_with_percentile(
     )
 
     values = rows.select(*keys, number.alias("_value"), occurrences.alias("_weight"))
-    while widest > max_sorted_values:
-        values = materialize(_inside_brackets(values, groups, keys))
+    while progress.widest > max_sorted_values:
+        values = materialize(_inside_brackets(values, progress, keys))
         band = F.width_bucket("_value", "_low", "_high", _BANDS_PER_BRACKET)
-        groups, widest = _store(_narrow(groups, values, keys, band))
-    groups = _narrow(groups, _inside_brackets(values, groups, keys), keys, F.col("_value"))
-    return groups.select(*keys, *total_names, F.col("_bracket._low").alias(name))
+        progress = _store(_narrow(progress.groups, values, keys, band))
+    values = _inside_brackets(values, progress, keys)
+    closed = _narrow(progress.groups, values, keys, band=F.col("_value"))
+    return closed.select(*keys, *total_names, F.col("_bracket._low").alias(name))
 
 
 def _band_extent(value: Column, weight: Column) -> list[Column]:
@@ -100,20 +113,19 @@ def _is_open() -> Column:
     return F.col("_bracket._low") < F.col("_bracket._high")
 
 
-def _store(groups: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize the groups, and tell how many entries the widest open bracket holds."""
+def _store(groups: DataFrame) -> _Progress:
     seen = Observation()
     widest = F.max(F.when(_is_open(), F.col("_bracket._entries"))).alias("widest")
-    stored = materialize(groups.observe(seen, widest))
-    return stored, seen.get["widest"] or 0
+    stored = materialize(groups.observe(seen, F.count_if(_is_open()).alias("open"), widest))
+    return _Progress(stored, seen.get["open"], seen.get["widest"] or 0)
 
 
-def _inside_brackets(values: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _inside_brackets(values: DataFrame, progress: _Progress, keys: Sequence[str]) -> DataFrame:
     """The distinct values inside each open bracket, with their weight and the bracket."""
-    brackets = groups.where(_is_open()).select(*keys, "_bracket.*")
+    brackets = progress.groups.where(_is_open()).select(*keys, "_bracket.*")
     return (
         values.select(*keys, "_value", "_weight")
-        .join(brackets, list(keys))
+        .join(broadcast_if_small(brackets, progress.open_brackets), list(keys))
         .where(F.col("_value").between(F.col("_low"), F.col("_high")))
         .groupBy(*keys, "_value")
         .agg(F.sum("_weight").alias("_weight"), *(F.max(part).alias(part) for part in _BRACKET))
@@ -122,11 +134,12 @@ def _inside_brackets(values: DataFrame, groups: DataFrame, keys: Sequence[str])
 
 def _narrow(groups: DataFrame, values: DataFrame, keys: Sequence[str], band: Column) -> DataFrame:
     """Cut each open bracket into bands and replace it with the band that holds its position."""
+    extent = _band_extent(F.col("_value"), F.col("_weight"))
     narrower = (
         values.groupBy(*keys, band.alias("_band"))
-        .agg(*_band_extent(F.col("_value"), F.col("_weight")), F.max("_position").alias("_position"))
+        .agg(*extent, F.max("_position").alias("_position"))
         .select(*keys, _bracket(keys).alias("_narrower"))
-        .dropna(subset="_narrower")
+        .where(present("_narrower"))
     )
     return (
         groups.join(narrower, list(keys), "left")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callmetry.functions.aggregates import add_up
+from callmetry.functions.nulls import present
 
 _TOP_LEVEL = 22
 LONGEST_RANGE = 2**_TOP_LEVEL
@@ -45,7 +46,7 @@ def range_totals(
     return (
         ranges.withColumn("_level", F.explode(F.sequence(F.lit(0), top_level)))
         .withColumn("_span", F.explode(unpaired))
-        .dropna(subset="_span")
+        .where(present("_span"))
         .join(spans, [*keys, "_level", "_span"], "left")
         .groupBy(*ranges.columns)
         .agg(*add_up(spans, sums))

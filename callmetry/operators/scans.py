@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from callmetry.functions.aggregates import or_zero
+from callmetry.functions.nulls import or_zero
 from callmetry.sources.scratch import materialize
 
 BLOCK = "_block"

@@ -35,7 +35,7 @@ def run_analysis(spark: SparkSession, warehouse_dir: str, report_dir: str) -> An
     usecases = read_curated(warehouse, USECASE_PERFORMANCE_TABLE)
 
     trend = publishing.publish_csat_trend(daily, report_dir)
-    scores = warehouse.overwrite(whatif.WHATIF_TABLE, whatif.score_customers(customers))
+    scores = warehouse.publish(whatif.WHATIF_TABLE, whatif.score_customers(customers))
     return Analysis(
         model_leaderboard=publishing.publish_model_leaderboard(daily, report_dir),
         csat_trend=trend,

@@ -45,7 +45,7 @@ def refresh_dashboard(
             read_curated(warehouse, USECASE_PERFORMANCE_TABLE),
             warehouse.read(WHATIF_TABLE),
         )
-        return warehouse.overwrite(CHART_TABLE, points)
+        return warehouse.publish(CHART_TABLE, points)
 
 
 @contextmanager

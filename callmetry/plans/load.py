@@ -23,7 +23,7 @@ from callmetry.curated import (
 from callmetry.curated.calls import enrich_logs
 from callmetry.curated.customers import customer_usage
 from callmetry.curated.model_metrics import daily_model_metrics, usecase_performance
-from callmetry.functions.aggregates import or_zero
+from callmetry.functions.nulls import or_zero
 from callmetry.sources.csv_files import read_csv
 from callmetry.sources.filesystem import Location
 from callmetry.sources.inputs import INPUT_SCHEMAS
@@ -64,18 +64,21 @@ def run_load(
 ) -> LoadReport:
     """Load the three headed CSV extracts in ``raw_dir`` into the warehouse.
 
-    The logs feed several aggregates, so their text is parsed once and staged as Parquet. To
-    resume a stopped load, run it again with the same ``load_id`` and unchanged input.
+    To resume a stopped load, run it again with the same ``load_id`` and unchanged input.
     """
-    raw = {
-        "inference_logs": materialize(read_extract(spark, raw_dir, "inference_logs")),
-        "customer_profiles": read_extract(spark, raw_dir, "customer_profiles"),
-        "model_experiments": read_extract(spark, raw_dir, "model_experiments"),
-    }
-    rows_read = {name: rows.count() for name, rows in raw.items()}
+    inputs = read_extracts(spark, raw_dir)
+    rows_read = {name: rows.count() for name, rows in vars(inputs).items()}
     logger.info("rows read: %s", rows_read)
-    written = load_tables(LoadInputs(*raw.values()), Warehouse(spark, warehouse_dir), load_id)
-    return LoadReport(rows_read, written)
+    return LoadReport(rows_read, load_tables(inputs, Warehouse(spark, warehouse_dir), load_id))
+
+
+def read_extracts(spark: SparkSession, raw_dir: str) -> LoadInputs:
+    """Read all extracts. The logs feed several aggregates, so they are parsed once, right away."""
+    return LoadInputs(
+        logs=materialize(read_extract(spark, raw_dir, "inference_logs")),
+        profiles=read_extract(spark, raw_dir, "customer_profiles"),
+        experiments=read_extract(spark, raw_dir, "model_experiments"),
+    )
 
 
 def read_extract(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
@@ -157,6 +160,7 @@ def _begin_load(warehouse: Warehouse, load_id: str | None) -> str:
 
 
 def _write_table(warehouse: Warehouse, name: str, rows: DataFrame, load_id: str) -> int:
+    _stamp(warehouse, name).write_text("")
     written = Observation()
     warehouse.overwrite(name, rows.observe(written, F.count("*").alias("rows")))
     _stamp(warehouse, name).write_text(load_id)

@@ -5,10 +5,11 @@ The warehouse is ``output_dir``, or scratch space if none is given, with the CSV
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callmetry.plans.analysis import headline_figures, run_analysis
 from callmetry.plans.dashboard import refresh_dashboard
-from callmetry.plans.load import LoadInputs, load_tables
+from callmetry.plans.load import CALL_TABLES, LoadInputs, control_totals, load_tables
 from callmetry.plans.reconciliation import reconcile
 from callmetry.sources.inputs import read_experiments, read_logs, read_profiles
 from callmetry.sources.warehouse import Warehouse
@@ -44,3 +45,14 @@ def warehouse_reconciliation(
     logs, profiles = read_logs(spark, data_dir), read_profiles(spark, data_dir)
     load_tables(LoadInputs(logs, profiles), warehouse)
     return reconcile(logs, profiles, warehouse)
+
+
+def table_row_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the call tables and count their rows, beside those of the logs they condense."""
+    warehouse = Warehouse.at(spark, output_dir)
+    logs = read_logs(spark, data_dir)
+    load_tables(LoadInputs(logs, read_profiles(spark, data_dir)), warehouse)
+    raw = logs.agg(F.lit("inference_logs").alias("table_name"), F.count("*").alias("row_count"))
+    return raw.unionByName(control_totals(warehouse, CALL_TABLES).select(*raw.columns))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from callmetry.curated.model_metrics import DAILY_KEYS, dated_rows
 from callmetry.functions.aggregates import stable_mean
+from callmetry.functions.nulls import is_true, present
 
 # A history that varies by less than this is flat, and says nothing about what is unusual.
 _FLAT = 1e-9
@@ -27,7 +28,7 @@ def daily_metric_anomalies(
             ((1 - F.avg("is_success")) * 100).alias("error_rate"),
         )
         .unpivot(list(DAILY_KEYS), None, "metric", "value")
-        .dropna(subset="value")
+        .where(present("value"))
     )
     history = (
         Window.partitionBy("model", "metric")
@@ -44,4 +45,4 @@ def daily_metric_anomalies(
     )
     spread = F.col("history_stddev")
     is_far = F.abs(F.col("value") - F.col("history_mean")) > deviations * spread
-    return compared.withColumn("is_anomaly", ((spread > _FLAT) & is_far).eqNullSafe(True))
+    return compared.withColumn("is_anomaly", is_true((spread > _FLAT) & is_far))

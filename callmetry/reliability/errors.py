@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from callmetry.curated.model_metrics import dated_rows, with_tail_latency
 from callmetry.functions import measures
+from callmetry.functions.aggregates import add_up
 from callmetry.functions.calendar import HOUR, MINUTE, month_of, slot_of, slot_start
+from callmetry.functions.nulls import present
 from callmetry.functions.numbers import percent
 from callmetry.operators.deduplication import distinct_calls
 from callmetry.operators.histograms import fill_cells
-from callmetry.operators.neighbours import with_next_within
+from callmetry.operators.neighbours import Timeline
 from callmetry.schemas import ERROR_TYPES
 
 RETRY_WINDOW = MINUTE
@@ -57,7 +59,7 @@ def error_type_breakdown(logs: DataFrame) -> DataFrame:
         "customers",
         F.col("spend_usd").alias("wasted_cost_usd"),
         "avg_csat",
-    ).dropna(subset="error_kind")
+    ).where(present("error_kind"))
 
 
 def error_incidents(logs: DataFrame, min_calls: int = 5, min_failure_pct: int = 20) -> DataFrame:
@@ -94,16 +96,43 @@ def error_incidents(logs: DataFrame, min_calls: int = 5, min_failure_pct: int =
     )
 
 
+def error_budget_burn(logs: DataFrame, allowed_error_pct: float = 5.0) -> DataFrame:
+    """How much of its error budget each model used each month, and the day on which it ran out.
+
+    The budget is ``allowed_error_pct`` percent of the month's distinct calls.
+    """
+    days = (
+        distinct_calls(dated_rows(logs), "date", "model", "is_success")
+        .groupBy("date", "model")
+        .agg(measures.calls(), measures.failures())
+        .withColumn("month", month_of("date"))
+    )
+    month = Window.partitionBy("month", "model")
+    failed_so_far = F.sum("failures").over(month.orderBy("date"))
+    overdrawn = failed_so_far * 100 > F.sum("calls").over(month) * allowed_error_pct
+    budget = F.sum("calls") * allowed_error_pct / 100
+    return (
+        days.withColumn("overdrawn", overdrawn)
+        .groupBy("month", "model")
+        .agg(
+            *add_up(days, ["calls", "failures"]),
+            percent(F.sum("failures"), budget).alias("budget_used_pct"),
+            F.min(F.when(F.col("overdrawn"), F.col("date"))).alias("exhausted_on"),
+        )
+    )
+
+
 def failures_with_retries(logs: DataFrame, window: timedelta = RETRY_WINDOW) -> DataFrame:
     """Every failed call with its ``retry``: the ``model`` and ``is_success`` of the next call.
 
     A retry is the very next call of the same customer and use case, if it starts in ``window``.
     """
     caller = ["customer_id", "use_case"]
-    complete = logs.dropna(subset=[*caller, "timestamp", "model"])
+    complete = logs.where(present(*caller, "timestamp", "model"))
     calls = distinct_calls(complete, *caller, "timestamp", "model", "is_success")
+    timeline = Timeline(caller, "timestamp", "log_id", reach=window)
     outcome = F.struct("model", "is_success")
-    followed = with_next_within(calls, caller, "timestamp", "log_id", window, outcome, "retry")
+    followed = timeline.with_next(calls, outcome, "retry", crowded=timeline.is_crowded(complete))
     return followed.where(measures.is_failure())
 
 

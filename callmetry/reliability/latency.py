@@ -7,10 +7,10 @@ from callmetry.curated.calls import cost_bucket, latency_tier, token_efficiency
 from callmetry.curated.model_metrics import DAILY_KEYS, dated_rows, with_tail_latency
 from callmetry.functions import measures
 from callmetry.functions.calendar import MINUTE, day_of, epoch_micros, from_epoch_micros, micros_in
-from callmetry.functions.labels import or_unknown
+from callmetry.functions.nulls import or_unknown, present
 from callmetry.functions.numbers import floor_divide, percent, shift_decimals
 from callmetry.operators.deduplication import distinct_calls
-from callmetry.sources.scratch import materialize
+from callmetry.operators.lookups import computed_lookup
 
 # The stretch of one model's timeline that a task sweeps at once. It must divide a day.
 _SWEEP_BLOCK = 15 * MINUTE
@@ -21,8 +21,8 @@ _FOREVER = 1e18
 
 def slow_calls(logs: DataFrame) -> DataFrame:
     """The calls that took strictly longer than the p95 of their day and model."""
-    rows = dated_rows(logs).dropna(subset="latency_ms")
-    limits = materialize(with_tail_latency(rows, DAILY_KEYS))
+    rows = dated_rows(logs).where(present("latency_ms"))
+    limits = computed_lookup(with_tail_latency(rows, DAILY_KEYS))
     slow = rows.join(limits, list(DAILY_KEYS)).where(F.col("latency_ms") > F.col("p95_latency_ms"))
     return distinct_calls(slow, *DAILY_KEYS, "customer_id", "latency_ms", "p95_latency_ms")
 
@@ -66,7 +66,7 @@ def latency_cost_mix(logs: DataFrame) -> DataFrame:
     """How each model's calls spread over latency tiers and cost buckets."""
     model_calls = F.sum(F.count("*")).over(Window.partitionBy("model"))
     return (
-        logs.dropna(subset="model")
+        logs.where(present("model"))
         .withColumns({"latency_tier": latency_tier(), "cost_bucket": cost_bucket()})
         .groupBy("model", or_unknown("latency_tier"), or_unknown("cost_bucket"))
         .agg(
@@ -97,7 +97,7 @@ def model_frontier(usecases: DataFrame, catalog: DataFrame) -> DataFrame:
     rivals = F.collect_list(F.struct(*means)).over(Window.partitionBy("use_case"))
     return (
         usecases.join(catalog.select("model"), "model")
-        .dropna(subset=list(means))
+        .where(present(*means))
         .select("use_case", "model", *means, rivals.alias("rivals"))
         .withColumn("beaten_by", F.size(F.filter("rivals", beats_this)).cast("long"))
         .withColumn("on_frontier", F.col("beaten_by") == 0)

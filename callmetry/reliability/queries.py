@@ -22,6 +22,11 @@ def error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.error_incidents(read_logs(spark, data_dir))
 
 
+def error_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a five percent error budget each model used each month, and when it ran out."""
+    return errors.error_budget_burn(read_logs(spark, data_dir))
+
+
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many failures a retry repairs, on the same model or on a fallback model."""
     return errors.retry_outcomes(read_logs(spark, data_dir))

@@ -21,6 +21,11 @@ def model_leaderboard(
     return publishing.publish_model_leaderboard(daily, output_dir or scratch_folder(spark))
 
 
+def model_leaderboard_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaderboard in the order of its chart, which ranks models before rounding."""
+    return rankings.model_leaderboard(_daily(spark, data_dir), rank_before_rounding=True)
+
+
 def csat_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the monthly satisfaction over all models."""
     daily = _daily(spark, data_dir)
@@ -48,6 +53,11 @@ def csat_by_usecase(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publishing.publish_csat_by_usecase(usecases, output_dir or scratch_folder(spark))
 
 
+def csat_by_usecase_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each use case's unrounded satisfaction in the order of its chart, lowest first."""
+    return rankings.usecases_worst_first(usecase_performance(read_logs(spark, data_dir)))
+
+
 def error_rate_heatmap(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -69,7 +79,7 @@ def top_customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csat_whatif(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each customer's satisfaction before and after faster routing and fallback."""
-    return Warehouse.at(spark, output_dir).overwrite(whatif.WHATIF_TABLE, _scores(spark, data_dir))
+    return Warehouse.at(spark, output_dir).publish(whatif.WHATIF_TABLE, _scores(spark, data_dir))
 
 
 def csat_whatif_summary(spark: SparkSession, data_dir: str) -> DataFrame:

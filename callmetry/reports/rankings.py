@@ -8,16 +8,25 @@ from callmetry.functions.numbers import round_half_even
 from callmetry.operators.ranking import with_position
 
 
-def model_leaderboard(daily: DataFrame) -> DataFrame:
-    """Rank the models by satisfaction. Every day weighs the same, whatever its calls."""
+def model_leaderboard(daily: DataFrame, *, rank_before_rounding: bool = False) -> DataFrame:
+    """Rank the models by satisfaction. Every day weighs the same, whatever its calls.
+
+    The report ranks by the score that it shows. The chart ranks before rounding, which can tell
+    two models apart that show the same score.
+    """
+    figures = {
+        "avg_latency_ms": stable_mean("avg_latency_ms"),
+        "avg_csat": stable_mean("avg_csat"),
+        "total_cost_usd": stable_sum("total_cost_usd"),
+        "avg_error_rate_pct": stable_mean("error_rate_pct"),
+    }
     summary = daily.groupBy("model").agg(
         F.sum("total_calls").alias("total_calls"),
-        round_half_even(stable_mean("avg_latency_ms"), 3).alias("avg_latency_ms"),
-        round_half_even(stable_mean("avg_csat"), 3).alias("avg_csat"),
-        round_half_even(stable_sum("total_cost_usd"), 3).alias("total_cost_usd"),
-        round_half_even(stable_mean("error_rate_pct"), 3).alias("avg_error_rate_pct"),
+        *(round_half_even(figure, 3).alias(name) for name, figure in figures.items()),
+        figures["avg_csat"].alias("exact_csat"),
     )
-    return with_position(summary, F.desc_nulls_last("avg_csat"), "model")
+    score = "exact_csat" if rank_before_rounding else "avg_csat"
+    return with_position(summary, F.desc_nulls_last(score), "model").drop("exact_csat")
 
 
 def latency_csat_correlation(daily: DataFrame) -> DataFrame:
@@ -41,6 +50,11 @@ def csat_by_usecase(usecases: DataFrame) -> DataFrame:
     return with_position(rounded, F.desc_nulls_last("weighted_csat"), "use_case")
 
 
+def usecases_worst_first(usecases: DataFrame) -> DataFrame:
+    """The use cases by rising, unrounded satisfaction, as their bar chart stacks them."""
+    return with_position(usecase_scores(usecases), F.asc_nulls_last("weighted_csat"), "use_case")
+
+
 def top_customers_by_spend(customers: DataFrame, count: int = 20) -> DataFrame:
     """The ``count`` customers who spent most, found without sorting the customer table."""
     order = (F.desc("total_spend_usd"), "customer_id")

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callmetry.functions.aggregates import or_zero, stable_mean, weighted_mean
+from callmetry.functions.aggregates import stable_mean, weighted_mean
 from callmetry.functions.calendar import month_label, month_of
+from callmetry.functions.nulls import or_zero
 from callmetry.functions.numbers import percent_change, round_half_even
 
 MONTHS_OF_YEAR = range(1, 13)

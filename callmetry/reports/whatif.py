@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callmetry.functions.aggregates import stable_mean
-from callmetry.functions.labels import or_unknown
 from callmetry.functions.measures import HIGHEST_SCORE, LOWEST_SCORE
+from callmetry.functions.nulls import or_unknown
 from callmetry.functions.numbers import clip, percent_change, round_half_even
 from callmetry.operators.histograms import density_histogram
 

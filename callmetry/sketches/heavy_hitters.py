@@ -5,6 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callmetry.functions.nulls import present
+
 # Counters per heavy customer that could exist. They keep a count within a tenth of the share.
 _COUNTERS_PER_CANDIDATE = 40
 
@@ -23,7 +25,7 @@ def heavy_hitters(logs: DataFrame, share: float = 0.01) -> DataFrame:
     )
     customers = F.inline("frequent").alias("customer_id", "estimated_calls")
     return (
-        logs.dropna(subset=["model", "customer_id"])
+        logs.where(present("model", "customer_id"))
         .groupBy("model")
         .agg(F.count("*").alias("model_calls"), frequent.alias("frequent"))
         .select("model", customers, "model_calls")

@@ -15,7 +15,7 @@ def approx_latency_percentiles(
 ) -> DataFrame:
     """Store daily latency sketches, and roll them up into monthly and all-time percentiles."""
     sketches = rollups.latency_sketches(read_logs(spark, data_dir))
-    stored = Warehouse.at(spark, output_dir).overwrite("daily_latency_sketches", sketches)
+    stored = Warehouse.at(spark, output_dir).publish("daily_latency_sketches", sketches)
     return rollups.latency_percentiles(stored)
 
 
@@ -24,7 +24,7 @@ def approx_active_customers(
 ) -> DataFrame:
     """Store daily customer sketches, and roll them up into distinct counts by model and month."""
     sketches = rollups.customer_sketches(read_logs(spark, data_dir))
-    stored = Warehouse.at(spark, output_dir).overwrite("daily_customer_sketches", sketches)
+    stored = Warehouse.at(spark, output_dir).publish("daily_customer_sketches", sketches)
     return rollups.active_customers(stored)
 
 

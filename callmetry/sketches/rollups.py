@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from callmetry.curated.model_metrics import DAILY_KEYS, dated_rows
 from callmetry.functions import measures
 from callmetry.functions.calendar import month_label
-from callmetry.functions.labels import or_all
+from callmetry.functions.nulls import or_all, present
 
 # A KLL sketch of this size places 99 in 100 quantiles within 0.14% of their true rank.
 LATENCY_SKETCH_SIZE = 2048
@@ -24,7 +24,7 @@ PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 def latency_sketches(logs: DataFrame) -> DataFrame:
     """The number of timed calls and a quantile sketch of their latency, by day and model."""
     sketch = F.kll_sketch_agg_double("latency_ms", LATENCY_SKETCH_SIZE).alias("sketch")
-    timed = dated_rows(logs).dropna(subset="latency_ms")
+    timed = dated_rows(logs).where(present("latency_ms"))
     return timed.groupBy(*DAILY_KEYS).agg(measures.calls(), sketch)
 
 
@@ -48,7 +48,7 @@ def latency_percentiles(sketches: DataFrame) -> DataFrame:
 def customer_sketches(logs: DataFrame) -> DataFrame:
     """The number of attributed calls and a sketch of their customers, by day and model."""
     sketch = F.hll_sketch_agg("customer_id", CUSTOMER_SKETCH_LOG_SIZE).alias("sketch")
-    attributed = dated_rows(logs).dropna(subset="customer_id")
+    attributed = dated_rows(logs).where(present("customer_id"))
     return attributed.groupBy(*DAILY_KEYS).agg(measures.calls(), sketch)
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from callmetry.functions.nulls import present
 from callmetry.operators.deduplication import distinct_calls
 
 
@@ -15,7 +16,7 @@ def stratified_sample(logs: DataFrame, size: int = 100, seed: int = 0) -> DataFr
     ``weight`` is the number of calls that a drawn call stands for.
     """
     stratum = ["model", "use_case"]
-    calls = distinct_calls(logs.dropna(subset=stratum), *stratum)
+    calls = distinct_calls(logs.where(present(*stratum)), *stratum)
     sizes = calls.groupBy(*stratum).agg(F.count("*").alias("stratum_calls"))
     lottery = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "log_id"), "log_id")
     drawn = calls.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= size)

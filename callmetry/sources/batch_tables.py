@@ -15,7 +15,7 @@ below the last snapshot but one can be left to the storage's retention rules.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, field
 from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import quote
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callmetry import schemas
+from callmetry.functions.nulls import is_true
 from callmetry.operators.deduplication import latest_per_key
 from callmetry.sources.warehouse import Warehouse, no_rows
 
@@ -52,6 +53,11 @@ class BatchTable(ABC):
     _: KW_ONLY
     partition_by: str | None = None
     compact_after: int = 16
+    _known: list[_Commit] = field(default_factory=list, init=False, repr=False, compare=False)
+
+    def exists(self) -> bool:
+        """Whether anything has been stored yet."""
+        return bool(self._commits())
 
     def has(self, batch: str) -> bool:
         """Whether the batch has been stored completely."""
@@ -59,7 +65,7 @@ class BatchTable(ABC):
 
     def initialise(self, rows: DataFrame) -> None:
         """Store the rows that a new table starts with. An existing table stays as it is."""
-        if not self._commits():
+        if not self.exists():
             self._write_snapshot(rows)
 
     @abstractmethod
@@ -84,11 +90,15 @@ class BatchTable(ABC):
         folder = f"{len(self._commits()):09d}"
         self._folders.overwrite(folder, rows, partition_by)
         self._folders.location(f"_commits/{folder}-{label}").write_text("")
+        self._known.append(_Commit(folder, label))
         return folder
 
     def _commits(self) -> list[_Commit]:
-        markers = self._folders.location("_commits").names()
-        return [_Commit(*marker.split("-", 1)) for marker in markers]
+        """All commits in order. They are read again only if another process has added some."""
+        markers = self._folders.location("_commits")
+        if markers.count_entries() != len(self._known):
+            self._known[:] = [_Commit(*name.split("-", 1)) for name in markers.names()]
+        return self._known
 
     def _folder_of(self, batch: str) -> str | None:
         return {commit.label: commit.folder for commit in self._commits()}.get(_label(batch))
@@ -151,7 +161,7 @@ class UpsertTable(BatchTable):
         A row for which ``delete_if`` is true removes its key instead.
         """
         commit = F.lit(len(self._commits())).cast("long").alias("_commit")
-        deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
+        deleted = F.lit(False) if delete_if is None else is_true(delete_if)
         changes = rows.select(*self.schema.names, commit, deleted.alias("_deleted"))
         return self._upserted(self._write_batch(batch, changes))
 
@@ -162,7 +172,7 @@ class UpsertTable(BatchTable):
         """
         listed = self.read().select(*self.keys, F.lit(True).alias("_listed"))
         changes = rows.join(listed, list(self.keys), "left").where(condition | F.col("_listed"))
-        self.upsert(batch, changes, delete_if=~condition.eqNullSafe(True))
+        self.upsert(batch, changes, delete_if=~is_true(condition))
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the batch ``before``."""

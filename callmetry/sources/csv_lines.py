@@ -27,12 +27,14 @@ OUTCOMES = (SKIPPED, *REJECTIONS, ACCEPTED)
 
 REJECTED_LINES = StructType([*schemas.CSV_LINES, *schemas.schema_of(reason=schemas.STRING)])
 
-# A quoted or a bare field. Possessive quantifiers keep very long fields off the regex stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# A quoted or a bare field and its comma, right after the previous one. Possessive quantifiers keep
+# very long fields off the regex engine's stack.
+_NEXT_FIELD = r'\G(?:"((?:[^"]++|"")*+)"|([^",]*+)),'
 
 # How each type must be spelled. A cast alone would also take " 7", "1d", "NaN" or "2025-3".
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _SPELLINGS = {
+    schemas.STRING: r"[^\n]++",
     schemas.LONG: r"-?\d++",
     schemas.DOUBLE: r"[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?",
     schemas.DATE: _DAY,
@@ -62,25 +64,29 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     only on rejected lines.
     """
     text = F.col("line_text")
-    fields = {name: _unquote(F.get("_fields", at)) for at, name in enumerate(schema.names)}
-    values = {f"_{field.name}": _typed(F.col(field.name), field.dataType) for field in schema}
-    unreadable = reduce(or_, (F.isnotnull(name) & F.isnull(f"_{name}") for name in schema.names))
+    spelling = "".join(f"(?:{_SPELLINGS[field.dataType]})?+\n" for field in schema)
+    # A cast that fails is costly, so only lines that are spelled right are split and cast.
+    fields = F.when(F.col("_unquoted").rlike(rf"\A{spelling}\z"), F.split("_unquoted", "\n"))
+    values, impossible = {}, []
+    for at, column in enumerate(schema):
+        field = F.get("_fields", at)
+        values[column.name] = _typed(field, column.dataType)
+        if column.dataType != schemas.STRING:
+            impossible.append(F.isnull(column.name) & (field != ""))
+
+    has_all_fields = F.col("_unquoted").rlike(rf"\A(?:[^\n]*+\n){{{len(schema)}}}\z")
     outcome = (
         F.when(text.isin("", ",".join(schema.names)), SKIPPED)
-        .when(~F.size("_fields").eqNullSafe(len(schema)), BAD_SHAPE)
-        .when(F.isnull(schema.names[0]), MISSING_ID)
-        .when(unreadable, BAD_VALUE)
-        .otherwise(ACCEPTED)
+        .when(F.isnotnull(schema.names[0]) & ~reduce(or_, impossible), ACCEPTED)
+        .when(~has_all_fields, BAD_SHAPE)
+        .when(F.col("_unquoted").startswith("\n"), MISSING_ID)
+        .otherwise(BAD_VALUE)
     )
     return (
-        lines.withColumn("_fields", _split(text))
-        .withColumns(fields)
+        lines.withColumn("_unquoted", _unquote(text))
+        .withColumn("_fields", fields)
         .withColumns(values)
-        .select(
-            *lines.columns,
-            outcome.alias("outcome"),
-            *(F.col(f"_{name}").alias(name) for name in schema.names),
-        )
+        .select(*lines.columns, outcome.alias("outcome"), *schema.names)
         .withColumn("line_text", F.when(F.col("outcome").isin(*REJECTIONS), text))
     )
 
@@ -128,23 +134,17 @@ def _rejected(parsed: DataFrame) -> DataFrame:
     return rejected.withColumnRenamed("outcome", "reason").select(*REJECTED_LINES.names)
 
 
-def _split(line: Column) -> Column:
-    """The fields of a line, still quoted; null if its quoting is malformed."""
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, fields)
+def _unquote(line: Column) -> Column:
+    """A line's fields without their quotes, each ended by a line break.
 
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    Whatever cannot be read as a field is left over behind the last break.
+    """
+    ended = F.concat(line, F.lit(","))
+    quoted = F.replace(F.regexp_replace(ended, _NEXT_FIELD, "$1$2\n"), F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), quoted).otherwise(F.replace(ended, F.lit(","), F.lit("\n")))
 
 
 def _typed(field: Column, data_type: DataType) -> Column:
-    """The field's value, or null if it does not spell a value of the type."""
-    if data_type == schemas.STRING:
-        return field
-    value = field.try_cast(data_type)
-    if data_type == schemas.DOUBLE:
-        value = F.when(F.abs(value) < math.inf, value)
-    return F.when(field.rlike(rf"\A{_SPELLINGS[data_type]}\z"), value)
+    """The field's value; null if it is empty or no finite value of the type."""
+    value = F.when(field != "", field).try_cast(data_type)
+    return F.when(F.abs(value) < math.inf, value) if data_type == schemas.DOUBLE else value

@@ -1,5 +1,7 @@
 """Marker files and listings on any file system that Spark can write to."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,7 @@ class Location:
     """A path on the local disk, HDFS or an object store, reached through Hadoop's client."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._filesystem = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -16,11 +18,13 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        entries = self._filesystem.listStatus(self._path)
+        entries = self._filesystem.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def count_entries(self) -> int:
+        """The number of names in this folder, without fetching each of them from the JVM."""
+        return len(self._filesystem.listStatus(self._path)) if self.exists() else 0
+
     def read_text(self) -> str | None:
         """The text of this small file, or ``None`` if it does not exist."""
         if not self.exists():
@@ -39,9 +43,17 @@ class Location:
         finally:
             stream.close()
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder here that goes away when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
+
+class TemporaryFolder(Location):
+    """A folder that is newly made here, and removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent.rstrip('/')}/callmetry-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         self._filesystem.mkdirs(self._path)
         self._filesystem.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._filesystem.delete(self._path, True)
+        self._filesystem.cancelDeleteOnExit(self._path)

@@ -1,14 +1,18 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callmetry.sources.filesystem import Location
+from callmetry.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -26,18 +30,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty shared folder that lasts until the application ends."""
-    path = f"{shared_folder(spark).rstrip('/')}/callmetry-{uuid.uuid4().hex}"
-    Location(spark, path).make_temporary_folder()
-    return path
+    """Make a new shared folder that lasts until the application or a :func:`scratch_scope` ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    if scope := _cleanup.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block as it ends, so that streams leave none."""
+    with ExitStack() as scope:
+        scope.callback(_cleanup.reset, _cleanup.set(scope))
+        yield
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now, store it in a scratch folder and return the stored rows.
 
-    Besides cutting the lineage, this tells Spark the true size of the rows. A join then
-    broadcasts them if they fit under ``spark.sql.autoBroadcastJoinThreshold``, without first
-    shuffling its large side, and falls back to a shuffle join with skew splitting if not.
+    Like a reliable checkpoint this cuts the lineage. Unlike one, it lets later steps read single
+    columns, and it tells the optimizer the true size of the rows.
     """
     path = scratch_folder(frame.sparkSession)
     frame.write.mode("append").parquet(path)

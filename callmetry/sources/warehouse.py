@@ -1,10 +1,8 @@
 """A folder of named Parquet tables."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,34 +48,24 @@ class Warehouse:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
-    def overwrite(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace a whole table and return it as stored."""
+    def overwrite(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Replace a whole table."""
         writer = _writer(rows, partition_by).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path(name))
+
+    def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Replace a whole table and return it as stored."""
+        self.overwrite(name, rows, partition_by)
         return self.read(name, rows.schema)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows to a table."""
         _writer(rows, partition_by).mode("append").parquet(self.path(name))
 
-    def replace_partitions(
-        self, name: str, rows: DataFrame, partition_by: str, values: Collection[date | str]
-    ) -> None:
-        """Replace the partitions ``values`` with their ``rows`` and leave all others alone.
-
-        A dynamic overwrite passes over a partition that gets no rows, so such a partition is
-        overwritten separately with an empty file.
-        """
-        written = Observation()
-        rows = rows.where(F.col(partition_by).isin(*values)).hint("rebalance", partition_by)
-        observed = rows.observe(written, F.collect_set(partition_by).alias("values"))
-        writer = observed.write.partitionBy(partition_by).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
-
-        for value in set(values) - set(written.get["values"]):
-            partition = f"{name}/{partition_by}={value}"
-            if self.location(partition).exists():
-                self.overwrite(partition, no_rows(self.spark, rows.drop(partition_by).schema))
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
+        """Replace the partitions that ``rows`` fall into, and leave all others alone."""
+        writer = _writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path(name))
 
 
 def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:

@@ -1,6 +1,7 @@
 """Live lists of customers who are having a bad time."""
 
-from datetime import timedelta
+import math
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,9 +10,12 @@ from callmetry import schemas
 from callmetry.accounts.health import OUTREACH_CSAT, OUTREACH_DAYS, customer_days
 from callmetry.functions import measures
 from callmetry.functions.aggregates import merge_by
-from callmetry.functions.calendar import day_of, slot_of
+from callmetry.functions.calendar import day_of, is_on, slot_of
+from callmetry.functions.nulls import present
+from callmetry.operators.lookups import broadcast_if_small
 from callmetry.reliability.errors import RETRY_WINDOW
 from callmetry.sources.batch_tables import TallyTable, UpsertTable
+from callmetry.sources.scratch import materialize
 from callmetry.sources.warehouse import Warehouse, no_rows, partition_values
 from callmetry.streaming.job import StreamJob
 
@@ -94,20 +98,21 @@ class UnrecoveredFailureStream(StreamJob):
         self._failures = UpsertTable(self.home, "failures", _FAILURES, ["log_id"])
 
     def process(self, batch: str, rows: DataFrame) -> None:
-        calls = rows.dropna(subset=[*_CALLER, "timestamp"])
-        new_successes = self._successes.add(batch, self._success_spans(calls))
-        made_good = self._match(self._failures.read(), new_successes, "left_semi")
-
-        failures = calls.where(measures.is_failure()).select(*_FAILURES.names)
-        within_reach = F.sequence(day_of("timestamp"), day_of(F.col("timestamp") + self._window))
-        days = partition_values(failures.select(F.explode(within_reach).alias("date")), "date")
-        successes = self._successes.read().where(F.col("date").isin(days))
-        unrecovered = self._match(failures.distinct(), successes, "left_anti")
-
-        changes = made_good.withColumn("recovered", F.lit(True)).unionByName(
-            unrecovered, allowMissingColumns=True
+        calls = rows.where(present(*_CALLER, "timestamp"))
+        self._successes.add(batch, self._success_spans(calls))
+
+        # The batch can only change the fate of failures that lie within reach of its calls.
+        days = self._days_within_reach(calls)
+        listed = self._failures.read().where(is_on("timestamp", days))
+        new = calls.where(measures.is_failure()).select(*_FAILURES.names).distinct()
+        failures = materialize(
+            listed.withColumn("is_listed", F.lit(True)).unionByName(new, allowMissingColumns=True)
         )
-        self._failures.upsert(batch, changes, delete_if=F.col("recovered"))
+        recovered = self._recovered(failures, self._successes.read().where(is_on("date", days)))
+        changes = failures.join(recovered, "log_id", "left").where(
+            F.equal_null("is_listed", "is_recovered")
+        )
+        self._failures.upsert(batch, changes, delete_if=F.col("is_recovered"))
 
     def read(self) -> DataFrame:
         return self._failures.read()
@@ -118,16 +123,23 @@ class UnrecoveredFailureStream(StreamJob):
         single = {"date": day_of(time), "slot": slot, "first": time, "last": time}
         return _merge_spans(calls.where(F.col("is_success") == 1).withColumns(single))
 
-    def _match(self, failures: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-        """Semi- or anti-join failures with the successes of their own slot and the next."""
-        cover = spans.withColumn("slot", F.explode(F.array(F.col("slot") - 1, "slot")))
-        time = F.col("failure.timestamp")
-        recovers = [
-            *(F.col(f"failure.{key}") == F.col(f"cover.{key}") for key in _CALLER),
-            slot_of(time, self._window) == F.col("cover.slot"),
-            time.between(F.col("cover.first") - self._window, F.col("cover.last")),
-        ]
-        return failures.alias("failure").join(cover.alias("cover"), recovers, how)
+    def _days_within_reach(self, calls: DataFrame) -> set[date]:
+        margin = math.ceil(self._window / timedelta(days=1))
+        days = partition_values(calls, day_of("timestamp"))
+        return {day + timedelta(days=shift) for day in days for shift in range(-margin, margin + 1)}
+
+    def _recovered(self, failures: DataFrame, spans: DataFrame) -> DataFrame:
+        """The ids of the failures that a success in their own slot or the next one makes good."""
+        time = F.col("timestamp")
+        own_slot = slot_of(time, self._window)
+        slots = F.explode(F.array(own_slot, own_slot + 1)).alias("slot")
+        waiting = broadcast_if_small(failures.select("log_id", time, *_CALLER, slots))
+        return (
+            spans.join(waiting, [*_CALLER, "slot"])
+            .where(time.between(F.col("first") - self._window, F.col("last")))
+            .select("log_id", F.lit(True).alias("is_recovered"))
+            .distinct()
+        )
 
 
 def _latest_week(days: DataFrame) -> DataFrame:

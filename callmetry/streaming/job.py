@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from callmetry import schemas
+from callmetry.sources.scratch import scratch_scope
 from callmetry.sources.warehouse import Warehouse
 
 
@@ -52,7 +53,7 @@ class StreamJob(ABC):
         return (
             self.stream(reader, landing_dir)
             .writeStream.outputMode("update")
-            .foreachBatch(lambda rows, batch_id: self.process(str(batch_id), rows))
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", self.home.path("checkpoint"))
             .trigger(**trigger)
             .start()
@@ -61,3 +62,7 @@ class StreamJob(ABC):
     def catch_up(self, landing_dir: str, max_files: int | None = None) -> None:
         """Work off the files that have landed, then stop."""
         self.start(landing_dir, max_files=max_files).awaitTermination()
+
+    def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.process(str(batch_id), rows)

@@ -9,6 +9,7 @@ from callmetry.curated import DAILY_METRICS_TABLE, model_metrics
 from callmetry.curated.model_metrics import DAILY_KEYS, DAILY_METRICS
 from callmetry.functions import measures
 from callmetry.functions.aggregates import add_up, merge_by
+from callmetry.functions.calendar import is_on
 from callmetry.functions.numbers import percent
 from callmetry.sources.batch_tables import TallyTable, UpsertTable
 from callmetry.sources.warehouse import Warehouse, no_rows, partition_values
@@ -45,7 +46,7 @@ class DailyMetricsStream(StreamJob):
 
     def process(self, batch: str, rows: DataFrame) -> None:
         days = partition_values(self._tallies.add(batch, _latency_tallies(rows)), "date")
-        tallies = self._tallies.read().where(F.col("date").isin(days))
+        tallies = self._tallies.read().where(is_on("date", days))
         sums = add_up(tallies, tallies.drop(*_TALLY_KEYS).columns)
         totals = model_metrics.with_tail_latency(tallies, DAILY_KEYS, sums, weight="timed_calls")
         self._facts.upsert(batch, model_metrics.metrics_from_totals(totals, DAILY_KEYS))

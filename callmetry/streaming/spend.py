@@ -1,6 +1,8 @@
 """Live tables of what customers spend. A call is charged once, however often it is delivered."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DecimalType, StructType
@@ -8,8 +10,9 @@ from pyspark.sql.types import DecimalType, StructType
 from callmetry import schemas
 from callmetry.accounts.billing import exceeds_budget
 from callmetry.functions import measures
-from callmetry.functions.aggregates import merge_by, or_zero
-from callmetry.functions.calendar import day_of, month_of
+from callmetry.functions.aggregates import merge_by
+from callmetry.functions.calendar import day_of, is_on, month_of
+from callmetry.functions.nulls import or_zero, present
 from callmetry.functions.numbers import MICROS_PER_DOLLAR, micro_dollars
 from callmetry.maintenance.change_feeds import CALL_REVISIONS, ChangeFeed, RevisedTable, is_deletion
 from callmetry.operators.deduplication import distinct_calls
@@ -60,8 +63,10 @@ class BudgetAlertStream(StreamJob):
         self._overruns = UpsertTable(self.home, "overruns", _OVERRUNS, _ACCOUNT_MONTH)
 
     def process(self, batch: str, rows: DataFrame) -> None:
-        charged = self._charge(batch, rows.dropna(subset=["customer_id", "timestamp"]))
-        months = self._spend.read().where(F.col("month").isin(partition_values(charged, "month")))
+        logs = rows.where(present("customer_id", "timestamp"))
+        days = partition_values(logs, day_of("timestamp"))
+        charged = self._charge(batch, logs, days)
+        months = self._spend.read().where(_in_months_of(days))
         accounts = (
             self._spend.merge(months.join(charged, _ACCOUNT_MONTH, "left_semi"))
             .join(self._budgets, "customer_id")
@@ -72,11 +77,10 @@ class BudgetAlertStream(StreamJob):
     def read(self) -> DataFrame:
         return self._overruns.read()
 
-    def _charge(self, batch: str, logs: DataFrame) -> DataFrame:
+    def _charge(self, batch: str, logs: DataFrame, days: list[date]) -> DataFrame:
         """Add the calls that were not charged yet to the monthly spend; return what was added."""
-        days = partition_values(logs, day_of("timestamp"))
         known = self.home.read("charged_calls", _CHARGED_CALLS).where(
-            F.col("month").isin({day.replace(day=1) for day in days}) & F.col("date").isin(days)
+            _in_months_of(days) & is_on("date", days)
         )
         calls = distinct_calls(
             logs,
@@ -137,9 +141,13 @@ class RevisedSpendStream(StreamJob):
         )
 
 
+def _in_months_of(days: list[date]) -> Column:
+    return is_on("month", {day.replace(day=1) for day in days})
+
+
 def _contributions(calls: DataFrame, sign: int) -> DataFrame:
     """What each call adds to its customer's totals or, with sign -1, takes from them."""
-    return calls.dropna(subset="customer_id").select(
+    return calls.where(present("customer_id")).select(
         "customer_id",
         F.lit(sign).cast("long").alias("calls"),
         (sign * or_zero("cost_usd")).cast(_MONEY).alias("spend"),

@@ -1,6 +1,8 @@
 """Compare Spark results with each other and with SQL run by DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -30,6 +32,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The text of the plan that Spark would run."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
 
