@@ -26,9 +26,11 @@ def day_of(time: Column | str) -> Column:
 
 def is_on(time: Column | str, days: Collection[date]) -> Column:
     """Whether a time falls on one of the days; an unbroken run of days is tested as a range."""
-    if days and (max(days) - min(days)).days < len(set(days)):
-        return day_of(time).between(min(days), max(days))
-    return day_of(time).isin(sorted(days))
+    # Days go to Spark as text, because a Python date such as 0001-01-01 does not survive the trip.
+    texts = sorted({day.isoformat() for day in days})
+    if days and (max(days) - min(days)).days < len(texts):
+        return day_of(time).between(texts[0], texts[-1])
+    return day_of(time).isin(texts)
 
 
 def week_of(time: Column | str) -> Column:

@@ -32,7 +32,7 @@ def percent_change(before: Column | str, after: Column | str) -> Column:
     return percent(as_column(after) - as_column(before), before)
 
 
-def clip(value: Column | str, low: float, high: float) -> Column:
+def clip(value: Column | str, low: Column | float, high: Column | float) -> Column:
     """Limit a value to a range; null stays null."""
     value = as_column(value)
     return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from callmetry import schemas
 from callmetry.functions.calendar import day_of
+from callmetry.operators.deduplication import unseen_calls
 from callmetry.sources.warehouse import Warehouse, partition_values
 
 LOG_DAY = "log_day"
@@ -44,13 +45,9 @@ class LogArchive:
         Rows are compared in all columns. Doing this again, even after a partial failure, adds
         just what is still missing.
         """
-        days = partition_values(logs, log_day())
-        offered = _filed(logs).alias("offered")
-        stored = self.read().where(F.col(LOG_DAY).isin(days)).alias("stored")
-        same_row = [
-            F.col(f"offered.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in logs.columns
-        ]
-        self._warehouse.append(_TABLE, offered.join(stored, same_row, "left_anti"), LOG_DAY)
+        stored = self.read().where(F.col(LOG_DAY).isin(partition_values(logs, log_day())))
+        new = unseen_calls(logs, stored, compared=logs.drop("log_id").columns)
+        self._warehouse.append(_TABLE, new.select("*", log_day()), LOG_DAY)
 
     def compare_with(self, logs: DataFrame) -> DataFrame:
         """For each day, the rows delivered in ``logs`` beside the archived calls and tokens."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callmetry import schemas
-from callmetry.functions.calendar import day_of
+from callmetry.functions.calendar import day_of, is_on
 from callmetry.operators.deduplication import latest_per_key
 from callmetry.sources.batch_tables import UpsertTable
 from callmetry.sources.warehouse import Warehouse
@@ -85,7 +85,7 @@ def daily_batches(changes: DataFrame, time: str) -> NamedBatches:
     A batch is named for its day and size, so a day that has grown since is applied again.
     """
     for day, size in sorted(changes.groupBy(day_of(time)).count().collect()):
-        yield f"{day}+{size}", changes.where(day_of(time) == day)
+        yield f"{day}+{size}", changes.where(is_on(time, [day]))
 
 
 def id_range_batches(changes: DataFrame, number: str, count: int) -> NamedBatches:

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from callmetry.curated.model_metrics import DAILY_KEYS, dated_rows
 from callmetry.functions import measures
 from callmetry.functions.nulls import or_zero, present
+from callmetry.functions.numbers import clip
 from callmetry.sources.scratch import materialize
 
+# Holidays and bursts are cut back to these quantiles of a model's calls on the same weekday.
+_USUAL_RANGE = (0.1, 0.9)
+
 
 def volume_forecast(
     logs: DataFrame,
@@ -42,19 +46,32 @@ def volume_forecast(
         .where(present("date"))
         .join(counts, list(DAILY_KEYS), "left")
     )
+    return (
+        _with_forecast(_with_usual_calls(grid), min_days_for_trend=horizon_days)
+        .where(day >= 0)
+        .select("model", "date", or_zero("calls").alias("actual_calls"), "forecast_calls")
+    )
 
-    model = Window.partitionBy("model")
-    past_calls = F.when(day < 0, or_zero("calls"))
-    in_use = F.sum(past_calls).over(model.orderBy("day")) > 0
-    pattern = F.avg(past_calls).over(Window.partitionBy(F.weekday("date")))
-    line = F.regr_intercept("level", day).over(model) + F.regr_slope("level", day).over(model) * day
-    level = F.when(F.count("level").over(model) >= horizon_days, line).otherwise(
-        F.avg("level").over(model)
+
+def _with_usual_calls(grid: DataFrame) -> DataFrame:
+    """Add the history to learn from: the days since a model's first use, with outliers cut back."""
+    in_use = F.count("calls").over(Window.partitionBy("model").orderBy("day")) > 0
+    same_weekday = Window.partitionBy("model", F.weekday("date"))
+    return (
+        grid.withColumn("past_calls", F.when(in_use & (F.col("day") < 0), or_zero("calls")))
+        .withColumn("usual", F.percentile("past_calls", _USUAL_RANGE).over(same_weekday))
+        .withColumn("usual_calls", clip("past_calls", F.col("usual")[0], F.col("usual")[1]))
     )
+
+
+def _with_forecast(grid: DataFrame, min_days_for_trend: int) -> DataFrame:
+    model, day = Window.partitionBy("model"), F.col("day")
+    pattern = F.avg("usual_calls").over(Window.partitionBy(F.weekday("date")))
+    line = F.regr_intercept("level", day).over(model) + F.regr_slope("level", day).over(model) * day
+    has_trend = F.count("level").over(model) >= min_days_for_trend
+    level = F.when(has_trend, line).otherwise(F.avg("level").over(model))
     return (
         grid.withColumn("pattern", pattern)
-        .withColumn("level", F.when(in_use, F.try_divide(past_calls, "pattern")))
+        .withColumn("level", F.try_divide("usual_calls", "pattern"))
         .withColumn("forecast_calls", F.greatest(level * F.col("pattern"), F.lit(0.0)))
-        .where(day >= 0)
-        .select("model", "date", or_zero("calls").alias("actual_calls"), "forecast_calls")
     )

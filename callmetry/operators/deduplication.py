@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callmetry.operators.lookups import is_small
+
 
 def distinct_calls(logs: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per ``log_id``, with that id and the given columns.
@@ -15,6 +17,19 @@ def distinct_calls(logs: DataFrame, *columns: Column | str) -> DataFrame:
     return logs.select("log_id", *columns).distinct()
 
 
+def unseen_calls(offered: DataFrame, stored: DataFrame, compared: Sequence[str] = ()) -> DataFrame:
+    """The distinct offered rows for which no stored row has the same id and ``compared`` columns.
+
+    For a small batch the stored table is first cut down to the offered ids, so that it is only
+    scanned and not shuffled.
+    """
+    if is_small(offered):
+        stored = stored.join(F.broadcast(offered.select("log_id")), "log_id", "left_semi")
+    same_row = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in compared]
+    is_known = [F.col("new.log_id") == F.col("old.log_id"), *same_row]
+    return offered.distinct().alias("new").join(stored.alias("old"), is_known, "left_anti")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key by ``order``.
 

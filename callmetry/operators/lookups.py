@@ -13,11 +13,15 @@ from callmetry.sources.scratch import materialize
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a narrow, stored table has few enough rows to broadcast."""
+    return table.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(lookup: DataFrame, rows: int | None = None) -> DataFrame:
     """Mark a narrow, stored table for broadcast if it is small; ``rows`` saves counting it."""
-    if rows is None:
-        rows = lookup.limit(MAX_BROADCAST_ROWS + 1).count()
-    return F.broadcast(lookup) if rows <= MAX_BROADCAST_ROWS else lookup
+    small = is_small(lookup) if rows is None else rows <= MAX_BROADCAST_ROWS
+    return F.broadcast(lookup) if small else lookup
 
 
 def computed_lookup(lookup: DataFrame) -> DataFrame:

@@ -123,10 +123,11 @@ class UnrecoveredFailureStream(StreamJob):
         single = {"date": day_of(time), "slot": slot, "first": time, "last": time}
         return _merge_spans(calls.where(F.col("is_success") == 1).withColumns(single))
 
-    def _days_within_reach(self, calls: DataFrame) -> set[date]:
+    def _days_within_reach(self, calls: DataFrame) -> list[date]:
         margin = math.ceil(self._window / timedelta(days=1))
         days = partition_values(calls, day_of("timestamp"))
-        return {day + timedelta(days=shift) for day in days for shift in range(-margin, margin + 1)}
+        nearby = {day.toordinal() + shift for day in days for shift in range(-margin, margin + 1)}
+        return [date.fromordinal(day) for day in nearby if 1 <= day <= date.max.toordinal()]
 
     def _recovered(self, failures: DataFrame, spans: DataFrame) -> DataFrame:
         """The ids of the failures that a success in their own slot or the next one makes good."""

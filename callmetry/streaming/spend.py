@@ -15,7 +15,7 @@ from callmetry.functions.calendar import day_of, is_on, month_of
 from callmetry.functions.nulls import or_zero, present
 from callmetry.functions.numbers import MICROS_PER_DOLLAR, micro_dollars
 from callmetry.maintenance.change_feeds import CALL_REVISIONS, ChangeFeed, RevisedTable, is_deletion
-from callmetry.operators.deduplication import distinct_calls
+from callmetry.operators.deduplication import distinct_calls, unseen_calls
 from callmetry.sources.batch_tables import TallyTable, UpsertTable
 from callmetry.sources.scratch import materialize
 from callmetry.sources.warehouse import Warehouse, partition_values
@@ -82,14 +82,13 @@ class BudgetAlertStream(StreamJob):
         known = self.home.read("charged_calls", _CHARGED_CALLS).where(
             _in_months_of(days) & is_on("date", days)
         )
-        calls = distinct_calls(
-            logs,
+        offered = logs.select(
+            "log_id",
             "customer_id",
             day_of("timestamp").alias("date"),
             micro_dollars("cost_usd").alias("micros"),
         )
-        new = materialize(calls.join(known, "log_id", "left_anti"))
-        new = new.withColumn("month", month_of("date"))
+        new = materialize(unseen_calls(offered, known)).withColumn("month", month_of("date"))
         spend = new.groupBy(*_ACCOUNT_MONTH).agg(measures.calls(), F.sum("micros").alias("micros"))
         # The ids are noted last: a stop before that finds them again, but adds nothing twice.
         charged = self._spend.add(batch, spend)

@@ -68,3 +68,8 @@ def test_is_on_selects_exactly_the_given_days(make, wanted):
     frame = make.frame("time timestamp_ntz", [(datetime(2024, 5, n, 23),) for n in range(1, 6)])
     selected = frame.where(calendar.is_on("time", [date(2024, 5, n) for n in wanted]))
     assert rows(selected.select(F.day("time"))) == [(n,) for n in sorted(set(wanted))]
+
+
+def test_is_on_takes_the_first_and_last_day_of_the_calendar(make):
+    frame = make.frame("day date", [(date.min,), (date(2024, 1, 1),), (date.max,)])
+    assert frame.where(calendar.is_on("day", [date.min, date.max])).count() == 2
