@@ -14,7 +14,7 @@ from callmetry.functions.nulls import or_unknown, present
 from callmetry.maintenance.change_feeds import is_deletion
 from callmetry.operators import scans
 from callmetry.operators.deduplication import distinct_calls, latest_per_key
-from callmetry.operators.lookups import computed_lookup
+from callmetry.operators.lookups import left_join_skewed
 from callmetry.sources.scratch import materialize
 
 _CUSTOMER = ["customer_id"]
@@ -92,7 +92,7 @@ def _usage_between_updates(logs: DataFrame, updates: DataFrame) -> DataFrame:
     Most months of a customer have no update, and their calls shrink to one row. Only calls that
     lie between two updates of the same month keep their own time.
     """
-    updated_months = computed_lookup(
+    updated_months = materialize(
         updates.groupBy("customer_id", month_of("changed_at").alias("month")).agg(
             F.min("changed_at").alias("first_update"), F.max("changed_at").alias("last_update")
         )
@@ -100,10 +100,10 @@ def _usage_between_updates(logs: DataFrame, updates: DataFrame) -> DataFrame:
     moment = F.when(
         F.col("timestamp") >= F.col("first_update"), F.least("timestamp", "last_update")
     ).otherwise(F.col("month").cast("timestamp_ntz"))
+    dated = logs.where(present("timestamp")).withColumn("month", month_of("timestamp"))
+    calls = distinct_calls(dated, "customer_id", "month", "timestamp", "cost_usd")
     return (
-        distinct_calls(logs.where(present("timestamp")), "customer_id", "timestamp", "cost_usd")
-        .withColumn("month", month_of("timestamp"))
-        .join(updated_months, ["customer_id", "month"], "left")
+        left_join_skewed(calls, updated_months, ["customer_id", "month"], traffic=dated)
         .groupBy("customer_id", moment.alias("at"))
         .agg(measures.calls(), measures.spend())
     )

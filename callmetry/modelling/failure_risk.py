@@ -12,7 +12,7 @@ from callmetry.functions.numbers import clip, round_half_even
 from callmetry.modelling import TRAINING_END
 from callmetry.modelling.logistic import fit_probability, plan_indicators
 from callmetry.operators.deduplication import distinct_calls
-from callmetry.operators.lookups import computed_lookup
+from callmetry.operators.lookups import computed_lookup, left_join_skewed
 from callmetry.sources.scratch import materialize
 
 # A call sees its model's record up to the start of its own slot.
@@ -39,8 +39,8 @@ def failure_risk(
     calls = calls.withColumn("slot", slot_of("timestamp", _SLOT))
     features = _features()
     described = (
-        calls.join(computed_lookup(_model_records(calls)), ["model", "slot"], "left")
-        .join(profiles.select("customer_id", "plan"), "customer_id", "left")
+        left_join_skewed(calls, profiles.select("customer_id", "plan"), ["customer_id"])
+        .join(computed_lookup(_model_records(calls)), ["model", "slot"], "left")
         .withColumns(features)
     )
     is_training = day_of("timestamp") < training_end

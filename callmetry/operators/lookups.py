@@ -1,10 +1,11 @@
-"""Small sides of joins with calls, broadcast only after their rows have been counted.
+"""Join calls with lookup tables, which are broadcast only after their rows have been counted.
 
-Calls join lookups on a few hot keys, such as the model, so a shuffle is both large and skewed. A
-lookup that is too big to broadcast is left to a shuffle join, whose skewed partitions adaptive
-execution splits.
+Calls join on a few hot keys, such as the model or the largest customer, so a plain shuffle join
+is both large and skewed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -12,6 +13,9 @@ from callmetry.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A key with at least this share of the calls is spread over all tasks.
+_HOT_SHARE = 0.002
+
 
 def is_small(table: DataFrame) -> bool:
     """Whether a narrow, stored table has few enough rows to broadcast."""
@@ -19,7 +23,10 @@ def is_small(table: DataFrame) -> bool:
 
 
 def broadcast_if_small(lookup: DataFrame, rows: int | None = None) -> DataFrame:
-    """Mark a narrow, stored table for broadcast if it is small; ``rows`` saves counting it."""
+    """Mark a narrow, stored table for broadcast if it is small; ``rows`` saves counting it.
+
+    A larger one is left to a shuffle join, whose skewed partitions adaptive execution splits.
+    """
     small = is_small(lookup) if rows is None else rows <= MAX_BROADCAST_ROWS
     return F.broadcast(lookup) if small else lookup
 
@@ -29,3 +36,29 @@ def computed_lookup(lookup: DataFrame) -> DataFrame:
     seen = Observation()
     stored = materialize(lookup.observe(seen, F.count("*").alias("rows")))
     return broadcast_if_small(stored, seen.get["rows"])
+
+
+def left_join_skewed(
+    calls: DataFrame, lookup: DataFrame, keys: Sequence[str], traffic: DataFrame | None = None
+) -> DataFrame:
+    """Left-join calls with a stored lookup that grows with the data, such as one per customer.
+
+    A small lookup is broadcast. Otherwise the hot keys are salted: their calls are dealt out to
+    all tasks by ``log_id``, and only their lookup rows are copied to each. Hot keys are found in
+    ``traffic``, if that is a cheaper table with the same keys than ``calls``.
+    """
+    if is_small(lookup):
+        return calls.join(F.broadcast(lookup), list(keys), "left")
+
+    key = F.xxhash64(*(F.col(name).cast(calls.schema[name].dataType) for name in keys))
+    hashes = (calls if traffic is None else traffic).select(key.alias("key"))
+    is_hot = key.isin(hashes.stat.freqItems(["key"], _HOT_SHARE).first()[0])
+    salts = F.when(is_hot, shuffle_tasks(calls)).otherwise(1)
+    dealt = calls.withColumn("_salt", F.pmod(F.hash("log_id"), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*keys, "_salt"], "left").drop("_salt")
+
+
+def shuffle_tasks(frame: DataFrame) -> int:
+    """The number of tasks over which a shuffle of the frame is spread."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -11,6 +11,7 @@ from callmetry.functions.calendar import epoch_micros, micros_in, slot_of
 from callmetry.functions.nulls import or_zero
 from callmetry.functions.numbers import floor_divide
 from callmetry.operators import scans
+from callmetry.operators.lookups import shuffle_tasks
 
 _REACHES_PER_SLICE = 15
 
@@ -35,8 +36,7 @@ class Timeline:
         """Whether some slice of time holds more rows than one task should sort."""
         slices = rows.groupBy(slot_of(self.time, self.reach * _REACHES_PER_SLICE)).count()
         largest, total = slices.agg(or_zero(F.max("count")), or_zero(F.sum("count"))).first()
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return largest > max(_HARMLESS_ROWS, total / tasks)
+        return largest > max(_HARMLESS_ROWS, total / shuffle_tasks(rows))
 
     def with_next(self, rows: DataFrame, value: Column, name: str, *, crowded: bool) -> DataFrame:
         """Add, as ``name``, the ``value`` of the group's next row if that is within reach.

@@ -156,3 +156,16 @@ def test_a_lookup_is_broadcast_only_up_to_the_limit(spark, monkeypatch, as_on_a_
     monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 5)
     plans = [physical_plan(spark.range(9).join(mark(spark.range(n)), "id")) for n in (5, 6)]
     assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
+
+
+def test_a_large_lookup_is_joined_with_hot_and_null_keys_spread_out(
+    spark, monkeypatch, as_on_a_cluster
+):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 5)
+    key = F.when(F.col("id") < 3000, 7).when(F.col("id") < 6000, F.col("id"))
+    calls = spark.range(9000).select(F.col("id").alias("log_id"), key.alias("key"))
+    lookup = spark.range(5000).selectExpr("id AS key", "-id AS value")
+    joined = lookups.left_join_skewed(calls, lookup, ["key"])
+    assert_same_rows(joined, calls.join(lookup, "key", "left"))
+    task_sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert max(task_sizes) < 2500
