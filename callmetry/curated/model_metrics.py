@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callmetry import schemas
 from callmetry.functions import measures
 from callmetry.functions.aggregates import stable_mean, stable_sum
 from callmetry.functions.calendar import day_of
@@ -17,18 +16,6 @@ from callmetry.functions.numbers import percent, round_half_even
 from callmetry.operators.percentiles import aggregate_with_percentile
 
 DAILY_KEYS = ("date", "model")
-DAILY_METRICS = schemas.schema_of(
-    date=schemas.DATE,
-    model=schemas.STRING,
-    total_calls=schemas.LONG,
-    success_calls=schemas.LONG,
-    total_tokens=schemas.LONG,
-    avg_latency_ms=schemas.DOUBLE,
-    p95_latency_ms=schemas.DOUBLE,
-    total_cost_usd=schemas.DOUBLE,
-    avg_csat=schemas.DOUBLE,
-    error_rate_pct=schemas.DOUBLE,
-)
 
 # The log columns from which the daily and weekly metrics are computed.
 METRIC_INPUTS = (

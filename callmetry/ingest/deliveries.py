@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callmetry import schemas
+from callmetry.concurrency import run_together
 from callmetry.sources import csv_lines
 from callmetry.sources.warehouse import Warehouse
 
@@ -63,5 +64,9 @@ def audit_log_files(lines: DataFrame) -> DataFrame:
 
 
 def _store(delivery: csv_lines.Delivery, feed: Feed, warehouse: Warehouse) -> DataFrame:
-    warehouse.overwrite(feed.quarantine, delivery.rejected)
-    return warehouse.publish(feed.table, delivery.accepted)
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.overwrite(feed.table, delivery.accepted),
+        lambda: warehouse.overwrite(feed.quarantine, delivery.rejected),
+    )
+    return warehouse.read(feed.table, feed.schema)

@@ -6,6 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callmetry.concurrency import run_together
 from callmetry.functions.measures import is_on_scale
 from callmetry.functions.nulls import is_true, present
 from callmetry.operators.lookups import broadcast_if_small
@@ -38,10 +39,12 @@ def validate_logs(logs: DataFrame, catalog: DataFrame, warehouse: Warehouse) ->
     A row may break several rules; ``any_rule`` counts it once.
     """
     clean, faulty = split_by_rules(logs, catalog)
-    stored = warehouse.publish(QUARANTINE_TABLE, faulty).unionByName(
-        warehouse.publish(CLEAN_TABLE, clean), allowMissingColumns=True
+    kept, quarantined = run_together(
+        warehouse.spark,
+        lambda: warehouse.publish(CLEAN_TABLE, clean),
+        lambda: warehouse.publish(QUARANTINE_TABLE, faulty),
     )
-    counts = stored.agg(
+    counts = quarantined.unionByName(kept, allowMissingColumns=True).agg(
         F.count("*").alias("checked"),
         *(F.count_if(F.array_contains("broken_rules", rule)).alias(rule) for rule in _breaches()),
         F.count("broken_rules").alias("any_rule"),

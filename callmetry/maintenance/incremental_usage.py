@@ -22,9 +22,8 @@ class IncrementalUsage:
 
     def __init__(self, warehouse: Warehouse) -> None:
         tallies = usage_tallies(no_rows(warehouse.spark, schemas.INFERENCE_LOGS))
-        usage = usage_from_tallies(tallies)
         self._tallies = TallyTable(warehouse, "usage_tallies", tallies.schema, merge_tallies)
-        self._usage = UpsertTable(warehouse, "caller_usage", usage.schema, ["customer_id"])
+        self._usage = UpsertTable(warehouse, "caller_usage", schemas.CALLER_USAGE, ["customer_id"])
 
     def add(self, batch: str, logs: DataFrame) -> bool:
         """Count a batch and upsert the usage of its callers; ``False`` if it was already in."""

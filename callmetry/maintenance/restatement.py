@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callmetry import schemas
-from callmetry.curated.model_metrics import (
-    DAILY_KEYS,
-    DAILY_METRICS,
-    METRIC_INPUTS,
-    daily_model_metrics,
-)
+from callmetry.curated.model_metrics import DAILY_KEYS, METRIC_INPUTS, daily_model_metrics
 from callmetry.functions.calendar import day_of, is_on
 from callmetry.maintenance.change_feeds import is_deletion
 from callmetry.operators.deduplication import distinct_calls, latest_per_key
@@ -21,7 +16,7 @@ from callmetry.sources.batch_tables import UpsertTable
 from callmetry.sources.scratch import materialize
 from callmetry.sources.warehouse import Warehouse, partition_values
 
-_SCHEMA = StructType([*DAILY_METRICS, *schemas.schema_of(restated=schemas.BOOLEAN)])
+_SCHEMA = StructType([*schemas.DAILY_METRICS, *schemas.schema_of(restated=schemas.BOOLEAN)])
 
 
 class RestatableFacts:

@@ -1,12 +1,14 @@
 """Segments of customers who use the models for similar things."""
 
 import math
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callmetry.concurrency import run_together
 from callmetry.functions import measures
 from callmetry.functions.nulls import present
 from callmetry.operators.deduplication import distinct_calls
@@ -18,8 +20,10 @@ Centre = list[float]
 # Centres have settled when none of them is further than this from the mean of its members.
 _SETTLED = 0.005
 
+_SEEDS = (1, 2, 3)
 
-def customer_segments(logs: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
+
+def customer_segments(logs: DataFrame, segments: int = 5) -> DataFrame:
     """Cluster customers with k-means on the share that each known use case has in their calls.
 
     Returns each customer's ``calls``, ``segment`` and ``distance`` from the segment's centre.
@@ -31,12 +35,19 @@ def customer_segments(logs: DataFrame, segments: int = 5, seed: int = 1) -> Data
     if points.isEmpty():
         centres = [[0.0] * len(USE_CASES)]
     else:
-        vectors = points.select(array_to_vector(F.array(*USE_CASES)).alias("features"))
-        model = KMeans(k=segments, seed=seed, tol=_SETTLED, maxIter=100).fit(vectors)
-        centres = _settle(points, [centre.tolist() for centre in model.clusterCenters()], segments)
+        centres = _settle(points, _best_of_several_fits(points, segments), segments)
     return _assign(points, sorted(centres)).select("customer_id", "calls", "segment", "distance")
 
 
+def _best_of_several_fits(points: DataFrame, segments: int) -> list[Centre]:
+    """k-means finds only a local optimum, so it is started from several seeds."""
+    vectors = points.select(array_to_vector(F.array(*USE_CASES)).alias("features"))
+    starts = [KMeans(k=segments, seed=seed, tol=_SETTLED, maxIter=100) for seed in _SEEDS]
+    models = run_together(points.sparkSession, *(partial(start.fit, vectors) for start in starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]
+
+
 def _settle(points: DataFrame, centres: list[Centre], segments: int) -> list[Centre]:
     """Finish what MLlib leaves open: it may stop early, or with fewer clusters than asked for.
 

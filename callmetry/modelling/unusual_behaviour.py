@@ -4,19 +4,22 @@ Departing from one of the two is normal. A large customer always differs from th
 outage everybody's errors rise at once. Only a week that departs from both is suspicious.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callmetry.functions import measures
 from callmetry.functions.calendar import MINUTE, slot_of, week_of
 from callmetry.functions.nulls import or_unknown, present
-from callmetry.operators.deduplication import distinct_calls
+from callmetry.operators.deduplication import distinct_calls, latest_per_key
 from callmetry.sources.scratch import materialize
 
 # The signals of a week, each with the least spread that it is measured in. This keeps a very
 # steady history or peer group from making a trivial change look large.
-SIGNALS = {"bursts": 0.4, "prompt_size": 0.25, "error_rate": 0.05, "night_share": 0.2}
+SIGNALS = {"bursts": 0.7, "prompt_size": 0.25, "error_rate": 0.05, "night_share": 0.2}
 
+_SHARES = ("error_rate", "night_share")
 _NIGHT_ENDS_AT = 6
 _PAST_WEEKS = 12
 _MIN_PAST_WEEKS = 3
@@ -26,46 +29,67 @@ _QUARTILE_RANGE = 1.349
 
 
 def unusual_accounts(
-    logs: DataFrame, profiles: DataFrame, min_calls: int = 10, threshold: float = 3.0
+    logs: DataFrame,
+    profiles: DataFrame,
+    since: date = date.min,
+    min_calls: int = 10,
+    threshold: float = 3.0,
 ) -> DataFrame:
-    """For each customer with enough history, the week and the signal that stand out most.
+    """For each customer with enough history, the week from ``since`` on that stands out most.
 
     Weeks with at least ``min_calls`` calls are compared with the customer's previous such weeks
-    and with the same week of the customers on the same plan. ``score`` is the smaller of the two
-    distances, in standard deviations, and ``is_unusual`` says whether it reaches ``threshold``.
+    and with the same week of the customers on the same plan. ``score`` combines the departures
+    of all signals, in standard deviations, and ``is_unusual`` says whether it reaches
+    ``threshold``. The remaining columns describe the ``signal`` that departs most.
     """
+    account = ["customer_id", "plan"]
     signals = materialize(
         _weekly_signals(logs)
         .where(F.col("calls") >= min_calls)
-        .join(profiles.select("customer_id", "plan"), "customer_id", "left")
+        .join(profiles.select(*account), "customer_id", "left")
         .withColumn("plan", or_unknown("plan"))
-        .unpivot(["customer_id", "plan", "week_start", "calls"], list(SIGNALS), "signal", "value")
+        .unpivot([*account, "week_start", "calls"], list(SIGNALS), "signal", "value")
         .where(present("value"))
     )
+    departure = F.col("departure")
+    evidence = F.struct("signal", "value", "own_mean", "peer_median")
+    weeks = (
+        _with_departures(signals)
+        .where(F.col("week_start") >= since.isoformat())
+        .groupBy(*account, "week_start", "calls")
+        .agg(
+            F.sqrt(F.sum(departure * departure)).alias("score"),
+            F.max_by(evidence, F.struct(departure, "signal")).alias("evidence"),
+        )
+    )
+    return (
+        latest_per_key(weeks, account, order=["score", "week_start"])
+        .select("*", (F.col("score") >= threshold).alias("is_unusual"), "evidence.*")
+        .drop("evidence")
+    )
+
+
+def _with_departures(signals: DataFrame) -> DataFrame:
+    """Add the smaller of each value's distances from the customer's past and from the peers."""
     peer_group = ["plan", "week_start", "signal"]
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75])
     peers = signals.groupBy(*peer_group).agg(
         quartiles[1].alias("peer_median"),
         ((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE).alias("peer_spread"),
     )
-    past = Window.partitionBy("customer_id", "signal").orderBy("week_start")
-    past = past.rowsBetween(-_PAST_WEEKS, -1)
+    by_week = Window.partitionBy("customer_id", "signal").orderBy("week_start")
+    past = by_week.rowsBetween(-_PAST_WEEKS, -1)
     own = {
         "past_weeks": F.count("value").over(past),
         "own_mean": F.avg("value").over(past),
         "own_spread": F.stddev_samp("value").over(past),
     }
-    score = F.least(_distance("own_mean", "own_spread"), _distance("peer_median", "peer_spread"))
-    finding = ("score", "week_start", "signal", "calls", "value", "own_mean", "peer_median")
+    from_both = [_distance("own_mean", "own_spread"), _distance("peer_median", "peer_spread")]
     return (
         signals.withColumns(own)
         .where(F.col("past_weeks") >= _MIN_PAST_WEEKS)
         .join(peers, peer_group)
-        .withColumn("score", score)
-        .groupBy("customer_id", "plan")
-        .agg(F.max(F.struct(*finding)).alias("finding"))
-        .select("customer_id", "plan", "finding.*")
-        .withColumn("is_unusual", F.col("score") >= threshold)
+        .withColumn("departure", F.least(*from_both))
     )
 
 
@@ -93,5 +117,8 @@ def _weekly_signals(logs: DataFrame) -> DataFrame:
 
 
 def _distance(centre: str, spread: str) -> Column:
-    least_spread = F.map_from_arrays(F.lit(list(SIGNALS)), F.lit(list(SIGNALS.values())))
-    return F.abs(F.col("value") - F.col(centre)) / F.greatest(spread, least_spread[F.col("signal")])
+    """How far a value is from a centre. A share of few calls is allowed its sampling error."""
+    value, signal = F.col("value"), F.col("signal")
+    least_spread = F.map_from_arrays(F.lit(list(SIGNALS)), F.lit(list(SIGNALS.values())))[signal]
+    by_chance = F.when(signal.isin(*_SHARES), F.sqrt(value * (1 - value) / F.col("calls")))
+    return F.abs(value - F.col(centre)) / F.greatest(spread, least_spread, by_chance)

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callmetry.concurrency import run_together
 from callmetry.curated import CUSTOMER_USAGE_TABLE, DAILY_METRICS_TABLE, USECASE_PERFORMANCE_TABLE
 from callmetry.functions.numbers import as_column
 from callmetry.plans.load import read_curated
@@ -34,16 +35,22 @@ def run_analysis(spark: SparkSession, warehouse_dir: str, report_dir: str) -> An
     customers = read_curated(warehouse, CUSTOMER_USAGE_TABLE)
     usecases = read_curated(warehouse, USECASE_PERFORMANCE_TABLE)
 
-    trend = publishing.publish_csat_trend(daily, report_dir)
-    scores = warehouse.publish(whatif.WHATIF_TABLE, whatif.score_customers(customers))
+    leaderboard, trend, by_usecase, heatmap, scores = run_together(
+        spark,
+        lambda: publishing.publish_model_leaderboard(daily, report_dir),
+        lambda: publishing.publish_csat_trend(daily, report_dir),
+        lambda: publishing.publish_csat_by_usecase(usecases, report_dir),
+        lambda: publishing.publish_error_rate_heatmap(daily, report_dir),
+        lambda: warehouse.publish(whatif.WHATIF_TABLE, whatif.score_customers(customers)),
+    )
     return Analysis(
-        model_leaderboard=publishing.publish_model_leaderboard(daily, report_dir),
+        model_leaderboard=leaderboard,
         csat_trend=trend,
         csat_trend_lift=trends.csat_trend_lift(trend),
         latency_csat_correlation=rankings.latency_csat_correlation(daily),
         top_customers_by_spend=rankings.top_customers_by_spend(customers),
-        csat_by_usecase=publishing.publish_csat_by_usecase(usecases, report_dir),
-        error_rate_heatmap=publishing.publish_error_rate_heatmap(daily, report_dir),
+        csat_by_usecase=by_usecase,
+        error_rate_heatmap=heatmap,
         csat_whatif_summary=whatif.summarise(scores),
     )
 

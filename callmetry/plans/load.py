@@ -7,13 +7,15 @@ only stamped tables, and a load that is started again under its id writes only t
 
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from callmetry import schemas
+from callmetry.concurrency import run_together
 from callmetry.curated import (
     CUSTOMER_USAGE_TABLE,
     DAILY_METRICS_TABLE,
@@ -35,6 +37,12 @@ logger = logging.getLogger(__name__)
 CALL_TABLES = (DAILY_METRICS_TABLE, CUSTOMER_USAGE_TABLE, USECASE_PERFORMANCE_TABLE)
 CURATED_TABLES = (*CALL_TABLES, EXPERIMENTS_TABLE)
 
+_SCHEMAS = {
+    DAILY_METRICS_TABLE: schemas.DAILY_METRICS,
+    CUSTOMER_USAGE_TABLE: schemas.CUSTOMER_USAGE,
+    USECASE_PERFORMANCE_TABLE: schemas.USECASE_PERFORMANCE,
+    EXPERIMENTS_TABLE: schemas.MODEL_EXPERIMENTS,
+}
 _STAMP = "_load_id"
 
 
@@ -92,29 +100,38 @@ def publish_experiments(spark: SparkSession, raw_dir: str, warehouse_dir: str) -
     No other table depends on it, so it joins whichever load the warehouse holds.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    load_id = _stamp(warehouse).read_text() or _begin_load(warehouse, None)
+    load_id = _stamp(warehouse).read_text() or _note_load(warehouse, None)
     experiments = read_extract(spark, raw_dir, "model_experiments")
-    _write_table(warehouse, EXPERIMENTS_TABLE, experiments, load_id)
-    return warehouse.read(EXPERIMENTS_TABLE, experiments.schema)
+    _write_table(warehouse, EXPERIMENTS_TABLE, lambda: experiments, load_id)
+    return read_curated(warehouse, EXPERIMENTS_TABLE)
 
 
 def load_tables(
     inputs: LoadInputs, warehouse: Warehouse, load_id: str | None = None
 ) -> dict[str, int]:
     """Write the curated tables that this load has not finished; return their row counts."""
-    return dict(load_steps(inputs, warehouse, load_id))
+    steps = start_load(inputs, warehouse, load_id)
+    return dict(zip(steps, run_together(warehouse.spark, *steps.values()), strict=True))
 
 
-def load_steps(
+def start_load(
     inputs: LoadInputs, warehouse: Warehouse, load_id: str | None = None
-) -> Iterator[tuple[str, int]]:
-    """Run a load table by table, yielding the name and row count of each as it is finished."""
-    load_id = _begin_load(warehouse, load_id)
-    for name, build in _table_builders(inputs).items():
-        if _stamp(warehouse, name).read_text() == load_id:
-            logger.info("%s was already finished by load %s", name, load_id)
-        else:
-            yield name, _write_table(warehouse, name, build(), load_id)
+) -> dict[str, Callable[[], int]]:
+    """Start or resume a load. Each step returned writes one table that is still unfinished."""
+    load_id = _note_load(warehouse, load_id)
+    calls = enrich_logs(inputs.logs)
+    builders = {
+        DAILY_METRICS_TABLE: lambda: daily_model_metrics(calls),
+        CUSTOMER_USAGE_TABLE: lambda: customer_usage(calls, inputs.profiles),
+        USECASE_PERFORMANCE_TABLE: lambda: usecase_performance(calls),
+    }
+    if inputs.experiments is not None:
+        builders[EXPERIMENTS_TABLE] = lambda: inputs.experiments
+    return {
+        name: partial(_write_table, warehouse, name, build, load_id)
+        for name, build in builders.items()
+        if _stamp(warehouse, name).read_text() != load_id
+    }
 
 
 def read_curated(warehouse: Warehouse, name: str) -> DataFrame:
@@ -122,7 +139,7 @@ def read_curated(warehouse: Warehouse, name: str) -> DataFrame:
     load_id = _stamp(warehouse).read_text()
     if not load_id or _stamp(warehouse, name).read_text() != load_id:
         raise UnfinishedLoadError(f"the latest load ({load_id}) has not finished {name}")
-    return warehouse.read(name)
+    return warehouse.read(name, _SCHEMAS[name])
 
 
 def control_totals(warehouse: Warehouse, tables: Sequence[str] = CURATED_TABLES) -> DataFrame:
@@ -140,29 +157,19 @@ def control_totals(warehouse: Warehouse, tables: Sequence[str] = CURATED_TABLES)
     return reduce(DataFrame.unionByName, map(totals, tables))
 
 
-def _table_builders(inputs: LoadInputs) -> dict[str, Callable[[], DataFrame]]:
-    calls = enrich_logs(inputs.logs)
-    builders = {
-        DAILY_METRICS_TABLE: lambda: daily_model_metrics(calls),
-        CUSTOMER_USAGE_TABLE: lambda: customer_usage(calls, inputs.profiles),
-        USECASE_PERFORMANCE_TABLE: lambda: usecase_performance(calls),
-    }
-    if inputs.experiments is not None:
-        builders[EXPERIMENTS_TABLE] = lambda: inputs.experiments
-    return builders
-
-
-def _begin_load(warehouse: Warehouse, load_id: str | None) -> str:
+def _note_load(warehouse: Warehouse, load_id: str | None) -> str:
     load_id = load_id or uuid.uuid4().hex
     _stamp(warehouse).write_text(load_id)
     logger.info("load %s into %s", load_id, warehouse.root)
     return load_id
 
 
-def _write_table(warehouse: Warehouse, name: str, rows: DataFrame, load_id: str) -> int:
+def _write_table(
+    warehouse: Warehouse, name: str, build: Callable[[], DataFrame], load_id: str
+) -> int:
     _stamp(warehouse, name).write_text("")
     written = Observation()
-    warehouse.overwrite(name, rows.observe(written, F.count("*").alias("rows")))
+    warehouse.overwrite(name, build().observe(written, F.count("*").alias("rows")))
     _stamp(warehouse, name).write_text(load_id)
     logger.info("wrote %d rows to %s", written.get["rows"], name)
     return written.get["rows"]

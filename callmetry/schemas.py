@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables, so that no job depends on schema inference."""
+"""Declared schemas of the input and the curated tables, so that no job infers them."""
 
 from pyspark.sql.types import (
     BooleanType,
@@ -77,6 +77,44 @@ PROFILE_UPDATES = StructType(
 
 CSV_LINES = schema_of(file_name=STRING, line_no=LONG, line_text=STRING)
 
+DAILY_METRICS = schema_of(
+    date=DATE,
+    model=STRING,
+    total_calls=LONG,
+    success_calls=LONG,
+    total_tokens=LONG,
+    avg_latency_ms=DOUBLE,
+    p95_latency_ms=DOUBLE,
+    total_cost_usd=DOUBLE,
+    avg_csat=DOUBLE,
+    error_rate_pct=DOUBLE,
+)
+
+USECASE_PERFORMANCE = schema_of(
+    use_case=STRING,
+    model=STRING,
+    calls=LONG,
+    avg_input_tokens=DOUBLE,
+    avg_output_tokens=DOUBLE,
+    avg_latency_ms=DOUBLE,
+    avg_cost_usd=DOUBLE,
+    avg_csat=DOUBLE,
+    success_rate=DOUBLE,
+)
+
+CALLER_USAGE = schema_of(
+    customer_id=LONG,
+    total_calls=LONG,
+    total_tokens=LONG,
+    total_spend_usd=DOUBLE,
+    avg_csat=DOUBLE,
+    error_rate=DOUBLE,
+    favourite_model=STRING,
+    top_use_case=STRING,
+)
+
+CUSTOMER_USAGE = StructType([*CUSTOMER_PROFILES, *CALLER_USAGE[1:]])
+
 # The labels that the service writes into a call's use_case and error_type, and a profile's plan.
 USE_CASES = (
     "chat",

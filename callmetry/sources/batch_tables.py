@@ -29,6 +29,9 @@ from callmetry.functions.nulls import is_true
 from callmetry.operators.deduplication import latest_per_key
 from callmetry.sources.warehouse import Warehouse, no_rows
 
+# The session setting for the number of batches at which a new snapshot is written.
+COMPACT_AFTER = "spark.callmetry.compactAfter"
+
 _SNAPSHOT = "snapshot"
 _CHANGE_MARKS = schemas.schema_of(_commit=schemas.LONG, _deleted=schemas.BOOLEAN)
 
@@ -44,7 +47,6 @@ class BatchTable(ABC):
 
     Attributes:
         partition_by: A column by which snapshots are partitioned, for readers that filter on it.
-        compact_after: The number of batches at which a new snapshot is written.
     """
 
     warehouse: Warehouse
@@ -52,7 +54,6 @@ class BatchTable(ABC):
     schema: StructType
     _: KW_ONLY
     partition_by: str | None = None
-    compact_after: int = 16
     _known: list[_Commit] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
@@ -78,7 +79,8 @@ class BatchTable(ABC):
     def _write_batch(self, batch: str, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is there already, and return it as stored."""
         folder = self._folder_of(batch) or self._commit(_label(batch), rows, None)
-        if len(self._current()[1]) >= self.compact_after:
+        _, since_snapshot = self._current()
+        if len(since_snapshot) >= int(self.warehouse.spark.conf.get(COMPACT_AFTER, "16")):
             self.compact()
         return self._folders.read(folder, rows.schema)
 

@@ -77,7 +77,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     has_all_fields = F.col("_unquoted").rlike(rf"\A(?:[^\n]*+\n){{{len(schema)}}}\z")
     outcome = (
         F.when(text.isin("", ",".join(schema.names)), SKIPPED)
-        .when(F.isnotnull(schema.names[0]) & ~reduce(or_, impossible), ACCEPTED)
+        .when(F.isnotnull(schema.names[0]) & ~reduce(or_, impossible, F.lit(False)), ACCEPTED)
         .when(~has_all_fields, BAD_SHAPE)
         .when(F.col("_unquoted").startswith("\n"), MISSING_ID)
         .otherwise(BAD_VALUE)

@@ -11,7 +11,7 @@ from callmetry.accounts.health import OUTREACH_CSAT, OUTREACH_DAYS, customer_day
 from callmetry.functions import measures
 from callmetry.functions.aggregates import merge_by
 from callmetry.functions.calendar import day_of, is_on, slot_of
-from callmetry.functions.nulls import present
+from callmetry.functions.nulls import is_true, present
 from callmetry.operators.lookups import broadcast_if_small
 from callmetry.reliability.errors import RETRY_WINDOW
 from callmetry.sources.batch_tables import TallyTable, UpsertTable
@@ -109,10 +109,10 @@ class UnrecoveredFailureStream(StreamJob):
             listed.withColumn("is_listed", F.lit(True)).unionByName(new, allowMissingColumns=True)
         )
         recovered = self._recovered(failures, self._successes.read().where(is_on("date", days)))
-        changes = failures.join(recovered, "log_id", "left").where(
-            F.equal_null("is_listed", "is_recovered")
-        )
-        self._failures.upsert(batch, changes, delete_if=F.col("is_recovered"))
+        is_listed, is_recovered = is_true(F.col("is_listed")), is_true(F.col("is_recovered"))
+        leaves_or_joins = (is_listed & is_recovered) | (~is_listed & ~is_recovered)
+        changes = failures.join(recovered, "log_id", "left").where(leaves_or_joins)
+        self._failures.upsert(batch, changes, delete_if=is_recovered)
 
     def read(self) -> DataFrame:
         return self._failures.read()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader
 
 from callmetry import schemas
+from callmetry.concurrency import run_together
 from callmetry.ingest.archive import LOG_DAY, LogArchive
 from callmetry.sources import csv_lines
 from callmetry.streaming.job import StreamJob
@@ -25,8 +26,11 @@ class LogIngestStream(StreamJob):
 
     def process(self, batch: str, rows: DataFrame) -> None:
         delivery = csv_lines.screen_file_lines(rows, schemas.INFERENCE_LOGS)
-        self.home.overwrite(f"{_QUARANTINE}/batch={batch}", delivery.rejected)
-        LogArchive(self.home).add_new(delivery.accepted)
+        run_together(
+            self.spark,
+            lambda: LogArchive(self.home).add_new(delivery.accepted),
+            lambda: self.home.overwrite(f"{_QUARANTINE}/batch={batch}", delivery.rejected),
+        )
 
     def read(self) -> DataFrame:
         return LogArchive(self.home).read().drop(LOG_DAY)

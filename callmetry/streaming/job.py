@@ -9,6 +9,9 @@ from callmetry import schemas
 from callmetry.sources.scratch import scratch_scope
 from callmetry.sources.warehouse import Warehouse
 
+# By default Spark passes over a file that lands with a modification time more than a week old.
+_ANY_AGE = "36500d"
+
 
 class StreamJob(ABC):
     """A stream whose tables and checkpoint live together in the warehouse's folder ``name``.
@@ -46,7 +49,7 @@ class StreamJob(ABC):
                 ends once it has worked off the files that are there.
             max_files: The most files in one batch.
         """
-        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": every} if every else {"availableNow": True}

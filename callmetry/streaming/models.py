@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from callmetry import schemas
 from callmetry.curated import DAILY_METRICS_TABLE, model_metrics
-from callmetry.curated.model_metrics import DAILY_KEYS, DAILY_METRICS
+from callmetry.curated.model_metrics import DAILY_KEYS
 from callmetry.functions import measures
 from callmetry.functions.aggregates import add_up, merge_by
 from callmetry.functions.calendar import is_on
@@ -42,7 +42,7 @@ class DailyMetricsStream(StreamJob):
         self._tallies = TallyTable(
             self.home, "latency_tallies", schema, merge_by(_TALLY_KEYS), partition_by="date"
         )
-        self._facts = UpsertTable(self.home, DAILY_METRICS_TABLE, DAILY_METRICS, DAILY_KEYS)
+        self._facts = UpsertTable(self.home, DAILY_METRICS_TABLE, schemas.DAILY_METRICS, DAILY_KEYS)
 
     def process(self, batch: str, rows: DataFrame) -> None:
         days = partition_values(self._tallies.add(batch, _latency_tallies(rows)), "date")

@@ -14,7 +14,8 @@ from tests.builders import Builder
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        # All cores, and a second attempt for a task that fails.
+        "local[*, 2]",
         {
             "spark.driver.memory": "4g",
             # Tiny jobs finish sooner with the JVM's quick compiler alone.
@@ -36,12 +37,15 @@ def settings(spark):
     before = {}
 
     def change(name, value):
-        before.setdefault(name, spark.conf.get(name))
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

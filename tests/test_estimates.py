@@ -152,3 +152,5 @@ def test_only_a_break_from_both_past_and_peers_is_unusual(make):
         3: "error_rate",
         4: "night_share",
     }
+    recent = unusual_behaviour.unusual_accounts(logs, profiles, since=after(weeks=4).date())
+    assert rows(recent, "is_unusual") == [(False,)] * 12

@@ -1,9 +1,10 @@
 """The load, analysis, reconciliation and dashboard jobs, with stops and reruns."""
 
-from itertools import islice
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from callmetry.plans import analysis, dashboard, load, reconciliation
 from tests.builders import rows, write_extracts
@@ -41,7 +42,8 @@ def test_load_reports_its_rows_and_a_second_run_leaves_the_same_tables(spark, wa
 
 def test_a_stopped_load_is_refused_by_readers_and_resumes_where_it_was(inputs, warehouse, tmp_path):
     load.load_tables(inputs(1), warehouse, "old")
-    finished = [name for name, _ in islice(load.load_steps(inputs(5), warehouse, "new"), 2)]
+    steps, finished = load.start_load(inputs(5), warehouse, "new"), load.CURATED_TABLES[:2]
+    assert [steps[name]() for name in finished] == [1, 1]
     files = [files_of(warehouse, name) for name in finished]
     with pytest.raises(load.UnfinishedLoadError, match="fact_usecase_performance"):
         analysis.run_analysis(warehouse.spark, warehouse.root, str(tmp_path / "reports"))
@@ -54,6 +56,18 @@ def test_a_stopped_load_is_refused_by_readers_and_resumes_where_it_was(inputs, w
         reconciliation.reconcile(inputs(6).logs, inputs(6).profiles, warehouse)
 
 
+def test_tasks_that_die_halfway_neither_lose_nor_double_rows(inputs, warehouse):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of a task")
+
+    sound = inputs(500)
+    flaky = replace(sound, logs=sound.logs.coalesce(2).mapInArrow(die_once, sound.logs.schema))
+    assert set(load.load_tables(flaky, warehouse).values()) == {1}
+    assert rows(load.control_totals(warehouse, load.CALL_TABLES), "calls") == [(500,)] * 3
+
+
 def test_a_table_whose_write_fails_is_not_taken_for_finished(spark, warehouse, tmp_path):
     raw_dir = write_extracts(tmp_path / "raw")
     load.publish_experiments(spark, raw_dir, warehouse.root)

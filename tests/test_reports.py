@@ -6,8 +6,8 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from callmetry.curated.model_metrics import DAILY_METRICS
 from callmetry.reports import publishing, rankings, trends, whatif
+from callmetry.schemas import DAILY_METRICS
 from tests.builders import rows
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from callmetry.functions.aggregates import merge_by
 from callmetry.sources import csv_files, csv_lines, scratch
-from callmetry.sources.batch_tables import TallyTable, UpsertTable
+from callmetry.sources.batch_tables import COMPACT_AFTER, TallyTable, UpsertTable
 from callmetry.sources.inputs import read_logs
 from tests.builders import rows
 from tests.comparison import assert_same_rows
@@ -71,6 +71,23 @@ def test_each_line_gets_the_first_outcome_that_fits(make):
     assert parsed[-1][2:] == ('x"' * 20_000, None, None, None, None)
 
 
+def test_exactly_the_lines_that_a_writer_could_produce_are_well_shaped(make):
+    def texts(longest):
+        return ["".join(t) for n in range(longest + 1) for t in itertools.product('x",', repeat=n)]
+
+    bare = {text: text for text in texts(6) if not set(text) & set('",')}
+    fields = bare | {'"' + text.replace('"', '""') + '"': text for text in texts(4)}
+    expected = {
+        f"{first},{second}": (fields[first] or None, fields[second] or None)
+        for first, second in itertools.product(fields, repeat=2)
+        if len(first + second) < 7
+    }
+    lines = make.frame("line string, line_text string", [(text, text) for text in texts(7)])
+    parsed = csv_lines.parse_lines(lines, StructType.fromDDL("a string, b string")).collect()
+    shaped = [row for row in parsed if row.outcome in ("accepted", "missing_id")]
+    assert {row.line: (row.a, row.b) for row in shaped} == expected
+
+
 def test_line_numbers_run_through_all_splits_of_a_file(spark, settings, tmp_path):
     settings("spark.sql.files.maxPartitionBytes", "700")
     settings("spark.sql.files.openCostInBytes", "1")
@@ -102,10 +119,11 @@ def test_a_cluster_must_name_a_shared_folder(master):
 class TestBatchTables:
     DDL = "key long, n long"
 
-    def test_upserts_and_deletions_survive_compaction_and_reopening(self, make, warehouse):
+    def test_changes_survive_compaction_and_reopening(self, make, warehouse, settings):
         def table():
-            return UpsertTable(warehouse, "t", start.schema, ["key"], compact_after=2)
+            return UpsertTable(warehouse, "t", start.schema, ["key"])
 
+        settings(COMPACT_AFTER, "2")
         start = make.frame(self.DDL, [(1, 1), (2, 2), (3, 3)])
         reader, writer = table(), table()
         assert rows(reader.read()) == []

@@ -1,13 +1,14 @@
 """Streams take late and repeated rows in any order, and survive a crash inside a batch."""
 
-from datetime import date
+import os
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from callmetry import schemas
 from callmetry.curated.model_metrics import daily_model_metrics
-from callmetry.sources.batch_tables import UpsertTable
+from callmetry.sources.batch_tables import COMPACT_AFTER, UpsertTable
 from callmetry.sources.inputs import read_logs
 from callmetry.sources.warehouse import Warehouse
 from callmetry.streaming.customers import OutreachStream, UnrecoveredFailureStream
@@ -17,6 +18,8 @@ from callmetry.streaming.spend import BudgetAlertStream, RevisedSpendStream
 from tests.builders import after, rows
 from tests.comparison import assert_same_rows
 
+LONG_AGO = datetime(2001, 1, 1).timestamp()
+
 
 class Landing:
     """A landing folder, and ways to run a job on it."""
@@ -62,6 +65,7 @@ def test_ingest_stores_equal_records_once_and_quarantines_each_bad_line_once(war
     (landing.folder / "1.csv").write_text("\n".join([header, dated, dated, undated]))
     landing.crash(LogIngestStream(warehouse), Warehouse, "append", after_step=True)
     (landing.folder / "2.csv").write_text("\n".join([header, cut, respelled, variant, undated]))
+    os.utime(landing.folder / "2.csv", (LONG_AGO, LONG_AGO))
     job = LogIngestStream(warehouse)
     assert rows(landing.run(job), "log_id", "customer_id") == [("A", 1), ("A", 2), ("B", None)]
     assert rows(job.rejected_lines(), "line_no", "line_text", "reason") == [(2, cut, "bad_shape")]
@@ -159,3 +163,17 @@ def test_revisions_move_refund_and_withdraw_calls(make, warehouse, landing):
         )
     )
     assert rows(landing.run(job())) == [(1, 2, 0.000001, 2.5), (4, 1, 1.0, None)]
+
+
+@pytest.mark.parametrize("kind", [OutreachStream, UnrecoveredFailureStream])
+def test_compaction_changes_no_result(make, awkward_rows, warehouse, settings, kind):
+    def result(name, *parts):
+        job = kind(warehouse.below(name))
+        for batch, part in enumerate(parts):
+            job.process(str(batch), make.table(schemas.INFERENCE_LOGS, part))
+        return job.read()
+
+    logs = awkward_rows["inference_logs"]
+    at_once = result("at once", logs)
+    settings(COMPACT_AFTER, "2")
+    assert_same_rows(result("compacted", logs[:700], [], logs[700:]), at_once)
