@@ -25,7 +25,7 @@ def billing_lines(logs: DataFrame, catalog: DataFrame) -> DataFrame:
         "total_tokens",
         "cost_usd",
     )
-    at_list_price = list_price(F.col("total_tokens"))
+    priced_tokens = F.when(present("cost_per_1k"), F.col("total_tokens"))
     return (
         with_list_rate(calls, catalog)
         .groupBy("customer_id", "month", or_unknown("model"))
@@ -33,8 +33,8 @@ def billing_lines(logs: DataFrame, catalog: DataFrame) -> DataFrame:
             measures.calls(),
             or_zero(F.sum("total_tokens")).alias("total_tokens"),
             measures.spend().alias("charged_usd"),
-            or_zero(F.sum(at_list_price)).alias("list_usd"),
-            F.count_if(at_list_price.isNull()).alias("unpriced_calls"),
+            or_zero(list_price(F.max("cost_per_1k"), F.sum(priced_tokens))).alias("list_usd"),
+            F.count_if(priced_tokens.isNull()).alias("unpriced_calls"),
         )
     )
 

@@ -131,7 +131,7 @@ def routing_candidates(
             "spend_usd",
             "target_model",
             "target_latency_ms",
-            list_price(F.col("tokens")).alias("target_cost_usd"),
+            list_price("cost_per_1k", "tokens").alias("target_cost_usd"),
         )
     )
 

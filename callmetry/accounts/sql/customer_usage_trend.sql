@@ -12,7 +12,8 @@ WITH calls AS (
 SELECT customer_id,
        count(*)::INT AS months,
        arg_max(calls, month) AS latest_month_calls,
-       if(count(*) > 1, regr_slope(calls, month), NULL) AS calls_slope,
+       (count(*) * sum(month * calls) - sum(month) * sum(calls))
+           / nullif(count(*) * sum(month * month) - sum(month) * sum(month), 0) AS calls_slope,
        idle_days::INT AS idle_days
 FROM counts
 GROUP BY customer_id, counts.idle_days

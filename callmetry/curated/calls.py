@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callmetry.functions.calendar import day_of
-from callmetry.functions.numbers import classify, round_half_even
+from callmetry.functions.numbers import as_column, classify, round_half_even
 from callmetry.operators.deduplication import distinct_calls
 from callmetry.operators.lookups import broadcast_if_small
 
@@ -35,9 +35,9 @@ def with_list_rate(calls: DataFrame, catalog: DataFrame) -> DataFrame:
     return calls.join(broadcast_if_small(catalog.select("model", "cost_per_1k")), "model", "left")
 
 
-def list_price(tokens: Column) -> Column:
-    """What ``tokens`` cost at the rate in the row's ``cost_per_1k``."""
-    return F.col("cost_per_1k") * tokens / 1000
+def list_price(cost_per_1k: Column | str, tokens: Column | str) -> Column:
+    """What a number of tokens costs at a rate per thousand."""
+    return as_column(cost_per_1k) * as_column(tokens) / 1000
 
 
 def enrich_logs(logs: DataFrame) -> DataFrame:
@@ -74,6 +74,6 @@ def price_calls(logs: DataFrame, catalog: DataFrame) -> DataFrame:
         "model",
         "total_tokens",
         "is_success",
-        round_half_even(list_price(F.col("total_tokens")), 6).alias("cost_usd"),
+        round_half_even(list_price("cost_per_1k", "total_tokens"), 6).alias("cost_usd"),
         "logged_cost_usd",
     )

@@ -1,11 +1,14 @@
 """The log archive: every call once, in a table partitioned by day."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callmetry import schemas
-from callmetry.functions.calendar import day_of
+from callmetry.functions.calendar import day_of, is_on
 from callmetry.operators.deduplication import unseen_calls
 from callmetry.sources.warehouse import Warehouse, partition_values
 
@@ -21,6 +24,13 @@ def log_day() -> Column:
     return F.coalesce(day_of("timestamp").cast("string"), F.lit(UNDATED)).alias(LOG_DAY)
 
 
+def on_days(logs: DataFrame, days: Collection[date]) -> DataFrame:
+    """The calls of some days. Of logs that come from the archive, only those days are read."""
+    if LOG_DAY in logs.columns:
+        return logs.where(F.col(LOG_DAY).isin([day.isoformat() for day in days]))
+    return logs.where(is_on("timestamp", days))
+
+
 class LogArchive:
     """Calls filed under the day on which they were made, however late they were delivered."""
 

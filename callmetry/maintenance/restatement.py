@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from callmetry import schemas
 from callmetry.curated.model_metrics import DAILY_KEYS, METRIC_INPUTS, daily_model_metrics
 from callmetry.functions.calendar import day_of, is_on
+from callmetry.ingest.archive import on_days
 from callmetry.maintenance.change_feeds import is_deletion
 from callmetry.operators.deduplication import distinct_calls, latest_per_key
 from callmetry.operators.lookups import broadcast_if_small
@@ -51,8 +52,8 @@ class RestatableFacts:
         replacements = deciding.where(~is_deletion()).select(*calls.columns)
 
         days = partition_values(replaced.unionByName(replacements), day_of("timestamp"))
-        on_these_days = calls.where(is_on("timestamp", days))
-        unrevised = on_these_days.distinct().join(revised_ids, "log_id", "left_anti")
+        on_these_days = distinct_calls(on_days(logs, days), *METRIC_INPUTS)
+        unrevised = on_these_days.join(revised_ids, "log_id", "left_anti")
         facts = _facts_of(unrevised.unionByName(replacements), restated=True)
 
         earlier = self.read().where(is_on("date", days)).select(*DAILY_KEYS)

@@ -11,7 +11,7 @@ from callmetry.functions import measures
 from callmetry.functions.nulls import or_zero
 from callmetry.modelling import TRAINING_END
 from callmetry.operators.deduplication import distinct_calls
-from callmetry.operators.lookups import broadcast_if_small
+from callmetry.operators.lookups import broadcast_if_small, size_in_bytes
 from callmetry.sources.scratch import materialize
 
 # Each effect is the mean of what the earlier ones leave unexplained in its group of calls.
@@ -39,8 +39,8 @@ def expected_latency(logs: DataFrame, training_end: date = TRAINING_END) -> Data
         .agg(measures.calls(), F.sum(F.log("latency_ms")).alias("log_sum"))
     )
     mean_log = F.sum("log_sum") / F.sum("calls")
-    level, cell_count = cells.agg(mean_log, F.count("*")).first()
-    prediction = F.lit(level if cell_count else math.log(_LATENCY_WITHOUT_TRAINING_MS))
+    level, lookup_size = cells.agg(mean_log, size_in_bytes(cells)).first()
+    prediction = F.lit(math.log(_LATENCY_WITHOUT_TRAINING_MS) if level is None else level)
 
     scored = calls.where(~is_training)
     for name, keys in _EFFECTS.items():
@@ -48,7 +48,7 @@ def expected_latency(logs: DataFrame, training_end: date = TRAINING_END) -> Data
         unexplained = F.sum(F.col("log_sum") - F.col("calls") * prediction).over(group)
         cells = cells.withColumn(name, unexplained / (F.sum("calls").over(group) + _PRIOR_CALLS))
         effects = cells.groupBy(*keys).agg(F.max(name).alias(name))
-        scored = scored.join(broadcast_if_small(effects, cell_count), keys, "left")
+        scored = scored.join(broadcast_if_small(effects, lookup_size), keys, "left")
         prediction += or_zero(name)
     return scored.select(
         "log_id", "model", "latency_ms", F.exp(prediction).alias("expected_latency_ms")

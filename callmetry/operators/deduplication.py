@@ -23,8 +23,9 @@ def unseen_calls(offered: DataFrame, stored: DataFrame, compared: Sequence[str]
     For a small batch the stored table is first cut down to the offered ids, so that it is only
     scanned and not shuffled.
     """
-    if is_small(offered):
-        stored = stored.join(F.broadcast(offered.select("log_id")), "log_id", "left_semi")
+    offered_ids = offered.select("log_id")
+    if is_small(offered_ids):
+        stored = stored.join(F.broadcast(offered_ids), "log_id", "left_semi")
     same_row = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in compared]
     is_known = [F.col("new.log_id") == F.col("old.log_id"), *same_row]
     return offered.distinct().alias("new").join(stored.alias("old"), is_known, "left_anti")

@@ -1,4 +1,4 @@
-"""Join calls with lookup tables, which are broadcast only after their rows have been counted.
+"""Join calls with lookup tables, which are broadcast only after their size has been measured.
 
 Calls join on a few hot keys, such as the model or the largest customer, so a plain shuffle join
 is both large and skewed.
@@ -9,33 +9,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from callmetry.functions.nulls import or_zero
 from callmetry.sources.scratch import materialize
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+# What a row takes in a broadcast hash table, besides its fields.
+_ROW_OVERHEAD_BYTES = 64
 
 # A key with at least this share of the calls is spread over all tasks.
 _HOT_SHARE = 0.002
 
 
+def size_in_bytes(table: DataFrame) -> Column:
+    """An aggregate of the table: about how much memory a broadcast of it would take."""
+    texts = [or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    row = sum(texts, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)))
+    return or_zero(F.sum(row)).alias("size")
+
+
 def is_small(table: DataFrame) -> bool:
-    """Whether a narrow, stored table has few enough rows to broadcast."""
-    return table.count() <= MAX_BROADCAST_ROWS
+    """Measure a stored table, and tell whether it may be broadcast."""
+    return table.agg(size_in_bytes(table)).first().size <= MAX_BROADCAST_BYTES
 
 
-def broadcast_if_small(lookup: DataFrame, rows: int | None = None) -> DataFrame:
-    """Mark a narrow, stored table for broadcast if it is small; ``rows`` saves counting it.
+def broadcast_if_small(lookup: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark a stored table for broadcast if it is small; a known ``size`` saves measuring it.
 
     A larger one is left to a shuffle join, whose skewed partitions adaptive execution splits.
     """
-    small = is_small(lookup) if rows is None else rows <= MAX_BROADCAST_ROWS
+    small = is_small(lookup) if size is None else size <= MAX_BROADCAST_BYTES
     return F.broadcast(lookup) if small else lookup
 
 
 def computed_lookup(lookup: DataFrame) -> DataFrame:
-    """Compute a narrow table once, counting it on the way, and broadcast it if it is small."""
+    """Compute a table once, measuring it on the way, and broadcast it if it is small."""
     seen = Observation()
-    stored = materialize(lookup.observe(seen, F.count("*").alias("rows")))
-    return broadcast_if_small(stored, seen.get["rows"])
+    stored = materialize(lookup.observe(seen, size_in_bytes(lookup)))
+    return broadcast_if_small(stored, seen.get["size"])
 
 
 def left_join_skewed(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from callmetry.functions.aggregates import add_up
 from callmetry.functions.nulls import present
-from callmetry.operators.lookups import broadcast_if_small
+from callmetry.operators.lookups import broadcast_if_small, size_in_bytes
 from callmetry.sources.scratch import materialize
 
 MAX_SORTED_VALUES = 1_000_000
@@ -25,10 +25,10 @@ _BRACKET = ("_low", "_high", "_position")
 
 
 class _Progress(NamedTuple):
-    """The stored groups, how many of their brackets are open and how many rows the widest holds."""
+    """The stored groups, their size in bytes, and how many rows the widest open bracket holds."""
 
     groups: DataFrame
-    open_brackets: int
+    size: int
     widest: int
 
 
@@ -116,8 +116,8 @@ def _is_open() -> Column:
 def _store(groups: DataFrame) -> _Progress:
     seen = Observation()
     widest = F.max(F.when(_is_open(), F.col("_bracket._entries"))).alias("widest")
-    stored = materialize(groups.observe(seen, F.count_if(_is_open()).alias("open"), widest))
-    return _Progress(stored, seen.get["open"], seen.get["widest"] or 0)
+    stored = materialize(groups.observe(seen, size_in_bytes(groups), widest))
+    return _Progress(stored, seen.get["size"], seen.get["widest"] or 0)
 
 
 def _inside_brackets(values: DataFrame, progress: _Progress, keys: Sequence[str]) -> DataFrame:
@@ -125,7 +125,7 @@ def _inside_brackets(values: DataFrame, progress: _Progress, keys: Sequence[str]
     brackets = progress.groups.where(_is_open()).select(*keys, "_bracket.*")
     return (
         values.select(*keys, "_value", "_weight")
-        .join(broadcast_if_small(brackets, progress.open_brackets), list(keys))
+        .join(broadcast_if_small(brackets, progress.size), list(keys))
         .where(F.col("_value").between(F.col("_low"), F.col("_high")))
         .groupBy(*keys, "_value")
         .agg(F.sum("_weight").alias("_weight"), *(F.max(part).alias(part) for part in _BRACKET))

@@ -1,13 +1,14 @@
 """Deliveries, validation and the archive lose no row and touch no more than they must."""
 
+import re
 from itertools import groupby
 from pathlib import Path
 
 from callmetry.ingest import deliveries, validation
-from callmetry.ingest.archive import LogArchive
+from callmetry.ingest.archive import LogArchive, on_days
 from callmetry.sources.inputs import read_catalog, read_input, read_logs
 from tests.builders import after, rows
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 
 
 def test_files_and_line_tables_give_the_same_records_and_quarantine(
@@ -69,3 +70,11 @@ def test_reloading_a_day_replaces_that_day_only(make, warehouse):
         ("2024-06-04", 2, 1, 0),
         ("undated", 1, 1, 40),
     ]
+
+
+def test_picking_days_from_the_archive_prunes_its_partitions(make, warehouse):
+    archive = LogArchive(warehouse)
+    archive.rebuild(make.logs({}, {"timestamp": after(days=1)}, {"timestamp": None}))
+    picked = on_days(archive.read(), [after(days=1).date()])
+    assert rows(picked, "log_id") == [("L00001",)]
+    assert re.search(r"PartitionFilters: .*2024-06-04", physical_plan(picked))

@@ -153,15 +153,19 @@ def test_least_squares_equals_numpy_and_refuses_ambiguous_fits(make):
 
 @pytest.mark.parametrize("mark", [lookups.broadcast_if_small, lookups.computed_lookup])
 def test_a_lookup_is_broadcast_only_up_to_the_limit(spark, monkeypatch, as_on_a_cluster, mark):
-    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 5)
-    plans = [physical_plan(spark.range(9).join(mark(spark.range(n)), "id")) for n in (5, 6)]
-    assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 1000)
+    small, many_rows, long_text = (
+        spark.range(size).withColumn("text", F.lit("x" * length))
+        for size, length in [(5, 1), (50, 1), (5, 500)]
+    )
+    joins = [spark.range(9).join(mark(lookup), "id") for lookup in (small, many_rows, long_text)]
+    assert ["BroadcastHashJoin" in physical_plan(join) for join in joins] == [True, False, False]
 
 
 def test_a_large_lookup_is_joined_with_hot_and_null_keys_spread_out(
     spark, monkeypatch, as_on_a_cluster
 ):
-    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", 5)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 1000)
     key = F.when(F.col("id") < 3000, 7).when(F.col("id") < 6000, F.col("id"))
     calls = spark.range(9000).select(F.col("id").alias("log_id"), key.alias("key"))
     lookup = spark.range(5000).selectExpr("id AS key", "-id AS value")
