@@ -6,7 +6,7 @@ is both large and skewed.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from callmetry.functions.nulls import or_zero
