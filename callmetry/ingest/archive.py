@@ -39,7 +39,7 @@ class LogArchive:
 
     def read(self) -> DataFrame:
         """The archived calls with their ``log_day``; a filter on it skips the other days."""
-        return self._warehouse.read(_TABLE, _SCHEMA)
+        return self._warehouse.read_or_empty(_TABLE, _SCHEMA)
 
     def rebuild(self, logs: DataFrame) -> None:
         """Replace the whole archive with the distinct rows of ``logs``."""

@@ -1,5 +1,6 @@
 """A folder of named Parquet tables."""
 
+import secrets
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -41,13 +42,17 @@ class Warehouse:
         return Warehouse(self.spark, self.path(name))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """Read a table. Given its schema, a table that was never written reads as empty."""
+        """Read a table; given its schema, no file is opened to find it."""
         if schema is None:
             return self.spark.read.parquet(self.path(name))
-        if not self.location(name).exists():
-            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
+    def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
+        """Read a table that may not have had its first rows yet."""
+        if self.location(name).exists():
+            return self.read(name, schema)
+        return no_rows(self.spark, schema)
+
     def overwrite(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Replace a whole table."""
         writer = _writer(rows, partition_by).option("partitionOverwriteMode", "static")
@@ -60,7 +65,10 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows to a table."""
-        _writer(rows, partition_by).mode("append").parquet(self.path(name))
+        # Hadoop commits all task output that it finds under its attempt number, even that of an
+        # application that died earlier. A number of its own keeps such rows out.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        _writer(rows, partition_by).options(**attempt).mode("append").parquet(self.path(name))
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions that ``rows`` fall into, and leave all others alone."""

@@ -53,6 +53,7 @@ class OutreachStream(StreamJob):
     """
 
     name = "low_csat_outreach"
+    columns = ("customer_id", "timestamp", "csat_score")
 
     def __init__(self, warehouse: Warehouse, threshold: float = OUTREACH_CSAT) -> None:
         super().__init__(warehouse)
@@ -88,6 +89,7 @@ class UnrecoveredFailureStream(StreamJob):
     """
 
     name = "unrecovered_failures"
+    columns = (*_FAILURES.names, "is_success")
 
     def __init__(self, warehouse: Warehouse, window: timedelta = RETRY_WINDOW) -> None:
         super().__init__(warehouse)

@@ -37,4 +37,4 @@ class LogIngestStream(StreamJob):
 
     def rejected_lines(self) -> DataFrame:
         """The quarantined lines, with their file, line number, text and reason."""
-        return self.home.read(_QUARANTINE, csv_lines.REJECTED_LINES)
+        return self.home.read_or_empty(_QUARANTINE, csv_lines.REJECTED_LINES)

@@ -1,9 +1,11 @@
 """What all streaming jobs share: a file source, a checkpoint and a way to start and catch up."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
 from callmetry import schemas
 from callmetry.sources.scratch import scratch_scope
@@ -19,17 +21,23 @@ class StreamJob(ABC):
     After a stop Spark offers the unfinished batch again, with the same id and the same rows. Each
     step of :meth:`process` takes effect once per id, so a job that is started again on the same
     warehouse neither loses nor doubles a row.
+
+    Attributes:
+        columns: The columns of the landing files that the job needs. Spark cannot prune the
+            others by itself, because it plans the reading of a batch before its processing.
     """
 
     name: str
+    landing_schema: StructType = schemas.INFERENCE_LOGS
+    columns: Sequence[str] = ("*",)
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.spark = warehouse.spark
         self.home = warehouse.below(self.name)
 
     def stream(self, reader: DataStreamReader, landing_dir: str) -> DataFrame:
-        """The streaming rows that reach :meth:`process`; by default Parquet files of calls."""
-        return reader.schema(schemas.INFERENCE_LOGS).parquet(landing_dir)
+        """The streaming rows that reach :meth:`process`; by default from Parquet files."""
+        return reader.schema(self.landing_schema).parquet(landing_dir).select(*self.columns)
 
     @abstractmethod
     def process(self, batch: str, rows: DataFrame) -> None:

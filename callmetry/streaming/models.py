@@ -35,6 +35,7 @@ class DailyMetricsStream(StreamJob):
     """
 
     name = "daily_model_metrics"
+    columns = model_metrics.METRIC_INPUTS
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)

@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DecimalType, StructType
 
 from callmetry import schemas
@@ -50,10 +49,11 @@ class BudgetAlertStream(StreamJob):
     """Keep a table of the months in which a customer has spent more than the budget.
 
     The ids of charged calls are kept in a table by month, of which a batch reads only its own
-    days. An overrun that later credits undo is taken off the table.
+    months. An overrun that later credits undo is taken off the table. Budgets are taken as fixed.
     """
 
     name = "budget_alerts"
+    columns = ("log_id", "customer_id", "timestamp", "cost_usd")
 
     def __init__(self, warehouse: Warehouse, profiles: DataFrame) -> None:
         super().__init__(warehouse)
@@ -79,7 +79,7 @@ class BudgetAlertStream(StreamJob):
 
     def _charge(self, batch: str, logs: DataFrame, days: list[date]) -> DataFrame:
         """Add the calls that were not charged yet to the monthly spend; return what was added."""
-        known = self.home.read("charged_calls", _CHARGED_CALLS).where(
+        known = self.home.read_or_empty("charged_calls", _CHARGED_CALLS).where(
             _in_months_of(days) & is_on("date", days)
         )
         offered = logs.select(
@@ -104,6 +104,8 @@ class RevisedSpendStream(StreamJob):
     """
 
     name = "revised_spend"
+    landing_schema = schemas.LOG_REVISIONS
+    columns = ("revision_id", "is_deleted", "log_id", *_REVISABLE)
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
@@ -117,9 +119,6 @@ class RevisedSpendStream(StreamJob):
         self._calls.initialise(distinct_calls(logs, *_REVISABLE))
         self._totals.initialise(self._merge(_contributions(self._calls.read(), 1)))
 
-    def stream(self, reader: DataStreamReader, landing_dir: str) -> DataFrame:
-        return reader.schema(schemas.LOG_REVISIONS).parquet(landing_dir)
-
     def process(self, batch: str, rows: DataFrame) -> None:
         revised = self._calls.apply(batch, rows)
         taken_back = self._calls.read(before=batch).join(revised, "log_id", "left_semi")

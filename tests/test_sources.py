@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -116,6 +117,13 @@ def test_a_cluster_must_name_a_shared_folder(master):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_an_append_does_not_adopt_the_output_of_a_crashed_one(spark, warehouse):
+    # What a write leaves behind when its application dies between a task's end and the job's.
+    warehouse.overwrite("t/_temporary/0/task_202501010000_0000_m_000000", spark.range(3))
+    warehouse.append("t", spark.range(3))
+    assert rows(warehouse.read("t")) == [(0,), (1,), (2,)]
+
+
 class TestBatchTables:
     DDL = "key long, n long"
 
@@ -147,3 +155,8 @@ class TestBatchTables:
             table.add("second", tallies)
         table.compact()
         assert rows(table.read()) == [(1, 10), (2, 2)]
+
+    def test_a_lost_snapshot_is_an_error_and_not_an_empty_table(self, warehouse):
+        warehouse.location("t/_commits/000000000-snapshot").write_text("")
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            UpsertTable(warehouse, "t", StructType.fromDDL(self.DDL), ["key"]).read()
