@@ -1,4 +1,4 @@
-"""Statements, budgets and revenue. A call is charged once, however often it was delivered."""
+"""Statements and budgets. A call is charged once, however often it was delivered."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,6 @@ from callmetry.functions import measures
 from callmetry.functions.calendar import day_of, month_of
 from callmetry.functions.nulls import or_unknown, or_zero, present
 from callmetry.functions.numbers import MICROS_PER_DOLLAR, micro_dollars, percent
-from callmetry.operators import scans
 from callmetry.operators.deduplication import distinct_calls
 
 
@@ -67,81 +66,3 @@ def budget_utilisation(logs: DataFrame, profiles: DataFrame) -> DataFrame:
             F.min(F.when(F.col("exceeded"), F.col("date"))).alias("exceeded_on"),
         )
     )
-
-
-def spend_concentration(logs: DataFrame) -> DataFrame:
-    """Rank all callers by spend, with the share of revenue that they and the larger ones bring."""
-    calls = distinct_calls(
-        logs.where(present("customer_id")), "customer_id", micro_dollars("cost_usd").alias("micros")
-    )
-    spenders = calls.groupBy("customer_id").agg(
-        F.sum("micros").alias("micros"), (-F.sum("micros")).alias("largest_first")
-    )
-    order = ["largest_first", "customer_id"]
-    ranked = scans.scan(
-        scans.with_even_blocks(spenders, [], order),
-        [],
-        order,
-        position=scans.running_sum(F.lit(1)),
-        micros_so_far=scans.running_sum(F.col("micros")),
-        all_micros=scans.group_sum(F.col("micros")),
-    )
-    return ranked.select(
-        "customer_id",
-        (F.col("micros") / MICROS_PER_DOLLAR).alias("spend_usd"),
-        "position",
-        percent("micros_so_far", "all_micros").alias("cumulative_share_pct"),
-    )
-
-
-def revenue_bridge(logs: DataFrame) -> DataFrame:
-    """Explain each month's change in revenue by what individual customers did.
-
-    A customer is ``new`` in the first month with calls, ``lost`` in a month without any after one
-    with, and ``returned`` when calls resume. One who stays has ``expanded`` or ``contracted``.
-    These five movements lead exactly from ``opening_usd`` to ``closing_usd``.
-    """
-    dated = logs.where(present("customer_id", "timestamp"))
-    month, micros = month_of("timestamp").alias("month"), micro_dollars("cost_usd").alias("micros")
-    by_month = Window.partitionBy("customer_id").orderBy("month")
-    spend, before = F.col("micros"), F.lag("micros").over(by_month)
-    stayed = F.lag("month").over(by_month) == F.add_months("month", -1)
-    leaves = ~F.lead("month").over(by_month).eqNullSafe(F.add_months("month", 1))
-    kind = (
-        F.when(before.isNull(), "new")
-        .when(~stayed, "returned")
-        .when(spend >= before, "expanded")
-        .otherwise("contracted")
-    )
-    movements = F.array(
-        _movement(F.col("month"), kind, F.when(stayed, before), spend),
-        F.when(leaves, _movement(F.add_months("month", 1), F.lit("lost"), spend, F.lit(None))),
-    )
-
-    def moved(name: str) -> Column:
-        change = F.when(F.col("kind") == name, F.col("closing") - F.col("opening"))
-        return (or_zero(F.sum(change)) / MICROS_PER_DOLLAR).alias(f"{name}_usd")
-
-    return (
-        distinct_calls(dated, "customer_id", month, micros)
-        .groupBy("customer_id", "month")
-        .agg(F.sum("micros").alias("micros"))
-        .select(movements.alias("movements"))
-        .select(F.inline("movements"))
-        .where(F.col("month") <= dated.agg(F.max(month_of("timestamp"))).scalar())
-        .groupBy("month")
-        .agg(
-            (F.sum("opening") / MICROS_PER_DOLLAR).alias("opening_usd"),
-            *map(moved, ("new", "returned", "expanded", "contracted", "lost")),
-            (F.sum("closing") / MICROS_PER_DOLLAR).alias("closing_usd"),
-        )
-    )
-
-
-def _movement(month: Column, kind: Column, opening: Column, closing: Column) -> Column:
-    return F.struct(
-        month.alias("month"),
-        kind.alias("kind"),
-        or_zero(opening).alias("opening"),
-        or_zero(closing).alias("closing"),
-    )

@@ -5,8 +5,8 @@ Tables are stored below ``output_dir``, or in scratch space if none is given.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callmetry.accounts import billing, engagement, health, subscriptions
-from callmetry.curated.customers import customer_usage
+from callmetry.accounts import billing, engagement, health, revenue, subscriptions
+from callmetry.curated.customers import customer_experience
 from callmetry.sources.inputs import read_catalog, read_input, read_logs, read_profiles
 from callmetry.sources.warehouse import Warehouse
 
@@ -26,12 +26,12 @@ def budget_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All callers ranked by spend, showing how much revenue rests on a few accounts."""
-    return billing.spend_concentration(read_logs(spark, data_dir))
+    return revenue.spend_concentration(read_logs(spark, data_dir))
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's change in revenue, split by new, returned, growing, fading and lost accounts."""
-    return billing.revenue_bridge(read_logs(spark, data_dir))
+    return revenue.revenue_bridge(read_logs(spark, data_dir))
 
 
 def customer_plan_history(
@@ -69,7 +69,7 @@ def latency_routing_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rates by plan for low or good satisfaction and high or normal error rates."""
-    customers = customer_usage(read_logs(spark, data_dir), read_profiles(spark, data_dir))
+    customers = customer_experience(read_logs(spark, data_dir), read_profiles(spark, data_dir))
     return health.churn_by_experience(customers)
 
 

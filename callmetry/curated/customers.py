@@ -5,7 +5,7 @@ customer has only a few dozen of them, they give the totals and both favourites
 and tallies of different batches can be merged.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callmetry.functions import measures
@@ -59,8 +59,7 @@ def usage_from_tallies(tallies: DataFrame) -> DataFrame:
             F.sum("calls").alias("total_calls"),
             or_zero(F.sum("total_tokens")).alias("total_tokens"),
             round_half_even(stable_sum("spend_usd"), 3).alias("total_spend_usd"),
-            round_half_even(measures.pooled_csat(), 3).alias("avg_csat"),
-            round_half_even((1 - success_share) * 100, 3).alias("error_rate"),
+            *_experience(measures.pooled_csat(), success_share),
             most_frequent("model", "model_calls", "first_log_id").alias("favourite_model"),
             most_frequent("use_case", "use_case_calls", "first_log_id").alias("top_use_case"),
         )
@@ -83,8 +82,21 @@ def customer_usage(logs: DataFrame, profiles: DataFrame) -> DataFrame:
     return profiles_with_usage(profiles, usage_from_tallies(usage_tallies(logs)))
 
 
+def customer_experience(logs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The customer table with only ``avg_csat`` and ``error_rate``, which need no tallies."""
+    experience = _experience(F.avg("csat_score"), F.avg("is_success"))
+    return profiles.join(logs.groupBy("customer_id").agg(*experience), "customer_id", "left")
+
+
 def usage_by_customer(logs: DataFrame, profiles: DataFrame) -> DataFrame:
     """The usage of every caller; ``has_profile`` is false for those the customer table loses."""
     usage = usage_from_tallies(usage_tallies(logs))
     known = profiles.select("customer_id", F.lit(True).alias("has_profile"))
     return known.join(usage, "customer_id", "right").fillna({"has_profile": False})
+
+
+def _experience(mean_score: Column, success_share: Column) -> list[Column]:
+    return [
+        round_half_even(mean_score, 3).alias("avg_csat"),
+        round_half_even((1 - success_share) * 100, 3).alias("error_rate"),
+    ]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from callmetry.functions.numbers import as_column, floor_divide
 
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 

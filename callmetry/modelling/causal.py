@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callmetry.accounts.health import FAST_MODELS, LATENCY_SENSITIVE
-from callmetry.curated.customers import customer_usage
+from callmetry.concurrency import run_together
+from callmetry.curated.customers import customer_experience
 from callmetry.functions.calendar import month_of
 from callmetry.functions.measures import is_on_scale
 from callmetry.functions.nulls import or_all, or_unknown, or_zero, present
@@ -44,13 +45,16 @@ def intervention_effects(
         measured_uplift: Effect times reach, which is the gain in a customer's mean score.
         assumed_uplift: What the what-if study credits the same customers with.
     """
+    fast_models, fallback_success = run_together(
+        logs.sparkSession, lambda: _fastest_in_practice(logs), lambda: _fallback_success_rate(logs)
+    )
     assumed = Assumptions()
     is_routing = F.col("intervention") == ROUTING
-    success_rate = F.when(is_routing, 1.0).otherwise(_fallback_success_rate(logs))
+    success_rate = F.when(is_routing, 1.0).otherwise(fallback_success)
     gain, weight = F.col("gain"), F.col("weight")
     plans = (
-        _contrasts_by_customer(logs, _fastest_in_practice(logs))
-        .join(customer_usage(logs, profiles), "customer_id")
+        _contrasts_by_customer(logs, fast_models)
+        .join(customer_experience(logs, profiles), "customer_id")
         .withColumn("plan", or_unknown("plan"))
         .withColumn("assumed", F.when(is_routing, assumed.routing()).otherwise(assumed.fallback()))
         .withColumn("reach", F.col("untreated_share") * success_rate)

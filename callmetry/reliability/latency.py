@@ -1,4 +1,4 @@
-"""Tail latency, concurrency and the trade-offs between speed, cost and satisfaction."""
+"""Tail latency, and the trade-offs between speed, cost and satisfaction."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,18 +6,11 @@ from pyspark.sql import functions as F
 from callmetry.curated.calls import cost_bucket, latency_tier, token_efficiency
 from callmetry.curated.model_metrics import DAILY_KEYS, dated_rows, with_tail_latency
 from callmetry.functions import measures
-from callmetry.functions.calendar import MINUTE, day_of, epoch_micros, from_epoch_micros, micros_in
 from callmetry.functions.nulls import or_unknown, present
-from callmetry.functions.numbers import floor_divide, percent, shift_decimals
+from callmetry.functions.numbers import percent
 from callmetry.operators.deduplication import distinct_calls
 from callmetry.operators.lookups import computed_lookup
 
-# The stretch of one model's timeline that a task sweeps at once. It must divide a day.
-_SWEEP_BLOCK = 15 * MINUTE
-
-# Microseconds that outlast any timestamp but leave room for adding one.
-_FOREVER = 1e18
-
 
 def slow_calls(logs: DataFrame) -> DataFrame:
     """The calls that took strictly longer than the p95 of their day and model."""
@@ -27,41 +20,6 @@ def slow_calls(logs: DataFrame) -> DataFrame:
     return distinct_calls(slow, *DAILY_KEYS, "customer_id", "latency_ms", "p95_latency_ms")
 
 
-def peak_concurrency(logs: DataFrame) -> DataFrame:
-    """The most calls that each model had in flight at the start of a call, for each day.
-
-    Starts and ends are swept in time order. Each block of time finds its own peak as if it began
-    with nothing in flight; the calls still open from earlier blocks are added afterwards. A day
-    of the busiest model is thus swept by many tasks.
-    """
-    in_block = Window.partitionBy("model", "block").orderBy("moment")
-    blocks = (
-        _changes_in_flight(logs)
-        .withColumn("block", floor_divide(F.col("moment"), micros_in(_SWEEP_BLOCK)))
-        .withColumn("level", F.sum("change").over(in_block))
-        .groupBy("model", "block")
-        .agg(
-            F.sum("change").alias("change"),
-            F.sum("calls").alias("calls"),
-            *_earliest_peak(F.when(F.col("calls") > 0, F.col("level"))),
-        )
-    )
-    over_blocks = Window.partitionBy("model").orderBy("block")
-    still_open = F.sum("change").over(over_blocks) - F.col("change")
-    return (
-        blocks.withColumn("level", F.col("level") + still_open)
-        .where(F.col("calls") > 0)
-        .groupBy(day_of(from_epoch_micros("moment")).alias("date"), "model")
-        .agg(F.sum("calls").alias("calls"), *_earliest_peak(F.col("level")))
-        .select(
-            *DAILY_KEYS,
-            "calls",
-            F.col("level").alias("peak_in_flight"),
-            from_epoch_micros("moment").alias("peak_at"),
-        )
-    )
-
-
 def latency_cost_mix(logs: DataFrame) -> DataFrame:
     """How each model's calls spread over latency tiers and cost buckets."""
     model_calls = F.sum(F.count("*")).over(Window.partitionBy("model"))
@@ -103,25 +61,3 @@ def model_frontier(usecases: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("on_frontier", F.col("beaten_by") == 0)
         .drop("rivals")
     )
-
-
-def _changes_in_flight(logs: DataFrame) -> DataFrame:
-    """For each model and ``moment``, the ``calls`` that start and the net ``change`` in flight."""
-    timed = dated_rows(logs).where(F.col("latency_ms") > 0)
-    duration = F.ceil(F.least(shift_decimals("latency_ms", 3), F.lit(_FOREVER)))
-    calls = distinct_calls(
-        timed, "model", epoch_micros("timestamp").alias("start"), duration.alias("duration")
-    )
-    is_start = F.col("change") == 1
-    moment = F.when(is_start, F.col("start")).otherwise(F.col("start") + F.col("duration"))
-    return (
-        calls.withColumn("change", F.explode(F.lit([1, -1])))
-        .groupBy("model", moment.alias("moment"))
-        .agg(F.count_if(is_start).alias("calls"), F.sum("change").alias("change"))
-    )
-
-
-def _earliest_peak(level: Column) -> list[Column]:
-    """Aggregate to the highest non-null ``level`` and the first ``moment`` that reaches it."""
-    first_highest = F.max_by("moment", F.struct(level, -F.col("moment")))
-    return [F.max(level).alias("level"), first_highest.alias("moment")]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callmetry.curated.model_metrics import usecase_performance
-from callmetry.reliability import anomalies, errors, latency
+from callmetry.reliability import anomalies, capacity, errors, latency
 from callmetry.sources.inputs import read_catalog, read_logs
 
 
@@ -39,7 +39,7 @@ def slow_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most calls that each model had in flight at once on each day."""
-    return latency.peak_concurrency(read_logs(spark, data_dir))
+    return capacity.peak_concurrency(read_logs(spark, data_dir))
 
 
 def latency_cost_mix(spark: SparkSession, data_dir: str) -> DataFrame:

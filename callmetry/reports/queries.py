@@ -5,7 +5,7 @@ Reports are written below ``output_dir``, or to scratch space if none is given.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callmetry.curated.customers import customer_usage
+from callmetry.curated.customers import customer_experience, customer_usage
 from callmetry.curated.model_metrics import daily_model_averages, usecase_performance
 from callmetry.reports import publishing, rankings, trends, whatif
 from callmetry.sources.inputs import read_logs, read_profiles
@@ -79,7 +79,8 @@ def top_customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csat_whatif(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each customer's satisfaction before and after faster routing and fallback."""
-    return Warehouse.at(spark, output_dir).publish(whatif.WHATIF_TABLE, _scores(spark, data_dir))
+    scores = whatif.score_customers(_customers(spark, data_dir))
+    return Warehouse.at(spark, output_dir).publish(whatif.WHATIF_TABLE, scores)
 
 
 def csat_whatif_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,4 +107,5 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return whatif.score_customers(_customers(spark, data_dir))
+    logs, profiles = read_logs(spark, data_dir), read_profiles(spark, data_dir)
+    return whatif.score_customers(customer_experience(logs, profiles))

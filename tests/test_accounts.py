@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from callmetry.accounts import billing, engagement, health, subscriptions
+from callmetry.accounts import billing, engagement, health, revenue, subscriptions
 from tests.builders import after, rows
 
 
@@ -18,7 +18,7 @@ def test_revenue_movements_lead_from_opening_to_closing(make):
     logs = make.logs(
         *({"customer_id": c, "timestamp": after(days=31 * m), "cost_usd": x} for c, m, x in spend)
     )
-    assert rows(billing.revenue_bridge(logs)) == [
+    assert rows(revenue.revenue_bridge(logs)) == [
         (date(2024, 6, 1), 0, 8, 0, 0, 0, 0, 8),
         (date(2024, 7, 1), 8, 0, 0, 2, 0, -3, 7),
         (date(2024, 8, 1), 7, 0, 4, 0, -1, 0, 10),

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from callmetry.reliability import errors, latency
+from callmetry.reliability import capacity, errors, latency
 from tests.builders import after, rows
 
 
@@ -31,7 +31,7 @@ def test_an_incident_crosses_midnight_and_ends_at_an_empty_hour(make):
 def test_concurrency_counts_calls_from_earlier_days_but_not_one_that_just_ended(make):
     calls = [(-86400, 1e300), (0, 1000.0), (1, 1000.1), (2, 1.0), (2, 0.0), (9, 1.0), (9, 1.0)]
     logs = make.logs(*({"timestamp": after(seconds=s), "latency_ms": ms} for s, ms in calls))
-    assert rows(latency.peak_concurrency(logs)) == [
+    assert rows(capacity.peak_concurrency(logs)) == [
         (date(2024, 6, 2), "a", 1, 1, after(days=-1)),
         (date(2024, 6, 3), "a", 5, 3, after(seconds=2)),
     ]
