@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from callmetry.functions.nulls import or_zero
+from callmetry.session import SHUFFLE_PARTITIONS
 from callmetry.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -72,4 +73,4 @@ def left_join_skewed(
 
 def shuffle_tasks(frame: DataFrame) -> int:
     """The number of tasks over which a shuffle of the frame is spread."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(frame.sparkSession.conf.get(SHUFFLE_PARTITIONS))

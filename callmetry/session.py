@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     # Join strategies and the splitting of skewed partitions follow measured sizes.
     "spark.sql.adaptive.enabled": "true",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from callmetry import schemas
 from callmetry.curated import DAILY_METRICS_TABLE, model_metrics
@@ -11,12 +11,14 @@ from callmetry.functions import measures
 from callmetry.functions.aggregates import add_up, merge_by
 from callmetry.functions.calendar import is_on
 from callmetry.functions.numbers import percent
+from callmetry.session import SHUFFLE_PARTITIONS
 from callmetry.sources.batch_tables import TallyTable, UpsertTable
 from callmetry.sources.warehouse import Warehouse, no_rows, partition_values
 from callmetry.streaming.job import StreamJob
 
 _TALLY_KEYS = (*DAILY_KEYS, "latency_ms")
 
+_STATE_PARTITIONS = 8
 _ALERTS = schemas.schema_of(
     model=schemas.STRING,
     window_start=schemas.TIMESTAMP,
@@ -72,6 +74,18 @@ class ErrorAlertStream(StreamJob):
         self._max_error_pct = max_error_pct
         self._alerts = UpsertTable(self.home, "alerts", _ALERTS, ["model", "window_start"])
 
+    def start(
+        self, landing_dir: str, every: str | None = None, max_files: int | None = None
+    ) -> StreamingQuery:
+        # A stream copies the session's settings as it starts, and keeps one state store for each
+        # shuffle partition. Thousands of them, as set for batch jobs, would only slow it down.
+        configured = self.spark.conf.get(SHUFFLE_PARTITIONS)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, min(int(configured), _STATE_PARTITIONS))
+        try:
+            return super().start(landing_dir, every, max_files)
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, configured)
+
     def stream(self, reader: DataStreamReader, landing_dir: str) -> DataFrame:
         return (
             model_metrics.dated_rows(super().stream(reader, landing_dir))

@@ -2,12 +2,14 @@
 
 import os
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from callmetry import schemas
 from callmetry.curated.model_metrics import daily_model_metrics
+from callmetry.session import SHUFFLE_PARTITIONS
 from callmetry.sources.batch_tables import COMPACT_AFTER, UpsertTable
 from callmetry.sources.inputs import read_logs
 from callmetry.sources.warehouse import Warehouse
@@ -90,6 +92,14 @@ def test_late_calls_take_back_an_error_alert(make, warehouse, landing):
     assert rows(alerts) == [("a", after(), after(hours=1), 10, 1, 10.0)]
 
 
+def test_alert_state_stays_in_few_partitions(spark, make, warehouse, landing, settings):
+    settings(SHUFFLE_PARTITIONS, "5000")
+    landing.land(make.logs({}))
+    landing.run(ErrorAlertStream(warehouse))
+    assert len(list(Path(warehouse.root).glob("*/checkpoint/state/0/[0-9]*"))) == 8
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == "5000"
+
+
 @pytest.mark.parametrize("after_step", [False, True])
 def test_a_repeat_is_not_charged_and_a_credit_undoes_an_overrun(
     make, warehouse, landing, after_step
