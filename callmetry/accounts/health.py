@@ -15,6 +15,7 @@ from callmetry.functions.aggregates import stable_mean
 from callmetry.functions.calendar import day_of, week_of
 from callmetry.functions.nulls import is_true, or_unknown, or_zero, present
 from callmetry.functions.numbers import percent
+from callmetry.operators.lookups import computed_lookup
 from callmetry.reports.whatif import HIGH_ERROR_RATE, LOW_CSAT
 
 # A customer needs outreach when the mean score over this many days is below this score.
@@ -74,7 +75,7 @@ def weekly_account_report(logs: DataFrame, profiles: DataFrame) -> DataFrame:
     return (
         accounts.join(profiles.select("customer_id"), "customer_id")
         .withColumns(previous)
-        .join(everyone, ["week_start", "model"])
+        .join(computed_lookup(everyone), ["week_start", "model"])
         .select(*accounts.columns, *previous, "model_csat")
     )
 
@@ -122,7 +123,7 @@ def routing_candidates(
     return (
         traffic.withColumn("overall_csat", overall_csat)
         .where(F.col("overall_csat") < LOW_CSAT)
-        .join(_routing_targets(logs, fast, use_cases), "use_case")
+        .join(F.broadcast(_routing_targets(logs, fast, use_cases)), "use_case")
         .select(
             "customer_id",
             "use_case",
@@ -137,6 +138,7 @@ def routing_candidates(
 
 
 def _routing_targets(logs: DataFrame, fast: DataFrame, use_cases: Sequence[str]) -> DataFrame:
+    """One row for each of ``use_cases``: its target model, with latency and rate."""
     scores = (
         logs.where(F.col("use_case").isin(*use_cases))
         .groupBy("use_case", "model")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from callmetry.curated.model_metrics import dated_rows
 from callmetry.functions.aggregates import stable_sum
 from callmetry.functions.nulls import or_zero, present
+from callmetry.operators.lookups import computed_lookup
 from callmetry.operators.ranges import LONGEST_RANGE, range_totals
 
 
@@ -86,7 +87,7 @@ def overlaps(experiments: DataFrame) -> DataFrame:
     )
     same_metric = F.when(F.isnotnull("topic.metric"), F.get("of_metric", "is_end")).otherwise(0)
     return (
-        edges.join(counts, place)
+        edges.join(computed_lookup(counts), place)
         .groupBy("experiment_id", "model")
         .agg(
             F.sum(F.get("of_model", "is_end")).alias("model_overlaps"),

@@ -13,6 +13,7 @@ from callmetry.functions import measures
 from callmetry.functions.calendar import MINUTE, slot_of, week_of
 from callmetry.functions.nulls import or_unknown, present
 from callmetry.operators.deduplication import distinct_calls, latest_per_key
+from callmetry.operators.lookups import computed_lookup
 from callmetry.sources.scratch import materialize
 
 # The signals of a week, each with the least spread that it is measured in. This keeps a very
@@ -88,7 +89,7 @@ def _with_departures(signals: DataFrame) -> DataFrame:
     return (
         signals.withColumns(own)
         .where(F.col("past_weeks") >= _MIN_PAST_WEEKS)
-        .join(peers, peer_group)
+        .join(computed_lookup(peers), peer_group)
         .withColumn("departure", F.least(*from_both))
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from callmetry.functions.aggregates import add_up
 from callmetry.functions.nulls import present
+from callmetry.operators.lookups import computed_lookup
 
 _TOP_LEVEL = 22
 LONGEST_RANGE = 2**_TOP_LEVEL
@@ -47,7 +48,7 @@ def range_totals(
         ranges.withColumn("_level", F.explode(F.sequence(F.lit(0), top_level)))
         .withColumn("_span", F.explode(unpaired))
         .where(present("_span"))
-        .join(spans, [*keys, "_level", "_span"], "left")
+        .join(computed_lookup(spans), [*keys, "_level", "_span"], "left")
         .groupBy(*ranges.columns)
         .agg(*add_up(spans, sums))
     )

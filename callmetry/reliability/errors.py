@@ -13,6 +13,7 @@ from callmetry.functions.nulls import present
 from callmetry.functions.numbers import percent
 from callmetry.operators.deduplication import distinct_calls
 from callmetry.operators.histograms import fill_cells
+from callmetry.operators.lookups import computed_lookup
 from callmetry.operators.neighbours import Timeline
 from callmetry.schemas import ERROR_TYPES
 
@@ -88,9 +89,9 @@ def error_incidents(logs: DataFrame, min_calls: int = 5, min_failure_pct: int =
             F.sum(failures).over(incident).alias("failures"),
         )
     )
-    hit = rows.where(measures.is_failure()).select("model", "hour", "customer_id").distinct()
     return (
-        hit.join(bad_hours, ["model", "hour"])
+        rows.where(measures.is_failure())
+        .join(computed_lookup(bad_hours), ["model", "hour"])
         .groupBy(*bad_hours.drop("hour").columns)
         .agg(F.count_distinct("customer_id").alias("customers_hit"))
     )
