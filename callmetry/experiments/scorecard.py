@@ -1,4 +1,4 @@
-"""Judge the results that experimenters report."""
+"""Check the results that experimenters report."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
