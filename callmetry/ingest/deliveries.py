@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from callmetry import schemas
 from callmetry.concurrency import run_together
 from callmetry.sources import csv_lines
+from callmetry.sources.scratch import scratch_scope
 from callmetry.sources.warehouse import Warehouse
 
 
@@ -35,6 +36,7 @@ PROFILE_FEED = Feed("customer_profiles", schemas.CUSTOMER_PROFILES)
 EXPERIMENT_FEED = Feed("model_experiments", schemas.MODEL_EXPERIMENTS)
 
 
+@scratch_scope()
 def ingest_files(path: str, feed: Feed, warehouse: Warehouse) -> DataFrame:
     """Load the headed CSV files below ``path`` and return the stored records."""
     text = warehouse.spark.read.text(path, recursiveFileLookup=True)
@@ -42,6 +44,7 @@ def ingest_files(path: str, feed: Feed, warehouse: Warehouse) -> DataFrame:
     return _store(delivery, feed, warehouse)
 
 
+@scratch_scope()
 def ingest_lines(lines: DataFrame, feed: Feed, warehouse: Warehouse) -> DataFrame:
     """Load headed CSV files that come as a table of numbered lines; return the stored records."""
     return _store(csv_lines.screen_lines(lines, feed.schema), feed, warehouse)

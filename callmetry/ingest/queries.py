@@ -5,7 +5,7 @@ Tables and their quarantines are stored below ``output_dir``, or in scratch spac
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callmetry.ingest import deliveries, validation
+from callmetry.ingest import deliveries, lateness, validation
 from callmetry.sources.inputs import read_catalog, read_input, read_logs
 from callmetry.sources.warehouse import Warehouse
 
@@ -42,3 +42,8 @@ def validate_logs(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Split the logs into clean and quarantined rows, and count the breaches of each rule."""
     logs, catalog = read_logs(spark, data_dir), read_catalog(spark, data_dir)
     return validation.validate_logs(logs, catalog, Warehouse.at(spark, output_dir))
+
+
+def late_call_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late each month's calls came, and how complete the month was by then."""
+    return lateness.late_call_profile(read_logs(spark, data_dir))

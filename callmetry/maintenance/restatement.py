@@ -14,7 +14,7 @@ from callmetry.maintenance.change_feeds import is_deletion
 from callmetry.operators.deduplication import distinct_calls, latest_per_key
 from callmetry.operators.lookups import broadcast_if_small
 from callmetry.sources.batch_tables import UpsertTable
-from callmetry.sources.scratch import materialize
+from callmetry.sources.scratch import materialize, scratch_scope
 from callmetry.sources.warehouse import Warehouse, partition_values
 
 _SCHEMA = StructType([*schemas.DAILY_METRICS, *schemas.schema_of(restated=schemas.BOOLEAN)])
@@ -33,11 +33,13 @@ class RestatableFacts:
         """The stored facts; ``restated`` marks those of days that revisions have touched."""
         return self._facts.read()
 
+    @scratch_scope()
     def initialise(self, logs: DataFrame) -> None:
         """Store the facts of the unrevised calls, unless an earlier run has done so."""
         if not self._facts.exists():
             self._facts.initialise(_facts_of(distinct_calls(logs, *METRIC_INPUTS), restated=False))
 
+    @scratch_scope()
     def restate(self, batch: str, logs: DataFrame, revisions: DataFrame) -> list[date]:
         """Apply a batch of revisions, once, given the calls ``logs`` that the facts stem from.
 

@@ -35,22 +35,17 @@ class Scan:
 
 def running_sum(value: Column) -> Scan:
     """The sum up to and including each row."""
-    return Scan(
-        within=lambda rows: F.sum(value).over(_up_to(rows, 0)),
-        summary=lambda _: F.sum(value),
-        across=lambda summary, blocks: F.sum(summary).over(_up_to(blocks, -1)),
-        combine=lambda own, received: or_zero(own) + or_zero(received),
-    )
+    return _running(F.sum, value, lambda own, received: or_zero(own) + or_zero(received))
 
 
 def running_min(value: Column) -> Scan:
     """The smallest value up to and including each row."""
-    return Scan(
-        within=lambda rows: F.min(value).over(_up_to(rows, 0)),
-        summary=lambda _: F.min(value),
-        across=lambda summary, blocks: F.min(summary).over(_up_to(blocks, -1)),
-        combine=F.least,
-    )
+    return _running(F.min, value, F.least)
+
+
+def running_max(value: Column) -> Scan:
+    """The largest value up to and including each row."""
+    return _running(F.max, value, F.greatest)
 
 
 def group_sum(value: Column) -> Scan:
@@ -124,5 +119,18 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Sc
     return own.join(received, "_part").withColumns(results).drop("_part", "_carried")
 
 
+def _running(
+    aggregate: Callable[[Column], Column],
+    value: Column,
+    combine: Callable[[Column, Column], Column],
+) -> Scan:
+    return Scan(
+        within=lambda rows: aggregate(value).over(_up_to(rows, 0)),
+        summary=lambda _: aggregate(value),
+        across=lambda summary, blocks: aggregate(summary).over(_up_to(blocks, -1)),
+        combine=combine,
+    )
+
+
 def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last_row)

@@ -29,7 +29,7 @@ from callmetry.functions.nulls import or_zero
 from callmetry.sources.csv_files import read_csv
 from callmetry.sources.filesystem import Location
 from callmetry.sources.inputs import INPUT_SCHEMAS
-from callmetry.sources.scratch import materialize
+from callmetry.sources.scratch import materialize, scratch_scope
 from callmetry.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -67,6 +67,7 @@ class LoadReport:
     rows_written: dict[str, int]
 
 
+@scratch_scope()
 def run_load(
     spark: SparkSession, raw_dir: str, warehouse_dir: str, load_id: str | None = None
 ) -> LoadReport:

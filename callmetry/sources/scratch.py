@@ -39,7 +39,10 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block as it ends, so that streams leave none."""
+    """Remove the scratch folders made inside a block or a decorated function as it ends.
+
+    This is for work whose results are stored elsewhere by then, such as a load or a stream's batch.
+    """
     with ExitStack() as scope:
         scope.callback(_cleanup.reset, _cleanup.set(scope))
         yield

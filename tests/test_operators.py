@@ -68,6 +68,7 @@ def test_scans_equal_plain_windows_across_many_blocks(make, as_on_a_cluster):
         total=scans.group_sum(x),
         so_far=scans.running_sum(x),
         lowest=scans.running_min(x),
+        highest=scans.running_max(x),
         known=scans.last_known(x),
         before=scans.preceding(n),
         next=scans.following(n),
@@ -77,6 +78,7 @@ def test_scans_equal_plain_windows_across_many_blocks(make, as_on_a_cluster):
         "total": F.sum(x).over(Window.partitionBy("key")),
         "so_far": F.sum(F.coalesce(x, F.lit(0))).over(in_order),
         "lowest": F.min(x).over(in_order),
+        "highest": F.max(x).over(in_order),
         "known": F.last(x, ignorenulls=True).over(in_order),
         "before": F.lag(n).over(in_order),
         "next": F.lead(n).over(in_order),
