@@ -45,7 +45,7 @@ STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and show the first rows of its result."""
+    """Run one command and show the first rows of its results."""
     args = _parser().parse_args(argv)
     if args.run is None:
         for name, query in available_queries().items():
@@ -53,7 +53,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("callmetry").setLevel(logging.INFO)
-    args.run(build_session(args.master), args).show(args.rows, truncate=False)
+    result = args.run(build_session(args.master), args)
+    for title, table in (result if isinstance(result, dict) else {"result": result}).items():
+        print(title)
+        table.show(args.rows, truncate=False)
 
 
 def available_queries() -> dict[str, Query]:
@@ -78,10 +81,9 @@ def _publish_experiments(spark: SparkSession, args: argparse.Namespace) -> DataF
     return load.publish_experiments(spark, args.raw_dir, args.warehouse_dir)
 
 
-def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _analyse(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
     """Write the reports and the what-if table from a loaded warehouse."""
-    results = analysis.run_analysis(spark, args.warehouse_dir, args.report_dir)
-    return analysis.headline_figures(results)
+    return vars(analysis.run_analysis(spark, args.warehouse_dir, args.report_dir))
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from callmetry import schemas
 from callmetry.functions.calendar import day_of, is_on
+from callmetry.maintenance.batch_tables import UpsertTable
 from callmetry.operators.deduplication import latest_per_key
-from callmetry.sources.batch_tables import UpsertTable
 from callmetry.sources.warehouse import Warehouse
 
 NamedBatches = Iterator[tuple[str, DataFrame]]

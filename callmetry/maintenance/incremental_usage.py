@@ -9,7 +9,7 @@ from callmetry.curated.customers import (
     usage_from_tallies,
     usage_tallies,
 )
-from callmetry.sources.batch_tables import TallyTable, UpsertTable
+from callmetry.maintenance.batch_tables import TallyTable, UpsertTable
 from callmetry.sources.warehouse import Warehouse, no_rows
 
 

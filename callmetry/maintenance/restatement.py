@@ -10,10 +10,10 @@ from callmetry import schemas
 from callmetry.curated.model_metrics import DAILY_KEYS, METRIC_INPUTS, daily_model_metrics
 from callmetry.functions.calendar import day_of, is_on
 from callmetry.ingest.archive import on_days
+from callmetry.maintenance.batch_tables import UpsertTable
 from callmetry.maintenance.change_feeds import is_deletion
 from callmetry.operators.deduplication import distinct_calls, latest_per_key
 from callmetry.operators.lookups import broadcast_if_small
-from callmetry.sources.batch_tables import UpsertTable
 from callmetry.sources.scratch import materialize, scratch_scope
 from callmetry.sources.warehouse import Warehouse, partition_values
 

@@ -12,9 +12,9 @@ from callmetry.functions import measures
 from callmetry.functions.aggregates import merge_by
 from callmetry.functions.calendar import day_of, is_on, slot_of
 from callmetry.functions.nulls import is_true, present
+from callmetry.maintenance.batch_tables import TallyTable, UpsertTable
 from callmetry.operators.lookups import broadcast_if_small
 from callmetry.reliability.errors import RETRY_WINDOW
-from callmetry.sources.batch_tables import TallyTable, UpsertTable
 from callmetry.sources.scratch import materialize
 from callmetry.sources.warehouse import Warehouse, no_rows, partition_values
 from callmetry.streaming.job import StreamJob

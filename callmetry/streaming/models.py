@@ -11,8 +11,8 @@ from callmetry.functions import measures
 from callmetry.functions.aggregates import add_up, merge_by
 from callmetry.functions.calendar import is_on
 from callmetry.functions.numbers import percent
+from callmetry.maintenance.batch_tables import TallyTable, UpsertTable
 from callmetry.session import SHUFFLE_PARTITIONS
-from callmetry.sources.batch_tables import TallyTable, UpsertTable
 from callmetry.sources.warehouse import Warehouse, no_rows, partition_values
 from callmetry.streaming.job import StreamJob
 

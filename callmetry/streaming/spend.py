@@ -13,9 +13,9 @@ from callmetry.functions.aggregates import merge_by
 from callmetry.functions.calendar import day_of, is_on, month_of
 from callmetry.functions.nulls import or_zero, present
 from callmetry.functions.numbers import MICROS_PER_DOLLAR, micro_dollars
+from callmetry.maintenance.batch_tables import TallyTable, UpsertTable
 from callmetry.maintenance.change_feeds import CALL_REVISIONS, ChangeFeed, RevisedTable, is_deletion
 from callmetry.operators.deduplication import distinct_calls, unseen_calls
-from callmetry.sources.batch_tables import TallyTable, UpsertTable
 from callmetry.sources.scratch import materialize
 from callmetry.sources.warehouse import Warehouse, partition_values
 from callmetry.streaming.job import StreamJob

@@ -19,10 +19,12 @@ def test_list_describes_the_queries(run):
     assert "The twenty customers who spent most." in run("list")
 
 
-def test_load_then_analyse_writes_every_output(run, tmp_path):
+def test_analyse_writes_every_output_and_a_second_run_replaces_it(run, tmp_path):
     warehouse, reports = tmp_path / "warehouse", tmp_path / "reports"
     assert "dim_customer_usage" in run("load", write_extracts(tmp_path / "raw"), warehouse)
-    assert "csat_whatif_summary" in run("analyse", warehouse, reports)
+    shown = run("analyse", warehouse, reports)
+    assert "top_customers_by_spend" in shown and "overall_lift" in shown
+    assert run("analyse", warehouse, reports) == shown
     assert (warehouse / "csat_intervention_simulation").is_dir()
     assert sorted(report.name for report in reports.iterdir()) == [
         "csat_by_usecase",

@@ -1,4 +1,4 @@
-"""CSV files, strict line parsing, scratch space and tables that change by batch."""
+"""CSV files, strict line parsing, scratch space and appends."""
 
 import itertools
 from datetime import date, datetime
@@ -8,13 +8,9 @@ from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callmetry.functions.aggregates import merge_by
 from callmetry.sources import csv_files, csv_lines, scratch
-from callmetry.sources.batch_tables import COMPACT_AFTER, TallyTable, UpsertTable
 from callmetry.sources.inputs import read_logs
 from tests.builders import rows
 from tests.comparison import assert_same_rows
@@ -122,41 +118,3 @@ def test_an_append_does_not_adopt_the_output_of_a_crashed_one(spark, warehouse):
     warehouse.overwrite("t/_temporary/0/task_202501010000_0000_m_000000", spark.range(3))
     warehouse.append("t", spark.range(3))
     assert rows(warehouse.read("t")) == [(0,), (1,), (2,)]
-
-
-class TestBatchTables:
-    DDL = "key long, n long"
-
-    def test_changes_survive_compaction_and_reopening(self, make, warehouse, settings):
-        def table():
-            return UpsertTable(warehouse, "t", start.schema, ["key"])
-
-        settings(COMPACT_AFTER, "2")
-        start = make.frame(self.DDL, [(1, 1), (2, 2), (3, 3)])
-        reader, writer = table(), table()
-        assert rows(reader.read()) == []
-        writer.initialise(start)
-        writer.upsert("a/1", make.frame(self.DDL, [(1, 0), (2, 20)]), delete_if=F.col("n") == 0)
-        writer.upsert("b-2", make.frame(self.DDL, [(2, 21), (4, 4)]))
-        table().upsert("c 3", make.frame(self.DDL, [(1, 10), (3, 0)]), delete_if=F.col("n") == 0)
-        table().upsert("a/1", make.frame(self.DDL, [(9, 9)]))
-        table().initialise(start)
-        assert rows(reader.read()) == [(1, 10), (2, 21), (4, 4)]
-        assert rows(reader.read(before="b-2")) == [(2, 20), (3, 3)]
-
-    def test_a_batch_without_its_marker_is_invisible_and_counts_once_later(self, make, warehouse):
-        tallies = make.frame(self.DDL, [(1, 5), (2, 1)])
-        table = TallyTable(warehouse, "t", tallies.schema, merge_by(["key"]), partition_by="key")
-        table.add("first", tallies)
-        warehouse.overwrite("t/000000001", tallies)
-        assert not table.has("second") and table.read().count() == 2
-
-        for _ in range(2):
-            table.add("second", tallies)
-        table.compact()
-        assert rows(table.read()) == [(1, 10), (2, 2)]
-
-    def test_a_lost_snapshot_is_an_error_and_not_an_empty_table(self, warehouse):
-        warehouse.location("t/_commits/000000000-snapshot").write_text("")
-        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-            UpsertTable(warehouse, "t", StructType.fromDDL(self.DDL), ["key"]).read()

@@ -9,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from callmetry import schemas
 from callmetry.curated.model_metrics import daily_model_metrics
+from callmetry.maintenance.batch_tables import COMPACT_AFTER, UpsertTable
 from callmetry.session import SHUFFLE_PARTITIONS
-from callmetry.sources.batch_tables import COMPACT_AFTER, UpsertTable
 from callmetry.sources.inputs import read_logs
 from callmetry.sources.warehouse import Warehouse
 from callmetry.streaming.customers import OutreachStream, UnrecoveredFailureStream
