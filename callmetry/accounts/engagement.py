@@ -1,4 +1,4 @@
-"""When and how much customers use the service.
+"""When and how much customers use the service. Only sessions leave out repeated rows.
 
 Calls are reduced to one row per customer and period before any window runs over a customer, so
 the calendar and not the number of calls bounds what one task sees of the largest account.

@@ -49,7 +49,7 @@ def plan_history(profiles: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def spend_by_plan(logs: DataFrame, profiles: DataFrame, updates: DataFrame) -> DataFrame:
-    """Monthly calls, customers and revenue by the plan that held at the moment of each call.
+    """Monthly distinct calls, customers and revenue by the plan that held at each call.
 
     This is an as-of join. Calls and plan changes share one timeline, along which the latest plan
     is carried forward, so a customer's calls are never multiplied by that customer's updates.

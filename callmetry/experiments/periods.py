@@ -1,6 +1,7 @@
 """What happened in the days on which an experiment ran.
 
-Only experiments with a model, a start date and a positive length take part.
+Only experiments with a model, a start date and a positive length take part. Every delivered log
+row counts, failed and repeated ones too.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec

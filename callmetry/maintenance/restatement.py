@@ -41,7 +41,7 @@ class RestatableFacts:
 
     @scratch_scope()
     def restate(self, batch: str, logs: DataFrame, revisions: DataFrame) -> list[date]:
-        """Apply a batch of revisions, once, given the calls ``logs`` that the facts stem from.
+        """Apply a batch of revisions, once, given as all those that ``logs`` does not show yet.
 
         A day is touched if a revised call lay on it before or lies on it now; these days are
         returned. All their facts change in one step, and those left without calls are removed.
@@ -52,8 +52,12 @@ class RestatableFacts:
         calls = logs.select("log_id", *METRIC_INPUTS)
         replaced = calls.join(revised_ids, "log_id", "left_semi")
         replacements = deciding.where(~is_deletion()).select(*calls.columns)
+        # An earlier batch may have counted a call on the day of a revision that is now outdated.
+        was_restated = F.col("restated") & (F.col("date") == day_of("timestamp"))
+        interim = changes.join(self.read(), was_restated, "left_semi").select(*calls.columns)
 
-        days = partition_values(replaced.unionByName(replacements), day_of("timestamp"))
+        touching = replaced.unionByName(replacements).unionByName(interim)
+        days = partition_values(touching, day_of("timestamp"))
         on_these_days = distinct_calls(on_days(logs, days), *METRIC_INPUTS)
         unrevised = on_these_days.join(revised_ids, "log_id", "left_anti")
         facts = _facts_of(unrevised.unionByName(replacements), restated=True)

@@ -1,4 +1,4 @@
-"""Days on which a model broke away from its recent past."""
+"""Days on which a model broke away from its recent past. Every delivered row counts."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -1,4 +1,7 @@
-"""When models fail, in what way, whom it hits and whether a retry helps."""
+"""When models fail, in what way, whom it hits and whether a retry helps.
+
+The profile and the breakdown count every delivered row; the others count each call once.
+"""
 
 from datetime import timedelta
 

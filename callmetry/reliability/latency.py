@@ -1,4 +1,7 @@
-"""Tail latency, and the trade-offs between speed, cost and satisfaction."""
+"""Tail latency, and the trade-offs between speed, cost and satisfaction.
+
+Every delivered row counts, failed and repeated ones too.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

@@ -1,7 +1,7 @@
 """Percentiles and distinct counts of any period, merged from one sketch per day and model.
 
 Exact percentiles and distinct counts do not add up across days, but sketches do. Each takes at
-most a few dozen kilobytes, however many calls it stands for.
+most a few dozen kilobytes, however many calls it stands for. Every delivered row counts.
 """
 
 from pyspark.sql import DataFrame

@@ -61,6 +61,16 @@ def test_restating_moves_a_call_and_removes_the_fact_it_leaves_empty(make, wareh
         ]
 
 
+def test_a_call_that_moves_twice_leaves_nothing_on_the_day_in_between(make, warehouse):
+    logs = make.logs({"log_id": "moves"})
+    moves = [{"revision_id": n, "log_id": "moves", "timestamp": after(days=n)} for n in (1, 2)]
+    facts = RestatableFacts(warehouse)
+    facts.initialise(logs)
+    facts.restate("first move", logs, make.revisions(moves[0]))
+    facts.restate("both moves", logs, make.revisions(*moves))
+    assert rows(facts.read(), "date") == [(date(2024, 6, 5),)]
+
+
 def test_incremental_usage_equals_a_rebuild(spark, make, awkward_rows, awkward_dir, warehouse):
     def add(part):
         logs = make.table(schemas.INFERENCE_LOGS, awkward_rows["inference_logs"][part::3])
