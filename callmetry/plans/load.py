@@ -34,6 +34,7 @@ from callmetry.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+EXTRACTS = ("inference_logs", "customer_profiles", "model_experiments")
 CALL_TABLES = (DAILY_METRICS_TABLE, CUSTOMER_USAGE_TABLE, USECASE_PERFORMANCE_TABLE)
 CURATED_TABLES = (*CALL_TABLES, EXPERIMENTS_TABLE)
 
@@ -52,11 +53,17 @@ class UnfinishedLoadError(RuntimeError):
 
 @dataclass(frozen=True)
 class LoadInputs:
-    """The raw tables of one load. Without experiments, only the call tables are loaded."""
+    """The raw tables of one load. Without experiments, only the call tables are loaded.
+
+    Attributes:
+        version: Identifies the content. A load that is resumed on another version starts over,
+            so that its tables never stem from different inputs.
+    """
 
     logs: DataFrame
     profiles: DataFrame
     experiments: DataFrame | None = None
+    version: str = ""
 
 
 @dataclass(frozen=True)
@@ -73,21 +80,23 @@ def run_load(
 ) -> LoadReport:
     """Load the three headed CSV extracts in ``raw_dir`` into the warehouse.
 
-    To resume a stopped load, run it again with the same ``load_id`` and unchanged input.
+    To resume a stopped load, run it again with the same ``load_id``.
     """
     inputs = read_extracts(spark, raw_dir)
-    rows_read = {name: rows.count() for name, rows in vars(inputs).items()}
+    rows_read = {
+        "logs": inputs.logs.count(),
+        "profiles": inputs.profiles.count(),
+        "experiments": inputs.experiments.count(),
+    }
     logger.info("rows read: %s", rows_read)
     return LoadReport(rows_read, load_tables(inputs, Warehouse(spark, warehouse_dir), load_id))
 
 
 def read_extracts(spark: SparkSession, raw_dir: str) -> LoadInputs:
     """Read all extracts. The logs feed several aggregates, so they are parsed once, right away."""
-    return LoadInputs(
-        logs=materialize(read_extract(spark, raw_dir, "inference_logs")),
-        profiles=read_extract(spark, raw_dir, "customer_profiles"),
-        experiments=read_extract(spark, raw_dir, "model_experiments"),
-    )
+    logs, profiles, experiments = (read_extract(spark, raw_dir, name) for name in EXTRACTS)
+    version = " ".join(Location(spark, f"{raw_dir}/{name}.csv").fingerprint() for name in EXTRACTS)
+    return LoadInputs(materialize(logs), profiles, experiments, version)
 
 
 def read_extract(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
@@ -101,9 +110,9 @@ def publish_experiments(spark: SparkSession, raw_dir: str, warehouse_dir: str) -
     No other table depends on it, so it joins whichever load the warehouse holds.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    load_id = _stamp(warehouse).read_text() or _note_load(warehouse, None)
+    stamp = _stamp_file(warehouse).read_text() or _note_load(warehouse)
     experiments = read_extract(spark, raw_dir, "model_experiments")
-    _write_table(warehouse, EXPERIMENTS_TABLE, lambda: experiments, load_id)
+    _write_table(warehouse, EXPERIMENTS_TABLE, lambda: experiments, stamp)
     return read_curated(warehouse, EXPERIMENTS_TABLE)
 
 
@@ -119,7 +128,7 @@ def start_load(
     inputs: LoadInputs, warehouse: Warehouse, load_id: str | None = None
 ) -> dict[str, Callable[[], int]]:
     """Start or resume a load. Each step returned writes one table that is still unfinished."""
-    load_id = _note_load(warehouse, load_id)
+    stamp = _note_load(warehouse, load_id, inputs.version)
     calls = enrich_logs(inputs.logs)
     builders = {
         DAILY_METRICS_TABLE: lambda: daily_model_metrics(calls),
@@ -129,17 +138,17 @@ def start_load(
     if inputs.experiments is not None:
         builders[EXPERIMENTS_TABLE] = lambda: inputs.experiments
     return {
-        name: partial(_write_table, warehouse, name, build, load_id)
+        name: partial(_write_table, warehouse, name, build, stamp)
         for name, build in builders.items()
-        if _stamp(warehouse, name).read_text() != load_id
+        if _stamp_file(warehouse, name).read_text() != stamp
     }
 
 
 def read_curated(warehouse: Warehouse, name: str) -> DataFrame:
     """Read a curated table, provided that the latest load has finished writing it."""
-    load_id = _stamp(warehouse).read_text()
-    if not load_id or _stamp(warehouse, name).read_text() != load_id:
-        raise UnfinishedLoadError(f"the latest load ({load_id}) has not finished {name}")
+    stamp = _stamp_file(warehouse).read_text()
+    if not stamp or _stamp_file(warehouse, name).read_text() != stamp:
+        raise UnfinishedLoadError(f"the latest load ({stamp}) has not finished {name}")
     return warehouse.read(name, _SCHEMAS[name])
 
 
@@ -158,25 +167,27 @@ def control_totals(warehouse: Warehouse, tables: Sequence[str] = CURATED_TABLES)
     return reduce(DataFrame.unionByName, map(totals, tables))
 
 
-def _note_load(warehouse: Warehouse, load_id: str | None) -> str:
+def _note_load(warehouse: Warehouse, load_id: str | None = None, version: str = "") -> str:
+    """Note that a load has started, and return the stamp for its tables."""
     load_id = load_id or uuid.uuid4().hex
-    _stamp(warehouse).write_text(load_id)
     logger.info("load %s into %s", load_id, warehouse.root)
-    return load_id
+    stamp = f"{load_id} {version}".strip()
+    _stamp_file(warehouse).write_text(stamp)
+    return stamp
 
 
 def _write_table(
-    warehouse: Warehouse, name: str, build: Callable[[], DataFrame], load_id: str
+    warehouse: Warehouse, name: str, build: Callable[[], DataFrame], stamp: str
 ) -> int:
-    _stamp(warehouse, name).write_text("")
+    _stamp_file(warehouse, name).write_text("")
     written = Observation()
     warehouse.overwrite(name, build().observe(written, F.count("*").alias("rows")))
-    _stamp(warehouse, name).write_text(load_id)
+    _stamp_file(warehouse, name).write_text(stamp)
     logger.info("wrote %d rows to %s", written.get["rows"], name)
     return written.get["rows"]
 
 
-def _stamp(warehouse: Warehouse, table: str | None = None) -> Location:
+def _stamp_file(warehouse: Warehouse, table: str | None = None) -> Location:
     return warehouse.location(f"{table}/{_STAMP}" if table else _STAMP)
 
 

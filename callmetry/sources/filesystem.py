@@ -25,6 +25,12 @@ class Location:
         """The number of names in this folder, without fetching each of them from the JVM."""
         return len(self._filesystem.listStatus(self._path)) if self.exists() else 0
 
+    def fingerprint(self) -> str:
+        """The bytes and files here and the time of the last change, to notice new content by."""
+        content = self._filesystem.getContentSummary(self._path)
+        changed = self._filesystem.getFileStatus(self._path).getModificationTime()
+        return f"{content.getLength()}-{content.getFileCount()}-{changed}"
+
     def read_text(self) -> str | None:
         """The text of this small file, or ``None`` if it does not exist."""
         if not self.exists():

@@ -56,6 +56,19 @@ def test_a_stopped_load_is_refused_by_readers_and_resumes_where_it_was(inputs, w
         reconciliation.reconcile(inputs(6).logs, inputs(6).profiles, warehouse)
 
 
+def test_a_load_that_is_resumed_on_changed_extracts_starts_over(spark, warehouse, tmp_path):
+    raw_dir = write_extracts(tmp_path / "raw")
+
+    def unfinished():
+        return load.start_load(load.read_extracts(spark, raw_dir), warehouse, "nightly")
+
+    unfinished()["dim_model_experiments"]()
+    assert tuple(unfinished()) == load.CALL_TABLES
+    with Path(raw_dir, "customer_profiles.csv").open("a") as extract:
+        extract.write("3,,,,,EU,,0\n")
+    assert tuple(unfinished()) == load.CURATED_TABLES
+
+
 def test_tasks_that_die_halfway_neither_lose_nor_double_rows(inputs, warehouse):
     def die_once(batches):
         yield from batches
