@@ -3,7 +3,7 @@
 Comparing all fast calls with all slow ones mostly shows who uses which model. Calls are therefore
 compared only within a *stratum*: the same customer, use case and month. That removes each
 customer's leniency, the difficulty of the task and any drift over time. What remains is the
-effect, provided that nothing else decides within a stratum which calls go to a fast model or fail.
+effect, provided that nothing else decides within a stratum which calls are fast and which fail.
 """
 
 from statistics import NormalDist
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from callmetry.accounts.health import FAST_MODELS, LATENCY_SENSITIVE
 from callmetry.concurrency import run_together
+from callmetry.curated.calls import LATENCY_TIERS
 from callmetry.curated.customers import customer_experience
 from callmetry.functions.calendar import month_of
 from callmetry.functions.measures import is_on_scale
@@ -22,6 +23,7 @@ from callmetry.reliability.errors import retry_outcomes
 from callmetry.reports.whatif import Assumptions
 
 ROUTING = "routing"
+SPEED = "speed"
 FALLBACK = "fallback"
 
 # Labels with less than this share of the traffic are misspellings or trials, not routing targets.
@@ -31,15 +33,16 @@ _MIN_TRAFFIC_SHARE = 0.01
 def intervention_effects(
     logs: DataFrame, profiles: DataFrame, confidence: float = 0.95
 ) -> DataFrame:
-    """The measured and the assumed uplift of both interventions, by plan and for ``all`` plans.
+    """The measured and the assumed uplift of each intervention, by plan and for ``all`` plans.
 
     ``routing`` moves latency-sensitive calls to the two fastest models. Its effect includes any
-    loss in answer quality, so it can be negative. ``fallback`` retries a failed call on another
-    model, which works as often as such retries do in the logs.
+    loss in answer quality, so it can be negative. ``speed`` is what faster answers alone would
+    bring, if the same model answered those calls within a second. ``fallback`` retries a failed
+    call on another model, which works as often as such retries do in the logs.
 
     Columns:
         customers: The profiled customers with rated calls.
-        effect_per_call: The points that a call gains by running on a fast model or by succeeding.
+        effect_per_call: The points that a call gains from the change.
         effect_low, effect_high: Its confidence interval, with errors clustered by customer.
         reach_pct: The mean share of a customer's calls that the intervention would change.
         measured_uplift: Effect times reach, which is the gain in a customer's mean score.
@@ -49,14 +52,14 @@ def intervention_effects(
         logs.sparkSession, lambda: _fastest_in_practice(logs), lambda: _fallback_success_rate(logs)
     )
     assumed = Assumptions()
-    is_routing = F.col("intervention") == ROUTING
-    success_rate = F.when(is_routing, 1.0).otherwise(fallback_success)
+    is_fallback = F.col("intervention") == FALLBACK
+    success_rate = F.when(is_fallback, fallback_success).otherwise(1.0)
     gain, weight = F.col("gain"), F.col("weight")
     plans = (
         _contrasts_by_customer(logs, fast_models)
         .join(customer_experience(logs, profiles), "customer_id")
         .withColumn("plan", or_unknown("plan"))
-        .withColumn("assumed", F.when(is_routing, assumed.routing()).otherwise(assumed.fallback()))
+        .withColumn("assumed", F.when(is_fallback, assumed.fallback()).otherwise(assumed.routing()))
         .withColumn("reach", F.col("untreated_share") * success_rate)
         .groupingSets([["intervention", "plan"], ["intervention"]], "intervention", "plan")
         .agg(
@@ -96,27 +99,20 @@ def _contrasts_by_customer(logs: DataFrame, fast_models: list[str]) -> DataFrame
     usable = logs.where(has_keys & is_on_scale() & F.col("is_success").isin(0, 1))
     stratum = ["customer_id", "use_case", "month"]
     dated = usable.withColumn("month", month_of("timestamp"))
-    calls = distinct_calls(dated, *stratum, "model", "is_success", "csat_score")
+    calls = distinct_calls(dated, *stratum, "model", "latency_ms", "is_success", "csat_score")
 
-    def contrast(name: str, treated: Column) -> Column:
-        with_it, without = (F.when(side, F.col("csat_score")) for side in (treated, ~treated))
-        weight = F.try_divide(F.count(with_it), F.count(treated)) * F.count(without)
-        return F.struct(
-            F.lit(name).alias("intervention"),
+    treated = F.col("treated")
+    with_it, without = (F.when(side, F.col("csat_score")) for side in (treated, ~treated))
+    weight = F.try_divide(F.count(with_it), F.count(treated)) * F.count(without)
+    return (
+        calls.select(*stratum, "csat_score", F.inline(_comparisons(fast_models)))
+        .groupBy(*stratum, "intervention", "same_model")
+        .agg(
+            F.count("*").alias("calls"),
+            F.count(without).alias("untreated"),
             or_zero(weight).alias("weight"),
             or_zero(weight * (F.avg(with_it) - F.avg(without))).alias("gain"),
-            F.count(without).alias("untreated"),
         )
-
-    is_sensitive = F.col("use_case").isin(*LATENCY_SENSITIVE)
-    contrasts = F.array(
-        contrast(ROUTING, F.when(is_sensitive, F.col("model").isin(fast_models))),
-        contrast(FALLBACK, F.col("is_success") == 1),
-    )
-    return (
-        calls.groupBy(*stratum)
-        .agg(F.count("*").alias("calls"), contrasts.alias("contrasts"))
-        .select("customer_id", "calls", F.inline("contrasts"))
         .groupBy("customer_id", "intervention")
         .agg(
             F.sum("gain").alias("gain"),
@@ -126,6 +122,29 @@ def _contrasts_by_customer(logs: DataFrame, fast_models: list[str]) -> DataFrame
     )
 
 
+def _comparisons(fast_models: list[str]) -> Column:
+    """For each intervention, whether a call already had its benefit; null if it is not concerned.
+
+    Speed and success are compared only among calls to the same model.
+    """
+
+    def comparison(name: str, treated: Column, same_model: Column) -> Column:
+        return F.struct(
+            F.lit(name).alias("intervention"),
+            treated.alias("treated"),
+            same_model.alias("same_model"),
+        )
+
+    model, succeeded = F.col("model"), F.col("is_success") == 1
+    is_sensitive = F.col("use_case").isin(*LATENCY_SENSITIVE)
+    is_quick = F.col("latency_ms") <= LATENCY_TIERS["normal"]
+    return F.array(
+        comparison(ROUTING, F.when(is_sensitive, model.isin(fast_models)), F.lit(None)),
+        comparison(SPEED, F.when(is_sensitive & succeeded, is_quick), model),
+        comparison(FALLBACK, succeeded, model),
+    )
+
+
 def _clustered_error() -> Column:
     """The standard error of ``effect``, from the spread of each customer's residual gain."""
     effect, clusters = F.col("effect"), F.col("clusters")

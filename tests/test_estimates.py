@@ -124,6 +124,17 @@ def test_planted_effects_are_recovered_despite_confounding(make):
     assert overall.assumed_uplift["fallback"] == pytest.approx(0.3)
 
 
+def test_speed_can_help_while_routing_to_weaker_models_hurts(make):
+    calls = [("good", 900.0, 5), ("good", 2000.0, 4), ("x", 100.0, 3), ("y", 100.0, 3)]
+    logs = make.logs(*({"model": m, "latency_ms": ms, "csat_score": s} for m, ms, s in calls))
+    found = causal.intervention_effects(logs, make.profiles({})).where("plan = 'all'")
+    assert rows(found, "intervention", "effect_per_call", "reach_pct", "measured_uplift") == [
+        ("fallback", None, None, None),
+        ("routing", -1.5, 50.0, -0.75),
+        ("speed", 1.0, 25.0, 0.25),
+    ]
+
+
 def test_only_a_break_from_both_past_and_peers_is_unusual(make):
     def call(customer, week, n):
         start = after(weeks=week, minutes=5 * n)
