@@ -28,7 +28,8 @@ def unseen_calls(offered: DataFrame, stored: DataFrame, compared: Sequence[str]
         stored = stored.join(F.broadcast(offered_ids), "log_id", "left_semi")
     same_row = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in compared]
     is_known = [F.col("new.log_id") == F.col("old.log_id"), *same_row]
-    return offered.distinct().alias("new").join(stored.alias("old"), is_known, "left_anti")
+    once = offered.dropDuplicates(["log_id", *compared])
+    return once.alias("new").join(stored.alias("old"), is_known, "left_anti")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
