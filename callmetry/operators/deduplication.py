@@ -11,14 +11,14 @@ from callmetry.operators.lookups import is_small
 def distinct_calls(logs: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per ``log_id``, with that id and the given columns.
 
-    Rows that share an id are copies, so a plain ``distinct`` is enough. Unlike
-    ``dropDuplicates`` on the id it needs no sort, and copies collapse before the shuffle.
+    Rows that share an id are copies, so a plain ``distinct`` is enough. It collapses copies before
+    the shuffle and, unlike ``dropDuplicates`` on the id, needs no sort to carry text columns.
     """
     return logs.select("log_id", *columns).distinct()
 
 
 def unseen_calls(offered: DataFrame, stored: DataFrame, compared: Sequence[str] = ()) -> DataFrame:
-    """The distinct offered rows for which no stored row has the same id and ``compared`` columns.
+    """One offered row for each combination of id and ``compared`` columns that is not stored.
 
     For a small batch the stored table is first cut down to the offered ids, so that it is only
     scanned and not shuffled.

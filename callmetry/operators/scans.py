@@ -98,25 +98,32 @@ def with_even_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
     """Add one column per scan, computed over each group of ``keys`` in ascending ``order``.
 
-    ``rows`` needs a :data:`BLOCK` column that never falls as the order rises, such as the month
-    of a timestamp or the result of :func:`with_even_blocks`. It is read twice. A null key is a
-    group like any other.
+    ``rows`` must have the blocks that :func:`with_even_blocks` made for the same keys and order,
+    and is read twice. A null key is a group like any other.
     """
-    # Keys and block travel as one struct: it joins on null keys and keeps the window's partitions.
-    rows = rows.withColumn("_part", F.struct(*keys, BLOCK))
-    part = F.col("_part")
-    in_block = Window.partitionBy(part).orderBy(*order)
-    over_blocks = Window.partitionBy(*(part[key] for key in keys)).orderBy(part[BLOCK])
+    # As a struct, the keys also join where they are null.
+    rows = rows.withColumn("_group", F.struct(*keys) if keys else F.lit(0))
+    part = ["_group", BLOCK]
+    in_block = Window.partitionBy(*part).orderBy(*order)
+    over_blocks = Window.partitionBy("_group").orderBy(BLOCK)
 
     summaries = [step.summary(F.struct(*order)).alias(name) for name, step in scans.items()]
     carried = [step.across(F.col(name), over_blocks).alias(name) for name, step in scans.items()]
-    received = rows.groupBy(part).agg(*summaries).select(part, F.struct(*carried).alias("_carried"))
+    received = rows.groupBy(*part).agg(*summaries).select(*part, F.struct(*carried).alias("_carry"))
 
-    own = rows.withColumns({name: step.within(in_block) for name, step in scans.items()})
+    within = {name: step.within(in_block) for name, step in scans.items()}
     results = {
-        name: step.combine(F.col(name), F.col("_carried")[name]) for name, step in scans.items()
+        name: step.combine(F.col(name), F.col("_carry")[name]) for name, step in scans.items()
     }
-    return own.join(received, "_part").withColumns(results).drop("_part", "_carried")
+    # Each block was stored as a file and gets a task. Hashing would give some tasks several blocks.
+    tasks = max(1, len(rows.inputFiles()))
+    return (
+        rows.repartitionById(tasks, BLOCK)
+        .withColumns(within)
+        .join(received.repartitionById(tasks, BLOCK), part)
+        .withColumns(results)
+        .drop("_group", "_carry")
+    )
 
 
 def _running(

@@ -84,6 +84,8 @@ def test_scans_equal_plain_windows_across_many_blocks(make, as_on_a_cluster):
         "next": F.lead(n).over(in_order),
     }
     assert_same_rows(found.drop(scans.BLOCK), frame.withColumns(expected))
+    placed = rows(found.select(scans.BLOCK, F.spark_partition_id(), "so_far"))
+    assert all(block == task for block, task, _ in placed)
 
 
 @pytest.mark.parametrize("crowded", [False, True])
