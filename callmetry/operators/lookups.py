@@ -6,18 +6,21 @@ is both large and skewed.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callmetry.functions.nulls import or_zero
 from callmetry.session import SHUFFLE_PARTITIONS
-from callmetry.sources.scratch import materialize
+from callmetry.sources.scratch import materialize_measured
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 # What a row takes in a broadcast hash table, besides its fields.
 _ROW_OVERHEAD_BYTES = 64
 
+# What an element of an array takes at most, if it is a number or a pair of numbers.
+_ELEMENT_BYTES = 32
+
 # A key with at least this share of the calls is spread over all tasks.
 _HOT_SHARE = 0.002
 
@@ -25,7 +28,12 @@ _HOT_SHARE = 0.002
 def size_in_bytes(table: DataFrame) -> Column:
     """An aggregate of the table: about how much memory a broadcast of it would take."""
     texts = [or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
-    row = sum(texts, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)))
+    lists = [
+        or_zero(F.array_size(name)).cast("long") * _ELEMENT_BYTES
+        for name, kind in table.dtypes
+        if kind.startswith("array")
+    ]
+    row = sum(texts + lists, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)))
     return or_zero(F.sum(row)).alias("size")
 
 
@@ -45,9 +53,7 @@ def broadcast_if_small(lookup: DataFrame, size: int | None = None) -> DataFrame:
 
 def computed_lookup(lookup: DataFrame) -> DataFrame:
     """Compute a table once, measuring it on the way, and broadcast it if it is small."""
-    seen = Observation()
-    stored = materialize(lookup.observe(seen, size_in_bytes(lookup)))
-    return broadcast_if_small(stored, seen.get["size"])
+    return broadcast_if_small(*materialize_measured(lookup, size_in_bytes(lookup)))
 
 
 def left_join_skewed(

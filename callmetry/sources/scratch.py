@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from callmetry.sources.filesystem import TemporaryFolder
 
@@ -57,3 +57,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = scratch_folder(frame.sparkSession)
     frame.write.mode("append").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def materialize_measured(frame: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, with an aggregate of the rows that is taken as they are written."""
+    seen = Observation()
+    stored = materialize(frame.observe(seen, measure.alias("measure")))
+    return stored, seen.get["measure"]
