@@ -95,6 +95,11 @@ def churn_by_experience(customers: DataFrame) -> DataFrame:
     )
 
 
+def fastest_models(catalog: DataFrame) -> DataFrame:
+    """The catalogue's few models with the lowest nominal latency, however little they are used."""
+    return catalog.orderBy("avg_latency_ms", "model").limit(FAST_MODELS)
+
+
 def routing_candidates(
     logs: DataFrame, catalog: DataFrame, use_cases: Sequence[str] = LATENCY_SENSITIVE
 ) -> DataFrame:
@@ -103,7 +108,7 @@ def routing_candidates(
     The fast models are those with the lowest nominal latency. A use case's target is the one
     among them that all callers rate best on it.
     """
-    fast = catalog.orderBy("avg_latency_ms", "model").limit(FAST_MODELS)
+    fast = fastest_models(catalog)
     fast_flags = F.broadcast(fast.select("model", F.lit(True).alias("is_fast")))
     is_candidate = F.isnotnull("model") & F.isnull("is_fast") & F.col("use_case").isin(*use_cases)
     traffic = (

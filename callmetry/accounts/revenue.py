@@ -31,7 +31,7 @@ def spend_concentration(logs: DataFrame) -> DataFrame:
         "customer_id",
         (F.col("micros") / MICROS_PER_DOLLAR).alias("spend_usd"),
         "position",
-        percent("micros_so_far", "all_micros").alias("cumulative_share_pct"),
+        percent(F.col("micros_so_far").cast("double"), "all_micros").alias("cumulative_share_pct"),
     )
 
 

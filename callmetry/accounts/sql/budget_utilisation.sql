@@ -1,7 +1,7 @@
 WITH charges AS (
     SELECT customer_id, monthly_budget_usd,
            timestamp::DATE AS day, date_trunc('month', timestamp)::DATE AS month,
-           coalesce(round_even(cost_usd * 1e6, 0), 0)::BIGINT AS micros
+           coalesce(round_even(cost_usd * 1e6, 0), 0)::HUGEINT AS micros
     FROM (${distinct_calls}) JOIN customer_profiles USING (customer_id)
     WHERE timestamp IS NOT NULL
 )

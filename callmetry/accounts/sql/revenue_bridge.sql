@@ -1,6 +1,6 @@
 WITH spend AS (
     SELECT customer_id, date_trunc('month', timestamp)::DATE AS month,
-           sum(coalesce(round_even(cost_usd * 1e6, 0), 0)::BIGINT) AS micros,
+           sum(coalesce(round_even(cost_usd * 1e6, 0), 0)::HUGEINT) AS micros,
            month = min(month) OVER (PARTITION BY customer_id) AS is_first
     FROM (${distinct_calls})
     WHERE customer_id IS NOT NULL AND timestamp IS NOT NULL

@@ -5,17 +5,24 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from pathlib import Path
+from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from callmetry import schemas
+from callmetry.curated import CALL_TABLES
+from callmetry.curated.tables import UnfinishedLoadError
 from callmetry.ingest import deliveries
-from callmetry.ingest.archive import LogArchive
+from callmetry.ingest.archive import ARCHIVE_TABLE, LogArchive
+from callmetry.maintenance.erasure import Erasure, removed_customers
 from callmetry.maintenance.incremental_usage import IncrementalUsage
-from callmetry.plans import analysis, dashboard, load
+from callmetry.maintenance.live_warehouse import LiveWarehouse
+from callmetry.maintenance.retention import Retention
+from callmetry.plans import analysis, dashboard, load, requests, update
 from callmetry.session import build_session
-from callmetry.sources.inputs import read_logs, read_profiles
+from callmetry.sources.batch_tables import superseded_paths
+from callmetry.sources.inputs import read_input, read_logs, read_profiles
 from callmetry.sources.warehouse import Warehouse
 from callmetry.streaming.customers import OutreachStream, UnrecoveredFailureStream
 from callmetry.streaming.ingest import LogIngestStream
@@ -25,6 +32,18 @@ from callmetry.streaming.spend import BudgetAlertStream, RevisedSpendStream
 
 Query = Callable[..., DataFrame]
 
+QUERY_PACKAGES = (
+    "accounts",
+    "curated",
+    "experiments",
+    "ingest",
+    "maintenance",
+    "modelling",
+    "plans",
+    "reliability",
+    "reports",
+    "sketches",
+)
 FEEDS = {
     "logs": deliveries.LOG_FEED,
     "profiles": deliveries.PROFILE_FEED,
@@ -61,13 +80,24 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def available_queries() -> dict[str, Query]:
     """The functions of ``(spark, data_dir)`` in each package's ``queries`` module, by name."""
-    found = {}
-    for file in sorted(Path(__file__).parent.glob("*/queries.py")):
-        module = importlib.import_module(f"callmetry.{file.parent.name}.queries")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = function
-    return found
+    modules = (importlib.import_module(f"callmetry.{name}.queries") for name in QUERY_PACKAGES)
+    return {name: query for module in modules for name, query in queries_in(module).items()}
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def store_query(spark: SparkSession, query: Query, data_dir: str, output_dir: str) -> DataFrame:
+    """Run a query and store its result, with any tables that it writes, below ``output_dir``."""
+    writes_tables = "output_dir" in inspect.signature(query).parameters
+    result = query(spark, data_dir, *([output_dir] if writes_tables else []))
+    return Warehouse(spark, output_dir).publish(f"results/{query.__name__}", result)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -86,6 +116,20 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFra
     return vars(analysis.run_analysis(spark, args.warehouse_dir, args.report_dir))
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write one report from the stored table that it needs, without raw logs."""
+    warehouse = Warehouse(spark, args.warehouse_dir)
+    try:
+        return requests.run_report(warehouse, args.report_dir, args.name, *args.settings)
+    except (requests.BadRequestError, UnfinishedLoadError) as refusal:
+        raise SystemExit(str(refusal)) from refusal
+
+
+def _charts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Analyse a warehouse as it stands and store the points of the charts."""
+    return dashboard.redraw_dashboard(Warehouse(spark, args.warehouse_dir), args.report_dir)
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the CSV extracts, analyse them and store the points of the charts."""
     inputs = load.read_extracts(spark, args.raw_dir)
@@ -110,7 +154,45 @@ def _add_usage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add a named batch of Parquet logs to the stored customer usage, once."""
     usage = IncrementalUsage(Warehouse(spark, args.warehouse_dir))
     usage.add(args.batch, spark.read.schema(schemas.INFERENCE_LOGS).parquet(args.logs_dir))
-    return usage.callers()
+    return usage.publish(read_profiles(spark, args.data_dir)) if args.data_dir else usage.callers()
+
+
+def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep a warehouse current with log files and a data folder's revisions and profile changes."""
+    warehouse, data = Warehouse(spark, args.warehouse_dir), Warehouse(spark, args.data_dir)
+    LiveWarehouse(warehouse).initialise(
+        read_logs(spark, data.root), read_profiles(spark, data.root)
+    )
+    feeds = [
+        read_input(spark, data.root, name) if data.location(f"{name}.parquet").exists() else None
+        for name in ("log_revisions", "profile_updates")
+    ]
+    update.run_update(warehouse, args.landing_dir, *feeds)
+    return load.control_totals(warehouse, CALL_TABLES)
+
+
+def _expire(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Summarise and drop the archived calls before a day, and compact the others."""
+    retention = Retention(Warehouse(spark, args.warehouse_dir))
+    retention.expire(args.cut_off)
+    return retention.all_time_usage()
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Erase the customers whom a data folder's profile updates have removed."""
+    erasure = Erasure(Warehouse(spark, args.warehouse_dir))
+    erasure.erase(removed_customers(read_input(spark, args.data_dir, "profile_updates")))
+    return erasure.audit()
+
+
+def _leftovers(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    """Print the files and folders of a table that earlier runs wrote and no job reads any more."""
+    warehouse = Warehouse(spark, args.warehouse_dir)
+    table = warehouse.below(args.table)
+    retired = LogArchive(warehouse).retired_files() if args.table == ARCHIVE_TABLE else []
+    for path in [*map(table.path, retired), *superseded_paths(table)]:
+        print(path)
+    return {}
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -134,10 +216,7 @@ def _stream_job(kind: type[StreamJob], warehouse: Warehouse, data_dir: str | Non
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one query on a data folder and store its result, with any tables that it writes."""
-    query = available_queries()[args.name]
-    writes_tables = "output_dir" in inspect.signature(query).parameters
-    result = query(spark, args.data_dir, *([args.output_dir] if writes_tables else []))
-    return Warehouse(spark, args.output_dir).publish(f"results/{args.name}", result)
+    return store_query(spark, available_queries()[args.name], args.data_dir, args.output_dir)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -164,9 +243,18 @@ def _parser() -> argparse.ArgumentParser:
         loading.add_argument("--load-id", help="give the id of a stopped load to resume it")
     command(_publish_experiments, "raw_dir", "warehouse_dir")
     command(_analyse, "warehouse_dir", "report_dir")
+    command(_charts, "warehouse_dir", "report_dir")
+    report = command(_report, "warehouse_dir", "report_dir", name=requests.REPORTS)
+    report.add_argument("settings", nargs="*", metavar="parameter=value", help="such as n=100")
+    live = command(_update, "data_dir", "warehouse_dir")
+    live.add_argument("--landing-dir", help="the folder in which CSV log files land")
+    command(_expire, "warehouse_dir").add_argument("cut_off", type=date.fromisoformat)
+    command(_erase, "data_dir", "warehouse_dir")
+    command(_leftovers, "warehouse_dir", "table")
     command(_ingest, "csv_dir", "data_dir", feed=FEEDS)
     command(_archive, "logs_dir", "warehouse_dir")
-    command(_add_usage, "batch", "logs_dir", "warehouse_dir")
+    usage = command(_add_usage, "batch", "logs_dir", "warehouse_dir")
+    usage.add_argument("--data-dir", help="the data folder with profiles, to publish the result")
     stream = command(_stream, "landing_dir", "warehouse_dir", job=STREAMS)
     stream.add_argument("--every", help="keep running, with a batch every so often: '5 minutes'")
     stream.add_argument("--max-files", type=int, help="the most files in one batch")

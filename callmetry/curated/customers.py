@@ -17,11 +17,11 @@ from callmetry.operators.ranking import most_frequent
 TALLY_KEYS = ("customer_id", "model", "use_case")
 
 
-def usage_tallies(logs: DataFrame) -> DataFrame:
-    """Counts, sums and the first ``log_id`` per customer, model and use case."""
+def usage_tallies(logs: DataFrame, *periods: str) -> DataFrame:
+    """Counts, sums and the first ``log_id`` per customer, model, use case and any ``periods``."""
     return (
         logs.where(present("customer_id"))
-        .groupBy(*TALLY_KEYS)
+        .groupBy(*periods, *TALLY_KEYS)
         .agg(
             F.min("log_id").alias("first_log_id"),
             measures.calls(),

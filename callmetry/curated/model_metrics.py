@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callmetry.functions import measures
-from callmetry.functions.aggregates import stable_mean, stable_sum
+from callmetry.functions.aggregates import stable_sum
 from callmetry.functions.calendar import day_of
 from callmetry.functions.nulls import or_zero, present
 from callmetry.functions.numbers import percent, round_half_even
 from callmetry.operators.percentiles import aggregate_with_percentile
 
 DAILY_KEYS = ("date", "model")
+USECASE_KEYS = ("use_case", "model")
 
 # The log columns from which the daily and weekly metrics are computed.
 METRIC_INPUTS = (
@@ -28,6 +29,16 @@ METRIC_INPUTS = (
     "is_success",
 )
 
+# Each mean of the use-case facts, with the log column that it averages and how that is summed.
+_USECASE_MEANS = {
+    "avg_input_tokens": ("input_tokens", F.sum),
+    "avg_output_tokens": ("output_tokens", F.sum),
+    "avg_latency_ms": ("latency_ms", stable_sum),
+    "avg_cost_usd": ("cost_usd", stable_sum),
+    "avg_csat": ("csat_score", F.sum),
+    "success_rate": ("is_success", F.sum),
+}
+
 
 def dated_rows(logs: DataFrame) -> DataFrame:
     """The log rows that belong to a day and a model, with that day as ``date``."""
@@ -100,14 +111,23 @@ def weekly_model_metrics(logs: DataFrame) -> DataFrame:
 
 def usecase_performance(logs: DataFrame) -> DataFrame:
     """Mean tokens, latency, cost, satisfaction and success rate by use case and model."""
-    means = {
-        "avg_input_tokens": F.avg("input_tokens"),
-        "avg_output_tokens": F.avg("output_tokens"),
-        "avg_latency_ms": stable_mean("latency_ms"),
-        "avg_cost_usd": stable_mean("cost_usd"),
-        "avg_csat": F.avg("csat_score"),
-        "success_rate": F.avg("is_success"),
-    }
-    rounded = [round_half_even(mean, 4).alias(name) for name, mean in means.items()]
-    keys = ["use_case", "model"]
-    return logs.where(present(*keys)).groupBy(*keys).agg(measures.calls(), *rounded)
+    return usecases_from_sums(usecase_sums(logs))
+
+
+def usecase_sums(logs: DataFrame, *periods: Column) -> DataFrame:
+    """The counts and sums behind the use-case facts, also split by any ``periods``."""
+    parts = []
+    for name, (source, add) in _USECASE_MEANS.items():
+        total = add(F.col(source).cast("double"))
+        parts += [total.alias(f"{name}_sum"), F.count(source).alias(f"{name}_count")]
+    keyed = logs.where(present(*USECASE_KEYS))
+    return keyed.groupBy(*periods, *USECASE_KEYS).agg(measures.calls(), *parts)
+
+
+def usecases_from_sums(sums: DataFrame) -> DataFrame:
+    """Add up :func:`usecase_sums` over their periods, and round the means."""
+    means = [
+        round_half_even(F.try_divide(add(f"{name}_sum"), F.sum(f"{name}_count")), 4).alias(name)
+        for name, (_, add) in _USECASE_MEANS.items()
+    ]
+    return sums.groupBy(*USECASE_KEYS).agg(F.sum("calls").alias("calls"), *means)

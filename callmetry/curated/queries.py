@@ -1,6 +1,7 @@
 """Build one curated table from a data folder.
 
-Tables are stored below ``output_dir``, or in scratch space if none is given.
+Tables are stored below ``output_dir``, or in scratch space if none is given. Reports can read
+them there, and the warehouse's other tables stay as they are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from callmetry.curated import (
     customers,
     model_metrics,
 )
+from callmetry.curated.tables import CuratedTables
 from callmetry.sources.inputs import read_catalog, read_logs, read_profiles
 from callmetry.sources.warehouse import Warehouse
 
@@ -32,7 +34,7 @@ def daily_model_metrics(
 ) -> DataFrame:
     """Store the fact table of how each model performed on each day."""
     facts = model_metrics.daily_model_metrics(read_logs(spark, data_dir))
-    return Warehouse.at(spark, output_dir).publish(DAILY_METRICS_TABLE, facts)
+    return _tables(spark, output_dir).publish(DAILY_METRICS_TABLE, facts)
 
 
 def weekly_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,15 +47,19 @@ def usecase_performance(
 ) -> DataFrame:
     """Store the fact table of how each model performs on each use case."""
     facts = model_metrics.usecase_performance(read_logs(spark, data_dir))
-    return Warehouse.at(spark, output_dir).publish(USECASE_PERFORMANCE_TABLE, facts)
+    return _tables(spark, output_dir).publish(USECASE_PERFORMANCE_TABLE, facts)
 
 
 def customer_usage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the customer table: every profile with its usage and favourites."""
     usage = customers.customer_usage(read_logs(spark, data_dir), read_profiles(spark, data_dir))
-    return Warehouse.at(spark, output_dir).publish(CUSTOMER_USAGE_TABLE, usage)
+    return _tables(spark, output_dir).publish(CUSTOMER_USAGE_TABLE, usage)
 
 
 def usage_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usage of every caller, with or without a profile."""
     return customers.usage_by_customer(read_logs(spark, data_dir), read_profiles(spark, data_dir))
+
+
+def _tables(spark: SparkSession, output_dir: str | None) -> CuratedTables:
+    return CuratedTables(Warehouse.at(spark, output_dir))

@@ -6,6 +6,10 @@ move the hour that daylight saving skips. Nothing here does.
 
 from collections.abc import Collection
 from datetime import date, timedelta
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +20,8 @@ SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 
+_MAX_DAY_RANGES = 16
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
@@ -26,12 +32,21 @@ def day_of(time: Column | str) -> Column:
 
 
 def is_on(time: Column | str, days: Collection[date]) -> Column:
-    """Whether a time falls on one of the days; an unbroken run of days is tested as a range."""
+    """Whether a time falls on one of the days, in a form that reaches the file scan.
+
+    Each unbroken run of days is tested as a range. If there are very many, ranges bridge the
+    shortest gaps, and a list of the days sorts out the rest.
+    """
+    day, ordered = day_of(time), sorted(set(days))
+    if not ordered:
+        return F.lit(False)
+    gaps = [(b - a, at) for at, (a, b) in enumerate(pairwise(ordered), 1) if (b - a).days > 1]
+    cuts = sorted(at for _, at in nlargest(_MAX_DAY_RANGES - 1, gaps))
     # Days go to Spark as text, because a Python date such as 0001-01-01 does not survive the trip.
-    texts = sorted({day.isoformat() for day in days})
-    if days and (max(days) - min(days)).days < len(texts):
-        return day_of(time).between(texts[0], texts[-1])
-    return day_of(time).isin(texts)
+    texts = [one.isoformat() for one in ordered]
+    ranges = (day.between(texts[a], texts[b - 1]) for a, b in pairwise([0, *cuts, len(texts)]))
+    in_a_range = reduce(or_, ranges)
+    return in_a_range if len(cuts) == len(gaps) else in_a_range & day.isin(texts)
 
 
 def week_of(time: Column | str) -> Column:

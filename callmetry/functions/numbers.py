@@ -4,8 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 MICROS_PER_DOLLAR = 1e6
+MICROS = DecimalType(38, 0)
 
 
 def as_column(value: Column | str) -> Column:
@@ -56,7 +58,10 @@ def shift_decimals(value: Column | str, places: int) -> Column:
 
 def micro_dollars(amount: Column | str) -> Column:
     """An amount as whole millionths of a dollar, for exact sums; a missing amount is 0."""
-    return F.coalesce(F.rint(as_column(amount) * MICROS_PER_DOLLAR).cast("long"), F.lit(0))
+    micros = F.rint(as_column(amount) * MICROS_PER_DOLLAR)
+    # A double becomes a decimal by way of its text, so all but huge amounts pass through a long.
+    quickly = F.when(F.abs(micros) < 2.0**63, micros.cast("long"))
+    return F.coalesce(quickly.cast(MICROS), micros.cast(MICROS), F.lit(0))
 
 
 def floor_divide(value: Column, divisor: int) -> Column:

@@ -1,5 +1,8 @@
 """The log archive: every call once, in a table partitioned by day."""
 
+import json
+import math
+from collections import Counter
 from collections.abc import Collection
 from datetime import date
 
@@ -10,14 +13,19 @@ from pyspark.sql.types import StructType
 from callmetry import schemas
 from callmetry.functions.calendar import day_of, is_on
 from callmetry.operators.deduplication import unseen_calls
+from callmetry.sources.erased_customers import anonymised
+from callmetry.sources.rewrites import Rewrite
 from callmetry.sources.warehouse import Warehouse, partition_values
 
+ARCHIVE_TABLE = "inference_logs_by_day"
 LOG_DAY = "log_day"
 UNDATED = "undated"
 
-_TABLE = "inference_logs_by_day"
 _SCHEMA = StructType([*schemas.INFERENCE_LOGS, *schemas.schema_of(log_day=schemas.STRING)])
 
+# A day is compacted if its files are smaller than this on average.
+_SMALL_FILE_BYTES = 8 * 2**20
+
 
 def log_day() -> Column:
     """A call's partition: its day as ``yyyy-MM-dd``, or ``undated``."""
@@ -32,22 +40,30 @@ def on_days(logs: DataFrame, days: Collection[date]) -> DataFrame:
 
 
 class LogArchive:
-    """Calls filed under the day on which they were made, however late they were delivered."""
+    """Calls filed under the day on which they were made, however late they were delivered.
+
+    Calls of erased customers are filed without their ``customer_id``. Files are named as
+    ``log_day=<day>/<file>``.
+    """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._warehouse = warehouse
+        self._warehouse, self._home = warehouse, warehouse.below(ARCHIVE_TABLE)
+        self._rewrite = Rewrite(warehouse, ARCHIVE_TABLE, LOG_DAY)
+        self._retired = warehouse.below(f"{ARCHIVE_TABLE}_retired")
 
-    def read(self) -> DataFrame:
+    def read(self, without: Collection[str] = ()) -> DataFrame:
         """The archived calls with their ``log_day``; a filter on it skips the other days."""
-        return self._warehouse.read_or_empty(_TABLE, _SCHEMA)
+        calls = self._warehouse.read_or_empty(ARCHIVE_TABLE, _SCHEMA)
+        skipped = [*without, *self.retired_files()]
+        return calls.where(~_file_name().isin(skipped)) if skipped else calls
 
     def rebuild(self, logs: DataFrame) -> None:
         """Replace the whole archive with the distinct rows of ``logs``."""
-        self._warehouse.overwrite(_TABLE, _filed(logs), LOG_DAY)
+        self._warehouse.overwrite(ARCHIVE_TABLE, self._filed(logs).distinct(), LOG_DAY)
 
     def reload_days(self, logs: DataFrame) -> None:
         """Replace each day that ``logs`` delivers anew; no other day's files are touched."""
-        self._warehouse.replace_partitions(_TABLE, _filed(logs), LOG_DAY)
+        self._warehouse.replace_partitions(ARCHIVE_TABLE, self._filed(logs).distinct(), LOG_DAY)
 
     def add_new(self, logs: DataFrame) -> None:
         """Append the rows that are not archived yet, reading only the days they fall on.
@@ -55,9 +71,61 @@ class LogArchive:
         Rows are compared in all columns. Doing this again, even after a partial failure, adds
         just what is still missing.
         """
-        stored = self.read().where(F.col(LOG_DAY).isin(partition_values(logs, log_day())))
-        new = unseen_calls(logs, stored, compared=logs.drop("log_id").columns)
-        self._warehouse.append(_TABLE, new.select("*", log_day()), LOG_DAY)
+        offered = self._filed(logs)
+        stored = self.read().where(F.col(LOG_DAY).isin(partition_values(offered, LOG_DAY)))
+        new = unseen_calls(offered, stored, compared=logs.drop("log_id").columns, part=LOG_DAY)
+        self._warehouse.append(ARCHIVE_TABLE, new, LOG_DAY)
+
+    def rewrite_days(self, days: Collection[str]) -> None:
+        """Write the calls of some partitions anew, in few files and without erased ids."""
+        if days:
+            self.finish_rewrite()
+            self._rewrite.run(self._filed(self.read().where(F.col(LOG_DAY).isin(list(days)))))
+
+    def finish_rewrite(self) -> None:
+        """Complete a :meth:`rewrite_days` that was stopped; every write does this first."""
+        self._rewrite.finish()
+
+    def compact(self) -> None:
+        """Merge the small files of each day that has several."""
+        self.finish_rewrite()
+        counts = Counter(map(_day_of_file, self._files()))
+
+        def files_needed(day: str) -> int:
+            return math.ceil(self._home.location(f"{LOG_DAY}={day}").size() / _SMALL_FILE_BYTES)
+
+        self.rewrite_days([day for day, n in counts.items() if n > 1 and n > files_needed(day)])
+
+    def files_before(self, day: date) -> list[str]:
+        """The files of the days before ``day``; undated calls are on none of them."""
+        self.finish_rewrite()
+        return [name for name in self._files() if _day_of_file(name) < day.isoformat()]
+
+    def read_files(self, files: Collection[str]) -> DataFrame:
+        """The calls in some of the archive's files."""
+        return self.read().where(_file_name().isin(list(files)))
+
+    def retire(self, files: Collection[str]) -> None:
+        """Take files out of the archive.
+
+        Those that this run wrote are removed, with the folders that they leave empty. Those of
+        earlier runs are never read again, and :meth:`retired_files` lists them for deletion.
+        """
+        left = [name for name in files if not self._home.location(name).remove_if_own()]
+        for folder in {name.partition("/")[0] for name in files}:
+            if not self._home.location(folder).names():
+                self._home.location(folder).remove_if_own()
+        if unlisted := sorted({*left} - {*self.retired_files()}):
+            number = len(self._retired.location("").names())
+            self._retired.location(f"{number:09d}.json").write_text(json.dumps(unlisted))
+
+    def retired_files(self) -> list[str]:
+        """The files that were taken out of the archive but still exist."""
+        lists = (
+            self._retired.location(name).read_text() for name in self._retired.location("").names()
+        )
+        retired = {name for text in lists for name in json.loads(text or "[]")}
+        return sorted(retired.intersection(self._stored_files())) if retired else []
 
     def compare_with(self, logs: DataFrame) -> DataFrame:
         """For each day, the rows delivered in ``logs`` beside the archived calls and tokens."""
@@ -69,6 +137,21 @@ class LogArchive:
         )
         return delivered.join(archived, LOG_DAY, "full").fillna(0)
 
+    def _filed(self, logs: DataFrame) -> DataFrame:
+        self.finish_rewrite()
+        return anonymised(logs, self._warehouse).withColumn(LOG_DAY, log_day())
+
+    def _files(self) -> list[str]:
+        return sorted({*self._stored_files()} - {*self.retired_files()})
+
+    def _stored_files(self) -> list[str]:
+        paths = self._warehouse.read_or_empty(ARCHIVE_TABLE, _SCHEMA).inputFiles()
+        return ["/".join(path.split("/")[-2:]) for path in paths]
+
+
+def _file_name() -> Column:
+    return F.substring_index("_metadata.file_path", "/", -2)
+
 
-def _filed(logs: DataFrame) -> DataFrame:
-    return logs.distinct().select("*", log_day())
+def _day_of_file(name: str) -> str:
+    return name.partition("/")[0].partition("=")[2]

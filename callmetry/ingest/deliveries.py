@@ -41,13 +41,12 @@ def ingest_files(path: str, feed: Feed, warehouse: Warehouse) -> DataFrame:
     """Load the headed CSV files below ``path`` and return the stored records."""
     text = warehouse.spark.read.text(path, recursiveFileLookup=True)
     delivery = csv_lines.screen_file_lines(csv_lines.lines_of_files(text), feed.schema)
-    return _store(delivery, feed, warehouse)
-
-
-@scratch_scope()
-def ingest_lines(lines: DataFrame, feed: Feed, warehouse: Warehouse) -> DataFrame:
-    """Load headed CSV files that come as a table of numbered lines; return the stored records."""
-    return _store(csv_lines.screen_lines(lines, feed.schema), feed, warehouse)
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.overwrite(feed.table, delivery.accepted),
+        lambda: warehouse.overwrite(feed.quarantine, delivery.rejected),
+    )
+    return warehouse.read(feed.table, feed.schema)
 
 
 def audit_log_files(lines: DataFrame) -> DataFrame:
@@ -64,12 +63,3 @@ def audit_log_files(lines: DataFrame) -> DataFrame:
             F.max(accepted_time).alias("last_call"),
         )
     )
-
-
-def _store(delivery: csv_lines.Delivery, feed: Feed, warehouse: Warehouse) -> DataFrame:
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.overwrite(feed.table, delivery.accepted),
-        lambda: warehouse.overwrite(feed.quarantine, delivery.rejected),
-    )
-    return warehouse.read(feed.table, feed.schema)

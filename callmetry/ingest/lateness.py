@@ -7,24 +7,35 @@ from callmetry.functions import measures
 from callmetry.functions.calendar import day_of, month_of
 from callmetry.functions.nulls import present
 from callmetry.functions.numbers import percent
-from callmetry.operators import scans
 from callmetry.operators.deduplication import distinct_calls
+from callmetry.operators.key_ranges import range_bounds, range_of
 
 
-def late_call_profile(logs: DataFrame) -> DataFrame:
+def late_call_profile(logs: DataFrame, neighbours: int = 10) -> DataFrame:
     """Count each month's distinct calls by the days that they came late.
 
     Logs carry no time of arrival, but ids are given out in order of delivery. A call is taken to
-    have arrived on the latest day that any call up to its id was made on. ``complete_pct`` is the
-    share of the month's calls that were in after ``days_late`` days.
+    have arrived on the median day of itself and its ``neighbours`` on either side in that order,
+    so a few late or misdated calls do not move the others. ``complete_pct`` is the share of the
+    month's calls that were in after ``days_late`` days.
+
+    The order is cut into ranges of about two million ids, and the few calls at their ends have
+    fewer neighbours. No call has more after it than before it, which could make it look late.
     """
     calls = distinct_calls(logs.where(present("timestamp")), day_of("timestamp").alias("day"))
-    blocks = scans.with_even_blocks(calls, [], ["log_id"])
-    arrivals = scans.scan(blocks, [], ["log_id"], arrived=scans.running_max(F.col("day")))
+    calls = calls.withColumn("range", range_of("log_id", range_bounds(calls, "log_id")))
+    in_order = Window.partitionBy("range").orderBy("log_id")
+    nearby = F.collect_list("day").over(in_order.rowsBetween(-neighbours, neighbours))
+    balanced = F.slice(
+        nearby, 1, 2 * F.least(F.row_number().over(in_order), F.lit(neighbours + 1)) - 1
+    )
+    arrived = F.col("days")[F.shiftright(F.size("days") - 1, 1)]
+
     month = Window.partitionBy("month")
     calls_in = F.sum("calls").over(month.orderBy("days_late"))
     return (
-        arrivals.withColumn("days_late", F.datediff("arrived", "day"))
+        calls.withColumn("days", F.sort_array(balanced))
+        .withColumn("days_late", F.greatest(F.datediff(arrived, "day"), F.lit(0)))
         .groupBy(month_of("day").alias("month"), "days_late")
         .agg(measures.calls())
         .withColumn("complete_pct", percent(calls_in, F.sum("calls").over(month)))

@@ -1,4 +1,4 @@
-"""Take in the deliveries that wait in a data folder.
+"""Inspect the deliveries and logs of a data folder.
 
 Tables and their quarantines are stored below ``output_dir``, or in scratch space if none is given.
 """
@@ -10,29 +10,6 @@ from callmetry.sources.inputs import read_catalog, read_input, read_logs
 from callmetry.sources.warehouse import Warehouse
 
 
-def ingest_log_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the sound lines of the CSV call logs as a typed table, and quarantine the others."""
-    lines = read_input(spark, data_dir, "log_csv_lines")
-    return deliveries.ingest_lines(lines, deliveries.LOG_FEED, Warehouse.at(spark, output_dir))
-
-
-def ingest_profile_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Store the sound lines of the CSV profiles as a typed table, and quarantine the others."""
-    lines = read_input(spark, data_dir, "profile_csv_lines")
-    return deliveries.ingest_lines(lines, deliveries.PROFILE_FEED, Warehouse.at(spark, output_dir))
-
-
-def ingest_experiment_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Store the sound lines of the CSV experiments as a typed table, and quarantine the others."""
-    lines = read_input(spark, data_dir, "experiment_csv_lines")
-    warehouse = Warehouse.at(spark, output_dir)
-    return deliveries.ingest_lines(lines, deliveries.EXPERIMENT_FEED, warehouse)
-
-
 def log_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each delivered log file are good, and why the others are not."""
     return deliveries.audit_log_files(read_input(spark, data_dir, "log_csv_lines"))

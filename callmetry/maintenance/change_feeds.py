@@ -1,5 +1,6 @@
 """Apply feeds of whole-row changes that may arrive late, repeated or out of order."""
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -9,8 +10,10 @@ from pyspark.sql.types import StructType
 
 from callmetry import schemas
 from callmetry.functions.calendar import day_of, is_on
-from callmetry.maintenance.batch_tables import UpsertTable
 from callmetry.operators.deduplication import latest_per_key
+from callmetry.operators.key_ranges import range_bounds, range_of
+from callmetry.operators.lookups import broadcast_if_small
+from callmetry.sources.batch_tables import UpsertTable
 from callmetry.sources.warehouse import Warehouse
 
 NamedBatches = Iterator[tuple[str, DataFrame]]
@@ -28,6 +31,11 @@ class ChangeFeed:
     record: StructType
     version: StructType
 
+    def only(self, *columns: str) -> "ChangeFeed":
+        """The feed for records that have just their key and these columns."""
+        fields = [self.record[name] for name in (self.record.names[0], *columns)]
+        return ChangeFeed(StructType(fields), self.version)
+
 
 CALL_REVISIONS = ChangeFeed(schemas.INFERENCE_LOGS, schemas.schema_of(revision_id=schemas.LONG))
 PROFILE_UPDATES = ChangeFeed(
@@ -42,26 +50,35 @@ class RevisedTable:
     Each stored record remembers its version, and a deleted one stays behind as a tombstone. An
     outdated change can thus neither overwrite a newer one nor bring a record back, and the result
     does not depend on how changes are cut into batches or on the order of these.
+
+    The table is cut into ranges of its key, and a batch reads and compacts only those that it
+    touches. One that is not initialised holds just the changes, to be :meth:`laid_over` records
+    that are stored elsewhere.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, feed: ChangeFeed) -> None:
-        self._feed = feed
+        self._warehouse, self._name, self._feed = warehouse, name, feed
         self._key = feed.record.names[0]
-        deletion = schemas.schema_of(is_deleted=schemas.LONG)
-        schema = StructType([*feed.record, *feed.version, *deletion])
-        self._table = UpsertTable(warehouse, name, schema, [self._key])
+        self._bounds = warehouse.location(f"{name}/_key_bounds")
+        self._table = self._open()
 
     def initialise(self, records: DataFrame) -> None:
         """Start a new table with one row per key, each older than any change."""
+        if self._table.exists():
+            return
+        self._bounds.write_text(json.dumps(range_bounds(records, self._key)))
+        self._table = self._open()
         unversioned = {field.name: F.lit(None).cast(field.dataType) for field in self._feed.version}
         existing = records.withColumns({**unversioned, "is_deleted": F.lit(0).cast("long")})
         self._table.initialise(existing)
 
     def apply(self, batch: str, changes: DataFrame) -> DataFrame:
-        """Apply a batch, once, and return the changes that took effect, deletions included."""
+        """Apply a batch, once, and return :meth:`changed_by` it."""
+        if self._table.has(batch):
+            return self.changed_by(batch)
         versions = self._feed.version.names
         stored = (
-            self._table.recent_versions()
+            self._table.recent_versions(self._table.parts_of(changes))
             .where(F.isnotnull(versions[0]))
             .select(F.col(self._key).alias("_key"), F.struct(*versions).alias("_version"))
         )
@@ -69,9 +86,46 @@ class RevisedTable:
         newest = latest_per_key(changes.select(*self._table.schema.names), [self._key], versions)
         return self._table.upsert(batch, newest.join(stored, outdated, "left_anti"))
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The records that exist now, or that existed before the batch ``before``."""
-        return self._table.read(before).where(~is_deletion()).select(*self._feed.record.names)
+    def latest_batch(self) -> str | None:
+        """The batch that was applied last."""
+        return self._table.latest_batch()
+
+    def changed_by(self, batch: str) -> DataFrame:
+        """The changes of the latest batch that took effect, deletions included; else none."""
+        return self._table.upserted_by(batch)
+
+    def replaced_by(self, batch: str) -> DataFrame:
+        """The records that the latest batch replaced or deleted, as they were; else none."""
+        changed = self.changed_by(batch).select(self._key)
+        earlier = self._records(self._table.read(self._table.parts_of(changed), before=batch))
+        return earlier.join(broadcast_if_small(changed), self._key, "left_semi")
+
+    def read(self) -> DataFrame:
+        """The records that exist now."""
+        return self._records(self._table.read())
+
+    def laid_over(self, originals: DataFrame) -> DataFrame:
+        """The original records that no change concerns, and the records as changes left them."""
+        changed = broadcast_if_small(self._table.recent_versions().select(self._key))
+        unchanged = originals.select(*self._feed.record.names).join(changed, self._key, "left_anti")
+        return unchanged.unionByName(self.read())
+
+    def touched_by(self, batch: str, originals: DataFrame) -> DataFrame:
+        """The records that the latest batch changed: their original, previous and new forms."""
+        changes = self.changed_by(batch)
+        keys = broadcast_if_small(changes.select(self._key))
+        first = originals.select(*self._feed.record.names).join(keys, self._key, "left_semi")
+        return first.unionByName(self.replaced_by(batch)).unionByName(self._records(changes))
+
+    def _records(self, versions: DataFrame) -> DataFrame:
+        return versions.where(~is_deletion()).select(*self._feed.record.names)
+
+    def _open(self) -> UpsertTable:
+        deletion = schemas.schema_of(is_deleted=schemas.LONG)
+        schema = StructType([*self._feed.record, *self._feed.version, *deletion])
+        bounds = json.loads(self._bounds.read_text() or "[]")
+        ranges = range_of(self._key, bounds) if bounds else None
+        return UpsertTable(self._warehouse, self._name, schema, [self._key], partition_by=ranges)
 
 
 def is_deletion() -> Column:
@@ -79,21 +133,28 @@ def is_deletion() -> Column:
     return F.col("is_deleted") == 1
 
 
-def daily_batches(changes: DataFrame, time: str) -> NamedBatches:
-    """Cut a backlog into one batch per day, earliest first.
+def content_digest(number: str) -> Column:
+    """An aggregate that names a batch by the serial numbers of its changes, in any order.
 
-    A batch is named for its day and size, so a day that has grown since is applied again.
+    Only the very same changes are then taken for a repeat.
     """
-    for day, size in sorted(changes.groupBy(day_of(time)).count().collect()):
-        yield f"{day}+{size}", changes.where(is_on(time, [day]))
+    return F.concat_ws("+", F.count("*"), F.sum(F.xxhash64(number).cast("decimal(38,0)")))
+
+
+def daily_batches(changes: DataFrame, time: str, number: str) -> NamedBatches:
+    """Cut a backlog into one batch per day, earliest first, each named for its content."""
+    for day, digest in sorted(changes.groupBy(day_of(time)).agg(content_digest(number)).collect()):
+        yield digest, changes.where(is_on(time, [day]))
 
 
 def id_range_batches(changes: DataFrame, number: str, count: int) -> NamedBatches:
-    """Cut a backlog into ``count`` consecutive ranges of a serial number, named for their ends."""
+    """Cut a backlog into ``count`` ranges of a serial number, each named for its content."""
     lowest, highest = changes.agg(F.min(number), F.max(number)).first()
     if lowest is None:
         return
     width = (highest - lowest) // count + 1
-    for first in range(lowest, highest + 1, width):
-        last = min(first + width - 1, highest)
-        yield f"{first}..{last}", changes.where(F.col(number).between(first, last))
+    firsts = range(lowest, highest + 1, width)
+    digests = changes.groupBy(range_of(number, firsts) - 1).agg(content_digest(number))
+    for at, digest in sorted(digests.collect()):
+        last = min(firsts[at] + width - 1, highest)
+        yield digest, changes.where(F.col(number).between(firsts[at], last))

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 
 from callmetry import schemas
+from callmetry.curated import CUSTOMER_USAGE_TABLE
 from callmetry.curated.customers import (
     merge_tallies,
     profiles_with_usage,
     usage_from_tallies,
     usage_tallies,
 )
-from callmetry.maintenance.batch_tables import TallyTable, UpsertTable
+from callmetry.curated.tables import CuratedTables
+from callmetry.sources.batch_tables import TallyTable, UpsertTable
 from callmetry.sources.warehouse import Warehouse, no_rows
 
 
@@ -21,6 +23,7 @@ class IncrementalUsage:
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
+        self._curated = CuratedTables(warehouse)
         tallies = usage_tallies(no_rows(warehouse.spark, schemas.INFERENCE_LOGS))
         self._tallies = TallyTable(warehouse, "usage_tallies", tallies.schema, merge_tallies)
         self._usage = UpsertTable(warehouse, "caller_usage", schemas.CALLER_USAGE, ["customer_id"])
@@ -29,9 +32,9 @@ class IncrementalUsage:
         """Count a batch and upsert the usage of its callers; ``False`` if it was already in."""
         if self._usage.has(batch):
             return False
-        callers = self._tallies.add(batch, usage_tallies(logs)).select("customer_id")
-        their_tallies = self._tallies.read().join(callers, "customer_id", "left_semi")
-        self._usage.upsert(batch, usage_from_tallies(their_tallies))
+        self._catch_up_with_tallies()
+        self._tallies.add(batch, usage_tallies(logs))
+        self._catch_up_with_tallies()
         return True
 
     def callers(self) -> DataFrame:
@@ -41,3 +44,14 @@ class IncrementalUsage:
     def read(self, profiles: DataFrame) -> DataFrame:
         """The given profiles with their stored usage, as in the customer table."""
         return profiles_with_usage(profiles, self.callers())
+
+    def publish(self, profiles: DataFrame) -> DataFrame:
+        """Store :meth:`read` as the warehouse's customer table, where the reports find it."""
+        return self._curated.publish(CUSTOMER_USAGE_TABLE, self.read(profiles))
+
+    def _catch_up_with_tallies(self) -> None:
+        """Upsert the usage of the latest tallies' callers, unless that has been done."""
+        if (batch := self._tallies.latest_batch()) is not None and not self._usage.has(batch):
+            callers = self._tallies.added_by(batch).select("customer_id")
+            their_tallies = self._tallies.read().join(callers, "customer_id", "left_semi")
+            self._usage.upsert(batch, usage_from_tallies(their_tallies))

@@ -22,7 +22,7 @@ def merge_log_revisions(
     calls = RevisedTable(Warehouse.at(spark, output_dir), "calls", change_feeds.CALL_REVISIONS)
     calls.initialise(read_logs(spark, data_dir).distinct())
     revisions = read_input(spark, data_dir, "log_revisions")
-    for name, batch in change_feeds.daily_batches(revisions, "received_at"):
+    for name, batch in change_feeds.daily_batches(revisions, "received_at", "revision_id"):
         calls.apply(name, batch)
     return calls.read()
 
@@ -48,5 +48,6 @@ def restate_daily_metrics(
     logs = read_logs(spark, data_dir)
     facts.initialise(logs)
     revisions = read_input(spark, data_dir, "log_revisions")
-    facts.restate(f"{revisions.count()} revisions", logs, revisions)
+    batch = revisions.agg(change_feeds.content_digest("revision_id")).first()[0]
+    facts.restate(batch, logs, revisions)
     return facts.read()

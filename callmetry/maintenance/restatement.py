@@ -4,30 +4,31 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from callmetry import schemas
-from callmetry.curated.model_metrics import DAILY_KEYS, METRIC_INPUTS, daily_model_metrics
+from callmetry.curated import DAILY_METRICS_TABLE
+from callmetry.curated.model_metrics import METRIC_INPUTS, daily_model_metrics
+from callmetry.curated.tables import CuratedTables
 from callmetry.functions.calendar import day_of, is_on
 from callmetry.ingest.archive import on_days
-from callmetry.maintenance.batch_tables import UpsertTable
-from callmetry.maintenance.change_feeds import is_deletion
-from callmetry.operators.deduplication import distinct_calls, latest_per_key
-from callmetry.operators.lookups import broadcast_if_small
+from callmetry.maintenance.change_feeds import CALL_REVISIONS, RevisedTable
+from callmetry.operators.deduplication import distinct_calls
 from callmetry.sources.scratch import materialize, scratch_scope
 from callmetry.sources.warehouse import Warehouse, partition_values
 
-_SCHEMA = StructType([*schemas.DAILY_METRICS, *schemas.schema_of(restated=schemas.BOOLEAN)])
-
 
 class RestatableFacts:
-    """Daily model metrics that count each call once and can take corrections.
+    """The warehouse's daily model metrics, counting each call once and taking corrections.
 
     A p95 cannot be adjusted by a difference, so a touched day is computed anew from its calls.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._facts = UpsertTable(warehouse, "restated_daily_metrics", _SCHEMA, DAILY_KEYS)
+        self._curated = CuratedTables(warehouse)
+        mark = schemas.schema_of(restated=schemas.BOOLEAN)
+        self._facts = self._curated.maintained(DAILY_METRICS_TABLE, *mark)
+        feed = CALL_REVISIONS.only(*METRIC_INPUTS)
+        self._revisions = RevisedTable(warehouse, "restated_calls", feed)
 
     def read(self) -> DataFrame:
         """The stored facts; ``restated`` marks those of days that revisions have touched."""
@@ -35,38 +36,36 @@ class RestatableFacts:
 
     @scratch_scope()
     def initialise(self, logs: DataFrame) -> None:
-        """Store the facts of the unrevised calls, unless an earlier run has done so."""
+        """Store the facts of all calls, unless an earlier run has done so."""
         if not self._facts.exists():
-            self._facts.initialise(_facts_of(distinct_calls(logs, *METRIC_INPUTS), restated=False))
+            self._facts.initialise(_facts_of(self._revised(logs), restated=False))
+        self._curated.finish(DAILY_METRICS_TABLE)
 
     @scratch_scope()
     def restate(self, batch: str, logs: DataFrame, revisions: DataFrame) -> list[date]:
-        """Apply a batch of revisions, once, given as all those that ``logs`` does not show yet.
+        """Apply a batch of revisions to the unrevised ``logs``, and return the days it rewrote.
 
-        A day is touched if a revised call lay on it before or lies on it now; these days are
-        returned. All their facts change in one step, and those left without calls are removed.
+        Earlier batches are remembered, so outdated and repeated revisions change nothing. A day is
+        touched if a revised call lay on it before or lies on it now. All facts of such days change
+        in one step, and those left without calls are removed.
         """
-        changes = revisions.select("log_id", "revision_id", "is_deleted", *METRIC_INPUTS)
-        deciding = materialize(latest_per_key(changes, ["log_id"], ["revision_id"]))
-        revised_ids = broadcast_if_small(deciding.select("log_id"))
-        calls = logs.select("log_id", *METRIC_INPUTS)
-        replaced = calls.join(revised_ids, "log_id", "left_semi")
-        replacements = deciding.where(~is_deletion()).select(*calls.columns)
-        # An earlier batch may have counted a call on the day of a revision that is now outdated.
-        was_restated = F.col("restated") & (F.col("date") == day_of("timestamp"))
-        interim = changes.join(self.read(), was_restated, "left_semi").select(*calls.columns)
-
-        touching = replaced.unionByName(replacements).unionByName(interim)
-        days = partition_values(touching, day_of("timestamp"))
-        on_these_days = distinct_calls(on_days(logs, days), *METRIC_INPUTS)
-        unrevised = on_these_days.join(revised_ids, "log_id", "left_anti")
-        facts = _facts_of(unrevised.unionByName(replacements), restated=True)
-
-        earlier = self.read().where(is_on("date", days)).select(*DAILY_KEYS)
-        new_and_gone = facts.join(earlier, list(DAILY_KEYS), "full")
-        self._facts.upsert(batch, new_and_gone, delete_if=F.isnull("total_calls"))
+        if (stopped := self._revisions.latest_batch()) not in (None, batch):
+            self._rewrite_days(stopped, logs)
+        self._revisions.apply(batch, revisions)
+        return self._rewrite_days(batch, logs)
+
+    def _rewrite_days(self, batch: str, logs: DataFrame) -> list[date]:
+        if self._facts.has(batch):
+            return []
+        days = partition_values(self._revisions.touched_by(batch, logs), day_of("timestamp"))
+        calls = self._revised(on_days(logs, days)).where(is_on("timestamp", days))
+        earlier = self.read().where(is_on("date", days))
+        self._facts.replace(batch, earlier, _facts_of(calls, restated=True))
         return days
 
+    def _revised(self, logs: DataFrame) -> DataFrame:
+        return self._revisions.laid_over(distinct_calls(logs, *METRIC_INPUTS))
+
 
 def _facts_of(calls: DataFrame, restated: bool) -> DataFrame:
     # The p95 reads its input twice, and the shuffle that finds distinct calls should run once.

@@ -1,11 +1,18 @@
 """Reduce repeated deliveries and successive versions of a record to one row."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callmetry.operators.lookups import is_small
+from callmetry.sources.scratch import materialize
+from callmetry.sources.warehouse import partition_values
+
+# A bitmap has at most 2**16 pages of 64 words, or 55 MB. With 16 million ids in it, fewer than one
+# in a hundred other ids pass for one of them.
+_PAGE_BITS = 16
 
 
 def distinct_calls(logs: DataFrame, *columns: Column | str) -> DataFrame:
@@ -17,15 +24,18 @@ def distinct_calls(logs: DataFrame, *columns: Column | str) -> DataFrame:
     return logs.select("log_id", *columns).distinct()
 
 
-def unseen_calls(offered: DataFrame, stored: DataFrame, compared: Sequence[str] = ()) -> DataFrame:
+def unseen_calls(
+    offered: DataFrame, stored: DataFrame, compared: Sequence[str] = (), part: str | None = None
+) -> DataFrame:
     """One offered row for each combination of id and ``compared`` columns that is not stored.
 
-    For a small batch the stored table is first cut down to the offered ids, so that it is only
-    scanned and not shuffled.
+    The stored table is first cut down to about the offered ids where it lies, so it is scanned
+    and not shuffled. Given its partition column as ``part``, columns other than the id are read
+    only from the partitions in which an id matches.
     """
-    offered_ids = offered.select("log_id")
-    if is_small(offered_ids):
-        stored = stored.join(F.broadcast(offered_ids), "log_id", "left_semi")
+    stored = near_ids(stored, offered.select("log_id"))
+    if part:
+        stored = stored.where(F.col(part).isin(partition_values(stored, part)))
     same_row = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in compared]
     is_known = [F.col("new.log_id") == F.col("old.log_id"), *same_row]
     once = offered.dropDuplicates(["log_id", *compared])
@@ -41,3 +51,24 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     others = [name for name in rows.columns if name not in keys]
     latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*rows.columns)
+
+
+def near_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored rows that have one of the ids and, if the ids are very many, a few others.
+
+    Ids that are too large to broadcast are hashed to three bits each of a bitmap that is not.
+    """
+    if is_small(ids):
+        return stored.join(F.broadcast(ids), "log_id", "left_semi")
+    digest, one = F.xxhash64("log_id"), F.lit(1).cast("long")
+    word, *bits = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(4))
+    page = F.shiftrightunsigned(digest, 64 - _PAGE_BITS)
+    mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, bit) for bit in bits))
+    bitmap = (
+        ids.groupBy(page.alias("_page"), word.alias("word"))
+        .agg(F.bit_or(mask).alias("bits"))
+        .groupBy("_page")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("_words"))
+    )
+    is_marked = (page == F.col("_page")) & (F.col("_words")[word].bitwiseAND(mask) == mask)
+    return stored.join(F.broadcast(materialize(bitmap)), is_marked, "left_semi")

@@ -1,18 +1,31 @@
 """The analysis job: the curated tables become four CSV reports and the what-if table."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callmetry.concurrency import run_together
-from callmetry.curated import CUSTOMER_USAGE_TABLE, DAILY_METRICS_TABLE, USECASE_PERFORMANCE_TABLE
-from callmetry.functions.numbers import as_column
-from callmetry.plans.load import read_curated
+from callmetry.curated import CALL_TABLES
+from callmetry.curated.tables import CuratedTables
 from callmetry.reports import publishing, rankings, trends, whatif
 from callmetry.sources.warehouse import Warehouse
 
+# For each result, the columns that name a row and the column of its main figure.
+HEADLINES = {
+    "model_leaderboard": (["model"], "avg_csat"),
+    "csat_trend": (["month"], "weighted_csat"),
+    "csat_trend_lift": ([], "lift_pct"),
+    "latency_csat_correlation": (["model"], "pearson_corr_latency_csat"),
+    "top_customers_by_spend": (["customer_id"], "total_spend_usd"),
+    "csat_by_usecase": (["use_case"], "weighted_csat"),
+    "error_rate_heatmap": (["model", "month"], "rate"),
+    "csat_whatif_summary": ([], "overall_lift"),
+}
+
 
 @dataclass(frozen=True)
 class Analysis:
@@ -31,9 +44,7 @@ class Analysis:
 def run_analysis(spark: SparkSession, warehouse_dir: str, report_dir: str) -> Analysis:
     """Analyse a loaded warehouse, replacing every earlier output. No raw logs are read."""
     warehouse = Warehouse(spark, warehouse_dir)
-    daily = read_curated(warehouse, DAILY_METRICS_TABLE)
-    customers = read_curated(warehouse, CUSTOMER_USAGE_TABLE)
-    usecases = read_curated(warehouse, USECASE_PERFORMANCE_TABLE)
+    daily, customers, usecases = map(CuratedTables(warehouse).read, CALL_TABLES)
 
     leaderboard, trend, by_usecase, heatmap, scores = run_together(
         spark,
@@ -57,30 +68,23 @@ def run_analysis(spark: SparkSession, warehouse_dir: str, report_dir: str) -> An
 
 def headline_figures(analysis: Analysis) -> DataFrame:
     """The main figure of each row of each result, as ``report``, ``row_key`` and ``value``."""
-    overall = F.lit("all")
-    key_and_value = {
-        "model_leaderboard": ("model", "avg_csat"),
-        "csat_trend": ("month", "weighted_csat"),
-        "csat_trend_lift": (overall, "lift_pct"),
-        "latency_csat_correlation": ("model", "pearson_corr_latency_csat"),
-        "top_customers_by_spend": ("customer_id", "total_spend_usd"),
-        "csat_by_usecase": ("use_case", "weighted_csat"),
-        "csat_whatif_summary": (overall, "overall_lift"),
-    }
-    figures = [
-        _figures(report, getattr(analysis, report), key, value)
-        for report, (key, value) in key_and_value.items()
-    ]
-    if months := analysis.error_rate_heatmap.drop("model").columns:
-        cells = analysis.error_rate_heatmap.unpivot("model", months, "month", "rate")
-        cell_key = F.concat_ws("|", "model", "month")
-        figures.append(_figures("error_rate_heatmap", cells, cell_key, "rate"))
-    return reduce(DataFrame.unionByName, figures)
-
-
-def _figures(report: str, rows: DataFrame, key: Column | str, value: str) -> DataFrame:
+    return reduce(DataFrame.union, starmap(headlines_of, vars(analysis).items()))
+
+
+def headlines_of(report: str, result: DataFrame) -> DataFrame:
+    """The main figures of one of :data:`HEADLINES`; the heatmap has one for each cell."""
+    if report == "error_rate_heatmap":
+        cells = [part for month in result.columns[1:] for part in (F.lit(month), F.col(month))]
+        by_month = F.create_map(*cells).cast("map<string,double>")
+        result = result.select("model", F.explode(by_month).alias("month", "rate"))
+    return figures(report, result, *HEADLINES[report])
+
+
+def figures(report: str, rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Rows as ``report``, ``row_key`` (their keys joined by ``|``, or ``all``) and ``value``."""
+    key = F.concat_ws("|", *(F.col(name).cast("string") for name in keys)) if keys else F.lit("all")
     return rows.select(
-        F.lit(report).alias("report"),
-        as_column(key).cast("string").alias("row_key"),
-        F.col(value).alias("value"),
+        F.lit(report).alias("report"), key.alias(
+            "row_key"
+        ), F.col(value).cast("double").alias("value")
     )

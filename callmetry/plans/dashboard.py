@@ -8,8 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from callmetry.curated import DAILY_METRICS_TABLE, USECASE_PERFORMANCE_TABLE
+from callmetry.curated.tables import CuratedTables
 from callmetry.plans.analysis import run_analysis
-from callmetry.plans.load import LoadInputs, load_tables, read_curated
+from callmetry.plans.load import LoadInputs, load_tables
 from callmetry.reports.charts import dashboard_points
 from callmetry.reports.whatif import WHATIF_TABLE
 from callmetry.sources.warehouse import Warehouse
@@ -37,12 +38,18 @@ def refresh_dashboard(
     """
     with _stage("load"):
         load_tables(inputs, warehouse, load_id)
+    return redraw_dashboard(warehouse, report_dir)
+
+
+def redraw_dashboard(warehouse: Warehouse, report_dir: str) -> DataFrame:
+    """The stages after the load, for a warehouse whose tables other jobs keep current."""
+    curated = CuratedTables(warehouse)
     with _stage("analysis"):
         run_analysis(warehouse.spark, warehouse.root, report_dir)
     with _stage("charts"):
         points = dashboard_points(
-            read_curated(warehouse, DAILY_METRICS_TABLE),
-            read_curated(warehouse, USECASE_PERFORMANCE_TABLE),
+            curated.read(DAILY_METRICS_TABLE),
+            curated.read(USECASE_PERFORMANCE_TABLE),
             warehouse.read(WHATIF_TABLE),
         )
         return warehouse.publish(CHART_TABLE, points)

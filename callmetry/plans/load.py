@@ -7,16 +7,16 @@ only stamped tables, and a load that is started again under its id writes only t
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from callmetry import schemas
 from callmetry.concurrency import run_together
 from callmetry.curated import (
+    CURATED_TABLES,
     CUSTOMER_USAGE_TABLE,
     DAILY_METRICS_TABLE,
     EXPERIMENTS_TABLE,
@@ -25,6 +25,7 @@ from callmetry.curated import (
 from callmetry.curated.calls import enrich_logs
 from callmetry.curated.customers import customer_usage
 from callmetry.curated.model_metrics import daily_model_metrics, usecase_performance
+from callmetry.curated.tables import CuratedTables
 from callmetry.functions.nulls import or_zero
 from callmetry.sources.csv_files import read_csv
 from callmetry.sources.filesystem import Location
@@ -35,20 +36,6 @@ from callmetry.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 EXTRACTS = ("inference_logs", "customer_profiles", "model_experiments")
-CALL_TABLES = (DAILY_METRICS_TABLE, CUSTOMER_USAGE_TABLE, USECASE_PERFORMANCE_TABLE)
-CURATED_TABLES = (*CALL_TABLES, EXPERIMENTS_TABLE)
-
-_SCHEMAS = {
-    DAILY_METRICS_TABLE: schemas.DAILY_METRICS,
-    CUSTOMER_USAGE_TABLE: schemas.CUSTOMER_USAGE,
-    USECASE_PERFORMANCE_TABLE: schemas.USECASE_PERFORMANCE,
-    EXPERIMENTS_TABLE: schemas.MODEL_EXPERIMENTS,
-}
-_STAMP = "_load_id"
-
-
-class UnfinishedLoadError(RuntimeError):
-    """A curated table is missing, half written or left over from an earlier load."""
 
 
 @dataclass(frozen=True)
@@ -58,20 +45,22 @@ class LoadInputs:
     Attributes:
         version: Identifies the content. A load that is resumed on another version starts over,
             so that its tables never stem from different inputs.
+        rows_read: The rows of each input, where they were counted on the way.
     """
 
     logs: DataFrame
     profiles: DataFrame
     experiments: DataFrame | None = None
     version: str = ""
+    rows_read: Mapping[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class LoadReport:
     """The rows that a load read from each input and wrote to each table."""
 
-    rows_read: dict[str, int]
-    rows_written: dict[str, int]
+    rows_read: Mapping[str, int]
+    rows_written: Mapping[str, int]
 
 
 @scratch_scope()
@@ -83,20 +72,26 @@ def run_load(
     To resume a stopped load, run it again with the same ``load_id``.
     """
     inputs = read_extracts(spark, raw_dir)
-    rows_read = {
-        "logs": inputs.logs.count(),
-        "profiles": inputs.profiles.count(),
-        "experiments": inputs.experiments.count(),
-    }
-    logger.info("rows read: %s", rows_read)
-    return LoadReport(rows_read, load_tables(inputs, Warehouse(spark, warehouse_dir), load_id))
+    logger.info("rows read: %s", inputs.rows_read)
+    rows_written = load_tables(inputs, Warehouse(spark, warehouse_dir), load_id)
+    return LoadReport(inputs.rows_read, rows_written)
 
 
 def read_extracts(spark: SparkSession, raw_dir: str) -> LoadInputs:
-    """Read all extracts. The logs feed several aggregates, so they are parsed once, right away."""
-    logs, profiles, experiments = (read_extract(spark, raw_dir, name) for name in EXTRACTS)
+    """Parse and count each extract in a single pass, and keep the columns that the tables use."""
+
+    def stage(name: str) -> tuple[DataFrame, int]:
+        rows, seen = read_extract(spark, raw_dir, name), Observation()
+        # Counting every column keeps Spark from skipping one, and thereby the check of each line.
+        counts = [F.count(column).alias(column) for column in rows.columns]
+        counted = rows.observe(seen, F.count("*").alias("rows"), *counts)
+        return materialize(counted.drop("error_type")), seen.get["rows"]
+
     version = " ".join(Location(spark, f"{raw_dir}/{name}.csv").fingerprint() for name in EXTRACTS)
-    return LoadInputs(materialize(logs), profiles, experiments, version)
+    staged = run_together(spark, *(partial(stage, name) for name in EXTRACTS))
+    tables, sizes = zip(*staged, strict=True)
+    rows_read = dict(zip(("logs", "profiles", "experiments"), sizes, strict=True))
+    return LoadInputs(*tables, version, rows_read)
 
 
 def read_extract(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
@@ -109,11 +104,8 @@ def publish_experiments(spark: SparkSession, raw_dir: str, warehouse_dir: str) -
 
     No other table depends on it, so it joins whichever load the warehouse holds.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    stamp = _stamp_file(warehouse).read_text() or _note_load(warehouse)
     experiments = read_extract(spark, raw_dir, "model_experiments")
-    _write_table(warehouse, EXPERIMENTS_TABLE, lambda: experiments, stamp)
-    return read_curated(warehouse, EXPERIMENTS_TABLE)
+    return CuratedTables(Warehouse(spark, warehouse_dir)).publish(EXPERIMENTS_TABLE, experiments)
 
 
 def load_tables(
@@ -128,7 +120,9 @@ def start_load(
     inputs: LoadInputs, warehouse: Warehouse, load_id: str | None = None
 ) -> dict[str, Callable[[], int]]:
     """Start or resume a load. Each step returned writes one table that is still unfinished."""
-    stamp = _note_load(warehouse, load_id, inputs.version)
+    load_id, curated = load_id or uuid.uuid4().hex, CuratedTables(warehouse)
+    logger.info("load %s into %s", load_id, warehouse.root)
+    curated.begin(f"{load_id} {inputs.version}".strip())
     calls = enrich_logs(inputs.logs)
     builders = {
         DAILY_METRICS_TABLE: lambda: daily_model_metrics(calls),
@@ -138,25 +132,17 @@ def start_load(
     if inputs.experiments is not None:
         builders[EXPERIMENTS_TABLE] = lambda: inputs.experiments
     return {
-        name: partial(_write_table, warehouse, name, build, stamp)
+        name: partial(curated.write, name, build)
         for name, build in builders.items()
-        if _stamp_file(warehouse, name).read_text() != stamp
+        if not curated.is_finished(name)
     }
 
 
-def read_curated(warehouse: Warehouse, name: str) -> DataFrame:
-    """Read a curated table, provided that the latest load has finished writing it."""
-    stamp = _stamp_file(warehouse).read_text()
-    if not stamp or _stamp_file(warehouse, name).read_text() != stamp:
-        raise UnfinishedLoadError(f"the latest load ({stamp}) has not finished {name}")
-    return warehouse.read(name, _SCHEMAS[name])
-
-
 def control_totals(warehouse: Warehouse, tables: Sequence[str] = CURATED_TABLES) -> DataFrame:
     """Each stored table's rows, calls and tokens; null for a measure that it does not hold."""
 
     def totals(name: str) -> DataFrame:
-        table = read_curated(warehouse, name)
+        table = CuratedTables(warehouse).read(name)
         return table.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
@@ -167,30 +153,6 @@ def control_totals(warehouse: Warehouse, tables: Sequence[str] = CURATED_TABLES)
     return reduce(DataFrame.unionByName, map(totals, tables))
 
 
-def _note_load(warehouse: Warehouse, load_id: str | None = None, version: str = "") -> str:
-    """Note that a load has started, and return the stamp for its tables."""
-    load_id = load_id or uuid.uuid4().hex
-    logger.info("load %s into %s", load_id, warehouse.root)
-    stamp = f"{load_id} {version}".strip()
-    _stamp_file(warehouse).write_text(stamp)
-    return stamp
-
-
-def _write_table(
-    warehouse: Warehouse, name: str, build: Callable[[], DataFrame], stamp: str
-) -> int:
-    _stamp_file(warehouse, name).write_text("")
-    written = Observation()
-    warehouse.overwrite(name, build().observe(written, F.count("*").alias("rows")))
-    _stamp_file(warehouse, name).write_text(stamp)
-    logger.info("wrote %d rows to %s", written.get["rows"], name)
-    return written.get["rows"]
-
-
-def _stamp_file(warehouse: Warehouse, table: str | None = None) -> Location:
-    return warehouse.location(f"{table}/{_STAMP}" if table else _STAMP)
-
-
 def _sum_if_present(table: DataFrame, *names: str) -> Column:
     for name in names:
         if name in table.columns:

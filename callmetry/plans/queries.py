@@ -4,16 +4,25 @@ The warehouse is ``output_dir``, or scratch space if none is given, with the CSV
 ``reports`` folder.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callmetry.plans.analysis import headline_figures, run_analysis
+from callmetry.concurrency import run_together
+from callmetry.curated import CALL_TABLES
+from callmetry.curated import queries as curated
+from callmetry.plans.analysis import HEADLINES, headline_figures, headlines_of, run_analysis
 from callmetry.plans.dashboard import refresh_dashboard
-from callmetry.plans.load import CALL_TABLES, LoadInputs, control_totals, load_tables
+from callmetry.plans.load import LoadInputs, control_totals, load_tables
 from callmetry.plans.reconciliation import reconcile
+from callmetry.plans.requests import run_report
 from callmetry.sources.inputs import read_experiments, read_logs, read_profiles
 from callmetry.sources.warehouse import Warehouse
 
+# The longer list of customers for account managers, and the study with a stricter idea of unhappy.
+_FURTHER_REQUESTS = (("top_customers_by_spend", "n=100"), ("csat_whatif_summary", "low_csat=3"))
+
 
 def trend_analysis_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -24,6 +33,26 @@ def trend_analysis_job(
     return headline_figures(run_analysis(spark, warehouse.root, warehouse.path("reports")))
 
 
+def warehouse_report_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each call table by its own run, then request each report alone from the warehouse."""
+    warehouse = Warehouse.at(spark, output_dir)
+    for store in (curated.daily_model_metrics, curated.customer_usage, curated.usecase_performance):
+        store(spark, data_dir, warehouse.root)
+
+    def request(name: str, *settings: str) -> DataFrame:
+        label = " ".join(settings) or "default"
+        folder = warehouse.path(f"reports/{label.replace('=', '-')}")
+        found = headlines_of(name, run_report(warehouse, folder, name, *settings))
+        return found.select("report", F.lit(label).alias("parameters"), "row_key", "value")
+
+    requests = [*zip(HEADLINES), *_FURTHER_REQUESTS]
+    return reduce(
+        DataFrame.union, run_together(spark, *(partial(request, *one) for one in requests))
+    )
+
+
 def dashboard_refresh_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

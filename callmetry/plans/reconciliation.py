@@ -3,11 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callmetry.curated import CUSTOMER_USAGE_TABLE, DAILY_METRICS_TABLE, USECASE_PERFORMANCE_TABLE
+from callmetry.curated import (
+    CALL_TABLES,
+    CUSTOMER_USAGE_TABLE,
+    DAILY_METRICS_TABLE,
+    USECASE_PERFORMANCE_TABLE,
+)
 from callmetry.functions import measures
 from callmetry.functions.aggregates import stable_sum
 from callmetry.functions.nulls import or_zero
-from callmetry.plans.load import CALL_TABLES, control_totals
+from callmetry.plans.load import control_totals
 from callmetry.sources.scratch import materialize
 from callmetry.sources.warehouse import Warehouse
 

@@ -1,7 +1,6 @@
 """Write the headed CSV reports. Each function overwrites one and returns it as read back."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from callmetry.reports import rankings, trends
 from callmetry.sources.csv_files import write_csv
@@ -24,6 +23,5 @@ def publish_csat_by_usecase(usecases: DataFrame, report_dir: str) -> DataFrame:
 
 def publish_error_rate_heatmap(daily: DataFrame, report_dir: str) -> DataFrame:
     """Write ``error_rate_heatmap``: the model, then a numbered column per month with facts."""
-    cells = [F.col(f"month_{month}").alias(str(month)) for month in trends.months_with_facts(daily)]
-    heatmap = trends.error_rate_heatmap(daily).select("model", *cells).orderBy("model")
+    heatmap = trends.heatmap_of_months_with_facts(daily)
     return write_csv(heatmap, f"{report_dir}/error_rate_heatmap")

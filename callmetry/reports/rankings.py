@@ -55,8 +55,8 @@ def usecases_worst_first(usecases: DataFrame) -> DataFrame:
     return with_position(usecase_scores(usecases), F.asc_nulls_last("weighted_csat"), "use_case")
 
 
-def top_customers_by_spend(customers: DataFrame, count: int = 20) -> DataFrame:
-    """The ``count`` customers who spent most, found without sorting the customer table."""
+def top_customers_by_spend(customers: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` customers who spent most, found without sorting the customer table."""
     order = (F.desc("total_spend_usd"), "customer_id")
     shown = customers.select(
         "customer_id",
@@ -68,4 +68,4 @@ def top_customers_by_spend(customers: DataFrame, count: int = 20) -> DataFrame:
         "avg_csat",
         "favourite_model",
     )
-    return with_position(shown.orderBy(*order).limit(count), *order)
+    return with_position(shown.orderBy(*order).limit(n), *order)

@@ -45,9 +45,11 @@ def error_rate_heatmap(daily: DataFrame) -> DataFrame:
     return daily.groupBy("model").agg(*map(cell, MONTHS_OF_YEAR))
 
 
-def months_with_facts(daily: DataFrame) -> list[int]:
-    """The months of the year, at most twelve, in which any model has facts."""
-    return sorted(daily.agg(F.collect_set(F.month("date"))).first()[0])
+def heatmap_of_months_with_facts(daily: DataFrame) -> DataFrame:
+    """The heatmap as it is reported: the model, then a numbered column per month with facts."""
+    months = sorted(daily.agg(F.collect_set(F.month("date"))).first()[0])
+    cells = [F.col(f"month_{month}").alias(str(month)) for month in months]
+    return error_rate_heatmap(daily).select("model", *cells).orderBy("model")
 
 
 def daily_volume(daily: DataFrame) -> DataFrame:

@@ -75,6 +75,12 @@ PROFILE_UPDATES = StructType(
     [*schema_of(update_id=LONG, changed_at=TIMESTAMP, is_deleted=LONG), *CUSTOMER_PROFILES]
 )
 
+PARTNER_CALLS = StructType([*schema_of(call_id=LONG), *INFERENCE_LOGS[1:]])
+
+ACCOUNT_REVIEWS = schema_of(
+    review_id=LONG, customer_id=LONG, period_start=DATE, period_end=DATE, verdict=STRING
+)
+
 CSV_LINES = schema_of(file_name=STRING, line_no=LONG, line_text=STRING)
 
 DAILY_METRICS = schema_of(

@@ -91,12 +91,6 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def screen_lines(lines: DataFrame, schema: StructType) -> Delivery:
-    """Parse rows of ``file_name``, ``line_no`` and ``line_text`` once, and part good from bad."""
-    parsed = materialize(parse_lines(lines, schema))
-    return Delivery(_accepted(parsed, schema), _rejected(parsed))
-
-
 def lines_of_files(text: DataFrame) -> DataFrame:
     """Name the file and the split of each row of a text source, batch or streaming."""
     return text.select(
@@ -107,7 +101,7 @@ def lines_of_files(text: DataFrame) -> DataFrame:
 
 
 def screen_file_lines(lines: DataFrame, schema: StructType) -> Delivery:
-    """:func:`screen_lines` for the result of :func:`lines_of_files`, which has no line numbers.
+    """Parse the result of :func:`lines_of_files` once, and part good lines from bad.
 
     The lines of a split get consecutive ids as they are read. The sizes of a file's earlier
     splits turn those into line numbers, so no file is sorted or passes through one task.

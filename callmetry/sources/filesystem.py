@@ -1,9 +1,13 @@
 """Marker files and listings on any file system that Spark can write to."""
 
 import uuid
+from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made. Nothing outside them is ever removed.
+_own_folders: set[str] = set()
+
 
 class Location:
     """A path on the local disk, HDFS or an object store, reached through Hadoop's client."""
@@ -25,9 +29,9 @@ class Location:
         entries = self._filesystem.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def count_entries(self) -> int:
-        """The number of names in this folder, without fetching each of them from the JVM."""
-        return len(self._filesystem.listStatus(self._path)) if self.exists() else 0
+    def size(self) -> int:
+        """The bytes of all files here."""
+        return self._filesystem.getContentSummary(self._path).getLength()
 
     def fingerprint(self) -> str:
         """The bytes and files here and the time of the last change, to notice new content by."""
@@ -53,6 +57,18 @@ class Location:
         finally:
             stream.close()
 
+    def note_as_own(self) -> None:
+        """Note that this process has just made the folder, with everything in it."""
+        _own_folders.add(self.uri())
+
+    def remove_if_own(self) -> bool:
+        """Remove what is here, provided that this process made it; tell whether it is gone."""
+        steps = self.uri().split("/")
+        if not _own_folders.isdisjoint(accumulate(steps, "{}/{}".format)):
+            self._filesystem.delete(self._path, True)
+            _own_folders.discard("/".join(steps))
+        return not self.exists()
+
 
 class TemporaryFolder(Location):
     """A folder that is newly made here, and removed at the latest when the application ends."""

@@ -1,6 +1,7 @@
 """The input tables, each stored as ``<name>.parquet`` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callmetry import schemas
 
@@ -11,6 +12,8 @@ INPUT_SCHEMAS = {
     "model_catalog": schemas.MODEL_CATALOG,
     "log_revisions": schemas.LOG_REVISIONS,
     "profile_updates": schemas.PROFILE_UPDATES,
+    "partner_calls": schemas.PARTNER_CALLS,
+    "account_reviews": schemas.ACCOUNT_REVIEWS,
     "log_csv_lines": schemas.CSV_LINES,
     "profile_csv_lines": schemas.CSV_LINES,
     "experiment_csv_lines": schemas.CSV_LINES,
@@ -27,6 +30,16 @@ def read_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "inference_logs")
 
 
+def read_all_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logs and the calls through partners' gateways; ``log_id`` starts with the source."""
+    partners = read_input(spark, data_dir, "partner_calls").withColumnRenamed("call_id", "log_id")
+    own, others = (
+        calls.withColumn("log_id", F.concat(F.lit(source), F.col("log_id").cast("string")))
+        for source, calls in (("direct/", read_logs(spark, data_dir)), ("partner/", partners))
+    )
+    return own.unionByName(others)
+
+
 def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer."""
     return read_input(spark, data_dir, "customer_profiles")

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from callmetry.sources.filesystem import Location
 from callmetry.sources.scratch import scratch_folder
 
+# The file in which a warehouse notes its latest load, and a table the load that finished it.
+LOAD_STAMP = "_load_id"
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame, which the optimizer removes from the joins and unions it takes part in."""
@@ -57,6 +60,7 @@ class Warehouse:
         """Replace a whole table."""
         writer = _writer(rows, partition_by).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path(name))
+        self.location(name).note_as_own()
 
     def publish(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a whole table and return it as stored."""
@@ -68,7 +72,10 @@ class Warehouse:
         # Hadoop commits all task output that it finds under its attempt number, even that of an
         # application that died earlier. A number of its own keeps such rows out.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        is_new = not self.location(name).exists()
         _writer(rows, partition_by).options(**attempt).mode("append").parquet(self.path(name))
+        if is_new:
+            self.location(name).note_as_own()
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions that ``rows`` fall into, and leave all others alone."""

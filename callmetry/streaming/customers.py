@@ -10,11 +10,11 @@ from callmetry import schemas
 from callmetry.accounts.health import OUTREACH_CSAT, OUTREACH_DAYS, customer_days
 from callmetry.functions import measures
 from callmetry.functions.aggregates import merge_by
-from callmetry.functions.calendar import day_of, is_on, slot_of
+from callmetry.functions.calendar import day_of, is_on, month_of, slot_of
 from callmetry.functions.nulls import is_true, present
-from callmetry.maintenance.batch_tables import TallyTable, UpsertTable
 from callmetry.operators.lookups import broadcast_if_small
 from callmetry.reliability.errors import RETRY_WINDOW
+from callmetry.sources.batch_tables import TallyTable, UpsertTable
 from callmetry.sources.scratch import materialize
 from callmetry.sources.warehouse import Warehouse, no_rows, partition_values
 from callmetry.streaming.job import StreamJob
@@ -95,9 +95,11 @@ class UnrecoveredFailureStream(StreamJob):
         super().__init__(warehouse)
         self._window = window
         self._successes = TallyTable(
-            self.home, "success_spans", _SUCCESS_SPANS, _merge_spans, partition_by="date"
+            self.home, "success_spans", _SUCCESS_SPANS, _merge_spans, partition_by=month_of("date")
+        )
+        self._failures = UpsertTable(
+            self.home, "failures", _FAILURES, ["log_id"], partition_by=month_of("timestamp")
         )
-        self._failures = UpsertTable(self.home, "failures", _FAILURES, ["log_id"])
 
     def process(self, batch: str, rows: DataFrame) -> None:
         calls = rows.where(present(*_CALLER, "timestamp"))
@@ -105,12 +107,14 @@ class UnrecoveredFailureStream(StreamJob):
 
         # The batch can only change the fate of failures that lie within reach of its calls.
         days = self._days_within_reach(calls)
-        listed = self._failures.read().where(is_on("timestamp", days))
+        months = {day.replace(day=1).isoformat() for day in days}
+        listed = self._failures.read(months).where(is_on("timestamp", days))
         new = calls.where(measures.is_failure()).select(*_FAILURES.names).distinct()
         failures = materialize(
             listed.withColumn("is_listed", F.lit(True)).unionByName(new, allowMissingColumns=True)
         )
-        recovered = self._recovered(failures, self._successes.read().where(is_on("date", days)))
+        successes = self._successes.read(months).where(is_on("date", days))
+        recovered = self._recovered(failures, successes)
         is_listed, is_recovered = is_true(F.col("is_listed")), is_true(F.col("is_recovered"))
         leaves_or_joins = (is_listed & is_recovered) | (~is_listed & ~is_recovered)
         changes = failures.join(recovered, "log_id", "left").where(leaves_or_joins)

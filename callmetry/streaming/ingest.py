@@ -5,7 +5,10 @@ from pyspark.sql.streaming import DataStreamReader
 
 from callmetry import schemas
 from callmetry.concurrency import run_together
+from callmetry.curated import DAILY_METRICS_TABLE
+from callmetry.curated.tables import CuratedTables
 from callmetry.ingest.archive import LOG_DAY, LogArchive
+from callmetry.maintenance.live_warehouse import LiveWarehouse
 from callmetry.sources import csv_lines
 from callmetry.streaming.job import StreamJob
 
@@ -28,13 +31,29 @@ class LogIngestStream(StreamJob):
         delivery = csv_lines.screen_file_lines(rows, schemas.INFERENCE_LOGS)
         run_together(
             self.spark,
-            lambda: LogArchive(self.home).add_new(delivery.accepted),
+            lambda: self.store(batch, delivery.accepted),
             lambda: self.home.overwrite(f"{_QUARANTINE}/batch={batch}", delivery.rejected),
         )
 
+    def store(self, batch: str, calls: DataFrame) -> None:
+        """Keep the accepted calls of one batch."""
+        LogArchive(self.warehouse).add_new(calls)
+
     def read(self) -> DataFrame:
-        return LogArchive(self.home).read().drop(LOG_DAY)
+        return LogArchive(self.warehouse).read().drop(LOG_DAY)
 
     def rejected_lines(self) -> DataFrame:
         """The quarantined lines, with their file, line number, text and reason."""
         return self.home.read_or_empty(_QUARANTINE, csv_lines.REJECTED_LINES)
+
+
+class WarehouseStream(LogIngestStream):
+    """Carry the calls of CSV log files into the curated tables of a :class:`LiveWarehouse`."""
+
+    name = "warehouse"
+
+    def store(self, batch: str, calls: DataFrame) -> None:
+        LiveWarehouse(self.warehouse).add_calls(batch, calls)
+
+    def read(self) -> DataFrame:
+        return CuratedTables(self.warehouse).read(DAILY_METRICS_TABLE)

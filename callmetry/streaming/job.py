@@ -16,7 +16,7 @@ _ANY_AGE = "36500d"
 
 
 class StreamJob(ABC):
-    """A stream whose tables and checkpoint live together in the warehouse's folder ``name``.
+    """A stream whose own tables and checkpoint live in the warehouse's folder ``name``.
 
     After a stop Spark offers the unfinished batch again, with the same id and the same rows. Each
     step of :meth:`process` takes effect once per id, so a job that is started again on the same
@@ -32,7 +32,7 @@ class StreamJob(ABC):
     columns: Sequence[str] = ("*",)
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.spark = warehouse.spark
+        self.spark, self.warehouse = warehouse.spark, warehouse
         self.home = warehouse.below(self.name)
 
     def stream(self, reader: DataStreamReader, landing_dir: str) -> DataFrame:

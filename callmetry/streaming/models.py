@@ -7,12 +7,14 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from callmetry import schemas
 from callmetry.curated import DAILY_METRICS_TABLE, model_metrics
 from callmetry.curated.model_metrics import DAILY_KEYS
+from callmetry.curated.tables import CuratedTables
 from callmetry.functions import measures
 from callmetry.functions.aggregates import add_up, merge_by
-from callmetry.functions.calendar import is_on
+from callmetry.functions.calendar import is_on, month_of
 from callmetry.functions.numbers import percent
-from callmetry.maintenance.batch_tables import TallyTable, UpsertTable
 from callmetry.session import SHUFFLE_PARTITIONS
+from callmetry.sources.batch_tables import TallyTable, UpsertTable
+from callmetry.sources.scratch import materialize
 from callmetry.sources.warehouse import Warehouse, no_rows, partition_values
 from callmetry.streaming.job import StreamJob
 
@@ -30,10 +32,13 @@ _ALERTS = schemas.schema_of(
 
 
 class DailyMetricsStream(StreamJob):
-    """Keep the daily fact table equal to a full rebuild, exact p95 included.
+    """Keep the warehouse's daily fact table equal to a full rebuild, exact p95 included.
 
     Calls are kept as totals per day, model and latency value, which stop growing with the number
     of calls. Each batch recomputes only the days that it has calls for.
+
+    Days that a load has stored stay in the table. The stream has not seen their calls, so it
+    refuses further ones for those days; a live warehouse can take them.
     """
 
     name = "daily_model_metrics"
@@ -43,20 +48,36 @@ class DailyMetricsStream(StreamJob):
         super().__init__(warehouse)
         schema = _latency_tallies(no_rows(self.spark, schemas.INFERENCE_LOGS)).schema
         self._tallies = TallyTable(
-            self.home, "latency_tallies", schema, merge_by(_TALLY_KEYS), partition_by="date"
+            self.home, "latency_tallies", schema, merge_by(
+                _TALLY_KEYS
+            ), partition_by=month_of("date")
         )
-        self._facts = UpsertTable(self.home, DAILY_METRICS_TABLE, schemas.DAILY_METRICS, DAILY_KEYS)
+        self._curated = CuratedTables(warehouse)
+        self._facts = self._curated.maintained(DAILY_METRICS_TABLE)
 
     def process(self, batch: str, rows: DataFrame) -> None:
-        days = partition_values(self._tallies.add(batch, _latency_tallies(rows)), "date")
-        tallies = self._tallies.read().where(is_on("date", days))
+        added = self._tallies.add(batch, _latency_tallies(rows))
+        days = partition_values(added, "date")
+        if clashing := sorted(self._loaded_days().intersection(map(str, days))):
+            raise ValueError(f"a load has stored the facts of {', '.join(clashing)}")
+        tallies = self._tallies.read(self._tallies.parts_of(added)).where(is_on("date", days))
         sums = add_up(tallies, tallies.drop(*_TALLY_KEYS).columns)
         totals = model_metrics.with_tail_latency(tallies, DAILY_KEYS, sums, weight="timed_calls")
         self._facts.upsert(batch, model_metrics.metrics_from_totals(totals, DAILY_KEYS))
+        self._curated.finish(DAILY_METRICS_TABLE)
 
     def read(self) -> DataFrame:
         return self._facts.read()
 
+    def _loaded_days(self) -> set[str]:
+        """Take over the facts of a load, if the table holds them, and tell their days."""
+        noted = self.home.location("_loaded_days")
+        if not self._facts.exists() and self._curated.is_finished(DAILY_METRICS_TABLE):
+            loaded = materialize(self._curated.read(DAILY_METRICS_TABLE))
+            noted.write_text(" ".join(map(str, partition_values(loaded, "date"))))
+            self._facts.initialise(loaded)
+        return set((noted.read_text() or "").split())
+
 
 class ErrorAlertStream(StreamJob):
     """Keep a table of the sliding hours in which a model's error rate is too high.

@@ -1,29 +1,27 @@
 """Live tables of what customers spend. A call is charged once, however often it is delivered."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import DecimalType
 
 from callmetry import schemas
 from callmetry.accounts.billing import exceeds_budget
 from callmetry.functions import measures
 from callmetry.functions.aggregates import merge_by
-from callmetry.functions.calendar import day_of, is_on, month_of
+from callmetry.functions.calendar import month_of
 from callmetry.functions.nulls import or_zero, present
-from callmetry.functions.numbers import MICROS_PER_DOLLAR, micro_dollars
-from callmetry.maintenance.batch_tables import TallyTable, UpsertTable
-from callmetry.maintenance.change_feeds import CALL_REVISIONS, ChangeFeed, RevisedTable, is_deletion
+from callmetry.functions.numbers import MICROS, MICROS_PER_DOLLAR, micro_dollars
+from callmetry.maintenance.change_feeds import CALL_REVISIONS, RevisedTable, is_deletion
 from callmetry.operators.deduplication import distinct_calls, unseen_calls
+from callmetry.sources.batch_tables import TallyTable, UpsertTable
 from callmetry.sources.scratch import materialize
-from callmetry.sources.warehouse import Warehouse, partition_values
+from callmetry.sources.warehouse import Warehouse
 from callmetry.streaming.job import StreamJob
 
 _ACCOUNT_MONTH = ["customer_id", "month"]
-_CHARGED_CALLS = schemas.schema_of(log_id=schemas.STRING, date=schemas.DATE, month=schemas.DATE)
+_CHARGED_CALLS = schemas.schema_of(log_id=schemas.STRING, month=schemas.DATE)
 _MONTHLY_SPEND = schemas.schema_of(
-    customer_id=schemas.LONG, month=schemas.DATE, calls=schemas.LONG, micros=schemas.LONG
+    customer_id=schemas.LONG, month=schemas.DATE, calls=schemas.LONG, micros=MICROS
 )
 _OVERRUNS = schemas.schema_of(
     customer_id=schemas.LONG,
@@ -59,16 +57,25 @@ class BudgetAlertStream(StreamJob):
         super().__init__(warehouse)
         self._budgets = profiles.select("customer_id", "monthly_budget_usd")
         merge = merge_by(_ACCOUNT_MONTH)
+        self._charged = TallyTable(self.home, "charged_calls", _CHARGED_CALLS, partition_by="month")
         self._spend = TallyTable(self.home, "spend", _MONTHLY_SPEND, merge, partition_by="month")
         self._overruns = UpsertTable(self.home, "overruns", _OVERRUNS, _ACCOUNT_MONTH)
 
     def process(self, batch: str, rows: DataFrame) -> None:
-        logs = rows.where(present("customer_id", "timestamp"))
-        days = partition_values(logs, day_of("timestamp"))
-        charged = self._charge(batch, logs, days)
-        months = self._spend.read().where(_in_months_of(days))
+        offered = rows.where(present("customer_id", "timestamp")).select(
+            "log_id",
+            "customer_id",
+            month_of("timestamp").alias("month"),
+            micro_dollars("cost_usd").alias("micros"),
+        )
+        months = self._spend.parts_of(offered)
+        new = materialize(unseen_calls(offered, self._charged.read(months)))
+        spend = new.groupBy(*_ACCOUNT_MONTH).agg(measures.calls(), F.sum("micros").alias("micros"))
+        # The ids are noted second: a stop before that finds them again, but adds nothing twice.
+        added = self._spend.add(batch, spend)
+        self._note_charged(batch, new)
         accounts = (
-            self._spend.merge(months.join(charged, _ACCOUNT_MONTH, "left_semi"))
+            self._spend.merge(self._spend.read(months).join(added, _ACCOUNT_MONTH, "left_semi"))
             .join(self._budgets, "customer_id")
             .withColumn("spend_usd", F.col("micros") / MICROS_PER_DOLLAR)
         )
@@ -77,30 +84,15 @@ class BudgetAlertStream(StreamJob):
     def read(self) -> DataFrame:
         return self._overruns.read()
 
-    def _charge(self, batch: str, logs: DataFrame, days: list[date]) -> DataFrame:
-        """Add the calls that were not charged yet to the monthly spend; return what was added."""
-        known = self.home.read_or_empty("charged_calls", _CHARGED_CALLS).where(
-            _in_months_of(days) & is_on("date", days)
-        )
-        offered = logs.select(
-            "log_id",
-            "customer_id",
-            day_of("timestamp").alias("date"),
-            micro_dollars("cost_usd").alias("micros"),
-        )
-        new = materialize(unseen_calls(offered, known)).withColumn("month", month_of("date"))
-        spend = new.groupBy(*_ACCOUNT_MONTH).agg(measures.calls(), F.sum("micros").alias("micros"))
-        # The ids are noted last: a stop before that finds them again, but adds nothing twice.
-        charged = self._spend.add(batch, spend)
-        self.home.append("charged_calls", new.select(*_CHARGED_CALLS.names), partition_by="month")
-        return charged
+    def _note_charged(self, batch: str, calls: DataFrame) -> None:
+        self._charged.add(batch, calls)
 
 
 class RevisedSpendStream(StreamJob):
     """Keep each customer's totals right while refunds, ratings and withdrawals stream in.
 
     A revision that takes effect subtracts the call as it was and adds it as it is, so no
-    customer's other calls are summed again.
+    customer's other calls are summed again, and only the ranges of ids that it touches are read.
     """
 
     name = "revised_spend"
@@ -109,8 +101,7 @@ class RevisedSpendStream(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        record = StructType([schemas.INFERENCE_LOGS[name] for name in ("log_id", *_REVISABLE)])
-        self._calls = RevisedTable(self.home, "calls", ChangeFeed(record, CALL_REVISIONS.version))
+        self._calls = RevisedTable(self.home, "calls", CALL_REVISIONS.only(*_REVISABLE))
         self._totals = UpsertTable(self.home, "totals", _TOTALS, ["customer_id"])
         self._merge = merge_by(["customer_id"])
 
@@ -121,7 +112,7 @@ class RevisedSpendStream(StreamJob):
 
     def process(self, batch: str, rows: DataFrame) -> None:
         revised = self._calls.apply(batch, rows)
-        taken_back = self._calls.read(before=batch).join(revised, "log_id", "left_semi")
+        taken_back = self._calls.replaced_by(batch)
         added = revised.where(~is_deletion())
         differences = materialize(
             self._merge(_contributions(taken_back, -1).unionByName(_contributions(added, 1)))
@@ -139,10 +130,6 @@ class RevisedSpendStream(StreamJob):
         )
 
 
-def _in_months_of(days: list[date]) -> Column:
-    return is_on("month", {day.replace(day=1) for day in days})
-
-
 def _contributions(calls: DataFrame, sign: int) -> DataFrame:
     """What each call adds to its customer's totals or, with sign -1, takes from them."""
     return calls.where(present("customer_id")).select(

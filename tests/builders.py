@@ -1,9 +1,12 @@
 """Small frames for tests, in which a row names only the columns that the test is about."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,6 +45,36 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def call_rows(*calls: dict) -> list[dict]:
+    """Log rows with rising ids."""
+    return [{"log_id": f"L{n:05d}", **_CALL, **call} for n, call in enumerate(calls)]
+
+
+def profile_rows(*customers: dict) -> list[dict]:
+    return [{**_PROFILE, **row} for row in customers]
+
+
+def revision_rows(*changes: dict) -> list[dict]:
+    return [{"received_at": NOON, "is_deleted": 0, **_CALL, **change} for change in changes]
+
+
+def catalog_rows(*names: str, **others: dict) -> list[dict]:
+    models = {**{name: {} for name in names}, **others}
+    return [{"model": name, **_MODEL, **terms} for name, terms in models.items()]
+
+
+@contextmanager
+def made_up_stop(owner: type, step: str) -> Iterator[None]:
+    """Let the block end, as if the job were stopped, when it reaches the method ``step``."""
+
+    def stop(*_args, **_kwargs):
+        raise RuntimeError("made-up stop")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="made-up stop"):
+        patch.setattr(owner, step, stop)
+        yield
+
+
 def write_extracts(folder: Path) -> str:
     """Write three tiny headed CSV extracts, as a load reads them, and return their folder."""
     extracts = {
@@ -75,15 +108,13 @@ class Builder:
         return self.table(schema, [dict(zip(schema.names, row, strict=True)) for row in values])
 
     def logs(self, *calls: dict) -> DataFrame:
-        records = [{"log_id": f"L{n:05d}", **_CALL, **call} for n, call in enumerate(calls)]
-        return self.table(schemas.INFERENCE_LOGS, records)
+        return self.table(schemas.INFERENCE_LOGS, call_rows(*calls))
 
     def revisions(self, *changes: dict) -> DataFrame:
-        defaults = {"received_at": NOON, "is_deleted": 0, **_CALL}
-        return self.table(schemas.LOG_REVISIONS, [{**defaults, **change} for change in changes])
+        return self.table(schemas.LOG_REVISIONS, revision_rows(*changes))
 
     def profiles(self, *customers: dict) -> DataFrame:
-        return self.table(schemas.CUSTOMER_PROFILES, [{**_PROFILE, **row} for row in customers])
+        return self.table(schemas.CUSTOMER_PROFILES, profile_rows(*customers))
 
     def updates(self, *changes: dict) -> DataFrame:
         defaults = {"changed_at": NOON, "is_deleted": 0, **_PROFILE}
@@ -95,6 +126,4 @@ class Builder:
         return self.table(schemas.MODEL_EXPERIMENTS, records)
 
     def catalog(self, *names: str, **others: dict) -> DataFrame:
-        models = {**{name: {} for name in names}, **others}
-        records = [{"model": name, **_MODEL, **terms} for name, terms in models.items()]
-        return self.table(schemas.MODEL_CATALOG, records)
+        return self.table(schemas.MODEL_CATALOG, catalog_rows(*names, **others))

@@ -1,17 +1,24 @@
-"""Tables that change by batch take each batch once and never show half of one."""
+"""Tables that change by batch take each batch once, never show half of one, and stay small."""
+
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from callmetry.functions.aggregates import merge_by
-from callmetry.maintenance.batch_tables import COMPACT_AFTER, TallyTable, UpsertTable
+from callmetry.sources import filesystem
+from callmetry.sources.batch_tables import COMPACT_AFTER, TallyTable, UpsertTable, superseded_paths
 from tests.builders import rows
 
 DDL = "key long, n long"
 
 
+def layers(warehouse):
+    table = Path(warehouse.path("t"))
+    return sorted({str(file.parent.relative_to(table)) for file in table.rglob("*.parquet")})
+
+
 def test_changes_survive_compaction_and_reopening(make, warehouse, settings):
     def table():
         return UpsertTable(warehouse, "t", start.schema, ["key"])
@@ -23,27 +30,57 @@ def test_changes_survive_compaction_and_reopening(make, warehouse, settings):
     writer.initialise(start)
     writer.upsert("a/1", make.frame(DDL, [(1, 0), (2, 20)]), delete_if=F.col("n") == 0)
     writer.upsert("b-2", make.frame(DDL, [(2, 21), (4, 4)]))
+    assert rows(reader.read(before="b-2")) == [(2, 20), (3, 3)]
     table().upsert("c 3", make.frame(DDL, [(1, 10), (3, 0)]), delete_if=F.col("n") == 0)
     table().upsert("a/1", make.frame(DDL, [(9, 9)]))
     table().initialise(start)
     assert rows(reader.read()) == [(1, 10), (2, 21), (4, 4)]
-    assert rows(reader.read(before="b-2")) == [(2, 20), (3, 3)]
 
 
-def test_a_batch_without_its_marker_is_invisible_and_counts_once_later(make, warehouse):
+def test_a_batch_without_its_manifest_is_invisible_and_counts_once_later(make, warehouse):
     tallies = make.frame(DDL, [(1, 5), (2, 1)])
     table = TallyTable(warehouse, "t", tallies.schema, merge_by(["key"]), partition_by="key")
     table.add("first", tallies)
     warehouse.overwrite("t/000000001", tallies)
+    # A made-up torn write.
+    warehouse.location("t/_manifest-1").write_text('{"commit": 1, "batch": "sec')
     assert not table.has("second") and table.read().count() == 2
 
     for _ in range(2):
         table.add("second", tallies)
     table.compact()
-    assert rows(table.read()) == [(1, 10), (2, 2)]
+    assert rows(table.read()) == [(1, 10), (2, 2)] and table.has("second")
+    assert layers(warehouse) == ["000000002/part=1", "000000002/part=2"]
+
+
+def test_compaction_rewrites_neither_other_parts_nor_a_large_base(spark, warehouse, settings):
+    settings(COMPACT_AFTER, "3")
+    start = spark.range(20_000).select(F.col("id").alias("key"), F.xxhash64("id").alias("n"))
+    table = UpsertTable(warehouse, "t", start.schema, ["key"], partition_by=F.col("key") % 2)
+    table.initialise(start)
+    for key in (1, 3, 5, 7):
+        table.upsert(str(key), start.where(F.col("key") == key), delete_if=F.lit(True))
+
+    assert layers(warehouse) == [
+        "000000000/part=0",
+        *(f"00000000{n}/part=1" for n in (0, 3, 4, 5, 6)),
+    ]
+    assert rows(table.read().where("key < 10"), "key") == [(0,), (2,), (4,), (6,), (8,), (9,)]
+    assert all("/part=0/" in file for file in table.read(["0"]).inputFiles())
+
+
+def test_what_an_earlier_run_wrote_is_listed_and_not_removed(make, warehouse, monkeypatch):
+    tallies = make.frame(DDL, [(1, 5)])
+    table = TallyTable(warehouse, "t", tallies.schema)
+    table.add("earlier run", tallies)
+    monkeypatch.setattr(filesystem, "_own_folders", set())
+    table.add("this run", tallies)
+    table.compact()
+    assert layers(warehouse) == ["000000000", "000000002"]
+    assert superseded_paths(warehouse.below("t")) == [warehouse.path("t/000000000")]
 
 
-def test_a_lost_snapshot_is_an_error_and_not_an_empty_table(warehouse):
-    warehouse.location("t/_commits/000000000-snapshot").write_text("")
+def test_a_lost_layer_is_an_error_and_not_an_empty_table(make, warehouse):
+    warehouse.location("t/_manifest-0").write_text('{"commit": 0, "parts": {"a": {"0": 1}}}')
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        UpsertTable(warehouse, "t", StructType.fromDDL(DDL), ["key"]).read()
+        UpsertTable(warehouse, "t", make.frame(DDL, []).schema, ["key"]).read()

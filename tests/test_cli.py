@@ -34,6 +34,20 @@ def test_analyse_writes_every_output_and_a_second_run_replaces_it(run, tmp_path)
     ]
 
 
+def test_one_report_runs_from_the_warehouse_alone_and_bad_requests_are_refused(run, tmp_path):
+    folders = warehouse, reports = tmp_path / "warehouse", tmp_path / "reports"
+    with pytest.raises(SystemExit, match="has not finished dim_customer_usage"):
+        run("report", "top_customers_by_spend", *folders)
+    run("load", write_extracts(tmp_path / "raw"), warehouse)
+    for setting, refusal in (("m=1", "no parameter m"), ("n=-1", "bad value")):
+        with pytest.raises(SystemExit, match=refusal):
+            run("report", "top_customers_by_spend", *folders, setting)
+
+    run("report", "top_customers_by_spend", *folders, "n=1")
+    (written,) = reports.rglob("*.csv")
+    assert [line.split(",")[0] for line in written.read_text().splitlines()] == ["customer_id", "1"]
+
+
 def test_ingested_logs_feed_the_other_commands(spark, run, tmp_path):
     data, out = tmp_path / "data", tmp_path / "out"
     run("ingest", "logs", f"{write_extracts(tmp_path / 'raw')}/inference_logs.csv", data)

@@ -1,34 +1,70 @@
 """Deliveries, validation and the archive lose no row and touch no more than they must."""
 
 import re
-from itertools import groupby
+from collections import Counter, defaultdict
+from datetime import datetime
 from pathlib import Path
+from urllib.parse import unquote
+
+import pytest
+from pyspark.sql import functions as F
 
 from callmetry.ingest import deliveries, validation
 from callmetry.ingest.archive import LogArchive, on_days
-from callmetry.sources.inputs import read_catalog, read_input, read_logs
+from callmetry.ingest.lateness import late_call_profile
+from callmetry.operators.key_ranges import KEYS_PER_RANGE
+from callmetry.sources.inputs import read_catalog, read_logs
+from callmetry.sql_definitions import sql_definitions
 from tests.builders import after, rows
-from tests.comparison import assert_same_rows, physical_plan
+from tests.comparison import assert_same_rows, physical_plan, run_sql
+
+
+@pytest.mark.parametrize(
+    ("kind", "feed"),
+    [
+        ("log", deliveries.LOG_FEED),
+        ("profile", deliveries.PROFILE_FEED),
+        ("experiment", deliveries.EXPERIMENT_FEED),
+    ],
+)
+def test_files_give_the_right_records_line_numbers_and_reasons(
+    awkward_rows, awkward_dir, warehouse, tmp_path, kind, feed
+):
+    files = defaultdict(list)
+    for line in awkward_rows[f"{kind}_csv_lines"]:
+        files[line["file_name"]].append(line["line_text"])
+    (tmp_path / "files").mkdir()
+    for name, texts in files.items():
+        (tmp_path / "files" / name).write_text("\n".join([*texts, ""]), encoding="utf-8")
+
+    def lines(columns, condition):
+        parsed = sql_definitions()[f"parsed_{kind}_lines"]
+        return run_sql(f"SELECT {columns} FROM ({parsed}) WHERE {condition}", awkward_dir)
 
+    accepted = deliveries.ingest_files(str(tmp_path / "files"), feed, warehouse)
+    assert_same_rows(accepted, lines("* EXCLUDE (file_name, outcome)", "outcome = 'accepted'"))
 
-def test_files_and_line_tables_give_the_same_records_and_quarantine(
-    spark, awkward_rows, awkward_dir, warehouse, tmp_path
+    reasons = Counter()
+    for path, line_no, text, reason in set(rows(warehouse.read(feed.quarantine))):
+        name = unquote(Path(path).name)
+        assert files[name][line_no - 1] == text
+        reasons[name, reason] += 1
+    rejected = lines("file_name, outcome", "outcome NOT IN ('accepted', 'skipped')")
+    assert reasons == Counter(tuple(line.values()) for line in rejected.to_pylist())
+
+
+def test_lateness_hardly_moves_with_a_misdated_call_or_with_ranges(
+    spark, make, sample_dir, settings
 ):
-    lines, feed = awkward_rows["log_csv_lines"], deliveries.LOG_FEED
-    (tmp_path / "files").mkdir()
-    for name, own in groupby(lines, key=lambda line: line["file_name"]):
-        text = "".join(f"{line['line_text']}\n" for line in own)
-        (tmp_path / "files" / name).write_text(text, encoding="utf-8")
-
-    from_files, from_table = warehouse.below("files"), warehouse.below("table")
-    accepted = deliveries.ingest_files(str(tmp_path / "files"), feed, from_files)
-    table = read_input(spark, awkward_dir, "log_csv_lines")
-    assert_same_rows(accepted, deliveries.ingest_lines(table, feed, from_table))
-    rejected = from_table.read(feed.quarantine)
-    assert_same_rows(from_files.read(feed.quarantine).drop("file_name"), rejected.drop("file_name"))
-
-    skipped = sum(line["line_text"] in ("", ",".join(feed.schema.names)) for line in lines)
-    assert accepted.count() + rejected.count() + skipped == len(lines)
+    def late_pct(logs):
+        late = F.sum(F.when(F.col("days_late") > 0, F.col("calls")))
+        return late_call_profile(logs).agg(100 * late / F.sum("calls")).first()[0]
+
+    logs = read_logs(spark, sample_dir)
+    usual = late_pct(logs)
+    settings(KEYS_PER_RANGE, "3000")
+    misdated = make.logs({"log_id": "LOG-0000000100x", "timestamp": datetime(2025, 2, 28)})
+    assert 0.5 < usual < 3 and late_pct(logs.union(misdated)) == pytest.approx(usual, abs=0.1)
 
 
 def test_clean_and_quarantined_rows_together_are_the_input(spark, awkward_dir):

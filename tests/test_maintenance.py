@@ -1,16 +1,20 @@
 """Tables kept current batch by batch equal a rebuild, however the batches come."""
 
 from datetime import date
+from pathlib import Path
 
 from callmetry import schemas
 from callmetry.curated.customers import customer_usage
-from callmetry.maintenance import change_feeds
+from callmetry.maintenance import change_feeds, queries
 from callmetry.maintenance.change_feeds import RevisedTable
 from callmetry.maintenance.incremental_usage import IncrementalUsage
 from callmetry.maintenance.restatement import RestatableFacts
+from callmetry.operators.key_ranges import KEYS_PER_RANGE
+from callmetry.plans.requests import run_report
 from callmetry.sources.inputs import read_logs, read_profiles
 from callmetry.sql_definitions import sql_definitions
-from tests.builders import after, rows
+from tests.awkward_data import write_tables
+from tests.builders import after, call_rows, revision_rows, rows
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -40,21 +44,58 @@ def test_profile_updates_may_come_in_any_batches(spark, make, awkward_rows, awkw
     assert_same_rows(profiles.read(), expected)
 
 
-def test_a_day_that_has_grown_is_a_new_batch(make):
-    def names(count):
-        revisions = make.revisions(*({"revision_id": n} for n in range(count)))
-        return [name for name, _ in change_feeds.daily_batches(revisions, "received_at")]
+def test_backlogs_of_equal_size_both_count_and_a_repeat_does_not(spark, warehouse, tmp_path):
+    def apply(folder, *revision):
+        (tmp_path / folder).mkdir()
+        change = dict(zip(("revision_id", "log_id", "cost_usd"), revision, strict=True))
+        tables = {"inference_logs": call_rows({}, {}), "log_revisions": revision_rows(change)}
+        data_dir = write_tables(tmp_path / folder, tables)
+        calls = queries.merge_log_revisions(spark, data_dir, warehouse.root)
+        facts = queries.restate_daily_metrics(spark, data_dir, warehouse.root)
+        return rows(calls, "cost_usd") + rows(facts, "total_cost_usd")
 
-    assert names(1) != names(2)
+    assert apply("first", 1, "L00000", 5.0) == [(1.0,), (5.0,), (6.0,)]
+    assert apply("second", 2, "L00001", 9.0) == [(5.0,), (9.0,), (14.0,)]
+    files = sorted(Path(warehouse.root).rglob("*.parquet"))
+    assert apply("first again", 1, "L00000", 5.0) == [(5.0,), (9.0,), (14.0,)]
+    assert sorted(Path(warehouse.root).rglob("*.parquet")) == files
+    leaderboard = run_report(warehouse, str(tmp_path / "reports"), "model_leaderboard")
+    assert rows(leaderboard, "total_cost_usd") == [(14.0,)]
+
+
+def test_a_range_of_ids_with_other_content_is_a_new_batch(make):
+    def names(*ids):
+        updates = make.updates(*({"update_id": number} for number in ids))
+        return [name for name, _ in change_feeds.id_range_batches(updates, "update_id", 1)]
+
+    assert names(1, 2, 9) == names(9, 1, 2) != names(1, 3, 9)
+
+
+def test_a_batch_reads_and_writes_only_its_ranges_of_ids(make, warehouse, settings):
+    settings(KEYS_PER_RANGE, "40")
+    calls = RevisedTable(warehouse, "calls", change_feeds.CALL_REVISIONS)
+    calls.initialise(make.logs(*[{}] * 200))
+    reopened = RevisedTable(warehouse, "calls", change_feeds.CALL_REVISIONS)
+    reopened.apply(
+        "refund", make.revisions({"revision_id": 1, "log_id": "L00150", "cost_usd": 0.0})
+    )
+
+    def ranges(frame):
+        return {Path(file).parent.name for file in frame.inputFiles()}
+
+    replaced = reopened.replaced_by("refund")
+    assert rows(replaced, "log_id", "cost_usd") == [("L00150", 1.0)]
+    assert len(ranges(replaced)) == 1 < len(ranges(calls.read()))
+    assert rows(calls.read(), "cost_usd") == [(0.0,), *[(1.0,)] * 199]
 
 
 def test_restating_moves_a_call_and_removes_the_fact_it_leaves_empty(make, warehouse):
     logs = make.logs({"log_id": "moves"}, {"log_id": "stays", "timestamp": after(days=1)})
     moved = make.revisions({"revision_id": 1, "log_id": "moves", "timestamp": after(days=2)})
     facts = RestatableFacts(warehouse)
-    for batch in ("first run", "second run"):
+    for batch, days in (("first run", [date(2024, 6, 3), date(2024, 6, 5)]), ("second run", [])):
         facts.initialise(logs)
-        assert facts.restate(batch, logs, moved) == [date(2024, 6, 3), date(2024, 6, 5)]
+        assert facts.restate(batch, logs, moved) == days
         assert rows(facts.read(), "date", "total_calls", "restated") == [
             (date(2024, 6, 4), 1, False),
             (date(2024, 6, 5), 1, True),

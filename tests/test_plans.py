@@ -6,8 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
+from callmetry.curated import CALL_TABLES, CURATED_TABLES, queries
+from callmetry.curated.tables import CuratedTables, UnfinishedLoadError
 from callmetry.plans import analysis, dashboard, load, reconciliation
-from tests.builders import rows, write_extracts
+from tests.awkward_data import write_tables
+from tests.builders import call_rows, rows, write_extracts
 
 
 @pytest.fixture
@@ -29,26 +32,26 @@ def test_load_reports_its_rows_and_a_second_run_leaves_the_same_tables(spark, wa
 
     assert reports[0] == reports[1]
     assert reports[0].rows_read == {"logs": 3, "profiles": 2, "experiments": 1}
-    assert reports[0].rows_written == dict(zip(load.CURATED_TABLES, [2, 2, 1, 1], strict=True))
+    assert reports[0].rows_written == dict(zip(CURATED_TABLES, [2, 2, 1, 1], strict=True))
     assert rows(load.control_totals(warehouse)) == [
         ("dim_customer_usage", 2, 2, 70),
         ("dim_model_experiments", 1, None, None),
         ("fact_daily_model_metrics", 2, 3, 110),
         ("fact_usecase_performance", 1, 3, None),
     ]
-    customers = load.read_curated(warehouse, "dim_customer_usage")
+    customers = CuratedTables(warehouse).read("dim_customer_usage")
     assert rows(customers, "company", "region") == [(None, "EU"), ('A "B", C', "NA")]
 
 
 def test_a_stopped_load_is_refused_by_readers_and_resumes_where_it_was(inputs, warehouse, tmp_path):
     load.load_tables(inputs(1), warehouse, "old")
-    steps, finished = load.start_load(inputs(5), warehouse, "new"), load.CURATED_TABLES[:2]
+    steps, finished = load.start_load(inputs(5), warehouse, "new"), CURATED_TABLES[:2]
     assert [steps[name]() for name in finished] == [1, 1]
     files = [files_of(warehouse, name) for name in finished]
-    with pytest.raises(load.UnfinishedLoadError, match="fact_usecase_performance"):
+    with pytest.raises(UnfinishedLoadError, match="fact_usecase_performance"):
         analysis.run_analysis(warehouse.spark, warehouse.root, str(tmp_path / "reports"))
 
-    assert list(load.load_tables(inputs(5), warehouse, "new")) == list(load.CURATED_TABLES[2:])
+    assert list(load.load_tables(inputs(5), warehouse, "new")) == list(CURATED_TABLES[2:])
     assert [files_of(warehouse, name) for name in finished] == files
     assert rows(load.control_totals(warehouse), "calls") == [(None,), (5,), (5,), (5,)]
 
@@ -63,10 +66,10 @@ def test_a_load_that_is_resumed_on_changed_extracts_starts_over(spark, warehouse
         return load.start_load(load.read_extracts(spark, raw_dir), warehouse, "nightly")
 
     unfinished()["dim_model_experiments"]()
-    assert tuple(unfinished()) == load.CALL_TABLES
+    assert tuple(unfinished()) == CALL_TABLES
     with Path(raw_dir, "customer_profiles.csv").open("a") as extract:
         extract.write("3,,,,,EU,,0\n")
-    assert tuple(unfinished()) == load.CURATED_TABLES
+    assert tuple(unfinished()) == CURATED_TABLES
 
 
 def test_tasks_that_die_halfway_neither_lose_nor_double_rows(inputs, warehouse):
@@ -78,7 +81,7 @@ def test_tasks_that_die_halfway_neither_lose_nor_double_rows(inputs, warehouse):
     sound = inputs(500)
     flaky = replace(sound, logs=sound.logs.coalesce(2).mapInArrow(die_once, sound.logs.schema))
     assert set(load.load_tables(flaky, warehouse).values()) == {1}
-    assert rows(load.control_totals(warehouse, load.CALL_TABLES), "calls") == [(500,)] * 3
+    assert rows(load.control_totals(warehouse, CALL_TABLES), "calls") == [(500,)] * 3
 
 
 def test_a_table_whose_write_fails_is_not_taken_for_finished(spark, warehouse, tmp_path):
@@ -88,8 +91,8 @@ def test_a_table_whose_write_fails_is_not_taken_for_finished(spark, warehouse, t
         extract.write("made-up damaged line\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         load.publish_experiments(spark, raw_dir, warehouse.root)
-    with pytest.raises(load.UnfinishedLoadError):
-        load.read_curated(warehouse, "dim_model_experiments")
+    with pytest.raises(UnfinishedLoadError):
+        CuratedTables(warehouse).read("dim_model_experiments")
 
 
 def test_the_dashboard_names_the_failed_stage_and_stops(inputs, warehouse):
@@ -97,3 +100,19 @@ def test_the_dashboard_names_the_failed_stage_and_stops(inputs, warehouse):
         dashboard.refresh_dashboard(inputs(1), warehouse, "no-such-scheme://reports")
     assert failure.value.stage == "analysis"
     assert not warehouse.location(dashboard.CHART_TABLE).exists()
+
+
+def test_a_line_with_an_extra_field_fails_the_load(spark, tmp_path):
+    raw_dir = write_extracts(tmp_path / "raw")
+    with Path(raw_dir, "inference_logs.csv").open("a") as extract:
+        extract.write("L4,2024-07-01 00:00:00,9,a,qa,30,10,40,100.0,0.5,,4,1,made-up extra\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        load.read_extracts(spark, raw_dir)
+
+
+def test_tables_that_were_stored_one_by_one_can_be_analysed(spark, warehouse, tmp_path):
+    data_dir = write_tables(tmp_path, {"inference_logs": call_rows({})})
+    for store in (queries.daily_model_metrics, queries.customer_usage, queries.usecase_performance):
+        store(spark, data_dir, warehouse.root)
+    found = analysis.run_analysis(spark, warehouse.root, str(tmp_path / "reports"))
+    assert rows(found.model_leaderboard, "model", "total_calls") == [("a", 1)]

@@ -8,9 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from callmetry import schemas
+from callmetry.curated import DAILY_METRICS_TABLE
 from callmetry.curated.model_metrics import daily_model_metrics
-from callmetry.maintenance.batch_tables import COMPACT_AFTER, UpsertTable
+from callmetry.curated.tables import CuratedTables
+from callmetry.plans.requests import run_report
 from callmetry.session import SHUFFLE_PARTITIONS
+from callmetry.sources.batch_tables import COMPACT_AFTER, UpsertTable
 from callmetry.sources.inputs import read_logs
 from callmetry.sources.warehouse import Warehouse
 from callmetry.streaming.customers import OutreachStream, UnrecoveredFailureStream
@@ -82,6 +85,16 @@ def test_daily_metrics_equal_a_rebuild(spark, make, awkward_rows, awkward_dir, w
     assert_same_rows(facts, daily_model_metrics(read_logs(spark, awkward_dir)))
 
 
+def test_a_streamed_day_joins_the_loaded_ones_in_the_reports(make, warehouse, landing):
+    CuratedTables(warehouse).publish(DAILY_METRICS_TABLE, daily_model_metrics(make.logs({}, {})))
+    landing.land(make.logs({"timestamp": after(days=1)}))
+    landing.run(DailyMetricsStream(warehouse))
+    with pytest.raises(ValueError, match="a load has stored the facts of 2024-06-03"):
+        DailyMetricsStream(warehouse).process("late", make.logs({}))
+    leaderboard = run_report(warehouse, warehouse.path("reports"), "model_leaderboard")
+    assert rows(leaderboard, "total_calls") == [(3,)]
+
+
 def test_late_calls_take_back_an_error_alert(make, warehouse, landing):
     landing.land(make.logs({"is_success": 0}, *[{}] * 9))
     landing.crash(ErrorAlertStream(warehouse), UpsertTable, "upsert", after_step=True)
@@ -109,7 +122,7 @@ def test_a_repeat_is_not_charged_and_a_credit_undoes_an_overrun(
     first = [{"customer_id": customer, "cost_usd": 0.4} for customer in (1, 2, 3, 9)]
     landing.land(make.logs(*first))
     job = BudgetAlertStream(warehouse, profiles)
-    landing.crash(job, Warehouse, "append", after_step=after_step)
+    landing.crash(job, BudgetAlertStream, "_note_charged", after_step=after_step)
 
     landing.land(make.logs(*first, {"customer_id": 2, "cost_usd": -0.1}))
     overruns = landing.run(BudgetAlertStream(warehouse, profiles))
