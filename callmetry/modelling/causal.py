@@ -11,8 +11,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callmetry.accounts.health import FAST_MODELS, LATENCY_SENSITIVE
-from callmetry.concurrency import run_together
+from callmetry.accounts.health import LATENCY_SENSITIVE, fastest_models
 from callmetry.curated.calls import LATENCY_TIERS
 from callmetry.curated.customers import customer_experience
 from callmetry.functions.calendar import month_of
@@ -21,24 +20,22 @@ from callmetry.functions.nulls import or_all, or_unknown, or_zero, present
 from callmetry.operators.deduplication import distinct_calls
 from callmetry.reliability.errors import retry_outcomes
 from callmetry.reports.whatif import Assumptions
+from callmetry.sources.scratch import materialize
 
 ROUTING = "routing"
 SPEED = "speed"
 FALLBACK = "fallback"
 
-# Labels with less than this share of the traffic are misspellings or trials, not routing targets.
-_MIN_TRAFFIC_SHARE = 0.01
-
 
 def intervention_effects(
-    logs: DataFrame, profiles: DataFrame, confidence: float = 0.95
+    logs: DataFrame, profiles: DataFrame, catalog: DataFrame, confidence: float = 0.95
 ) -> DataFrame:
     """The measured and the assumed uplift of each intervention, by plan and for ``all`` plans.
 
-    ``routing`` moves latency-sensitive calls to the two fastest models. Its effect includes any
-    loss in answer quality, so it can be negative. ``speed`` is what faster answers alone would
-    bring, if the same model answered those calls within a second. ``fallback`` retries a failed
-    call on another model, which works as often as such retries do in the logs.
+    ``routing`` moves latency-sensitive calls to the catalogue's two fastest models. Its effect
+    includes any loss in answer quality, so it can be negative. ``speed`` is what faster answers
+    alone would bring, if the same model answered those calls within a second. ``fallback`` retries
+    a failed call on another model, which works as often as such retries do in the logs.
 
     Columns:
         customers: The profiled customers with rated calls.
@@ -48,15 +45,17 @@ def intervention_effects(
         measured_uplift: Effect times reach, which is the gain in a customer's mean score.
         assumed_uplift: What the what-if study credits the same customers with.
     """
-    fast_models, fallback_success = run_together(
-        logs.sparkSession, lambda: _fastest_in_practice(logs), lambda: _fallback_success_rate(logs)
-    )
+    fast_models = [row.model for row in fastest_models(catalog).collect()]
+    keys = ("customer_id", "timestamp", "model", "use_case")
+    outcomes = ("latency_ms", "is_success", "csat_score")
+    calls = materialize(distinct_calls(logs.where(present(*keys)), *keys, *outcomes))
+    fallback_success = _fallback_success_rate(calls)
     assumed = Assumptions()
     is_fallback = F.col("intervention") == FALLBACK
     success_rate = F.when(is_fallback, fallback_success).otherwise(1.0)
     gain, weight = F.col("gain"), F.col("weight")
     plans = (
-        _contrasts_by_customer(logs, fast_models)
+        _contrasts_by_customer(calls, fast_models)
         .join(customer_experience(logs, profiles), "customer_id")
         .withColumn("plan", or_unknown("plan"))
         .withColumn("assumed", F.when(is_fallback, assumed.fallback()).otherwise(assumed.routing()))
@@ -89,23 +88,20 @@ def intervention_effects(
     )
 
 
-def _contrasts_by_customer(logs: DataFrame, fast_models: list[str]) -> DataFrame:
+def _contrasts_by_customer(calls: DataFrame, fast_models: list[str]) -> DataFrame:
     """For each customer and intervention, the weighted differences of the customer's strata.
 
     A stratum's difference is the mean score of its treated calls less that of its untreated
     ones. It weighs n1 * n0 / (n1 + n0), as in a regression with a fixed effect per stratum.
     """
-    has_keys = present("customer_id", "timestamp", "model", "use_case")
-    usable = logs.where(has_keys & is_on_scale() & F.col("is_success").isin(0, 1))
+    usable = calls.where(is_on_scale() & F.col("is_success").isin(0, 1))
     stratum = ["customer_id", "use_case", "month"]
-    dated = usable.withColumn("month", month_of("timestamp"))
-    calls = distinct_calls(dated, *stratum, "model", "latency_ms", "is_success", "csat_score")
-
     treated = F.col("treated")
     with_it, without = (F.when(side, F.col("csat_score")) for side in (treated, ~treated))
     weight = F.try_divide(F.count(with_it), F.count(treated)) * F.count(without)
     return (
-        calls.select(*stratum, "csat_score", F.inline(_comparisons(fast_models)))
+        usable.withColumn("month", month_of("timestamp"))
+        .select(*stratum, "csat_score", F.inline(_comparisons(fast_models)))
         .groupBy(*stratum, "intervention", "same_model")
         .agg(
             F.count("*").alias("calls"),
@@ -157,18 +153,7 @@ def _clustered_error() -> Column:
     return F.try_divide(F.sqrt(corrected), "weight")
 
 
-def _fastest_in_practice(logs: DataFrame) -> list[str]:
-    """The established models whose successful calls have the lowest typical latency."""
-    timed = logs.where(present("model") & (F.col("is_success") == 1) & (F.col("latency_ms") > 0))
-    models = timed.groupBy("model").agg(
-        F.count("*").alias("calls"), F.avg(F.log("latency_ms")).alias("log_latency")
-    )
-    is_established = F.col("calls") >= _MIN_TRAFFIC_SHARE * timed.agg(F.count("*")).scalar()
-    fastest = models.where(is_established).orderBy("log_latency", "model").take(FAST_MODELS)
-    return [row.model for row in fastest]
-
-
-def _fallback_success_rate(logs: DataFrame) -> float | None:
+def _fallback_success_rate(calls: DataFrame) -> float | None:
     """The share of retries on another model that succeed; unknown if there are none."""
     rate = F.try_divide(F.sum("fallback_recovered"), F.sum("fallback_retries"))
-    return retry_outcomes(logs).agg(rate).first()[0]
+    return retry_outcomes(calls, has_copies=False).agg(rate).first()[0]

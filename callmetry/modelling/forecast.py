@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from callmetry.curated.model_metrics import DAILY_KEYS, dated_rows
@@ -11,8 +11,8 @@ from callmetry.functions.nulls import or_zero, present
 from callmetry.functions.numbers import clip
 from callmetry.sources.scratch import materialize
 
-# Holidays and bursts are cut back to these quantiles of a model's calls on the same weekday.
-_USUAL_RANGE = (0.1, 0.9)
+# Holidays and bursts are cut back to this many mean errors from a first fit.
+_USUAL_ERRORS = 2
 
 
 def volume_forecast(
@@ -20,15 +20,16 @@ def volume_forecast(
     catalog: DataFrame,
     last_day: date | None = None,
     horizon_days: int = 28,
-    history_weeks: int = 26,
+    half_life_days: float = 84,
 ) -> DataFrame:
     """Forecast each catalogue model's calls in the ``horizon_days`` that end with ``last_day``.
 
     By default that is the last day of the logs, which tests the forecast against the actual
-    calls; pass a later day to look ahead. Only the weeks before the horizon are learned from.
+    calls; pass a later day to look ahead. All days before the horizon are learned from, and at
+    least as many as it has. A day without calls counts as 0, and a day's weight halves with every
+    ``half_life_days`` of its age.
 
-    The forecast is a weekday pattern that all models share, times a straight line per model
-    through its days since it was first used. A history shorter than the horizon gets a flat line.
+    The forecast is a weekday pattern that all models share, times a straight line per model.
     """
     counts = materialize(
         dated_rows(logs)
@@ -36,42 +37,44 @@ def volume_forecast(
         .agg(measures.calls())
         .join(catalog.select("model"), "model")
     )
-    end = F.lit(last_day or counts.agg(F.max("date")).first()[0]).cast("date")
+    first, latest = counts.agg(F.min("date"), F.max("date")).first()
+    end = last_day or latest
+    history_days = max(horizon_days, (end - first).days + 1 - horizon_days if first else 0)
+
     # Days are numbered from the first day of the horizon, so the history is negative.
-    day = F.col("day")
-    days = F.sequence(F.lit(-7 * history_weeks), F.lit(horizon_days - 1))
+    day, actual, fitted = F.col("day"), F.col("actual_calls"), F.col("forecast_calls")
+    days = F.sequence(F.lit(-history_days), F.lit(horizon_days - 1))
     grid = (
         catalog.select("model", F.explode(days).alias("day"))
-        .withColumn("date", F.date_add(end, day - (horizon_days - 1)))
+        .withColumn("date", F.date_add(F.lit(end).cast("date"), day - (horizon_days - 1)))
         .where(present("date"))
         .join(counts, list(DAILY_KEYS), "left")
+        .withColumn("actual_calls", or_zero("calls"))
+        .withColumn("weight", F.when(day < 0, F.pow(2.0, day / half_life_days)))
     )
-    return (
-        _with_forecast(_with_usual_calls(grid), min_days_for_trend=horizon_days)
-        .where(day >= 0)
-        .select("model", "date", or_zero("calls").alias("actual_calls"), "forecast_calls")
+    usual = _USUAL_ERRORS * _recent_mean(F.abs(actual - fitted), Window.partitionBy("model"))
+    calmed = _with_fit(grid, actual).withColumn(
+        "usual", clip(actual, fitted - usual, fitted + usual)
     )
+    return _with_fit(calmed, F.col("usual")).where(day >= 0).select("model", "date", actual, fitted)
 
 
-def _with_usual_calls(grid: DataFrame) -> DataFrame:
-    """Add the history to learn from: the days since a model's first use, with outliers cut back."""
-    in_use = F.count("calls").over(Window.partitionBy("model").orderBy("day")) > 0
-    same_weekday = Window.partitionBy("model", F.weekday("date"))
+def _with_fit(grid: DataFrame, calls: Column) -> DataFrame:
+    """Set ``forecast_calls`` to the weighted least-squares fit of ``calls``."""
+    model, level, offset = Window.partitionBy("model"), F.col("level"), F.col("offset")
+    known_day = F.when(level.isNotNull(), F.col("day"))
+    slope = F.try_divide(
+        _recent_mean(offset * level, model), _recent_mean(offset * known_day, model)
+    )
+    line = _recent_mean(level, model) + or_zero(slope) * offset
     return (
-        grid.withColumn("past_calls", F.when(in_use & (F.col("day") < 0), or_zero("calls")))
-        .withColumn("usual", F.percentile("past_calls", _USUAL_RANGE).over(same_weekday))
-        .withColumn("usual_calls", clip("past_calls", F.col("usual")[0], F.col("usual")[1]))
+        grid.withColumn("pattern", _recent_mean(calls, Window.partitionBy(F.weekday("date"))))
+        .withColumn("level", F.try_divide(calls, "pattern"))
+        .withColumn("offset", F.col("day") - _recent_mean(known_day, model))
+        .withColumn("forecast_calls", F.greatest(line * F.col("pattern"), F.lit(0.0)))
     )
 
 
-def _with_forecast(grid: DataFrame, min_days_for_trend: int) -> DataFrame:
-    model, day = Window.partitionBy("model"), F.col("day")
-    pattern = F.avg("usual_calls").over(Window.partitionBy(F.weekday("date")))
-    line = F.regr_intercept("level", day).over(model) + F.regr_slope("level", day).over(model) * day
-    has_trend = F.count("level").over(model) >= min_days_for_trend
-    level = F.when(has_trend, line).otherwise(F.avg("level").over(model))
-    return (
-        grid.withColumn("pattern", pattern)
-        .withColumn("level", F.try_divide("usual_calls", "pattern"))
-        .withColumn("forecast_calls", F.greatest(level * F.col("pattern"), F.lit(0.0)))
-    )
+def _recent_mean(value: Column, days: WindowSpec) -> Column:
+    weight = F.when(value.isNotNull(), F.col("weight"))
+    return F.try_divide(F.sum(weight * value).over(days), F.sum(weight).over(days))

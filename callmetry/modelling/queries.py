@@ -13,7 +13,13 @@ from callmetry.modelling import (
     segments,
     unusual_behaviour,
 )
-from callmetry.sources.inputs import read_catalog, read_logs, read_profiles
+from callmetry.sources.inputs import (
+    read_all_traffic,
+    read_catalog,
+    read_input,
+    read_logs,
+    read_profiles,
+)
 
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +69,18 @@ def csat_driver_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routing_causal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """What faster routing and fallback would add by the logs, beside what the what-if assumes."""
-    return causal.intervention_effects(read_logs(spark, data_dir), read_profiles(spark, data_dir))
+    logs, profiles = read_logs(spark, data_dir), read_profiles(spark, data_dir)
+    return causal.intervention_effects(logs, profiles, read_catalog(spark, data_dir))
 
 
 def unusual_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's most unusual week, flagged where it hints at abuse or a broken client."""
+    """Each caller's most unusual week, flagged where it hints at abuse or a broken client."""
     logs, profiles = read_logs(spark, data_dir), read_profiles(spark, data_dir)
     return unusual_behaviour.unusual_accounts(logs, profiles)
+
+
+def account_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each caller's most unusual week over direct and partner calls, and whether it is reviewed."""
+    traffic, profiles = read_all_traffic(spark, data_dir), read_profiles(spark, data_dir)
+    accounts = unusual_behaviour.unusual_accounts(traffic, profiles)
+    return unusual_behaviour.review_queue(accounts, read_input(spark, data_dir, "account_reviews"))

@@ -1,14 +1,16 @@
 """Compare models by their ratings, allowing for who did the rating.
 
 A rating is a distinct call with a customer, a catalogue model and a score on the scale. Spark
-reduces these to one row per customer, and then to one row per model; only that small square is
-solved locally. Its size is set by the catalogue and not by the logs.
+reduces these to one row per customer and model, and then to one row per pair of models; only that
+square is solved locally. Its size is set by the catalogue and not by the logs.
 """
 
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callmetry.functions.calendar import day_of
@@ -17,14 +19,14 @@ from callmetry.functions.nulls import or_zero, present
 from callmetry.functions.numbers import clip
 from callmetry.modelling import TRAINING_END
 from callmetry.operators.deduplication import distinct_calls
+from callmetry.operators.lookups import broadcast_if_small, computed_lookup
 from callmetry.sources.scratch import materialize
 
-MAX_MODELS = 1000
-
 # An offset is shrunk towards zero as if it had this many more ratings that show none.
 SHRINKAGE = 5.0
 
 _NEWTON_STEPS = 200
+_CONVERGED = 1e-11
 
 
 def adjusted_csat(logs: DataFrame, catalog: DataFrame, shrinkage: float = SHRINKAGE) -> DataFrame:
@@ -33,24 +35,22 @@ def adjusted_csat(logs: DataFrame, catalog: DataFrame, shrinkage: float = SHRINK
     Scores are fitted as a level per model plus a ridge-penalised offset per customer. Each offset
     follows from the levels, so the offsets are eliminated and the exact minimum takes one pass.
     """
-    models, raters = _raters(logs, catalog)
-    share = F.col("count") / (F.col("all_ratings") + shrinkage)
-    equations = materialize(
-        _per_rated_model(raters)
-        .groupBy("slot", "model")
-        .agg(
-            F.sum("count").alias("ratings"),
-            (F.sum("total") / F.sum("count")).alias("raw_csat"),
-            F.sum(F.col("total") - share * F.col("all_total")).alias("target"),
-            F.array(*(F.sum(share * _cell(slot)["count"]) for slot in models)).alias("shared"),
-        )
+    share = F.col("own.count") / (F.col("all_ratings") + shrinkage)
+    models, (counts, totals, shared_counts, shared_totals) = _sums_by_pair(
+        _rating_cells(logs, catalog),
+        F.col("own.count"),
+        F.col("own.total"),
+        share * F.col("rival.count"),
+        share * F.col("rival.total"),
     )
-    rows = equations.take(MAX_MODELS)
-    slots = [row.slot for row in rows]
-    matrix = np.diag([float(row.ratings) for row in rows]) - _square(rows, "shared")
-    levels = np.linalg.solve(matrix, [row.target for row in rows])
-    adjusted = _by_slot(slots, levels).alias("adjusted_csat")
-    return equations.select("model", "ratings", "raw_csat", adjusted)
+    ratings, scores = counts.diagonal(), totals.diagonal()
+    levels = np.linalg.solve(np.diag(ratings) - shared_counts, scores - shared_totals.sum(axis=1))
+    found = {
+        "ratings": ratings.astype(np.int64),
+        "raw_csat": scores / ratings,
+        "adjusted_csat": levels,
+    }
+    return logs.sparkSession.createDataFrame(pa.table({"model": models, **found}))
 
 
 def preference_ranking(logs: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -59,29 +59,20 @@ def preference_ranking(logs: DataFrame, catalog: DataFrame) -> DataFrame:
     Each such customer is one match for every two of their models, won by the higher mean score.
     For the fit, one drawn match is added between any two models, which keeps strengths positive.
     """
-    models, raters = _raters(logs, catalog)
-
-    def points_against(slot: int) -> Column:
-        rival = _cell(slot)
-        lead = F.try_divide("total", "count") - F.try_divide(rival["total"], rival["count"])
-        return F.when(F.col("slot") != slot, (F.signum(lead) + 1) / 2)
-
-    won = [or_zero(F.sum(points_against(slot))) for slot in models]
-    played = [F.count(points_against(slot)) for slot in models]
-    results = materialize(
-        _per_rated_model(raters)
-        .groupBy("slot", "model")
-        .agg(
-            sum(played, F.lit(0).cast("long")).alias("matches"),
-            sum(won, F.lit(0.0)).alias("points"),
-            F.array(*won).alias("won"),
-        )
-        .where(F.col("matches") > 0)
+    own, rival = (F.col(f"{side}.total") / F.col(f"{side}.count") for side in ("own", "rival"))
+    is_match = (F.col("own.model") != F.col("rival.model")).cast("int")
+    models, (matches, points) = _sums_by_pair(
+        _rating_cells(logs, catalog), is_match, is_match * (F.signum(own - rival) + 1) / 2
     )
-    rows = results.take(MAX_MODELS)
-    strengths = bradley_terry(_square(rows, "won") + 0.5 * (1 - np.eye(len(rows))))
-    strength = _by_slot([row.slot for row in rows], strengths).alias("strength")
-    return results.select("model", "matches", "points", strength)
+    played = matches.any(axis=1)
+    points = points[played][:, played]
+    found = {
+        "model": models.filter(played),
+        "matches": matches[played].sum(axis=1).astype(np.int64),
+        "points": points.sum(axis=1),
+        "strength": bradley_terry(points + 0.5 * (1 - np.eye(len(points)))),
+    }
+    return logs.sparkSession.createDataFrame(pa.table(found))
 
 
 def bradley_terry(points: np.ndarray) -> np.ndarray:
@@ -95,6 +86,8 @@ def bradley_terry(points: np.ndarray) -> np.ndarray:
         curvature = matches * chance * chance.T
         step = np.linalg.solve(np.diag(curvature.sum(axis=1)) - curvature + 1, surplus)
         log_strength += step / np.abs(2 * step).max(initial=1.0)
+        if np.abs(step).max(initial=0.0) < _CONVERGED:
+            break
     return np.exp(log_strength) / np.exp(log_strength).sum()
 
 
@@ -110,77 +103,68 @@ def recommendations(
     mean score, plus the customer's general leniency, plus that customer's liking for the model.
     """
     learnable = (F.col("is_success") == 1) & (day_of("timestamp") < training_end)
-    raters = materialize(_raters(logs.where(learnable), catalog)[1])
-    mean_score = F.sum("total") / F.sum("count")
-    levels = dict(_per_rated_model(raters).groupBy("slot").agg(mean_score).take(MAX_MODELS))
-
-    expected_total = sum(_cell(slot)["count"] * level for slot, level in sorted(levels.items()))
-    leniency = (F.col("all_total") - expected_total) / (F.col("all_ratings") + shrinkage)
-    prior = _by_slot(list(levels), np.array(list(levels.values()))) + F.col("leniency")
-    predicted = (F.col("total") + shrinkage * prior) / (F.col("count") + shrinkage)
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("predicted_csat"), "model")
+    cells = materialize(_rating_cells(logs.where(learnable), catalog))
+    levels = cells.groupBy("model").agg((F.sum("total") / F.sum("count")).alias("level"))
+    surplus = F.sum(F.col("total") - F.col("count") * F.col("level"))
+    tried = F.collect_list(F.struct("model", F.struct("count", "total")))
+
+    def prediction(rated: Column) -> Column:
+        own = F.col("tried")[rated["model"]]
+        count, total = or_zero(own["count"]), or_zero(own["total"])
+        score = (total + shrinkage * (rated["level"] + F.col("leniency"))) / (count + shrinkage)
+        best_first = -clip(score, LOWEST_SCORE, HIGHEST_SCORE)
+        return F.struct(best_first.alias("order"), rated["model"].alias("model"), count.alias("n"))
+
     return (
-        raters.select("customer_id", leniency.alias("leniency"), F.inline("cells"))
-        .where(F.col("slot").isin(list(levels)))
+        cells.join(computed_lookup(levels), "model")
+        .groupBy("customer_id")
+        .agg(
+            (surplus / (F.sum("count") + shrinkage)).alias("leniency"),
+            F.map_from_entries(tried).alias("tried"),
+        )
+        .withColumn("levels", levels.agg(F.collect_list(F.struct("model", "level"))).scalar())
+        .select("customer_id", F.sort_array(F.transform("levels", prediction)).alias("ranked"))
+        .select("customer_id", F.posexplode("ranked").alias("place", "pair"))
         .select(
             "customer_id",
-            "model",
-            F.col("count").alias("ratings"),
-            clip(predicted, LOWEST_SCORE, HIGHEST_SCORE).alias("predicted_csat"),
+            "pair.model",
+            F.col("pair.n").alias("ratings"),
+            (-F.col("pair.order")).alias("predicted_csat"),
+            (F.col("place") == 0).alias("recommended"),
         )
-        .withColumn("recommended", F.row_number().over(best_first) == 1)
     )
 
 
-def _raters(logs: DataFrame, catalog: DataFrame) -> tuple[range, DataFrame]:
-    """The slots of the catalogue's models, and one row per customer with a cell for each slot.
-
-    A cell holds the ``slot``, its ``model``, and the ``count`` and ``total`` of the scores.
-    """
-    models = sorted(row.model for row in catalog.select("model").take(MAX_MODELS + 1))
-    if len(models) > MAX_MODELS:
-        raise ValueError(f"cannot compare a catalogue of more than {MAX_MODELS} models")
-    rated = logs.where(present("customer_id") & F.col("model").isin(models) & is_on_scale())
-
-    def cell(slot: int, model: str | None) -> Column:
-        score = F.when(F.col("model") == model, F.col("csat_score"))
-        return F.struct(
-            F.lit(slot).alias("slot"),
-            F.lit(model).cast("string").alias("model"),
-            F.count(score).alias("count"),
-            or_zero(F.sum(score)).alias("total"),
-        )
-
-    # An empty catalogue still needs one cell, to give the array its type.
-    cells = [cell(slot, model) for slot, model in enumerate(models or [None])]
-    return range(len(cells)), (
+def _rating_cells(logs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The ``count`` and ``total`` of the scores that each customer gave each catalogue model."""
+    models = broadcast_if_small(catalog.select("model"))
+    rated = logs.where(present("customer_id") & is_on_scale()).join(models, "model", "left_semi")
+    return (
         distinct_calls(rated, "customer_id", "model", "csat_score")
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("all_ratings"),
-            F.sum("csat_score").alias("all_total"),
-            F.array(*cells).alias("cells"),
-        )
+        .groupBy("customer_id", "model")
+        .agg(F.count("*").alias("count"), F.sum("csat_score").alias("total"))
     )
 
 
-def _cell(slot: int) -> Column:
-    return F.col("cells")[slot]
-
-
-def _per_rated_model(raters: DataFrame) -> DataFrame:
-    return raters.select("*", F.inline("cells")).where(F.col("count") > 0)
+def _sums_by_pair(cells: DataFrame, *terms: Column) -> tuple[pa.Array, np.ndarray]:
+    """The rated models, and for each term a square of its sums over the customers who rated both.
 
-
-def _square(rows: list[Row], name: str) -> np.ndarray:
-    """The rows' arrays called ``name``, cut down to the slots that have a row."""
-    entries = [[row[name][other.slot] for other in rows] for row in rows]
-    return np.array(entries, dtype=float).reshape(len(rows), len(rows))
-
-
-def _by_slot(slots: list[int], values: np.ndarray) -> Column:
-    """The one of ``values`` that belongs to a row's ``slot``."""
-    lookup = F.map_from_arrays(
-        F.lit(slots).cast("array<int>"), F.lit(values.tolist()).cast("array<double>")
+    A term may use the customer's ``own`` and ``rival`` cell and the number of ``all_ratings``.
+    """
+    pairs = (
+        cells.groupBy("customer_id")
+        .agg(
+            F.sum("count").alias("all_ratings"),
+            F.collect_list(F.struct("model", "count", "total")).alias("cells"),
+        )
+        .withColumn("own", F.explode("cells"))
+        .withColumn("rival", F.explode("cells"))
+        .groupBy(F.col("own.model").alias("row"), F.col("rival.model").alias("column"))
+        .agg(*(F.sum(term).alias(f"sum_{number}") for number, term in enumerate(terms)))
+        .toArrow()
     )
-    return F.try_element_at(lookup, "slot")
+    models = pairs["row"].unique().sort()
+    rows, columns = (pc.index_in(pairs[side], models).to_numpy() for side in ("row", "column"))
+    squares = np.zeros((len(terms), len(models), len(models)))
+    squares[:, rows, columns] = [sums.to_numpy() for sums in pairs.columns[2:]]
+    return models, squares

@@ -5,105 +5,131 @@ outage everybody's errors rise at once. Only a week that departs from both is su
 """
 
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from callmetry.functions import measures
-from callmetry.functions.calendar import MINUTE, slot_of, week_of
-from callmetry.functions.nulls import or_unknown, present
+from callmetry.functions.calendar import MINUTE, SECOND, slot_of, week_of
+from callmetry.functions.nulls import or_unknown, or_zero, present
 from callmetry.operators.deduplication import distinct_calls, latest_per_key
 from callmetry.operators.lookups import computed_lookup
 from callmetry.sources.scratch import materialize
 
-# The signals of a week, each with the least spread that it is measured in. This keeps a very
-# steady history or peer group from making a trivial change look large.
-SIGNALS = {"bursts": 0.7, "prompt_size": 0.25, "error_rate": 0.05, "night_share": 0.2}
 
-_SHARES = ("error_rate", "night_share")
+class Signal(NamedTuple):
+    """How a signal is judged.
+
+    Attributes:
+        least_spread: The smallest unit of departure, so that among very steady accounts a trivial
+            change does not look large.
+        either_way: Whether a fall is as suspicious as a rise.
+    """
+
+    least_spread: float
+    either_way: bool = False
+
+
+SIGNALS = {
+    "bursts": Signal(0.15),
+    "pace": Signal(0.1),
+    "prompt_size": Signal(0.1, either_way=True),
+    "error_rate": Signal(0.03),
+    "night_share": Signal(0.06),
+}
+
 _NIGHT_ENDS_AT = 6
-_PAST_WEEKS = 12
-_MIN_PAST_WEEKS = 3
+_MIN_OWN_WEEKS = 3
+_MIN_PEERS = 5
+
+# A minute is busy with calls in this many of its seconds.
+_BUSY_SECONDS = 4
+
+# The signals of a week with fewer calls are mostly chance, and one with twice as many counts half.
+_TELLING_CALLS = 10
 
-# The distance between the quartiles of a normal distribution, in standard deviations.
-_QUARTILE_RANGE = 1.349
+# A normal variable lies within this many standard deviations in this share of cases.
+_USUAL_SHARE, _USUAL_DEVIATIONS = 0.95, 1.96
 
 
 def unusual_accounts(
-    logs: DataFrame,
-    profiles: DataFrame,
-    since: date = date.min,
-    min_calls: int = 10,
-    threshold: float = 3.0,
+    logs: DataFrame, profiles: DataFrame, since: date = date.min, threshold: float = 5.0
 ) -> DataFrame:
-    """For each customer with enough history, the week from ``since`` on that stands out most.
+    """For every caller with a dated call from ``since`` on, the week that stands out most.
 
-    Weeks with at least ``min_calls`` calls are compared with the customer's previous such weeks
-    and with the same week of the customers on the same plan. ``score`` combines the departures
-    of all signals, in standard deviations, and ``is_unusual`` says whether it reaches
-    ``threshold``. The remaining columns describe the ``signal`` that departs most.
+    Each week is compared with the same week of the customers on the same plan, and with all the
+    customer's earlier weeks. Where those are too few the later ones help out, and an account with
+    hardly any other week is compared with its peers alone.
+
+    ``score`` combines the departures of all signals, in standard deviations of what is usual. It
+    is lowered by what the largest of so many weeks reaches by chance, so a long history raises no
+    more alarms than a short one. ``is_unusual`` says whether it reaches ``threshold``, and the
+    remaining columns describe the ``signal`` that departs most.
     """
     account = ["customer_id", "plan"]
-    signals = materialize(
+    weeks = materialize(
         _weekly_signals(logs)
-        .where(F.col("calls") >= min_calls)
         .join(profiles.select(*account), "customer_id", "left")
         .withColumn("plan", or_unknown("plan"))
-        .unpivot([*account, "week_start", "calls"], list(SIGNALS), "signal", "value")
-        .where(present("value"))
     )
-    departure = F.col("departure")
-    evidence = F.struct("signal", "value", "own_mean", "peer_median")
-    weeks = (
-        _with_departures(signals)
-        .where(F.col("week_start") >= since.isoformat())
-        .groupBy(*account, "week_start", "calls")
-        .agg(
-            F.sqrt(F.sum(departure * departure)).alias("score"),
-            F.max_by(evidence, F.struct(departure, "signal")).alias("evidence"),
+    compared = materialize(
+        _with_own_means(weeks).join(_peer_medians(weeks), ["week_start", "plan"])
+    )
+    evidence = F.array(*_evidence(compared))
+    squares = F.aggregate("evidence", F.lit(0.0), lambda total, one: total + one["departure"] ** 2)
+    score = F.sqrt(F.greatest(squares - 2 * F.log("weeks"), F.lit(0.0)))
+    scored = (
+        compared.where(F.col("week_start") >= since.isoformat())
+        .withColumn("evidence", evidence)
+        .select(
+            *account,
+            "week_start",
+            "calls",
+            score.alias("score"),
+            F.array_max("evidence").alias("top"),
         )
     )
     return (
-        latest_per_key(weeks, account, order=["score", "week_start"])
-        .select("*", (F.col("score") >= threshold).alias("is_unusual"), "evidence.*")
-        .drop("evidence")
+        latest_per_key(scored, account, order=["score", "week_start"])
+        .select("*", (F.col("score") >= threshold).alias("is_unusual"), "top.*")
+        .drop("top", "departure")
     )
 
 
-def _with_departures(signals: DataFrame) -> DataFrame:
-    """Add the smaller of each value's distances from the customer's past and from the peers."""
-    peer_group = ["plan", "week_start", "signal"]
-    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75])
-    peers = signals.groupBy(*peer_group).agg(
-        quartiles[1].alias("peer_median"),
-        ((quartiles[2] - quartiles[0]) / _QUARTILE_RANGE).alias("peer_spread"),
-    )
-    by_week = Window.partitionBy("customer_id", "signal").orderBy("week_start")
-    past = by_week.rowsBetween(-_PAST_WEEKS, -1)
-    own = {
-        "past_weeks": F.count("value").over(past),
-        "own_mean": F.avg("value").over(past),
-        "own_spread": F.stddev_samp("value").over(past),
-    }
-    from_both = [_distance("own_mean", "own_spread"), _distance("peer_median", "peer_spread")]
-    return (
-        signals.withColumns(own)
-        .where(F.col("past_weeks") >= _MIN_PAST_WEEKS)
-        .join(computed_lookup(peers), peer_group)
-        .withColumn("departure", F.least(*from_both))
+def review_queue(accounts: DataFrame, reviews: DataFrame) -> DataFrame:
+    """:func:`unusual_accounts` with the latest review that overlaps each account's week.
+
+    An account ``needs_review`` if it is unusual and no such review is finished or under way.
+    """
+    week = F.col("week_start")
+    overlaps = (F.col("period_start") < F.date_add(week, 7)) & (F.col("period_end") >= week)
+    covering = accounts.select("customer_id", week).join(reviews, "customer_id").where(overlaps)
+    verdicts = covering.select(
+        "customer_id", "review_id", F.lower(F.trim("verdict")).alias("verdict")
     )
+    return accounts.join(
+        latest_per_key(verdicts, ["customer_id"], ["review_id"]), "customer_id", "left"
+    ).withColumn("needs_review", F.col("is_unusual") & F.isnull("review_id"))
 
 
 def _weekly_signals(logs: DataFrame) -> DataFrame:
-    """Each customer's weeks; bursts (most calls in a minute) and prompt size are logarithms."""
+    """The signals of each customer's weeks; all but the two shares are logarithms.
+
+    Bursts are the most calls in a minute. Pace is the number of busy minutes: a script keeps
+    calling, while an ordinary batch is over at once.
+    """
     dated = logs.where(present("customer_id", "timestamp"))
     calls = distinct_calls(dated, "customer_id", "timestamp", "input_tokens", "is_success")
     log_tokens = F.log(F.when(F.col("input_tokens") > 0, F.col("input_tokens")))
+    second = F.pmod(slot_of("timestamp", SECOND), 60).cast("int")
+    seconds_used = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), second))
     minutes = calls.groupBy(
         "customer_id", week_of("timestamp").alias("week_start"), slot_of("timestamp", MINUTE)
     ).agg(
         measures.calls(),
         measures.failures(),
+        (F.bit_count(seconds_used) >= _BUSY_SECONDS).alias("is_busy"),
         F.count_if(F.hour("timestamp") < _NIGHT_ENDS_AT).alias("night_calls"),
         F.sum(log_tokens).alias("log_tokens"),
         F.count(log_tokens).alias("prompts"),
@@ -111,15 +137,78 @@ def _weekly_signals(logs: DataFrame) -> DataFrame:
     return minutes.groupBy("customer_id", "week_start").agg(
         F.sum("calls").alias("calls"),
         F.log(F.max("calls")).alias("bursts"),
+        F.log(F.greatest(F.count_if("is_busy"), F.lit(1))).alias("pace"),
         F.try_divide(F.sum("log_tokens"), F.sum("prompts")).alias("prompt_size"),
         (F.sum("failures") / F.sum("calls")).alias("error_rate"),
         (F.sum("night_calls") / F.sum("calls")).alias("night_share"),
     )
 
 
-def _distance(centre: str, spread: str) -> Column:
-    """How far a value is from a centre. A share of few calls is allowed its sampling error."""
-    value, signal = F.col("value"), F.col("signal")
-    least_spread = F.map_from_arrays(F.lit(list(SIGNALS)), F.lit(list(SIGNALS.values())))[signal]
-    by_chance = F.when(signal.isin(*_SHARES), F.sqrt(value * (1 - value) / F.col("calls")))
-    return F.abs(value - F.col(centre)) / F.greatest(spread, least_spread, by_chance)
+def _with_own_means(weeks: DataFrame) -> DataFrame:
+    """Add the customer's number of ``weeks``, and its usual signals as ``own``."""
+    in_order = Window.partitionBy("customer_id").orderBy("week_start")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    ever = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def mean_of_others(name: str, span: WindowSpec) -> Column:
+        # Weights are capped, so that one busy week cannot hide the next.
+        weight = or_zero(F.when(present(name), F.least("calls", F.lit(_TELLING_CALLS))))
+        weighted = or_zero(F.col(name)) * weight
+        mean = F.try_divide(
+            F.sum(weighted).over(span) - weighted, F.sum(weight).over(span) - weight
+        )
+        return F.when(F.count("*").over(span) > _MIN_OWN_WEEKS, mean)
+
+    means = [
+        F.coalesce(*(mean_of_others(name, span) for span in (so_far, ever))).alias(name)
+        for name in SIGNALS
+    ]
+    return weeks.withColumns({"weeks": F.count("*").over(ever), "own": F.struct(*means)})
+
+
+def _peer_medians(weeks: DataFrame) -> DataFrame:
+    """The median signals of each week and plan; of the whole week, or all weeks, if too few."""
+    medians = F.struct(*(F.percentile_approx(name, 0.5).alias(name) for name in SIGNALS))
+    groups = weeks.rollup("week_start", "plan").agg(
+        F.count("*").alias("size"), medians.alias("medians")
+    )
+    enough = F.when(F.col("size") >= _MIN_PEERS, F.col("medians"))
+    of_week = F.max(F.when(F.isnull("plan"), enough)).over(Window.partitionBy("week_start"))
+    of_all = groups.where(F.isnull("week_start")).select("medians").scalar()
+    peers = groups.select("week_start", "plan", F.coalesce(enough, of_week).alias("peers"))
+    return computed_lookup(peers.withColumn("peers", F.coalesce("peers", of_all)))
+
+
+def _evidence(compared: DataFrame) -> list[Column]:
+    """For each signal, a struct that starts with its departure in units of what is usual."""
+    gaps = {}
+    for name in SIGNALS:
+        # The geometric mean is large only if both gaps are.
+        gaps[name, "both"] = F.sqrt(_gap(name, "own") * _gap(name, "peers"))
+        gaps[name, "peers"] = _gap(name, "peers")
+    usual = (or_zero(F.percentile_approx(gap, _USUAL_SHARE)) for gap in gaps.values())
+    limits = compared.where(F.col("calls") >= _TELLING_CALLS).agg(*usual).first()
+    departures = {
+        (name, kind): gap / max(limit / _USUAL_DEVIATIONS, SIGNALS[name].least_spread)
+        for ((name, kind), gap), limit in zip(gaps.items(), limits, strict=True)
+    }
+
+    def evidence(name: str) -> Column:
+        own = F.col("own")[name]
+        from_peers_alone = F.when(own.isNull(), departures[name, "peers"])
+        return F.struct(
+            from_peers_alone.otherwise(departures[name, "both"]).alias("departure"),
+            F.lit(name).alias("signal"),
+            F.col(name).alias("value"),
+            own.alias("own_mean"),
+            F.col("peers")[name].alias("peer_median"),
+        )
+
+    return list(map(evidence, SIGNALS))
+
+
+def _gap(name: str, centre: str) -> Column:
+    """How far a signal lies beyond a centre, discounted for few calls; 0 if either is unknown."""
+    rise, calls = F.col(name) - F.col(centre)[name], F.col("calls")
+    beyond = F.greatest(F.abs(rise) if SIGNALS[name].either_way else rise, F.lit(0.0))
+    return beyond * calls / (calls + 2 * _TELLING_CALLS)

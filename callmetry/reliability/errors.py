@@ -126,26 +126,32 @@ def error_budget_burn(logs: DataFrame, allowed_error_pct: float = 5.0) -> DataFr
     )
 
 
-def failures_with_retries(logs: DataFrame, window: timedelta = RETRY_WINDOW) -> DataFrame:
+def failures_with_retries(
+    logs: DataFrame, window: timedelta = RETRY_WINDOW, *, has_copies: bool = True
+) -> DataFrame:
     """Every failed call with its ``retry``: the ``model`` and ``is_success`` of the next call.
 
     A retry is the very next call of the same customer and use case, if it starts in ``window``.
+    Without ``has_copies`` the calls are taken to be distinct already, which saves a shuffle.
     """
     caller = ["customer_id", "use_case"]
     complete = logs.where(present(*caller, "timestamp", "model"))
-    calls = distinct_calls(complete, *caller, "timestamp", "model", "is_success")
+    calls = complete.select("log_id", *caller, "timestamp", "model", "is_success")
+    calls = calls.distinct() if has_copies else calls
     timeline = Timeline(caller, "timestamp", "log_id", reach=window)
     outcome = F.struct("model", "is_success")
     followed = timeline.with_next(calls, outcome, "retry", crowded=timeline.is_crowded(complete))
     return followed.where(measures.is_failure())
 
 
-def retry_outcomes(logs: DataFrame, window: timedelta = RETRY_WINDOW) -> DataFrame:
+def retry_outcomes(
+    logs: DataFrame, window: timedelta = RETRY_WINDOW, *, has_copies: bool = True
+) -> DataFrame:
     """How many of each model's failures a retry repairs, on the same or on a fallback model."""
     same_model = F.col("retry.model") == F.col("model")
     recovered = F.col("retry.is_success") == 1
     return (
-        failures_with_retries(logs, window)
+        failures_with_retries(logs, window, has_copies=has_copies)
         .groupBy("model")
         .agg(
             F.count("*").alias("failures"),

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callmetry.curated.model_metrics import usecase_performance
-from callmetry.reliability import anomalies, capacity, errors, latency
-from callmetry.sources.inputs import read_catalog, read_logs
+from callmetry.reliability import anomalies, capacity, drift, errors, hotspots, latency
+from callmetry.sources.inputs import read_catalog, read_logs, read_profiles
 
 
 def hourly_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +56,13 @@ def model_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a model's latency, satisfaction or error rate left its usual range."""
     return anomalies.daily_metric_anomalies(read_logs(spark, data_dir))
+
+
+def failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combinations of month, model, use case and kind of customer in which failures gather."""
+    return hotspots.failure_hotspots(read_logs(spark, data_dir), read_profiles(spark, data_dir))
+
+
+def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the distribution of each model's sizes, latency, cost and scores moved each month."""
+    return drift.model_drift(read_logs(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callmetry.curated.customers import customer_experience, customer_usage
 from callmetry.curated.model_metrics import daily_model_averages, usecase_performance
-from callmetry.reports import publishing, rankings, trends, whatif
+from callmetry.reports import attribution, publishing, rankings, trends, whatif
 from callmetry.sources.inputs import read_logs, read_profiles
 from callmetry.sources.scratch import materialize, scratch_folder
 from callmetry.sources.warehouse import Warehouse
@@ -42,6 +42,11 @@ def csat_trend_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.csat_trend_by_model(_daily(spark, data_dir)).orderBy("month", "model")
 
 
+def csat_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's change in satisfaction came from scores, and how much from mix."""
+    return attribution.csat_change_attribution(read_logs(spark, data_dir))
+
+
 def latency_csat_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each model's daily satisfaction moves with its daily latency."""
     return rankings.latency_csat_correlation(_daily(spark, data_dir))

@@ -61,6 +61,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     """Rows for every input table that keep only the promises about ids and copies."""
     maker = _Maker(random.Random(seed))
     logs = [maker.call(number) for number in range(1500)]
+    outage = {"model": "gamma", "use_case": "translation", "is_success": 0}
+    logs[-30:] = [call | outage for call in logs[-30:]]
     profiles = [maker.profile(number) for number in [*sorted(set(CUSTOMERS))[:-5], 2**63 - 1, 99]]
     experiments = [maker.experiment(number) for number in range(120)]
     return {

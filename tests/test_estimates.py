@@ -9,6 +9,7 @@ import pytest
 
 from callmetry.modelling import causal, queries, ratings, segments, unusual_behaviour
 from callmetry.schemas import USE_CASES
+from callmetry.sources.inputs import read_logs, read_profiles
 from tests.awkward_data import CATALOG
 from tests.builders import after, rows
 
@@ -19,6 +20,11 @@ def rated(awkward_dir):
     return logs[logs.csat_score.between(1, 5) & logs.model.isin(m["model"] for m in CATALOG)]
 
 
+@pytest.fixture
+def catalog(make):
+    return make.catalog("slow", "good", x={"avg_latency_ms": 1.0}, y={"avg_latency_ms": 2.0})
+
+
 def test_adjusted_scores_equal_a_full_ridge_regression(spark, awkward_dir, rated):
     rated = rated.dropna(subset="customer_id")
     models, customers = pd.get_dummies(rated.model), pd.get_dummies(rated.customer_id)
@@ -44,6 +50,29 @@ def test_strengths_make_expected_points_equal_actual_points(spark, awkward_dir,
     assert tally.surplus.abs().max() < 1e-9 and found.strength.sum() == pytest.approx(1)
 
 
+def test_a_catalogue_of_1500_models_is_compared_like_any_other(make):
+    # A ring in which every model wins one match with a 5 and loses one with a 3.
+    names = [f"m{n:04}" for n in range(1500)]
+    ring = [
+        {"customer_id": n, "model": names[n - lost], "csat_score": 5 - 2 * lost}
+        for n in range(1500)
+        for lost in (0, 1)
+    ]
+    logs, catalog = make.logs(*ring), make.catalog(*names)
+    assert rows(ratings.adjusted_csat(logs, catalog)) == [
+        (name, 2, 4, pytest.approx(4)) for name in names
+    ]
+    even = pytest.approx(1 / 1500)
+    assert rows(ratings.preference_ranking(logs, catalog)) == [(name, 2, 1, even) for name in names]
+    two_customers = logs.withColumn("customer_id", logs["customer_id"] % 2)
+    assert ratings.recommendations(two_customers, catalog).count() == 3000
+
+
+def test_no_ratings_give_no_rows(make, catalog):
+    for fit in (ratings.adjusted_csat, ratings.preference_ranking, ratings.recommendations):
+        assert rows(fit(make.logs({"csat_score": None}), catalog)) == []
+
+
 def test_strengths_converge_on_utterly_lopsided_results():
     points = np.triu(np.full((6, 6), 1e9), 1) + 0.5 * (1 - np.eye(6))
     strength = ratings.bradley_terry(points)
@@ -90,7 +119,7 @@ def test_each_of_a_few_distinct_points_gets_its_own_segment(make, distinct_point
     assert max(distance for _, distance in found) < 1e-9
 
 
-def test_planted_effects_are_recovered_despite_confounding(make):
+def test_planted_effects_are_recovered_despite_confounding(make, catalog):
     """Lenient customers mostly use the slow model, which hides that fast calls rate higher."""
     rng, calls = random.Random(4), []
     for customer in range(60):
@@ -114,7 +143,7 @@ def test_planted_effects_are_recovered_despite_confounding(make):
 
     odd = [{"customer_id": None}, {"csat_score": 10}, {"timestamp": None}, {"is_success": None}]
     profiles = make.profiles(*({"customer_id": customer} for customer in range(60)))
-    found = causal.intervention_effects(make.logs(*calls, *odd), profiles).toPandas()
+    found = causal.intervention_effects(make.logs(*calls, *odd), profiles, catalog).toPandas()
     overall = found[found.plan == "all"].set_index("intervention")
     for name, planted in {"routing": 0.5, "fallback": 2.0}.items():
         effect = overall.loc[name]
@@ -124,10 +153,10 @@ def test_planted_effects_are_recovered_despite_confounding(make):
     assert overall.assumed_uplift["fallback"] == pytest.approx(0.3)
 
 
-def test_speed_can_help_while_routing_to_weaker_models_hurts(make):
+def test_speed_can_help_while_routing_to_weaker_models_hurts(make, catalog):
     calls = [("good", 900.0, 5), ("good", 2000.0, 4), ("x", 100.0, 3), ("y", 100.0, 3)]
     logs = make.logs(*({"model": m, "latency_ms": ms, "csat_score": s} for m, ms, s in calls))
-    found = causal.intervention_effects(logs, make.profiles({})).where("plan = 'all'")
+    found = causal.intervention_effects(logs, make.profiles({}), catalog).where("plan = 'all'")
     assert rows(found, "intervention", "effect_per_call", "reach_pct", "measured_uplift") == [
         ("fallback", None, None, None),
         ("routing", -1.5, 50.0, -0.75),
@@ -135,6 +164,14 @@ def test_speed_can_help_while_routing_to_weaker_models_hurts(make):
     ]
 
 
+def test_a_rarely_used_fast_model_is_a_routing_target(make, catalog):
+    logs = make.logs(*[{"model": "slow"}] * 500, {"model": "x", "csat_score": 5})
+    found = causal.intervention_effects(logs, make.profiles({}), catalog)
+    assert rows(
+        found.where("plan = 'all' AND intervention = 'routing'"), "effect_per_call"
+    ) == [(1.0,)]
+
+
 def test_only_a_break_from_both_past_and_peers_is_unusual(make):
     def call(customer, week, n):
         start = after(weeks=week, minutes=5 * n)
@@ -165,3 +202,33 @@ def test_only_a_break_from_both_past_and_peers_is_unusual(make):
     }
     recent = unusual_behaviour.unusual_accounts(logs, profiles, since=after(weeks=4).date())
     assert rows(recent, "is_unusual") == [(False,)] * 12
+
+
+def test_every_caller_is_scored_and_few_besides_planted_abuse_are_flagged(
+    spark, make, large_sample_dir
+):
+    flood = {"timestamp": after(weeks=20, hours=-9), "input_tokens": 90_000, "is_success": 0}
+    quiet = [{"customer_id": -1, "timestamp": after(weeks=n // 5, days=n % 5)} for n in range(100)]
+    planted = make.logs(*quiet, *({"customer_id": -1 - n % 2, **flood} for n in range(1000)))
+    logs = read_logs(spark, large_sample_dir).union(planted)
+    found = unusual_behaviour.unusual_accounts(logs, read_profiles(spark, large_sample_dir))
+    flags = dict(rows(found, "customer_id", "is_unusual"))
+    assert len(flags) == logs.select(
+        "customer_id", "timestamp"
+    ).dropna().select("customer_id").distinct().count()
+    assert flags[-1] and flags[-2] and sum(flags.values()) < 0.03 * len(flags)
+
+
+def test_the_review_queue_agrees_with_the_verdicts_of_people(spark, large_sample_dir):
+    queue = queries.account_review_queue(spark, large_sample_dir).toArrow().to_pandas()
+    reviews = pd.read_parquet(
+        f"{large_sample_dir}/account_reviews.parquet", dtype_backend="pyarrow"
+    )
+    in_trouble = queue.customer_id.isin(
+        reviews[reviews.verdict.isin(["abusive", "broken"])].customer_id
+    )
+    reviewed = queue[queue.is_unusual & queue.verdict.notna()]
+    assert queue.is_unusual[in_trouble].mean() > 0.7 and (
+        reviewed.verdict != "cleared"
+    ).mean() > 0.7
+    assert queue.needs_review.equals(queue.is_unusual & queue.review_id.isna())

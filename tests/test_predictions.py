@@ -111,6 +111,12 @@ def test_forecast_repeats_a_weekly_pattern_whatever_the_horizon_holds(make):
     assert [row[-1] for row in rows(found)] == pytest.approx(expected)
 
 
+def test_one_burst_on_an_idle_model_is_not_carried_forward(make):
+    logs = make.logs({}, *[{"timestamp": after(days=230)}] * 100, {"timestamp": after(days=258)})
+    found = forecast.volume_forecast(logs, make.catalog("a"))
+    assert sum(calls for (calls,) in rows(found, "forecast_calls")) <= 100
+
+
 def test_recommendations_beat_each_models_mean_rating(spark, large_sample_dir, calls):
     found = queries.model_recommendations(spark, large_sample_dir).toArrow().to_pandas()
     assert (found.groupby("customer_id").recommended.sum() == 1).all()
