@@ -2,12 +2,14 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from callmetry.sources.inputs import INPUT_SCHEMAS
 
@@ -39,6 +41,28 @@ def physical_plan(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def guarded_plans(spark: SparkSession) -> Iterator[None]:
+    """Assert that no plan that runs in the block pairs all rows or leaves the JVM.
+
+    This also sees the plans behind stored tables and intermediate results.
+    """
+    executions = spark._jsparkSession.sharedState().statusStore()
+
+    def latest_id() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        count = executions.executionsCount()
+        return executions.executionsList(count - 1, 1).head().executionId() if count else -1
+
+    before = latest_id()
+    yield
+    plans = [executions.execution(number) for number in range(before + 1, latest_id() + 1)]
+    text = "".join(plan.get().physicalPlanDescription() for plan in plans if plan.isDefined())
+    assert "Scan parquet" in text and not re.search(
+        "Cartesian|NestedLoop|Python|Pandas|InArrow", text
+    )
+
+
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
 
