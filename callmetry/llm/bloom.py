@@ -28,7 +28,9 @@ class BlockedBloomFilter:
     n_blocks: int
 
     @classmethod
-    def of(cls, keys: DataFrame, key: str, n_keys: int, bits_per_key: float) -> "BlockedBloomFilter":
+    def of(
+        cls, keys: DataFrame, key: str, n_keys: int, bits_per_key: float
+    ) -> "BlockedBloomFilter":
         """Build and store the filter of a column. 16 bits per key pass 0.1% of the strangers."""
         n_blocks = min(max(1, math.ceil(n_keys * bits_per_key / _BLOCK_BITS)), MAX_BLOCKS)
         one = F.lit(1).cast("long")

@@ -70,7 +70,9 @@ def _write_shard(batches: Batches, uri: str, lines_per_block: int) -> Iterator[p
             block = list(islice(lines, lines_per_block))
 
     if first_block := list(islice(lines, lines_per_block)):
-        names = folder.add(blocks(first_block), ".cdx.gz"), folder.add([_as_lines(directory)], ".idx")
+        names = folder.add(blocks(first_block), ".cdx.gz"), folder.add(
+            [_as_lines(directory)], ".idx"
+        )
         yield from batches_of([(directory[0][0], directory[-1][1], *names)], [pa.string()] * 4)
 
 

@@ -51,7 +51,7 @@ class LeakCriteria:
 
 
 def as_completions(benchmark: DataFrame) -> DataFrame:
-    """Items of a benchmark that only has ``item_id`` and ``text``: the last quarter is the answer."""
+    """Items from just ``item_id`` and ``text``, whose last quarter is taken for the answer."""
     words = F.regexp_extract_all("text", F.lit(r"\S+"), 0)
     answer_words = F.floor(F.array_size(words) / 4).cast("int")
     question_words = F.array_size(words) - answer_words

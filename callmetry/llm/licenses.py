@@ -65,7 +65,9 @@ def find_licenses(
 
     diagonals = _vote(id_and_text(docs), broadcast_if_small(places, size), gram_words)
     spans = _merge_neighbours(diagonals, max_drift)
-    checked = _verify(spans.join(broadcast_if_small(wordings, size), "template", "left"), gram_words)
+    checked = _verify(
+        spans.join(broadcast_if_small(wordings, size), "template", "left"), gram_words
+    )
 
     is_close = (F.size("words") >= min_fuzzy_words) & (F.col("score") >= min_score)
     span = F.struct("start", "end", "template", "label", "score", "exact")

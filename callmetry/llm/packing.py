@@ -54,7 +54,11 @@ def pack(
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     bounds = optimal_bounds(histogram, buckets) or [max_length]
     batch_counts = [
-        -(-sum(n for length, n in histogram.items() if low < length <= high) // (token_budget // high))
+        -(
+            -sum(n for length, n in histogram.items() if low < length <= high) // (
+                token_budget // high
+            )
+        )
         for low, high in pairwise([0, *bounds])
     ]
     first_batch = F.lit([0, *accumulate(batch_counts)])[F.col("bucket")]
@@ -147,11 +151,15 @@ def _ranked_in_buckets(sequences: DataFrame, bounds: Sequence[int]) -> DataFrame
     lane = ["bucket", "lane"]
     before = F.sum("count").over(Window.partitionBy("bucket").orderBy("lane")) - F.col("count")
     shifts = computed_lookup(placed.groupBy(*lane).count().select(*lane, before.alias("before")))
-    in_lane = F.row_number().over(Window.partitionBy(*lane).orderBy("draw", "doc_id", "token_start"))
+    in_lane = F.row_number().over(
+        Window.partitionBy(*lane).orderBy("draw", "doc_id", "token_start")
+    )
     return placed.join(shifts, lane).withColumn("rank", F.col("before") + in_lane - 1)
 
 
-def _sequences(batches: Batches, vocabulary: Vocabulary, max_length: int) -> Iterator[pa.RecordBatch]:
+def _sequences(
+    batches: Batches, vocabulary: Vocabulary, max_length: int
+) -> Iterator[pa.RecordBatch]:
     encode, id_type = vocabulary.encoder(), vocabulary.id_type()
     for docs in text_chunks(batches):
         encoded = encode(docs["text"])

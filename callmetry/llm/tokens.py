@@ -53,7 +53,9 @@ class Vocabulary:
         """The tokenizer itself, which has no special tokens."""
         lines = map(bytes.split, self.ranks.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
 
     def encoder(self) -> Callable[[pa.Array], pa.BinaryArray]:
         """A function from texts to the bytes of their ids, which remembers recent words."""
@@ -82,7 +84,9 @@ def _independent_words(texts: Texts) -> pa.ListArray:
     cuts |= texts.among(_PUNCTUATION) & np.roll(texts.among(_LETTERS), 1)
     cuts[texts.offsets[:-1]] = True
     added_newlines = texts.offsets[1:] - 1
-    data, starts = np.delete(texts.data, added_newlines), np.flatnonzero(np.delete(cuts, added_newlines))
+    data, starts = np.delete(texts.data, added_newlines), np.flatnonzero(
+        np.delete(cuts, added_newlines)
+    )
     words = values_between(data, np.append(starts, len(data)), pa.string())
     firsts = np.searchsorted(starts, texts.offsets - np.arange(len(texts.offsets)))
     return pa.ListArray.from_arrays(firsts.astype(np.int32), words)
