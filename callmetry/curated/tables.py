@@ -23,6 +23,7 @@ from callmetry.curated import (
 from callmetry.sources.batch_tables import UpsertTable
 from callmetry.sources.erased_customers import without_erased
 from callmetry.sources.filesystem import Location
+from callmetry.sources.rewrites import Rewrite
 from callmetry.sources.warehouse import LOAD_STAMP, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -71,6 +72,7 @@ class CuratedTables:
     def write(self, name: str, build: Callable[[], DataFrame]) -> int:
         """Replace a table with plain Parquet, leaving out erased customers; return its rows."""
         self._stamp_file(name).write_text("")
+        Rewrite(self.warehouse, name).close()
         rows, written = without_erased(build(), self.warehouse), Observation()
         self.warehouse.overwrite(name, rows.observe(written, F.count("*").alias("rows")))
         self.finish(name)

@@ -18,6 +18,7 @@ from callmetry.maintenance.change_feeds import CALL_REVISIONS, PROFILE_UPDATES,
 from callmetry.operators.deduplication import unseen_calls
 from callmetry.operators.lookups import computed_lookup
 from callmetry.sources.batch_tables import DEFAULT_PART, Parts, TallyTable, UpsertTable
+from callmetry.sources.erased_customers import anonymised, without_erased
 from callmetry.sources.scratch import materialize, scratch_scope
 from callmetry.sources.warehouse import Warehouse, no_rows, partition_values
 
@@ -37,7 +38,8 @@ class LiveWarehouse:
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._spark, self._curated = warehouse.spark, CuratedTables(warehouse)
+        self._warehouse, self._spark = warehouse, warehouse.spark
+        self._curated = CuratedTables(warehouse)
         self._daily, self._customers, self._usecases = map(self._curated.maintained, CALL_TABLES)
 
         home, none = warehouse.below("live"), no_rows(self._spark, schemas.INFERENCE_LOGS)
@@ -54,13 +56,15 @@ class LiveWarehouse:
     @scratch_scope()
     def initialise(self, logs: DataFrame, profiles: DataFrame) -> None:
         """Load the tables from the distinct calls, unless an earlier run has done so."""
+        if self._daily.exists() and not self._delivered.exists():
+            raise RuntimeError("another job keeps this warehouse's daily facts current")
         self._finish_pending()
-        if not all(table.exists() for table in (self._daily, self._customers, self._usecases)):
+        if not self._is_loaded():
             self._curated.begin("first load")
         run_together(
             self._spark,
-            lambda: self._delivered.initialise(logs.distinct()),
-            lambda: self._profiles.initialise(profiles),
+            lambda: self._delivered.initialise(anonymised(logs, self._warehouse).distinct()),
+            lambda: self._profiles.initialise(without_erased(profiles, self._warehouse)),
         )
         calls = self._calls()
 
@@ -81,6 +85,7 @@ class LiveWarehouse:
 
     def add_calls(self, batch: str, logs: DataFrame) -> None:
         """Add the rows that differ in some column from every row delivered so far."""
+        logs = anonymised(logs, self._warehouse)
 
         def store(name: str) -> None:
             known = self._delivered.read(self._delivered.parts_of(logs))
@@ -90,15 +95,17 @@ class LiveWarehouse:
 
     def revise_calls(self, batch: str, revisions: DataFrame) -> None:
         """Replace, add or withdraw calls, also ones that have not been delivered yet."""
+        revisions = anonymised(revisions, self._warehouse)
         self._update(f"revisions {batch}", partial(self._revisions.apply, changes=revisions))
 
     def update_profiles(self, batch: str, updates: DataFrame) -> None:
         """Replace, add or remove profiles."""
+        updates = without_erased(updates, self._warehouse)
         self._update(f"profiles {batch}", partial(self._profiles.apply, changes=updates))
 
     @scratch_scope()
     def _update(self, batch: str, store: Callable[[str], object]) -> None:
-        if not all(table.exists() for table in (self._daily, self._customers, self._usecases)):
+        if not self._is_loaded():
             raise RuntimeError("initialise the warehouse before updating it")
         self._finish_pending()
         if not self._customers.has(batch):
@@ -158,6 +165,9 @@ class LiveWarehouse:
         """All current calls of some or all months, and the revised calls of the others."""
         return self._revisions.laid_over(self._delivered.read(months))
 
+    def _is_loaded(self) -> bool:
+        return all(table.exists() for table in (self._daily, self._customers, self._usecases))
+
     def _open_to_readers(self) -> None:
         for name in CALL_TABLES:
             self._curated.finish(name)

@@ -13,6 +13,7 @@ from callmetry.functions import measures
 from callmetry.functions.aggregates import stable_sum
 from callmetry.functions.nulls import or_zero
 from callmetry.plans.load import control_totals
+from callmetry.sources.erased_customers import without_erased
 from callmetry.sources.scratch import materialize
 from callmetry.sources.warehouse import Warehouse
 
@@ -25,7 +26,7 @@ def reconcile(logs: DataFrame, profiles: DataFrame, warehouse: Warehouse) -> Dat
     """Account for the raw calls in each stored call table, or fail if one does not add up."""
     loaded = control_totals(warehouse, CALL_TABLES)
     ledger = materialize(
-        _dropped_calls(logs, profiles)
+        _dropped_calls(logs, without_erased(profiles, warehouse))
         .join(loaded, "table_name")
         .select(
             "table_name",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callmetry.curated.customers import customer_experience, customer_usage
 from callmetry.curated.model_metrics import daily_model_averages, usecase_performance
 from callmetry.reports import attribution, publishing, rankings, trends, whatif
+from callmetry.sources.erased_customers import without_erased
 from callmetry.sources.inputs import read_logs, read_profiles
 from callmetry.sources.scratch import materialize, scratch_folder
 from callmetry.sources.warehouse import Warehouse
@@ -84,8 +85,9 @@ def top_customers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csat_whatif(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each customer's satisfaction before and after faster routing and fallback."""
-    scores = whatif.score_customers(_customers(spark, data_dir))
-    return Warehouse.at(spark, output_dir).publish(whatif.WHATIF_TABLE, scores)
+    warehouse = Warehouse.at(spark, output_dir)
+    customers = without_erased(_customers(spark, data_dir), warehouse)
+    return warehouse.publish(whatif.WHATIF_TABLE, whatif.score_customers(customers))
 
 
 def csat_whatif_summary(spark: SparkSession, data_dir: str) -> DataFrame:

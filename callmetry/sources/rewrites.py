@@ -41,8 +41,13 @@ class Rewrite:
             self.warehouse.overwrite(self.table, rows)
         if note["stamp"]:
             self._stamp.write_text(note["stamp"])
-        self._note.write_text("")
-        self.warehouse.location(self._staged).remove_if_own()
+        self.close()
+
+    def close(self) -> None:
+        """Declare the stored rows used up, as they also are when the table is loaded anew."""
+        if self._note.exists():
+            self._note.write_text("")
+            self.warehouse.location(self._staged).remove_if_own()
 
     @property
     def _staged(self) -> str:

@@ -70,13 +70,16 @@ class DailyMetricsStream(StreamJob):
         return self._facts.read()
 
     def _loaded_days(self) -> set[str]:
-        """Take over the facts of a load, if the table holds them, and tell their days."""
+        """Take over the facts that another job has stored, if any, and tell their days."""
         noted = self.home.location("_loaded_days")
-        if not self._facts.exists() and self._curated.is_finished(DAILY_METRICS_TABLE):
-            loaded = materialize(self._curated.read(DAILY_METRICS_TABLE))
-            noted.write_text(" ".join(map(str, partition_values(loaded, "date"))))
-            self._facts.initialise(loaded)
-        return set((noted.read_text() or "").split())
+        if not (noted.exists() and self._facts.exists()):
+            if self._curated.is_finished(DAILY_METRICS_TABLE):
+                loaded = materialize(self._curated.read(DAILY_METRICS_TABLE))
+                noted.write_text(" ".join(map(str, partition_values(loaded, "date"))))
+                self._facts.initialise(loaded)
+            else:
+                noted.write_text("")
+        return set(noted.read_text().split())
 
 
 class ErrorAlertStream(StreamJob):
