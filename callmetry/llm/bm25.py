@@ -71,10 +71,9 @@ class BM25Index:
     def _build_postings(self, items: np.ndarray, block_size: int) -> None:
         weakest_first = np.lexsort((self._shares, items))
         totals = np.append(0, np.cumsum(self._shares[weakest_first]))
+        so_far = totals[1:] - totals[self._item_offsets[items]]
         presumed = np.empty(len(items), bool)
-        presumed[weakest_first] = totals[1:] - totals[
-            self._item_offsets[items]
-        ] <= self._threshold / 2
+        presumed[weakest_first] = so_far <= self._threshold / 2
         missing = self._threshold - np.bincount(items, self._shares * presumed)[items]
         impacts = (self._shares / missing * _NEEDED).astype(np.int64)[~presumed] + 1
 

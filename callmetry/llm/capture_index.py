@@ -70,10 +70,10 @@ def _write_shard(batches: Batches, uri: str, lines_per_block: int) -> Iterator[p
             block = list(islice(lines, lines_per_block))
 
     if first_block := list(islice(lines, lines_per_block)):
-        names = folder.add(blocks(first_block), ".cdx.gz"), folder.add(
-            [_as_lines(directory)], ".idx"
-        )
-        yield from batches_of([(directory[0][0], directory[-1][1], *names)], [pa.string()] * 4)
+        blocks_name = folder.add(blocks(first_block), ".cdx.gz")
+        directory_name = folder.add([_as_lines(directory)], ".idx")
+        shard = directory[0][0], directory[-1][1], blocks_name, directory_name
+        yield from batches_of([shard], [pa.string()] * 4)
 
 
 def _route(batches: Batches, shards: Sequence[tuple]) -> Iterator[pa.RecordBatch]:

@@ -15,9 +15,8 @@ def passes_luhn(text: Column) -> Column:
     """Whether the digits of a text, such as a card number, have a right Luhn check digit."""
 
     def worth(digit: Column, from_right: Column) -> Column:
-        return F.when(
-            from_right % 2 == 0, digit
-        ).when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
+        doubled = F.when(digit < 5, 2 * digit).otherwise(2 * digit - 9)
+        return F.when(from_right % 2 == 0, digit).otherwise(doubled)
 
     return _total(F.transform(F.reverse(_values(text, "[0-9]")), worth)) % 10 == 0
 

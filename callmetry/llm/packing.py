@@ -4,6 +4,7 @@ Sequences are padded to the bound of their length bucket. The bounds are the bes
 lengths of the whole corpus, and each bucket is cut into batches that fit a budget of tokens.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import accumulate, pairwise
@@ -53,17 +54,15 @@ def pack(
     # At most max_length rows.
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
     bounds = optimal_bounds(histogram, buckets) or [max_length]
-    batch_counts = [
-        -(
-            -sum(n for length, n in histogram.items() if low < length <= high) // (
-                token_budget // high
-            )
-        )
+    batch_sizes = [token_budget // bound for bound in bounds]
+    bucket_sizes = [
+        sum(count for length, count in histogram.items() if low < length <= high)
         for low, high in pairwise([0, *bounds])
     ]
-    first_batch = F.lit([0, *accumulate(batch_counts)])[F.col("bucket")]
+    batches = (math.ceil(n / size) for n, size in zip(bucket_sizes, batch_sizes, strict=True))
+    first_batch = F.lit([0, *accumulate(batches)])[F.col("bucket")]
     padded_length = F.lit(bounds)[F.col("bucket")].cast("long")
-    slots = F.lit([token_budget // bound for bound in bounds])[F.col("bucket")]
+    slots = F.lit(batch_sizes)[F.col("bucket")]
     return _ranked_in_buckets(sequences, bounds).select(
         "doc_id",
         "token_start",

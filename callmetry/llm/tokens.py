@@ -84,9 +84,8 @@ def _independent_words(texts: Texts) -> pa.ListArray:
     cuts |= texts.among(_PUNCTUATION) & np.roll(texts.among(_LETTERS), 1)
     cuts[texts.offsets[:-1]] = True
     added_newlines = texts.offsets[1:] - 1
-    data, starts = np.delete(texts.data, added_newlines), np.flatnonzero(
-        np.delete(cuts, added_newlines)
-    )
+    data = np.delete(texts.data, added_newlines)
+    starts = np.flatnonzero(np.delete(cuts, added_newlines))
     words = values_between(data, np.append(starts, len(data)), pa.string())
     firsts = np.searchsorted(starts, texts.offsets - np.arange(len(texts.offsets)))
     return pa.ListArray.from_arrays(firsts.astype(np.int32), words)

@@ -41,9 +41,8 @@ def test_each_stage_drops_or_changes_only_its_own_documents(spark, data_folder,
     ]
     ids = [np.frombuffer(row[-1], vocabulary.id_type()).tolist() for row in rows(packed)]
     assert vocabulary.encoding().decode_batch(ids) == expected
-    assert rows(warehouse.read(stages[-1]), "doc_id", "n_chars") == list(
-        enumerate(map(len, expected))
-    )
+    lengths = rows(warehouse.read(stages[-1]), "doc_id", "n_chars")
+    assert lengths == list(enumerate(map(len, expected)))
 
 
 def test_an_empty_table_keeps_its_further_columns_through_the_stages(spark, data_folder, warehouse):

@@ -13,6 +13,10 @@ TEXTS = st.lists(st.none() | st.text("ab \n\t\x00é😀", max_size=40), max_size
 quick = settings(deadline=None, database=None)
 
 
+def assert_one_to_one(hashes, values):
+    assert len(set(zip(hashes, values, strict=True))) == len(set(hashes)) == len(set(values))
+
+
 @quick
 @given(TEXTS)
 def test_pieces_and_their_hashes(values):
@@ -24,10 +28,7 @@ def test_pieces_and_their_hashes(values):
         expected = [piece for value in values for piece in split(value)]
         assert pieces.counts().tolist() == [len(split(value)) for value in values]
         assert texts.characters(pieces).tolist() == list(map(len, expected))
-        hashes = texts.hashes(pieces).tolist()
-        assert len(
-            set(zip(hashes, expected, strict=True))
-        ) == len(set(hashes)) == len(set(expected))
+        assert_one_to_one(texts.hashes(pieces).tolist(), expected)
 
 
 @quick
@@ -36,7 +37,7 @@ def test_rolling_hashes_are_equal_exactly_for_equal_ranges(values):
     starts, ends = np.triu_indices(len(values) + 1, 1)
     hashes = vectors.RollingHash(vectors.mix(np.array(values, np.int64))).of(starts, ends).tolist()
     ranges = [tuple(values[start:end]) for start, end in zip(starts, ends, strict=True)]
-    assert len(set(zip(hashes, ranges, strict=True))) == len(set(hashes)) == len(set(ranges))
+    assert_one_to_one(hashes, ranges)
 
 
 @quick

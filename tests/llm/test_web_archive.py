@@ -71,9 +71,8 @@ def test_a_lookup_reads_only_its_own_block(make, warehouse):
         wanted = make.frame("url string", [(url,) for url in addresses])
         return rows(fetch(wanted, warehouse), "payload")
 
-    assert found(
-        "https://www.example.com/04/", "http://example.com/04x", "http://a.zz"
-    ) == [(b"page 4",)]
+    unknown = "http://example.com/04x", "http://a.zz"
+    assert found("https://www.example.com/04/", *unknown) == [(b"page 4",)]
     with pytest.raises(Exception, match="zlib"):
         found("http://example.com/29")
     with pytest.raises(FileExistsError):
