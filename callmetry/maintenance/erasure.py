@@ -97,11 +97,8 @@ class Erasure:
     def _stored_ids(self) -> DataFrame:
         """The table, part and ``customer_id`` of every stored row."""
         parts = {ARCHIVE_TABLE: self._archive.read().withColumnRenamed(LOG_DAY, "part")}
-        parts |= {
-            name: rows.withColumn(
-                "part", F.lit("all")
-            ) for name, rows in self._customer_tables().items()
-        }
+        for name, rows in self._customer_tables().items():
+            parts[name] = rows.withColumn("part", F.lit("all"))
         labelled = (
             rows.select(F.lit(name).alias("table_name"), "part", "customer_id")
             for name, rows in parts.items()

@@ -12,7 +12,6 @@ from callmetry.concurrency import run_together
 from callmetry.curated import CALL_TABLES, customers, model_metrics
 from callmetry.curated.tables import CuratedTables
 from callmetry.functions.calendar import day_of, is_on, month_of
-from callmetry.functions.nulls import present
 from callmetry.ingest.archive import LOG_DAY, UNDATED, log_day
 from callmetry.maintenance.change_feeds import CALL_REVISIONS, PROFILE_UPDATES, RevisedTable
 from callmetry.operators.deduplication import unseen_calls
@@ -153,9 +152,7 @@ class LiveWarehouse:
         def theirs(rows: DataFrame) -> DataFrame:
             return rows.join(affected, "customer_id", "left_semi")
 
-        months = _with_month(
-            touched.where(present("customer_id"))
-        ).select(*_ACCOUNT_MONTH).distinct()
+        months = _with_month(touched).select(*_ACCOUNT_MONTH).dropna().distinct()
         tallies = _account_months(theirs(calls)).join(months, _ACCOUNT_MONTH, "left_semi")
         self._account_months.replace(batch, months, tallies)
         usage = _usage(theirs(self._profiles.read()), theirs(self._account_months.read()))

@@ -25,10 +25,8 @@ def range_of(key: str, bounds: Sequence) -> Column:
         return F.lit(0)
     starts = F.lit(list(bounds))
     steps = F.lit([2**power for power in reversed(range(len(bounds).bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda at, step: F.when(
-            F.get(starts, at + step - 1) <= F.col(key), at + step
-        ).otherwise(at),
-    )
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(starts, at + step - 1) <= F.col(key), at + step).otherwise(at)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -84,7 +84,7 @@ def figures(report: str, rows: DataFrame, keys: Sequence[str], value: str) -> Da
     """Rows as ``report``, ``row_key`` (their keys joined by ``|``, or ``all``) and ``value``."""
     key = F.concat_ws("|", *(F.col(name).cast("string") for name in keys)) if keys else F.lit("all")
     return rows.select(
-        F.lit(report).alias("report"), key.alias(
-            "row_key"
-        ), F.col(value).cast("double").alias("value")
+        F.lit(report).alias("report"),
+        key.alias("row_key"),
+        F.col(value).cast("double").alias("value"),
     )

@@ -48,6 +48,7 @@ def model_drift(logs: DataFrame, critical_value: float = CRITICAL_VALUE) -> Data
     gap = F.abs(F.col("n_below") * m - F.col("m_below") * n)
     pairs = F.col("n").cast("double") * F.col("m")
     distance = F.abs("widest.order").cast("double") / pairs
+    by_chance = critical_value * F.sqrt((F.col("n") + F.col("m")) / pairs)
     return (
         steps.where(pairs > 0)
         .groupBy(*group, "n", "m")
@@ -58,8 +59,6 @@ def model_drift(logs: DataFrame, critical_value: float = CRITICAL_VALUE) -> Data
             F.col("m").alias("previous_calls"),
             distance.alias("distance"),
             F.col("widest.value").alias("shift_at"),
-            (
-                distance > critical_value * F.sqrt((F.col("n") + F.col("m")) / pairs)
-            ).alias("drifted"),
+            (distance > by_chance).alias("drifted"),
         )
     )

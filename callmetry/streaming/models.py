@@ -47,11 +47,8 @@ class DailyMetricsStream(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         schema = _latency_tallies(no_rows(self.spark, schemas.INFERENCE_LOGS)).schema
-        self._tallies = TallyTable(
-            self.home, "latency_tallies", schema, merge_by(
-                _TALLY_KEYS
-            ), partition_by=month_of("date")
-        )
+        merge, month = merge_by(_TALLY_KEYS), month_of("date")
+        self._tallies = TallyTable(self.home, "latency_tallies", schema, merge, partition_by=month)
         self._curated = CuratedTables(warehouse)
         self._facts = self._curated.maintained(DAILY_METRICS_TABLE)
 

@@ -167,9 +167,8 @@ def test_speed_can_help_while_routing_to_weaker_models_hurts(make, catalog):
 def test_a_rarely_used_fast_model_is_a_routing_target(make, catalog):
     logs = make.logs(*[{"model": "slow"}] * 500, {"model": "x", "csat_score": 5})
     found = causal.intervention_effects(logs, make.profiles({}), catalog)
-    assert rows(
-        found.where("plan = 'all' AND intervention = 'routing'"), "effect_per_call"
-    ) == [(1.0,)]
+    routing = found.where("plan = 'all' AND intervention = 'routing'")
+    assert rows(routing, "effect_per_call") == [(1.0,)]
 
 
 def test_only_a_break_from_both_past_and_peers_is_unusual(make):
@@ -213,9 +212,8 @@ def test_every_caller_is_scored_and_few_besides_planted_abuse_are_flagged(
     logs = read_logs(spark, large_sample_dir).union(planted)
     found = unusual_behaviour.unusual_accounts(logs, read_profiles(spark, large_sample_dir))
     flags = dict(rows(found, "customer_id", "is_unusual"))
-    assert len(flags) == logs.select(
-        "customer_id", "timestamp"
-    ).dropna().select("customer_id").distinct().count()
+    callers = logs.select("customer_id", "timestamp").dropna().select("customer_id").distinct()
+    assert len(flags) == callers.count()
     assert flags[-1] and flags[-2] and sum(flags.values()) < 0.03 * len(flags)
 
 
@@ -228,7 +226,6 @@ def test_the_review_queue_agrees_with_the_verdicts_of_people(spark, large_sample
         reviews[reviews.verdict.isin(["abusive", "broken"])].customer_id
     )
     reviewed = queue[queue.is_unusual & queue.verdict.notna()]
-    assert queue.is_unusual[in_trouble].mean() > 0.7 and (
-        reviewed.verdict != "cleared"
-    ).mean() > 0.7
+    assert queue.is_unusual[in_trouble].mean() > 0.7
+    assert (reviewed.verdict != "cleared").mean() > 0.7
     assert queue.needs_review.equals(queue.is_unusual & queue.review_id.isna())
