@@ -29,6 +29,9 @@ _MAY_OPEN_SPACE = byte_class([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 _CACHED_WORDS = 2**19
 
+# Longer runs are encoded in stretches, because a million spaces overflow the pattern's stack.
+_LONGEST_RUN = 2**16
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -63,6 +66,9 @@ class Vocabulary:
 
         @lru_cache(_CACHED_WORDS)
         def ids_of(word: str) -> bytes:
+            if len(word) > _LONGEST_RUN:
+                starts = range(0, len(word), _LONGEST_RUN)
+                return b"".join(ids_of(word[at : at + _LONGEST_RUN]) for at in starts)
             return array(type_code, encoding.encode_ordinary(word)).tobytes()
 
         def encode(texts: pa.Array) -> pa.BinaryArray:

@@ -46,6 +46,11 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
     assert list(map(ids_in, encoded)) == [ENCODING.encode_ordinary(text or "") for text in texts]
 
 
+def test_a_very_long_run_of_spaces_comes_back_whole():
+    text = f"a{' ' * 1_200_000}b"
+    assert ENCODING.decode(ids_in(ENCODE(pa.array([text]))[0].as_py())) == text
+
+
 @settings(deadline=None, database=None)
 @given(
     st.dictionaries(st.integers(1, 60), st.integers(1, 99), min_size=1, max_size=11),
