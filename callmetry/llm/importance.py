@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callmetry.llm import vectors
@@ -65,8 +65,7 @@ def resample(weights: DataFrame, size: int, seed: int = 0) -> DataFrame:
     Returns:
         Every row, with its ``draw_rank`` from 1 and whether it is ``kept``.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / 2.0**52
-    key = F.col("log_weight") - F.log(-F.log(uniform))
+    key = F.col("log_weight") - F.log(-F.log(_uniform(F.lit(seed))))
     keyed = weights.select("doc_id", "log_weight", F.coalesce(-key, F.lit(np.inf)).alias("order"))
     order = ["order", "doc_id"]
     ranked = scan(with_even_blocks(keyed, [], order), [], order, draw_rank=running_sum(F.lit(1)))
@@ -95,14 +94,25 @@ def select_by_quality(
         seed: Changes the draw.
     """
     docs = id_and_text(docs)
-    known = labels.select("doc_id", "quality").dropna()
-    verdicts = known.groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
-    sample = computed_lookup(verdicts.orderBy(F.xxhash64("doc_id")).limit(max_labels))
+    sample = computed_lookup(_sampled_verdicts(labels, max_labels))
     target = docs.join(sample.where("good"), "doc_id", "left_semi")
     weights = materialize(weigh(docs, fit_log_ratios(target, docs)))
     return resample(weights, _calibrated_size(weights, sample) if size is None else size, seed)
 
 
+def _sampled_verdicts(labels: DataFrame, most: int) -> DataFrame:
+    """``doc_id`` and ``good``. Thinning comes first, so the limit has few rows to choose from."""
+    known, draw = labels.select("doc_id", "quality").dropna(), _uniform(F.lit("label"))
+    thinned = known.where(draw < most / max(1, known.count()))
+    verdicts = thinned.groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
+    return verdicts.orderBy(draw).limit(most)
+
+
+def _uniform(seed: Column) -> Column:
+    """A number between 0 and 1, both excluded, that follows from ``doc_id`` and the seed."""
+    return (F.shiftrightunsigned(F.xxhash64("doc_id", seed), 12) + 0.5) / 2.0**52
+
+
 def _calibrated_size(weights: DataFrame, verdicts: DataFrame) -> int:
     band = F.floor(F.asinh("log_weight") * _BANDS_PER_UNIT).alias("band")
     histogram = (

@@ -1,18 +1,19 @@
 """Joins for a corpus in which one text, passage or address may fill a third of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callmetry.functions.nulls import or_zero
 from callmetry.operators.lookups import computed_lookup, shuffle_tasks
 
 ROW_COUNT = "n_rows"
 
-# Only this many keys are salted, which bounds a broadcast. Any other key has under 1/8192 of
-# the rows.
-_MAX_HOT_KEYS = 8192
-_ROWS_PER_SALT = 32
+# A key is hot if it has more than an eighth of one task's share of the rows, and a handful.
+_SALTS_PER_TASK = 8
+_MIN_ROWS_PER_SALT = 32
 
 
 def join_counted(
@@ -20,14 +21,19 @@ def join_counted(
 ) -> DataFrame:
     """Join rows with a stored aggregate of them that has each key's :data:`ROW_COUNT`.
 
-    The rows of the most frequent keys are dealt out to many tasks by a hash of their columns,
-    and each of those tasks gets a copy of the key's aggregate.
+    The rows of a hot key are dealt out to many tasks by a hash of their columns, and each of those
+    tasks gets a copy of the key's aggregate. The list of hot keys is broadcast; by their definition
+    it has fewer than eight entries per task.
     """
     count, keys = F.col(ROW_COUNT), list(keys)
-    salts = F.least(F.ceil(count / _ROWS_PER_SALT), F.lit(4 * shuffle_tasks(rows)))
-    frequent = groups.where(count > _ROWS_PER_SALT).orderBy(count.desc(), *keys)
-    hot = F.broadcast(frequent.limit(_MAX_HOT_KEYS).select(*keys, salts.alias("_salts")))
-
+    total, largest = groups.agg(or_zero(F.sum(count)), or_zero(F.max(count))).first()
+    share = math.ceil(total / (_SALTS_PER_TASK * shuffle_tasks(rows)))
+    rows_per_salt = max(_MIN_ROWS_PER_SALT, share)
+    if largest <= rows_per_salt:
+        return rows.join(groups, keys, how)
+
+    salts = F.ceil(count / rows_per_salt).alias("_salts")
+    hot = F.broadcast(groups.where(count > rows_per_salt).select(*keys, salts))
     own_salts = F.coalesce("_salts", F.lit(1))
     dealt = rows.join(hot, keys, "left").withColumn(
         "_salt", F.pmod(F.xxhash64(*rows.columns), own_salts)
