@@ -21,7 +21,7 @@ from callmetry.llm import vectors
 from callmetry.llm.batches import Batches, map_groups
 from callmetry.llm.joins import ROW_COUNT, join_counted
 from callmetry.llm.shingles import SKETCH_SIZE, sketch_matrix
-from callmetry.sources.scratch import materialize, materialize_measured
+from callmetry.llm.staging import Staging
 
 _BRANCHED = "node long, doc_id long, near_pivot boolean"
 _GROUPED = "anchor long, doc_id long"
@@ -69,10 +69,12 @@ class Forest:
         """The chance of each number of agreeing tokens, for a pair at the threshold."""
         hit, miss = self.threshold, 1 - self.threshold
         counts = range(SKETCH_SIZE + 1)
-        return np.array([math.comb(SKETCH_SIZE, k) * hit**k * miss ** (SKETCH_SIZE - k) for k in counts])
+        return np.array(
+            [math.comb(SKETCH_SIZE, k) * hit**k * miss ** (SKETCH_SIZE - k) for k in counts]
+        )
 
 
-def candidate_groups(sketches: DataFrame, forest: Forest) -> DataFrame:
+def candidate_groups(sketches: DataFrame, forest: Forest, staging: Staging) -> DataFrame:
     """Groups such that, with the forest's recall, each similar pair is together in one of them.
 
     ``sketches`` is a stored table of distinct ``doc_id`` and ``sketch``. A group is a chain of
@@ -80,7 +82,7 @@ def candidate_groups(sketches: DataFrame, forest: Forest) -> DataFrame:
     is named after its smallest document, so what several trees find falls into the same group.
 
     Returns:
-        Distinct rows of ``anchor`` and ``doc_id``: one per member, never one per pair.
+        ``anchor`` and ``doc_id``: a row for each time a member is found, never one per pair.
     """
     branch = partial(_branch, forest=forest)
     size = F.col(ROW_COUNT)
@@ -94,10 +96,11 @@ def candidate_groups(sketches: DataFrame, forest: Forest) -> DataFrame:
     )
     settled = []
     for rounds_left in reversed(range(forest.max_rounds)):
-        members = materialize(parents.mapInArrow(branch, _BRANCHED))
+        # Branching twice, to count and to place, is cheaper than storing all the paths.
+        members = parents.mapInArrow(branch, _BRANCHED)
         # Where most documents are close to one pivot, further branching would only copy them.
         is_open = ~is_small & (2 * F.col("near_pivot") <= size) & F.lit(rounds_left > 0)
-        nodes, open_nodes = materialize_measured(
+        nodes, open_nodes = staging.store_measured(
             members.groupBy("node")
             .agg(
                 F.count("*").alias(ROW_COUNT),
@@ -108,26 +111,44 @@ def candidate_groups(sketches: DataFrame, forest: Forest) -> DataFrame:
             .select("node", ROW_COUNT, "anchor", is_open.alias("open")),
             F.count_if("open"),
         )
-        placed = materialize(join_counted(members.drop("near_pivot"), nodes, ["node"]))
+        placed = staging.store(join_counted(members.drop("near_pivot"), nodes, ["node"]))
         settled.append(placed.where(~F.col("open")))
         if not open_nodes:
             break
-        parents = _with_pivots(placed.where("open"), nodes.where("open"), sketches)
+        parents = _with_pivots(placed.where("open"), nodes.where("open"), sketches, staging)
 
     placed = reduce(DataFrame.union, settled)
     leaves = placed.where(is_small).select("node", "doc_id").join(sketches, "doc_id")
     compare = partial(_chains, min_agreement=forest.min_agreement())
     chains = map_groups(leaves, "node", compare, _GROUPED, _LEAF_ROWS_AT_A_TIME)
-    return chains.union(placed.where(~is_small).select("anchor", "doc_id")).distinct()
+    found = chains.union(placed.where(~is_small).select("anchor", "doc_id"))
+    return _pooled(staging.store(found.distinct()), staging)
+
+
+def _pooled(members: DataFrame, staging: Staging) -> DataFrame:
+    """Move each group into the first one that holds its anchor.
+
+    Trees find the same copies with and without their smallest members. One such step makes these
+    nearly equal groups one, without chaining distant ones together.
+    """
+    homes = members.groupBy(F.col("doc_id").alias("anchor")).agg(F.min("anchor").alias("home"))
+    sizes = members.groupBy("anchor").agg(F.count("*").alias(ROW_COUNT))
+    moved = join_counted(members, staging.store(sizes.join(homes, "anchor")), ["anchor"])
+    return moved.select(F.col("home").alias("anchor"), "doc_id")
 
 
-def _with_pivots(members: DataFrame, nodes: DataFrame, sketches: DataFrame) -> DataFrame:
+def _with_pivots(
+    members: DataFrame, nodes: DataFrame, sketches: DataFrame, staging: Staging
+) -> DataFrame:
     """The members of some nodes, with their own sketch and that of their node's first document."""
-    first_sketches = sketches.select(F.col("doc_id").alias("anchor"), F.col("sketch").alias("pivot"))
-    pivots = materialize(nodes.join(first_sketches, "anchor").select("node", ROW_COUNT, "pivot"))
+    first_sketches = sketches.select(
+        F.col("doc_id").alias("anchor"), F.col("sketch").alias("pivot")
+    )
+    pivots = staging.store(nodes.join(first_sketches, "anchor").select("node", ROW_COUNT, "pivot"))
     with_pivot = join_counted(members.select("node", "doc_id"), pivots, ["node"])
-    return with_pivot.join(sketches, "doc_id").select(
-        F.array("node").alias("nodes"), "doc_id", "sketch", "pivot"
+    with_both = with_pivot.join(sketches, "doc_id")
+    return staging.store(
+        with_both.select(F.array("node").alias("nodes"), "doc_id", "sketch", "pivot")
     )
 
 

@@ -7,7 +7,8 @@ leader, so no key ever gathers a whole component (Park et al., "Partition Aware
 Component Computation in Distributed Systems", 2016).
 """
 
-import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,33 +16,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callmetry.llm import vectors
-from callmetry.llm.batches import map_groups
+from callmetry.llm.batches import Batches, map_groups
+from callmetry.llm.staging import Staging
 from callmetry.operators.lookups import shuffle_tasks
-from callmetry.sources.scratch import materialize_measured
-
-_LINKS_PER_LANE = 1_000_000
 
+_LINKS = "node long, parent long"
 _STARS = "key long, node long, parent long, root long, stray boolean"
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """``node`` and ``root``, the smallest id that it reaches, for every node that is not a root.
 
     ``links`` is a stored table of ``node`` and ``parent``, in either order. Repeated links, links
     of a node to itself and links with a null end change nothing. Each round is stored too, so a
     lost executor costs at most a part of one round.
     """
-    ends = ["node", "parent"]
-    links = links.where("node != parent").select(
-        F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")
-    )
-    lanes = max(shuffle_tasks(links), math.ceil(links.count() / _LINKS_PER_LANE))
+    links = links.where("node != parent")
+    staging = Staging.for_rows(links.count(), links_per_task)
+    lanes = max(shuffle_tasks(links), staging.files)
     lane = F.pmod(F.xxhash64("node"), F.lit(lanes)).alias("lane")
-    above = F.min(F.when(F.col("key") == F.col("node"), F.col("root"))).over(Window.partitionBy("key"))
-    jump = F.when(F.col("key") != F.col("node"), F.col("above"))
+    is_announcement = F.col("key") == F.col("node")
+    above = F.min(F.when(is_announcement, F.col("root"))).over(Window.partitionBy("key"))
+    jump = F.when(~is_announcement, F.col("above"))
+    thin = partial(_thinned, at_a_time=links_per_task)
     unsettled = 1
     while unsettled:
-        stars = map_groups(links.select(lane, *ends), "lane", _stars, _STARS, _LINKS_PER_LANE)
+        thinned = links.select("node", "parent").coalesce(staging.files).mapInArrow(thin, _LINKS)
+        stars = map_groups(thinned.select(lane, "*"), "lane", _stars, _STARS, links_per_task)
         jumped = (
             stars.withColumn("above", above)
             .where(F.col("parent").isNotNull())
@@ -52,10 +53,36 @@ def connected_components(links: DataFrame) -> DataFrame:
                 (F.col("stray") | jump.isNotNull()).alias("moved"),
             )
         )
-        links, unsettled = materialize_measured(jumped, F.count_if("moved"))
+        links, unsettled = staging.store_measured(jumped, F.count_if("moved"))
     return links.select("node", "root")
 
 
+def _thinned(batches: Batches, at_a_time: int) -> Iterator[pa.RecordBatch]:
+    """Before the shuffle, replace the links that a task happens to hold with a forest of stars."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= at_a_time:
+            yield _forest(pa.concat_batches(held))
+            held = []
+    if held:
+        yield _forest(pa.concat_batches(held))
+
+
+def _forest(links: pa.RecordBatch) -> pa.RecordBatch:
+    ids, _, roots = _local_roots(links)
+    is_child = ids[roots] != ids
+    return pa.record_batch({"node": ids[is_child], "parent": ids[roots[is_child]]})
+
+
+def _local_roots(links: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted ids, and as positions in them: each link's ``node`` and each id's root."""
+    ends = np.append(links["node"].to_numpy(), links["parent"].to_numpy())
+    ids, numbers = np.unique(ends, return_inverse=True)
+    children, parents = numbers.reshape(2, -1)
+    return ids, children, vectors.smallest_reachable(len(ids), children, parents)
+
+
 def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
     """Replace the links of some lanes with one link for each node that is not a root.
 
@@ -63,10 +90,7 @@ def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
     of its root instead, where it meets that root's announcements. A *stray* node is one that only
     had links from above here, and whose own lane has yet to learn of its root.
     """
-    ends = np.append(links["node"].to_numpy(), links["parent"].to_numpy())
-    ids, numbers = np.unique(ends, return_inverse=True)
-    children, parents = numbers.reshape(2, -1)
-    roots = vectors.smallest_reachable(len(ids), children, parents)
+    ids, children, roots = _local_roots(links)
     lanes = np.full(len(ids), -1)
     lanes[children] = links["lane"].to_numpy()
 

@@ -21,8 +21,7 @@ from callmetry.llm.batches import CHUNK_BYTES, map_groups
 from callmetry.llm.components import connected_components
 from callmetry.llm.joins import ROW_COUNT, join_counted
 from callmetry.llm.shingles import ShingleSets
-from callmetry.operators.lookups import computed_lookup
-from callmetry.sources.scratch import materialize, materialize_measured
+from callmetry.llm.staging import Staging
 
 # One in so many members of a block also joins the block above it, to tie the two together.
 _BRIDGE_EVERY = 16
@@ -40,38 +39,78 @@ class BlockSize:
         return F.ceil(F.greatest(documents / self.documents, shingles / self.shingles))
 
 
-def confirmed_components(
-    members: DataFrame, docs: DataFrame, shingle_words: int, threshold: float, size: BlockSize
-) -> DataFrame:
-    """The components, as :func:`connected_components` gives them, of all true links in groups.
+@dataclass(frozen=True)
+class Comparison:
+    """How documents are compared.
 
-    Args:
-        members: A stored table of ``anchor`` (the group), ``doc_id`` and ``n_shingles``.
+    Attributes:
         docs: ``doc_id`` and ``text``.
         shingle_words: The length of a shingle.
         threshold: The Jaccard similarity from which two documents are linked.
-        size: The size of a block.
     """
 
-    def links_in(tiles: DataFrame) -> DataFrame:
-        by_doc = computed_lookup(tiles.groupBy("doc_id").agg(F.collect_set("tile").alias("tiles")))
-        texts = docs.join(by_doc, "doc_id").select(F.explode("tiles").alias("tile"), "doc_id", "text")
-        compare = partial(_forests, shingle_words=shingle_words, threshold=threshold)
-        return materialize(map_groups(texts, "tile", compare, "node long, parent long"))
-
-    totals = [F.count("*").alias(ROW_COUNT), F.sum("n_shingles").alias("shingles")]
-    blocks = size.blocks(F.col(ROW_COUNT), F.col("shingles"))
-    large, n_large = materialize_measured(
-        members.groupBy("anchor").agg(*totals).withColumn("blocks", blocks).where("blocks > 1"),
-        F.count("*"),
-    )
-    if not n_large:
-        return connected_components(links_in(members.withColumn("tile", F.xxhash64("anchor"))))
-
-    members = materialize(join_counted(members, large, ["anchor"], "left"))
-    first_roots = connected_components(links_in(_neighbouring_tiles(members)))
-    further = links_in(_remaining_tiles(members.where("blocks > 1"), first_roots, size))
-    return connected_components(further.union(first_roots))
+    docs: DataFrame
+    shingle_words: int
+    threshold: float
+    size: BlockSize
+    staging: Staging
+
+    def components(self, members: DataFrame) -> DataFrame:
+        """The :func:`connected_components` of all true links within groups.
+
+        ``members`` is a stored table of ``anchor`` (the group), ``doc_id`` and ``n_shingles``.
+        """
+        blocks = self.size.blocks(F.count("*"), F.sum("n_shingles")).alias("blocks")
+        sizes = members.groupBy("anchor").agg(F.count("*").alias(ROW_COUNT), blocks)
+        groups, n_large = self.staging.store_measured(sizes, F.count_if(F.col("blocks") > 1))
+        if not n_large:
+            return connected_components(
+                self._links(members.withColumn("tile", F.xxhash64("anchor")))
+            )
+
+        members = self.staging.store(join_counted(members, groups, ["anchor"]))
+        roots = connected_components(self._links(_neighbouring_tiles(members)))
+        further = self._links(self._remaining_tiles(members.where("blocks > 1"), roots))
+        return connected_components(further.union(roots))
+
+    def _links(self, tiles: DataFrame) -> DataFrame:
+        by_doc = self.staging.lookup(
+            tiles.groupBy("doc_id").agg(F.collect_set("tile").alias("tiles"))
+        )
+        texts = self.docs.join(by_doc, "doc_id").select(
+            F.explode("tiles").alias("tile"), "doc_id", "text"
+        )
+        compare = partial(_forests, shingle_words=self.shingle_words, threshold=self.threshold)
+        return self.staging.store(map_groups(texts, "tile", compare, "node long, parent long"))
+
+    def _remaining_tiles(self, members: DataFrame, roots: DataFrame) -> DataFrame:
+        """Pair each block of the members outside their group's main component with all others."""
+        rooted = self.staging.store(
+            members.join(roots, F.col("doc_id") == F.col("node"), "left").select(
+                "anchor", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("root")
+            )
+        )
+        components = rooted.groupBy("anchor", "root").agg(
+            F.count("*").alias("documents"), F.sum("n_shingles").alias("shingles")
+        )
+        main = F.max(F.struct("documents", "root", "shingles"))
+        outside = [F.sum(name) - main[name] for name in ("documents", "shingles")]
+        split = components.groupBy("anchor").agg(
+            F.sum("documents").alias(ROW_COUNT),
+            main["root"].alias("main"),
+            self.size.blocks(*outside).alias("outer"),
+            self.size.blocks(main["documents"], main["shingles"]).alias("inner"),
+        )
+        outer, inner, is_inside = F.col("outer"), F.col("inner"), F.col("root") == F.col("main")
+        partners = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)
+        pair = F.least("block", "partner"), F.greatest("block", "partner")
+        return (
+            join_counted(rooted, self.staging.store(split), ["anchor"])
+            .withColumn("partner", F.explode(F.when(outer > 0, partners)))
+            .withColumn("block", F.when(is_inside, outer + _dealt(inner)).otherwise(_dealt(outer)))
+            .where("partner != block")
+            .select("doc_id", F.xxhash64("anchor", *pair).alias("tile"))
+        )
 
 
 def _neighbouring_tiles(members: DataFrame) -> DataFrame:
@@ -82,36 +121,6 @@ def _neighbouring_tiles(members: DataFrame) -> DataFrame:
     return own.select("doc_id", F.xxhash64("anchor", "block").alias("tile"))
 
 
-def _remaining_tiles(members: DataFrame, roots: DataFrame, size: BlockSize) -> DataFrame:
-    """Pair each block of the members outside their group's main component with all other blocks."""
-    rooted = materialize(
-        members.join(roots, F.col("doc_id") == F.col("node"), "left").select(
-            "anchor", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("root")
-        )
-    )
-    components = rooted.groupBy("anchor", "root").agg(
-        F.count("*").alias("documents"), F.sum("n_shingles").alias("shingles")
-    )
-    main = F.max(F.struct("documents", "root", "shingles"))
-    outside = [F.sum(name) - main[name] for name in ("documents", "shingles")]
-    split = components.groupBy("anchor").agg(
-        F.sum("documents").alias(ROW_COUNT),
-        main["root"].alias("main"),
-        size.blocks(*outside).alias("outer"),
-        size.blocks(main["documents"], main["shingles"]).alias("inner"),
-    )
-    outer, inner, is_inside = F.col("outer"), F.col("inner"), F.col("root") == F.col("main")
-    partners = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)
-    pair = F.least("block", "partner"), F.greatest("block", "partner")
-    return (
-        join_counted(rooted, materialize(split.where(outer > 0)), ["anchor"])
-        .withColumn("block", F.when(is_inside, outer + _dealt(inner)).otherwise(_dealt(outer)))
-        .withColumn("partner", F.explode(partners))
-        .where("partner != block")
-        .select("doc_id", F.xxhash64("anchor", *pair).alias("tile"))
-    )
-
-
 def _dealt(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id", "anchor"), blocks)
 

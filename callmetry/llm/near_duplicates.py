@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from callmetry.llm import vectors
 from callmetry.llm.batches import map_texts, values_between
 from callmetry.llm.chosen_path import Forest, candidate_groups
-from callmetry.llm.exact_links import BlockSize, confirmed_components
+from callmetry.llm.exact_links import BlockSize, Comparison
 from callmetry.llm.joins import ROW_COUNT, join_counted
 from callmetry.llm.shingles import SKETCH_SIZE, ShingleSets
+from callmetry.llm.staging import Staging
 from callmetry.llm.tables import id_and_text
-from callmetry.sources.scratch import materialize
+from callmetry.sources.scratch import materialize_measured
+
+_DOCUMENTS_PER_FILE = 15_000
 
 # Two independent 64-bit hashes of a whole set.
 _SET_KEY = ["set_hash", "set_check"]
@@ -42,27 +45,33 @@ def group_near_duplicates(
         and ``kept`` (whether that is its own).
     """
     forest, docs = forest or Forest(), id_and_text(docs)
-    sketched = materialize(map_texts(docs, partial(_sketch, shingle_words=shingle_words), _SKETCHED))
-    sets = _with_first_copy(sketched.drop("sketch"))
-
-    later_copies = sets.where("doc_id != first_copy").select("doc_id")
-    linkable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL").drop(*_SET_KEY)
-    distinct = materialize(linkable.join(later_copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]))
-    groups = candidate_groups(distinct.select("doc_id", "sketch"), forest)
-    members = materialize(groups.join(distinct.select("doc_id", "n_shingles"), "doc_id"))
-    roots = confirmed_components(
-        members, docs, shingle_words, forest.threshold, block_size or BlockSize()
+    sketching = map_texts(docs, partial(_sketch, shingle_words=shingle_words), _SKETCHED)
+    sketched, n_docs = materialize_measured(sketching, F.count("*"))
+    staging = Staging.for_rows(n_docs, _DOCUMENTS_PER_FILE)
+    sets = staging.store(
+        sketched.groupBy(*_SET_KEY, "n_shingles", "sketch").agg(
+            F.min("doc_id").alias("doc_id"), F.count("*").alias(ROW_COUNT)
+        )
     )
+    is_linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    distinct = sets.where(is_linkable)
+    groups = candidate_groups(distinct.select("doc_id", "sketch"), forest, staging)
+    members = staging.store(
+        groups.join(distinct.select("doc_id", "n_shingles"), "doc_id").distinct()
+    )
+    comparison = Comparison(
+        docs, shingle_words, forest.threshold, block_size or BlockSize(), staging
+    )
+    roots = comparison.components(members).withColumnRenamed("node", "doc_id")
 
-    # A group of copies may be huge, so its root is looked up once and then dealt out.
-    copies = sets.groupBy("first_copy").agg(F.count("*").alias(ROW_COUNT))
-    rooted = materialize(
-        copies.join(roots.withColumnRenamed("node", "first_copy"), "first_copy", "left").where(
-            F.col("root").isNotNull() | (F.col(ROW_COUNT) > 1)
-        )
+    # A set may have very many copies, so its root is looked up once and then dealt out to them.
+    rooted = staging.store(
+        sets.join(roots, "doc_id", "left")
+        .where(F.col("root").isNotNull() | (F.col(ROW_COUNT) > 1))
+        .select(*_SET_KEY, ROW_COUNT, F.coalesce("root", "doc_id").alias("root"))
     )
-    component = F.coalesce("root", "first_copy")
-    return join_counted(sets, rooted, ["first_copy"], "left").select(
+    component = F.coalesce(F.when(is_linkable, F.col("root")), "doc_id")
+    return join_counted(sketched.drop("sketch"), rooted, _SET_KEY, "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -70,22 +79,6 @@ def group_near_duplicates(
     )
 
 
-def _with_first_copy(sets: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``first_copy``: the smallest id with the same, filled set."""
-    copies = materialize(
-        sets.groupBy(*_SET_KEY)
-        .agg(F.min("doc_id").alias("first_copy"), F.count("*").alias(ROW_COUNT))
-        .where(F.col(ROW_COUNT) > 1)
-    )
-    is_copy = (F.col("n_shingles") > 0) & (F.col("first_copy") < F.col("doc_id"))
-    first_copy = F.when(is_copy, F.col("first_copy")).otherwise(F.col("doc_id"))
-    return materialize(
-        join_counted(sets, copies, _SET_KEY, "left").select(
-            "doc_id", "n_shingles", first_copy.alias("first_copy")
-        )
-    )
-
-
 def _sketch(docs: pa.RecordBatch, shingle_words: int) -> pa.RecordBatch:
     sets = ShingleSets.of(docs["text"], shingle_words)
     rows = np.arange(len(docs) + 1) * SKETCH_SIZE
