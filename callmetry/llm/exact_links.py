@@ -128,6 +128,9 @@ def _dealt(blocks: Column) -> Column:
 def _forests(tiles: pa.RecordBatch, shingle_words: int, threshold: float) -> pa.RecordBatch:
     """Link each document to the smallest one that it reaches within its tile."""
     tiles = tiles.sort_by([("tile", "ascending"), ("doc_id", "ascending")])
+    # A repeated row would only enlarge its tile.
+    new_tile, new_id = (vectors.opens_run(tiles[key].to_numpy()) for key in ("tile", "doc_id"))
+    tiles = tiles.filter(new_tile | new_id)
     ids, edges = tiles["doc_id"].to_numpy(), vectors.run_offsets(tiles["tile"].to_numpy())
     bytes_before = vectors.offsets_of(pc.binary_length(tiles["text"]).fill_null(0).to_numpy())
     parents = np.arange(len(ids))
