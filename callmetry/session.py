@@ -28,3 +28,12 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def session_with(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some settings, so that jobs that share it are unaffected."""
+    other = spark.newSession()
+    for name, value in {**spark.conf.getAll, **changes}.items():
+        if other.conf.isModifiable(name):
+            other.conf.set(name, value)
+    return other

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -35,6 +35,10 @@ class StreamJob(ABC):
         self.spark, self.warehouse = warehouse.spark, warehouse
         self.home = warehouse.below(self.name)
 
+    def session(self) -> SparkSession:
+        """The session whose settings the stream takes as it starts."""
+        return self.spark
+
     def stream(self, reader: DataStreamReader, landing_dir: str) -> DataFrame:
         """The streaming rows that reach :meth:`process`; by default from Parquet files."""
         return reader.schema(self.landing_schema).parquet(landing_dir).select(*self.columns)
@@ -57,7 +61,7 @@ class StreamJob(ABC):
                 ends once it has worked off the files that are there.
             max_files: The most files in one batch.
         """
-        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+        reader = self.session().readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": every} if every else {"availableNow": True}

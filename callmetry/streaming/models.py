@@ -1,8 +1,8 @@
 """Live tables of how the models are doing. Every delivered row counts, repeated ones too."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader
 
 from callmetry import schemas
 from callmetry.curated import DAILY_METRICS_TABLE, model_metrics
@@ -12,7 +12,7 @@ from callmetry.functions import measures
 from callmetry.functions.aggregates import add_up, merge_by
 from callmetry.functions.calendar import is_on, month_of
 from callmetry.functions.numbers import percent
-from callmetry.session import SHUFFLE_PARTITIONS
+from callmetry.session import SHUFFLE_PARTITIONS, session_with
 from callmetry.sources.batch_tables import TallyTable, UpsertTable
 from callmetry.sources.scratch import materialize
 from callmetry.sources.warehouse import Warehouse, no_rows, partition_values
@@ -95,17 +95,11 @@ class ErrorAlertStream(StreamJob):
         self._max_error_pct = max_error_pct
         self._alerts = UpsertTable(self.home, "alerts", _ALERTS, ["model", "window_start"])
 
-    def start(
-        self, landing_dir: str, every: str | None = None, max_files: int | None = None
-    ) -> StreamingQuery:
-        # A stream copies the session's settings as it starts, and keeps one state store for each
-        # shuffle partition. Thousands of them, as set for batch jobs, would only slow it down.
-        configured = self.spark.conf.get(SHUFFLE_PARTITIONS)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, min(int(configured), _STATE_PARTITIONS))
-        try:
-            return super().start(landing_dir, every, max_files)
-        finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, configured)
+    def session(self) -> SparkSession:
+        # A stream keeps one state store for each shuffle partition. Thousands of them, as set for
+        # batch jobs, would only slow it down.
+        partitions = min(int(self.spark.conf.get(SHUFFLE_PARTITIONS)), _STATE_PARTITIONS)
+        return session_with(self.spark, {SHUFFLE_PARTITIONS: str(partitions)})
 
     def stream(self, reader: DataStreamReader, landing_dir: str) -> DataFrame:
         return (
