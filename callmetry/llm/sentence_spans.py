@@ -14,7 +14,6 @@ from callmetry.llm.batches import map_texts, values_between
 from callmetry.llm.joins import ROW_COUNT, join_counted
 from callmetry.llm.tables import id_and_text
 from callmetry.llm.texts import Pieces, Texts, byte_class
-from callmetry.operators.lookups import computed_lookup
 from callmetry.sources.scratch import materialize
 
 _STOPS = byte_class(b".!?")
@@ -55,7 +54,8 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize | None = None) -> Data
     A sentence ends with a word that ends in ``.``, ``!`` or ``?``, perhaps before a closing quote
     or bracket, and at the end of a line. One span grows forwards from each sentence and one
     backwards. Spans are equal if their words are, whatever the white space and the case of A to
-    Z. The first occurrence, by ``doc_id`` and then by position, is not removed.
+    Z. The first occurrence, by ``doc_id`` and then by position, is not removed. Only whole
+    sentences are compared, so a repeat inside one long sentence stays.
 
     Each input row gives one row. Null and empty texts stay as they are, and a text that is all
     repeats becomes empty. Rows that share an id are taken for copies of one document and do not
@@ -79,7 +79,7 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize | None = None) -> Data
     later = join_counted(once_per_doc, shared, _SPAN_KEY).where("doc_id > first_doc_id")
     place = ["doc_id", F.struct("first", "end").alias("span")]
     repeats = later.select(*place).union(spans.where("again").select(*place))
-    by_doc = computed_lookup(repeats.groupBy("doc_id").agg(F.collect_set("span").alias("spans")))
+    by_doc = repeats.groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
     return map_texts(docs.join(by_doc, "doc_id", "left"), _without_spans, _CLEANED)
 
 
