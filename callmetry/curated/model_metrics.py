@@ -73,7 +73,7 @@ def metrics_from_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     A call without a success flag counts as an error.
     """
     successes = or_zero("success_calls")
-    error_rate = percent(F.col("total_calls") - successes, "total_calls")
+    error_rate = percent(F.col("total_calls") - successes.cast("double"), "total_calls")
     return totals.select(
         *keys,
         "total_calls",

@@ -7,7 +7,7 @@ SELECT timestamp::DATE AS date, model,
        round_even(quantile_cont(latency_ms, 0.95) * 1e3, 0) / 1e3 AS p95_latency_ms,
        round_even(coalesce(round(sum(cost_usd), 6), 0) * 1e3, 0) / 1e3 AS total_cost_usd,
        round_even(sum(csat_score) / count(csat_score) * 1e3, 0) / 1e3 AS avg_csat,
-       round_even((total_calls - success_calls) / total_calls * 100 * 1e2, 0) / 1e2
+       round_even((total_calls - success_calls::DOUBLE) / total_calls * 100 * 1e2, 0) / 1e2
            AS error_rate_pct
 FROM inference_logs
 WHERE timestamp IS NOT NULL AND model IS NOT NULL
