@@ -1,7 +1,8 @@
 """Regroup the Arrow batches of a task, so that it works on bounded and whole units."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +64,7 @@ def rows_of(batches: Batches) -> Iterator[tuple]:
 def batches_of(rows: Iterable[Sequence], types: Sequence[pa.DataType]) -> Iterator[pa.RecordBatch]:
     """Python rows as small batches with columns of the given types, which Spark takes in order."""
     rows, names = iter(rows), list(map(str, range(len(types))))
-    while some := list(islice(rows, _ROWS_AT_A_TIME)):
+    while some := list(_one_chunk(rows)):
         yield pa.record_batch(list(map(pa.array, zip(*some, strict=True), types)), names)
 
 
@@ -74,6 +75,15 @@ def values_between(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) ->
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
+def _one_chunk(rows: Iterator[Sequence]) -> Iterator[Sequence]:
+    size = 0
+    for row in rows:
+        yield row
+        size += sum(map(sys.getsizeof, row))
+        if size >= CHUNK_BYTES:
+            return
+
+
 def _whole_groups(batches: Batches, key: str, min_rows: int) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):

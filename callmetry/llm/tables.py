@@ -17,5 +17,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """The two columns that operators read; without the others, no name can clash."""
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    """The two columns that operators read; without the others, no name can clash.
+
+    Bytes that are not UTF-8 become the replacement character, as Python could not decode them.
+    """
+    text = F.make_valid_utf8(F.col("text").cast("string"))
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text"))

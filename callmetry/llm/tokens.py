@@ -45,6 +45,8 @@ class Vocabulary:
 
         The content travels with the tasks, so executors do not need the file.
         """
+        if not (path or "TOKENIZER_DIR" in os.environ):
+            raise ValueError(f"give a path, or set TOKENIZER_DIR to the folder of {DEFAULT_FILE}")
         return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes())
 
     def id_type(self) -> np.dtype:

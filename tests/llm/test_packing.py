@@ -95,6 +95,12 @@ def test_repeated_rows_and_null_ids_fill_a_padded_matrix(documents):
     ]
 
 
+def test_bytes_that_are_not_utf_8_become_the_replacement_character(spark):
+    # A deliberately corrupted text.
+    packed = pack(spark.sql("SELECT 1 AS doc_id, CAST(X'61FF' AS STRING) AS text"), VOCABULARY)
+    assert ENCODING.decode(ids_in(packed.first().tokens)) == "a\ufffd"
+
+
 def test_an_empty_table_and_an_impossible_budget(documents):
     assert pack(documents([]), VOCABULARY).count() == 0
     with pytest.raises(ValueError, match="token_budget"):
