@@ -15,6 +15,7 @@ from callmetry.llm import vectors
 CHUNK_BYTES = 2**19
 
 _ROWS_AT_A_TIME = 128
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -28,11 +29,23 @@ def text_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` on small batches, unless the session has chosen their size.
+
+    A task holds several copies of a batch outside the JVM's heap, which at Spark's default size
+    takes more than an executor's usual memory overhead.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, 4 * CHUNK_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def map_texts(
     rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Apply a function to each chunk of rows that have a ``text``; nothing is shuffled."""
-    return rows.mapInArrow(lambda batches: map(function, text_chunks(batches)), schema)
+    return map_batches(rows, lambda batches: map(function, text_chunks(batches)), schema)
 
 
 def map_groups(
@@ -48,8 +61,8 @@ def map_groups(
     where the task has them. The caller must bound the size of a group.
     """
     together = rows.repartition(key).sortWithinPartitions(key)
-    return together.mapInArrow(
-        lambda batches: map(function, _whole_groups(batches, key, min_rows)), schema
+    return map_batches(
+        together, lambda batches: map(function, _whole_groups(batches, key, min_rows)), schema
     )
 
 

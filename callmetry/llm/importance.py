@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callmetry.llm import vectors
-from callmetry.llm.batches import Batches, map_texts, text_chunks
+from callmetry.llm.batches import Batches, map_batches, map_texts, text_chunks
 from callmetry.llm.tables import id_and_text
 from callmetry.llm.texts import Texts
 from callmetry.operators.lookups import computed_lookup
@@ -139,7 +139,7 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
                 counts += np.bincount(found, minlength=buckets)
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    by_task = docs.select("text").mapInArrow(count, "bucket long, n long")
+    by_task = map_batches(docs.select("text"), count, "bucket long, n long")
     totals = by_task.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), buckets)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callmetry.llm import vectors
-from callmetry.llm.batches import Batches, text_chunks, values_between
+from callmetry.llm.batches import Batches, map_batches, text_chunks, values_between
 from callmetry.llm.tables import id_and_text
 from callmetry.llm.tokens import Vocabulary
 from callmetry.operators.lookups import computed_lookup, shuffle_tasks
@@ -49,7 +49,8 @@ def pack(
         raise ValueError("there must be a bucket, and 1 <= max_length <= token_budget")
     cut = partial(_sequences, vocabulary=vocabulary, max_length=max_length)
     draw = F.xxhash64("doc_id", "token_start", "tokens", F.lit(seed))
-    sequences = materialize(id_and_text(docs).mapInArrow(cut, _SEQUENCES).withColumn("draw", draw))
+    tokenised = map_batches(id_and_text(docs), cut, _SEQUENCES)
+    sequences = materialize(tokenised.withColumn("draw", draw))
 
     # At most max_length rows.
     histogram = dict(sequences.groupBy("n_tokens").count().collect())

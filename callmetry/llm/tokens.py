@@ -27,7 +27,7 @@ _PUNCTUATION = byte_class(string.punctuation.encode())
 # The first bytes of all control and white space characters in UTF-8.
 _MAY_OPEN_SPACE = byte_class([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-_CACHED_WORDS = 2**19
+_CACHED_WORDS = 2**18
 
 # Longer runs are encoded in stretches, because a million spaces overflow the pattern's stack.
 _LONGEST_RUN = 2**16
@@ -68,10 +68,10 @@ class Vocabulary:
 
         @lru_cache(_CACHED_WORDS)
         def ids_of(word: str) -> bytes:
-            if len(word) > _LONGEST_RUN:
-                starts = range(0, len(word), _LONGEST_RUN)
-                return b"".join(ids_of(word[at : at + _LONGEST_RUN]) for at in starts)
-            return array(type_code, encoding.encode_ordinary(word)).tobytes()
+            ids = array(type_code)
+            for at in range(0, len(word), _LONGEST_RUN):
+                ids.fromlist(encoding.encode_ordinary(word[at : at + _LONGEST_RUN]))
+            return ids.tobytes()
 
         def encode(texts: pa.Array) -> pa.BinaryArray:
             words = _independent_words(Texts(texts))
