@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from callmetry.functions.nulls import or_zero
 from callmetry.llm import capture_index, urls, warc_records
 from callmetry.llm.batches import Batches, batches_of, rows_of
 from callmetry.llm.expressions import or_empty
@@ -22,9 +23,11 @@ from callmetry.llm.joins import ROW_COUNT, join_counted
 from callmetry.llm.task_files import SharedFolder
 from callmetry.llm.warc_records import Page
 from callmetry.operators.lookups import computed_lookup
-from callmetry.sources.scratch import materialize, scratch_scope
+from callmetry.sources.scratch import materialize, materialize_measured, scratch_scope
 from callmetry.sources.warehouse import Warehouse
 
+_READ_BYTES_PER_TASK = 32 * 2**20
+
 _PLACE = "file string, offset long, length long"
 _WRITTEN = f"url string, content string, is_original boolean, is_revisit boolean, {_PLACE}"
 _ENTRY = f"url string, {_PLACE}, original struct<{_PLACE}>"
@@ -104,8 +107,12 @@ def fetch(wanted: DataFrame, archive: Warehouse) -> DataFrame:
     """
     keys = wanted.select(urls.reversed_host_key(F.col("url")).alias("key"))
     entries = capture_index.look_up(keys, archive).select(F.from_json("entry", _ENTRY).alias("at"))
-    places = materialize(entries.select("at.*"))
-    ordered = places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    to_read = or_zero(F.sum(F.col("length") + or_zero("original.length")))
+    places, size = materialize_measured(entries.select("at.*"), to_read)
+    # Spark would size the tasks by these short rows, and not by the records that they stand for.
+    tasks = max(archive.spark.sparkContext.defaultParallelism, size // _READ_BYTES_PER_TASK)
+    order = ["file", "offset"]
+    ordered = places.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     return ordered.mapInArrow(partial(_read_records, uri=archive.location("warc").uri()), _CAPTURES)
 
 
