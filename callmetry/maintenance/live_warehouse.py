@@ -113,8 +113,12 @@ class LiveWarehouse:
             self._finish_pending()
 
     def _finish_pending(self) -> None:
-        """Carry what the pending batch stored into the tables. Each step takes effect once."""
-        if not (batch := self._pending.read_text()):
+        """Carry what the pending batch stored into the tables. Each step takes effect once.
+
+        A batch that was stopped before it was stored has changed nothing, and may come again.
+        """
+        batch, feeds = self._pending.read_text(), (self._delivered, self._revisions, self._profiles)
+        if not batch or all(feed.latest_batch() != batch for feed in feeds):
             return
         self._curated.begin(batch)
         touched = self._delivered.added_by(batch)

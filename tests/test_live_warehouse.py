@@ -5,12 +5,13 @@ import pytest
 from callmetry import schemas
 from callmetry.curated import CALL_TABLES, DAILY_METRICS_TABLE, customers, model_metrics
 from callmetry.curated.tables import CuratedTables, UnfinishedLoadError
+from callmetry.maintenance.change_feeds import RevisedTable
 from callmetry.maintenance.live_warehouse import LiveWarehouse
 from callmetry.plans.update import run_update
 from tests.builders import after, made_up_stop, rows
 
 
-def test_updates_in_any_order_and_a_stop_end_in_a_rebuild(make, warehouse, tmp_path):
+def test_updates_in_any_order_and_two_stops_end_in_a_rebuild(make, warehouse, tmp_path):
     untouched = {"log_id": "stays", "timestamp": after(days=-40), "model": "b", "customer_id": 2}
     leaves = {"log_id": "gone", "use_case": "chat", "timestamp": None}
     moved = {"log_id": "moves", "timestamp": after(days=30), "customer_id": 2, "cost_usd": 5.0}
@@ -24,8 +25,9 @@ def test_updates_in_any_order_and_a_stop_end_in_a_rebuild(make, warehouse, tmp_p
         {"revision_id": 8, **moved},
         {"revision_id": 9, **rated_early},
     )
-    with made_up_stop(LiveWarehouse, "_refresh_usecases"):
-        live.revise_calls("monday", revisions)
+    for owner, step in ((RevisedTable, "apply"), (LiveWarehouse, "_refresh_usecases")):
+        with made_up_stop(owner, step):
+            live.revise_calls("monday", revisions)
     with pytest.raises(UnfinishedLoadError):
         curated.read(DAILY_METRICS_TABLE)
     rewritten = curated.maintained(DAILY_METRICS_TABLE).upserted_by("revisions monday")
