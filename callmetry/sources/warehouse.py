@@ -72,15 +72,19 @@ class Warehouse:
         # Hadoop commits all task output that it finds under its attempt number, even that of an
         # application that died earlier. A number of its own keeps such rows out.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        is_new = not self.location(name).exists()
-        _writer(rows, partition_by).options(**attempt).mode("append").parquet(self.path(name))
-        if is_new:
-            self.location(name).note_as_own()
+        self._write_into(name, _writer(rows, partition_by).options(**attempt).mode("append"))
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions that ``rows`` fall into, and leave all others alone."""
         writer = _writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path(name))
+        self._write_into(name, writer.mode("overwrite"))
+
+    def _write_into(self, name: str, writer: DataFrameWriter) -> None:
+        """Write beside a table's other files. It is this run's own only if it had none."""
+        is_new = not self.location(name).exists()
+        writer.parquet(self.path(name))
+        if is_new:
+            self.location(name).note_as_own()
 
 
 def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:

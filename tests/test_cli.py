@@ -3,7 +3,8 @@
 import pytest
 
 from callmetry.cli import main
-from tests.builders import rows, write_extracts
+from tests.awkward_data import write_tables
+from tests.builders import NOON, call_rows, rows, write_extracts
 
 
 @pytest.fixture
@@ -61,6 +62,22 @@ def test_ingested_logs_feed_the_other_commands(spark, run, tmp_path):
     assert "L2" in run("stream", "unrecovered_failures", logs, out)
 
 
+def test_an_archive_can_be_erased_from_and_expired(run, tmp_path):
+    removal = {"update_id": 1, "changed_at": NOON, "is_deleted": 1, "customer_id": 1}
+    data = write_tables(tmp_path, {"inference_logs": call_rows({}), "profile_updates": [removal]})
+    warehouse = tmp_path / "warehouse"
+    run("archive", f"{data}/inference_logs.parquet", warehouse)
+    assert "|2024-06-03|1|1|1|0|" in run("erase", data, warehouse).replace(" ", "")
+    assert "|2024-06|a|1|0|0|40|" in run("expire", warehouse, "2024-07-01").replace(" ", "")
+    assert run("leftovers", warehouse, "inference_logs_by_day") == ""
+
+
+def test_charts_are_drawn_from_a_live_warehouse(run, tmp_path):
+    data, live = write_tables(tmp_path, {"inference_logs": call_rows({})}), tmp_path / "live"
+    assert "fact_daily_model_metrics" in run("update", data, live)
+    assert "|leaderboard|avg_csat|a|4.0|" in run("charts", live, live / "reports").replace(" ", "")
+
+
 def test_a_stream_that_needs_a_data_folder_says_so(run, tmp_path):
     with pytest.raises(SystemExit, match="--data-dir"):
         run("stream", "budget_alerts", tmp_path, tmp_path)
