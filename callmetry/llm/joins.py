@@ -11,8 +11,8 @@ from callmetry.operators.lookups import computed_lookup, shuffle_tasks
 
 ROW_COUNT = "n_rows"
 
-# A key is hot if it has more than an eighth of one task's share of the rows, and a handful.
-_SALTS_PER_TASK = 8
+# A key is hot if it has more than one in so many of the rows, which bounds the number of hot keys.
+_MAX_HOT_KEYS = 2**16
 _MIN_ROWS_PER_SALT = 32
 
 
@@ -22,17 +22,12 @@ def join_counted(
     """Join rows with a stored aggregate of them that has each key's :data:`ROW_COUNT`.
 
     The rows of a hot key are dealt out to many tasks by a hash of their columns, and each of those
-    tasks gets a copy of the key's aggregate. The list of hot keys is broadcast; by their definition
-    it has fewer than eight entries per task.
+    tasks gets a copy of the key's aggregate. Only the bounded list of hot keys is broadcast.
     """
     count, keys = F.col(ROW_COUNT), list(keys)
-    total, largest = groups.agg(or_zero(F.sum(count)), or_zero(F.max(count))).first()
-    share = math.ceil(total / (_SALTS_PER_TASK * shuffle_tasks(rows)))
-    rows_per_salt = max(_MIN_ROWS_PER_SALT, share)
-    if largest <= rows_per_salt:
-        return rows.join(groups, keys, how)
-
-    salts = F.ceil(count / rows_per_salt).alias("_salts")
+    total = groups.agg(or_zero(F.sum(count))).first()[0]
+    rows_per_salt = max(_MIN_ROWS_PER_SALT, math.ceil(total / _MAX_HOT_KEYS))
+    salts = F.least(F.ceil(count / rows_per_salt), F.lit(4 * shuffle_tasks(rows))).alias("_salts")
     hot = F.broadcast(groups.where(count > rows_per_salt).select(*keys, salts))
     own_salts = F.coalesce("_salts", F.lit(1))
     dealt = rows.join(hot, keys, "left").withColumn(
