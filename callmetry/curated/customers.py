@@ -21,7 +21,8 @@ def usage_tallies(logs: DataFrame, *periods: str) -> DataFrame:
     """Counts, sums and the first ``log_id`` per customer, model, use case and any ``periods``."""
     return (
         logs.where(present("customer_id"))
-        .groupBy(*periods, *TALLY_KEYS)
+        # The minimum of a text is found by sorting, which is fastest with a varied first key.
+        .groupBy(*TALLY_KEYS, *periods)
         .agg(
             F.min("log_id").alias("first_log_id"),
             measures.calls(),

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from callmetry import schemas
 from callmetry.functions.calendar import day_of, is_on
-from callmetry.operators.deduplication import latest_per_key
+from callmetry.operators.deduplication import latest_per_key, near_ids, without_ids
 from callmetry.operators.key_ranges import range_bounds, range_of
 from callmetry.operators.lookups import broadcast_if_small
 from callmetry.sources.batch_tables import UpsertTable
@@ -106,15 +106,16 @@ class RevisedTable:
 
     def laid_over(self, originals: DataFrame) -> DataFrame:
         """The original records that no change concerns, and the records as changes left them."""
-        changed = broadcast_if_small(self._table.recent_versions().select(self._key))
-        unchanged = originals.select(*self._feed.record.names).join(changed, self._key, "left_anti")
+        changed = self._table.recent_versions().select(self._key)
+        unchanged = without_ids(originals.select(*self._feed.record.names), changed)
         return unchanged.unionByName(self.read())
 
     def touched_by(self, batch: str, originals: DataFrame) -> DataFrame:
         """The records that the latest batch changed: their original, previous and new forms."""
         changes = self.changed_by(batch)
-        keys = broadcast_if_small(changes.select(self._key))
-        first = originals.select(*self._feed.record.names).join(keys, self._key, "left_semi")
+        keys = changes.select(self._key)
+        near = near_ids(originals.select(*self._feed.record.names), keys)
+        first = near.join(keys, self._key, "left_semi")
         return first.unionByName(self.replaced_by(batch)).unionByName(self._records(changes))
 
     def _records(self, versions: DataFrame) -> DataFrame:

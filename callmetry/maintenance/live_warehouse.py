@@ -14,14 +14,14 @@ from callmetry.curated.tables import CuratedTables
 from callmetry.functions.calendar import day_of, is_on, month_of
 from callmetry.ingest.archive import LOG_DAY, UNDATED, log_day
 from callmetry.maintenance.change_feeds import CALL_REVISIONS, PROFILE_UPDATES, RevisedTable
-from callmetry.operators.deduplication import unseen_calls
+from callmetry.operators.deduplication import distinct_by_time, near_ids, unseen_calls
 from callmetry.operators.lookups import computed_lookup
 from callmetry.sources.batch_tables import DEFAULT_PART, Parts, TallyTable, UpsertTable
 from callmetry.sources.erased_customers import anonymised, without_erased
 from callmetry.sources.scratch import materialize, scratch_scope
 from callmetry.sources.warehouse import Warehouse, no_rows, partition_values
 
-_ACCOUNT_MONTH = ["month", "customer_id"]
+_ACCOUNT_MONTH = ["customer_id", "month"]
 
 
 class LiveWarehouse:
@@ -47,7 +47,7 @@ class LiveWarehouse:
         self._revisions = RevisedTable(home, "revisions", CALL_REVISIONS)
         self._profiles = RevisedTable(home, "profiles", PROFILE_UPDATES)
         self._account_months = UpsertTable(
-            home, "account_months", _account_months(none).schema, _ACCOUNT_MONTH
+            home, "account_months", _account_months(_with_month(none)).schema, _ACCOUNT_MONTH
         )
         day_keys = [LOG_DAY, *model_metrics.USECASE_KEYS]
         self._usecase_days = UpsertTable(home, "usecase_days", _usecase_days(none).schema, day_keys)
@@ -60,9 +60,15 @@ class LiveWarehouse:
         self._finish_pending()
         if not self._is_loaded():
             self._curated.begin("first load")
+
+        def load_calls() -> None:
+            if not self._delivered.exists():
+                distinct = distinct_by_time(anonymised(logs, self._warehouse))
+                self._delivered.initialise(distinct, clustered=True)
+
         run_together(
             self._spark,
-            lambda: self._delivered.initialise(anonymised(logs, self._warehouse).distinct()),
+            load_calls,
             lambda: self._profiles.initialise(without_erased(profiles, self._warehouse)),
         )
         calls = self._calls()
@@ -72,7 +78,7 @@ class LiveWarehouse:
                 self._daily.initialise(model_metrics.daily_model_metrics(calls))
 
         def load_customers() -> None:
-            self._account_months.initialise(_account_months(calls))
+            self._account_months.initialise(_account_months(_with_month(calls)))
             self._customers.initialise(_usage(self._profiles.read(), self._account_months.read()))
 
         def load_usecases() -> None:
@@ -125,15 +131,17 @@ class LiveWarehouse:
         if self._revisions.latest_batch() == batch:
             revised = self._revisions.touched_by(batch, self._delivered.read())
             touched = materialize(revised.select("timestamp", "customer_id"))
-        calls = self._calls(self._delivered.parts_of(touched))
-        steps = [partial(self._refresh_customers, batch, calls, touched)]
-        if not touched.isEmpty():
+        if touched.isEmpty():
+            self._refresh_usage(batch, self._profiles.changed_by(batch))
+        else:
+            calls = self._calls([*self._delivered.parts_of(touched), DEFAULT_PART])
             days = partition_values(touched, day_of("timestamp"))
-            steps += [
-                partial(step, batch, calls, days)
-                for step in (self._restate, self._refresh_usecases)
-            ]
-        run_together(self._spark, *steps)
+            run_together(
+                self._spark,
+                partial(self._refresh_customers, batch, calls, touched),
+                partial(self._restate, batch, calls, days),
+                partial(self._refresh_usecases, batch, calls, days),
+            )
         self._open_to_readers()
         self._pending.write_text("")
 
@@ -142,24 +150,24 @@ class LiveWarehouse:
         self._daily.replace(batch, self._daily.read().where(is_on("date", days)), facts)
 
     def _refresh_usecases(self, batch: str, calls: DataFrame, days: list[date]) -> None:
-        undated = self._calls([DEFAULT_PART]).where(F.isnull("timestamp"))
-        sums = _usecase_days(calls.where(is_on("timestamp", days)).unionByName(undated))
+        sums = _usecase_days(calls.where(is_on("timestamp", days) | F.isnull("timestamp")))
         earlier = self._usecase_days.read().where(F.col(LOG_DAY).isin(UNDATED, *map(str, days)))
         self._usecase_days.replace(batch, earlier, sums)
         facts = model_metrics.usecases_from_sums(self._usecase_days.read())
         self._usecases.replace(batch, self._usecases.read(), facts)
 
     def _refresh_customers(self, batch: str, calls: DataFrame, touched: DataFrame) -> None:
-        changed = self._profiles.changed_by(batch).select("customer_id")
-        affected = computed_lookup(touched.select("customer_id").union(changed).dropna().distinct())
-
-        def theirs(rows: DataFrame) -> DataFrame:
-            return rows.join(affected, "customer_id", "left_semi")
+        months = materialize(_with_month(touched).select(*_ACCOUNT_MONTH).dropna().distinct())
+        tallies = _account_months(near_ids(_with_month(calls), months))
+        self._account_months.replace(
+            batch, months, tallies.join(months, _ACCOUNT_MONTH, "left_semi")
+        )
+        self._refresh_usage(batch, months)
 
-        months = _with_month(touched).select(*_ACCOUNT_MONTH).dropna().distinct()
-        tallies = _account_months(theirs(calls)).join(months, _ACCOUNT_MONTH, "left_semi")
-        self._account_months.replace(batch, months, tallies)
-        usage = _usage(theirs(self._profiles.read()), theirs(self._account_months.read()))
+    def _refresh_usage(self, batch: str, touched: DataFrame) -> None:
+        affected = computed_lookup(touched.select("customer_id").dropna().distinct())
+        profiles = self._profiles.read().join(affected, "customer_id", "left_semi")
+        usage = _usage(profiles, self._account_months.read_groups(affected))
         self._customers.replace(batch, affected, usage)
 
     def _calls(self, months: Parts = None) -> DataFrame:
@@ -181,14 +189,14 @@ def _with_month(calls: DataFrame) -> DataFrame:
 
 
 def _account_months(calls: DataFrame) -> DataFrame:
-    """One row per month and customer, with the tally of each of its models and use cases."""
-    tallies = customers.usage_tallies(_with_month(calls), "month")
+    """One row per customer and ``month``, with the tally of each of its models and use cases."""
+    tallies = customers.usage_tallies(calls, "month").repartition("customer_id")
     tally = F.struct(*tallies.drop(*_ACCOUNT_MONTH).columns)
     return tallies.groupBy(*_ACCOUNT_MONTH).agg(F.collect_list(tally).alias("tallies"))
 
 
 def _usage(profiles: DataFrame, account_months: DataFrame) -> DataFrame:
-    tallies = account_months.select("customer_id", F.inline("tallies"))
+    tallies = customers.merge_tallies(account_months.select("customer_id", F.inline("tallies")))
     return customers.profiles_with_usage(profiles, customers.usage_from_tallies(tallies))
 
 

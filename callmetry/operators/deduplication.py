@@ -1,11 +1,13 @@
 """Reduce repeated deliveries and successive versions of a record to one row."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callmetry.functions.nulls import is_true
 from callmetry.operators.lookups import is_small
 from callmetry.sources.scratch import materialize
 from callmetry.sources.warehouse import partition_values
@@ -14,6 +16,12 @@ from callmetry.sources.warehouse import partition_values
 # in a hundred other ids pass for one of them.
 _PAGE_BITS = 16
 
+# The session setting for the number of log rows among which one task looks for copies.
+ROWS_PER_TASK = "spark.callmetry.rowsPerTask"
+
+# The number of tasks is estimated from about this many ids for each.
+_PROBES_PER_TASK = 200
+
 
 def distinct_calls(logs: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per ``log_id``, with that id and the given columns.
@@ -24,6 +32,12 @@ def distinct_calls(logs: DataFrame, *columns: Column | str) -> DataFrame:
     return logs.select("log_id", *columns).distinct()
 
 
+def distinct_by_time(logs: DataFrame) -> DataFrame:
+    """The distinct rows, in tasks of bounded size that each hold one stretch of time."""
+    rows, tasks = _sized_for_tasks(logs)
+    return rows.repartitionByRange(tasks, "timestamp", "log_id").distinct()
+
+
 def unseen_calls(
     offered: DataFrame, stored: DataFrame, compared: Sequence[str] = (), part: str | None = None
 ) -> DataFrame:
@@ -56,13 +70,30 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def near_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
     """The stored rows that have one of the ids and, if the ids are very many, a few others.
 
-    Ids that are too large to broadcast are hashed to three bits each of a bitmap that is not.
+    An id consists of all the columns of ``ids``. Ids that are too large to broadcast are hashed to
+    three bits each of a bitmap that is not.
     """
     if is_small(ids):
-        return stored.join(F.broadcast(ids), "log_id", "left_semi")
-    digest, one = F.xxhash64("log_id"), F.lit(1).cast("long")
+        return stored.join(F.broadcast(ids), ids.columns, "left_semi")
+    return stored.join(*_bitmap_of(ids), "left_semi")
+
+
+def without_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """Exactly the stored rows that have none of the ids. At most :func:`near_ids` are shuffled."""
+    if is_small(ids):
+        return stored.join(F.broadcast(ids), ids.columns, "left_anti")
+    bitmap, is_marked = _bitmap_of(ids)
+    marked_by_chance = stored.join(bitmap, is_marked, "left_semi").join(
+        ids, ids.columns, "left_anti"
+    )
+    return stored.join(bitmap, is_marked, "left_anti").unionByName(marked_by_chance)
+
+
+def _bitmap_of(ids: DataFrame) -> tuple[DataFrame, Column]:
+    """A broadcast bitmap of the ids, and the condition on which a row joins it if it is marked."""
+    digest = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in ids.schema))
     word, *bits = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(4))
-    page = F.shiftrightunsigned(digest, 64 - _PAGE_BITS)
+    page, one = F.shiftrightunsigned(digest, 64 - _PAGE_BITS), F.lit(1).cast("long")
     mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, bit) for bit in bits))
     bitmap = (
         ids.groupBy(page.alias("_page"), word.alias("word"))
@@ -71,4 +102,22 @@ def near_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("_words"))
     )
     is_marked = (page == F.col("_page")) & (F.col("_words")[word].bitwiseAND(mask) == mask)
-    return stored.join(F.broadcast(materialize(bitmap)), is_marked, "left_semi")
+    return F.broadcast(materialize(bitmap)), is_marked
+
+
+def _sized_for_tasks(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows, and the number of tasks that leaves each about :data:`ROWS_PER_TASK` of them.
+
+    A call with enough copies to fill a task has them collapsed where they lie. The estimates only
+    divide the work: every distinct row is returned.
+    """
+    spark = rows.sparkSession
+    fraction = min(1.0, _PROBES_PER_TASK / int(spark.conf.get(ROWS_PER_TASK, "500000")))
+    copies = rows.select("log_id").sample(fraction, seed=0).groupBy("log_id").count()
+    fills_a_task = F.when(F.col("count") > _PROBES_PER_TASK, F.col("log_id"))
+    probes, floods = copies.agg(F.sum("count"), F.collect_list(fills_a_task)).first()
+    if floods:
+        is_flood = is_true(F.col("log_id").isin(floods))
+        rows = rows.where(~is_flood).union(rows.where(is_flood).distinct())
+    tasks = math.ceil((probes or 0) / _PROBES_PER_TASK)
+    return rows, max(tasks, spark.sparkContext.defaultParallelism)

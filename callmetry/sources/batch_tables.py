@@ -20,7 +20,7 @@ from contextlib import suppress
 from dataclasses import KW_ONLY, asdict, dataclass, field
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -108,10 +108,13 @@ class BatchTable(ABC):
         """The parts into which some rows fall, for a read that skips all others."""
         return None if self.partition_by is None else partition_values(rows, self._part())
 
-    def initialise(self, rows: DataFrame) -> None:
-        """Store the rows that a new table starts with. An existing table stays as it is."""
+    def initialise(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Store the rows that a new table starts with. An existing table stays as it is.
+
+        Rows are ``clustered`` if each task holds those of few parts; they need no shuffle.
+        """
         if not self.exists():
-            self._commit(self._as_layer(rows))
+            self._commit(self._as_layer(rows), clustered=clustered)
 
     def compact(self) -> None:
         """Merge all layers of each part, and remove the old ones that this run wrote."""
@@ -159,7 +162,11 @@ class BatchTable(ABC):
             self._commit(self._merged(self._read(layers), is_whole_part), replaced=layers)
 
     def _commit(
-        self, rows: DataFrame, batch: str | None = None, replaced: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        batch: str | None = None,
+        replaced: Sequence[str] = (),
+        clustered: bool = False,
     ) -> None:
         before = self._manifest()
         folder = f"{before.commit + 1:09d}"
@@ -167,7 +174,7 @@ class BatchTable(ABC):
             self._home.overwrite(folder, rows)
             written = {DEFAULT_PART: folder}
         else:
-            self._home.overwrite(folder, rows.withColumn(_PART, self._part()), _PART)
+            self._home.overwrite(folder, rows.withColumn(_PART, self._part()), _PART, clustered)
             names = (name for name in self._home.location(folder).names() if "=" in name)
             written = {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in names}
 
@@ -294,6 +301,17 @@ class UpsertTable(BatchTable):
             changes = latest_per_key(changes, self.keys, ["_commit"])
         return self._live(changes.unionByName(untouched))
 
+    def read_groups(self, groups: DataFrame) -> DataFrame:
+        """The rows that match a row of ``groups``, whose columns are some of the keys.
+
+        They are shuffled once, by those columns, which also serves an aggregate of each group.
+        """
+        layers = self._read(layer for stack in self._manifest().layers() for layer in stack)
+        versions = layers.join(groups, groups.columns, "left_semi").repartition(*groups.columns)
+        of_key = Window.partitionBy(*dict.fromkeys([*groups.columns, *self.keys]))
+        age = F.rank().over(of_key.orderBy(F.desc("_commit")))
+        return self._live(versions.withColumn("_age", age).where(F.col("_age") == 1))
+
     def recent_versions(self, parts: Parts = None) -> DataFrame:
         """The current rows and any replaced ones that await compaction; needs no shuffle."""
         stacks = self._manifest().layers(parts)

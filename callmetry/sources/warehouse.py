@@ -56,9 +56,14 @@ class Warehouse:
             return self.read(name, schema)
         return no_rows(self.spark, schema)
 
-    def overwrite(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Replace a whole table."""
-        writer = _writer(rows, partition_by).option("partitionOverwriteMode", "static")
+    def overwrite(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, clustered: bool = False
+    ) -> None:
+        """Replace a whole table.
+
+        Rows are ``clustered`` if each task holds those of few partitions; they need no shuffle.
+        """
+        writer = _writer(rows, partition_by, clustered).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path(name))
         self.location(name).note_as_own()
 
@@ -87,11 +92,12 @@ class Warehouse:
             self.location(name).note_as_own()
 
 
-def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
+def _writer(rows: DataFrame, partition_by: str | None, clustered: bool = False) -> DataFrameWriter:
     """A writer that gives each partition few files and spreads a large one over many tasks."""
     if partition_by is None:
         return rows.write
-    return rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    together = rows if clustered else rows.hint("rebalance", partition_by)
+    return together.write.partitionBy(partition_by)
 
 
 def partition_values(rows: DataFrame, period: Column | str) -> list:

@@ -3,6 +3,7 @@
 import io
 import math
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -63,6 +64,26 @@ def guarded_plans(spark: SparkSession) -> Iterator[None]:
     )
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """Yield a list that, after the block, holds how many shuffled rows each of its tasks read."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        tasks = store.taskList(stage, 0, 10_000)
+        metrics = (tasks.apply(at).taskMetrics() for at in range(tasks.size()))
+        counts += [
+            one.get().shuffleReadMetrics().recordsRead() for one in metrics if one.isDefined()
+        ]
+
+
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
 

@@ -7,8 +7,11 @@ from callmetry.curated import CALL_TABLES, DAILY_METRICS_TABLE, customers, model
 from callmetry.curated.tables import CuratedTables, UnfinishedLoadError
 from callmetry.maintenance.change_feeds import RevisedTable
 from callmetry.maintenance.live_warehouse import LiveWarehouse
+from callmetry.operators import lookups
+from callmetry.operators.deduplication import ROWS_PER_TASK, distinct_by_time
 from callmetry.plans.update import run_update
 from tests.builders import after, made_up_stop, rows
+from tests.comparison import shuffled_rows
 
 
 def test_updates_in_any_order_and_two_stops_end_in_a_rebuild(make, warehouse, tmp_path):
@@ -58,3 +61,34 @@ def test_updates_in_any_order_and_two_stops_end_in_a_rebuild(make, warehouse, tm
 def test_an_update_needs_a_first_load(make, warehouse):
     with pytest.raises(RuntimeError, match="initialise"):
         LiveWarehouse(warehouse).add_calls("monday", make.logs({}))
+
+
+def test_calls_are_shuffled_once_to_be_stored_and_not_again_to_be_revised(
+    spark, make, warehouse, settings, monkeypatch
+):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = [{"log_id": f"L{n}", "customer_id": n % 2, "latency_ms": None} for n in range(5000)]
+    live, profiles = LiveWarehouse(warehouse), make.profiles({"customer_id": 0}, {})
+    with shuffled_rows(spark) as by_load:
+        live.initialise(make.logs(*stored), profiles)
+
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    moved = {**stored[0], "customer_id": 1, "cost_usd": 7.0}
+    with shuffled_rows(spark) as by_revision:
+        live.revise_calls("monday", make.revisions({"revision_id": 1, **moved}))
+
+    calls = make.logs(moved, *stored[1:])
+    assert [rows(CuratedTables(warehouse).read(name)) for name in CALL_TABLES] == [
+        rows(model_metrics.daily_model_metrics(calls)),
+        rows(customers.customer_usage(calls, profiles)),
+        rows(model_metrics.usecase_performance(calls)),
+    ]
+    assert sum(by_load) < 6000 and sum(by_revision) < 1000
+
+
+def test_a_flood_of_copies_is_collapsed_before_the_first_load_shuffles(spark, make, settings):
+    settings(ROWS_PER_TASK, "200")
+    logs = make.logs(*[{"log_id": "flood"}] * 3000, {"log_id": "flood", "model": "b"}, {})
+    with shuffled_rows(spark) as by_task:
+        found = rows(distinct_by_time(logs))
+    assert found == rows(logs.distinct()) and max(by_task) < 200

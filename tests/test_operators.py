@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from callmetry.operators import lookups, scans
+from callmetry.operators import deduplication, lookups, scans
 from callmetry.operators.histograms import density_histogram
 from callmetry.operators.least_squares import least_squares
 from callmetry.operators.neighbours import Timeline
@@ -177,3 +177,11 @@ def test_a_large_lookup_is_joined_with_hot_and_null_keys_spread_out(
     assert_same_rows(joined, calls.join(lookup, "key", "left"))
     task_sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
     assert max(task_sizes) < 2500
+
+
+def test_rows_that_a_crowded_bitmap_marks_by_chance_are_not_dropped(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(deduplication, "_PAGE_BITS", 1)
+    stored, ids = spark.range(4000).select(F.col("id").cast("int")), spark.range(0, 4000, 2)
+    assert deduplication.near_ids(stored, ids).count() > 2000
+    assert rows(deduplication.without_ids(stored, ids)) == [(n,) for n in range(1, 4000, 2)]
