@@ -19,17 +19,32 @@ _PAGE_BITS = 16
 # The session setting for the number of log rows among which one task looks for copies.
 ROWS_PER_TASK = "spark.callmetry.rowsPerTask"
 
-# The number of tasks is estimated from about this many ids for each.
+# The number of tasks is estimated from about this many ids for each, up to a share of all ids.
 _PROBES_PER_TASK = 200
+_MOST_PROBED = 0.05
+
+SHARE = "_share"
 
 
 def distinct_calls(logs: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per ``log_id``, with that id and the given columns.
 
-    Rows that share an id are copies, so a plain ``distinct`` is enough. It collapses copies before
-    the shuffle and, unlike ``dropDuplicates`` on the id, needs no sort to carry text columns.
+    Rows that share an id are copies, so a plain ``distinct`` is enough. Unlike ``dropDuplicates``
+    on the id, it needs no sort to carry text columns. The ids are read once right away.
+    """
+    calls, _ = distinct_call_shares(logs, *columns)
+    return calls.drop(SHARE)
+
+
+def distinct_call_shares(logs: DataFrame, *columns: Column | str) -> tuple[DataFrame, int]:
+    """:func:`distinct_calls` with the :data:`SHARE` that each is in, and the number of shares.
+
+    A task holds all its calls in memory, so more logs make more shares and not larger ones. An
+    aggregate whose keys include the share needs no further shuffle.
     """
-    return logs.select("log_id", *columns).distinct()
+    rows, shares = _sized_for_tasks(logs.select("log_id", *columns))
+    dealt = rows.withColumn(SHARE, F.pmod(F.xxhash64("log_id"), shares).cast("int"))
+    return dealt.repartitionById(shares, SHARE).distinct(), shares
 
 
 def distinct_by_time(logs: DataFrame) -> DataFrame:
@@ -111,13 +126,20 @@ def _sized_for_tasks(rows: DataFrame) -> tuple[DataFrame, int]:
     A call with enough copies to fill a task has them collapsed where they lie. The estimates only
     divide the work: every distinct row is returned.
     """
-    spark = rows.sparkSession
-    fraction = min(1.0, _PROBES_PER_TASK / int(spark.conf.get(ROWS_PER_TASK, "500000")))
+    fraction = min(_MOST_PROBED, _PROBES_PER_TASK / _rows_per_task(rows))
+    per_task = max(1.0, fraction * _rows_per_task(rows))
     copies = rows.select("log_id").sample(fraction, seed=0).groupBy("log_id").count()
-    fills_a_task = F.when(F.col("count") > _PROBES_PER_TASK, F.col("log_id"))
+    fills_a_task = F.when(F.col("count") > per_task, F.col("log_id"))
     probes, floods = copies.agg(F.sum("count"), F.collect_list(fills_a_task)).first()
     if floods:
         is_flood = is_true(F.col("log_id").isin(floods))
         rows = rows.where(~is_flood).union(rows.where(is_flood).distinct())
-    tasks = math.ceil((probes or 0) / _PROBES_PER_TASK)
-    return rows, max(tasks, spark.sparkContext.defaultParallelism)
+    return rows, _at_least_all_cores(rows, (probes or 0) / per_task)
+
+
+def _rows_per_task(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(ROWS_PER_TASK, "500000"))
+
+
+def _at_least_all_cores(rows: DataFrame, tasks: float) -> int:
+    return max(math.ceil(tasks), rows.sparkSession.sparkContext.defaultParallelism)

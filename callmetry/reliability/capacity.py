@@ -13,7 +13,7 @@ from callmetry.functions.calendar import (
     micros_in,
 )
 from callmetry.functions.numbers import floor_divide, shift_decimals
-from callmetry.operators.deduplication import distinct_calls
+from callmetry.operators.deduplication import SHARE, distinct_call_shares
 
 # The stretch of one model's timeline that a task sweeps at once. It must divide a day.
 _SWEEP_BLOCK = 15 * MINUTE
@@ -29,12 +29,12 @@ def peak_concurrency(logs: DataFrame) -> DataFrame:
     with nothing in flight; the calls still open from earlier blocks are added afterwards. A day
     of the busiest model is thus swept by many tasks.
     """
-    in_block = Window.partitionBy("model", "block").orderBy("moment")
+    # The frame is a range, so each row of a moment gets the level after all of its changes.
+    in_block = Window.partitionBy("block", "model").orderBy("moment")
     blocks = (
         _changes_in_flight(logs)
-        .withColumn("block", floor_divide(F.col("moment"), micros_in(_SWEEP_BLOCK)))
         .withColumn("level", F.sum("change").over(in_block))
-        .groupBy("model", "block")
+        .groupBy("block", "model")
         .agg(
             F.sum("change").alias("change"),
             F.sum("calls").alias("calls"),
@@ -62,6 +62,7 @@ def _changes_in_flight(logs: DataFrame) -> DataFrame:
 
     Calls are counted only at starts, so an end can move up to the next tick of the clock that
     stamps these. For logs in whole seconds that leaves one moment per second, at any volume.
+    A moment has at most one row from each share of the calls, and a task holds whole blocks.
     """
     timed = dated_rows(logs).where(F.col("latency_ms") > 0)
     start = epoch_micros("timestamp")
@@ -70,11 +71,14 @@ def _changes_in_flight(logs: DataFrame) -> DataFrame:
     end = start + duration + F.pmod(-duration, tick)
     is_start = F.col("change") == 1
     moment = F.when(is_start, F.col("start")).otherwise(F.col("end"))
+    calls, shares = distinct_call_shares(timed, "model", start.alias("start"), end.alias("end"))
     return (
-        distinct_calls(timed, "model", start.alias("start"), end.alias("end"))
-        .withColumn("change", F.explode(F.lit([1, -1])))
-        .groupBy("model", moment.alias("moment"))
+        calls.withColumn("change", F.explode(F.lit([1, -1])))
+        .groupBy(SHARE, "model", moment.alias("moment"))
         .agg(F.count_if(is_start).alias("calls"), F.sum("change").alias("change"))
+        .drop(SHARE)
+        .withColumn("block", floor_divide(F.col("moment"), micros_in(_SWEEP_BLOCK)))
+        .repartition(shares, "block", "model")
     )
 
 

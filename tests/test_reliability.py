@@ -2,8 +2,10 @@
 
 from datetime import date
 
+from callmetry.operators.deduplication import ROWS_PER_TASK
 from callmetry.reliability import capacity, errors, latency
 from tests.builders import after, rows
+from tests.comparison import shuffled_rows
 
 
 def test_only_the_very_next_call_within_a_minute_is_a_retry(make):
@@ -40,3 +42,14 @@ def test_concurrency_counts_calls_from_earlier_days_but_not_one_that_just_ended(
 def test_a_call_at_the_p95_is_not_slow(make):
     logs = make.logs(*({"latency_ms": float(n)} for n in range(21)), *[{"model": "b"}] * 30)
     assert rows(latency.slow_calls(logs), "latency_ms", "p95_latency_ms") == [(20.0, 19.0)]
+
+
+def test_concurrency_takes_more_tasks_for_more_calls_even_in_a_burst(spark, make, settings):
+    settings(ROWS_PER_TASK, "200")
+    steady = [{"timestamp": after(seconds=10 * n)} for n in range(4000)]
+    burst = [{"timestamp": after(seconds=50)}] * 2000
+    copies = [{"log_id": "flood", "timestamp": after(seconds=50)}] * 2000
+    with shuffled_rows(spark) as by_task:
+        found = rows(capacity.peak_concurrency(make.logs(*steady, *burst, *copies)))
+    assert found == [(date(2024, 6, 3), "a", 6001, 2002, after(seconds=50))]
+    assert max(by_task) < 1500
