@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from callmetry.functions import measures
 from callmetry.functions.calendar import MINUTE, SECOND, slot_of, week_of
 from callmetry.functions.nulls import or_unknown, or_zero, present
-from callmetry.operators.deduplication import distinct_calls, latest_per_key
+from callmetry.operators.deduplication import SHARE, distinct_call_shares, latest_per_key
 from callmetry.operators.lookups import computed_lookup
 from callmetry.sources.scratch import materialize
 
@@ -102,7 +102,7 @@ def review_queue(accounts: DataFrame, reviews: DataFrame) -> DataFrame:
 
     An account ``needs_review`` if it is unusual and no such review is finished or under way.
     """
-    week = F.col("week_start")
+    accounts, week = materialize(accounts), F.col("week_start")
     overlaps = (F.col("period_start") < F.date_add(week, 7)) & (F.col("period_end") >= week)
     covering = accounts.select("customer_id", week).join(reviews, "customer_id").where(overlaps)
     verdicts = covering.select(
@@ -118,23 +118,42 @@ def _weekly_signals(logs: DataFrame) -> DataFrame:
 
     Bursts are the most calls in a minute. Pace is the number of busy minutes: a script keeps
     calling, while an ordinary batch is over at once.
+
+    Few calls share a minute, so each step gets as many tasks as the calls have shares. Even the
+    busiest customer's week reaches its task as one row per minute.
     """
     dated = logs.where(present("customer_id", "timestamp"))
-    calls = distinct_calls(dated, "customer_id", "timestamp", "input_tokens", "is_success")
+    calls, shares = distinct_call_shares(
+        dated, "customer_id", "timestamp", "input_tokens", "is_success"
+    )
     log_tokens = F.log(F.when(F.col("input_tokens") > 0, F.col("input_tokens")))
     second = F.pmod(slot_of("timestamp", SECOND), 60).cast("int")
     seconds_used = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), second))
-    minutes = calls.groupBy(
-        "customer_id", week_of("timestamp").alias("week_start"), slot_of("timestamp", MINUTE)
-    ).agg(
-        measures.calls(),
-        measures.failures(),
-        (F.bit_count(seconds_used) >= _BUSY_SECONDS).alias("is_busy"),
-        F.count_if(F.hour("timestamp") < _NIGHT_ENDS_AT).alias("night_calls"),
-        F.sum(log_tokens).alias("log_tokens"),
-        F.count(log_tokens).alias("prompts"),
+    week = ["customer_id", "week_start"]
+    minute = [*week, "minute"]
+    sums = ["calls", "failures", "night_calls", "log_tokens", "prompts"]
+    minutes = (
+        calls.withColumns(
+            {"week_start": week_of("timestamp"), "minute": slot_of("timestamp", MINUTE)}
+        )
+        .groupBy(SHARE, *minute)
+        .agg(
+            measures.calls(),
+            measures.failures(),
+            seconds_used.alias("seconds"),
+            F.count_if(F.hour("timestamp") < _NIGHT_ENDS_AT).alias("night_calls"),
+            F.sum(log_tokens).alias("log_tokens"),
+            F.count(log_tokens).alias("prompts"),
+        )
+        .repartition(shares, *minute)
+        .groupBy(*minute)
+        .agg(
+            (F.bit_count(F.bit_or("seconds")) >= _BUSY_SECONDS).alias("is_busy"),
+            *(F.sum(name).alias(name) for name in sums),
+        )
+        .repartition(shares, *week)
     )
-    return minutes.groupBy("customer_id", "week_start").agg(
+    return minutes.groupBy(*week).agg(
         F.sum("calls").alias("calls"),
         F.log(F.max("calls")).alias("bursts"),
         F.log(F.greatest(F.count_if("is_busy"), F.lit(1))).alias("pace"),

@@ -8,10 +8,12 @@ import pandas as pd
 import pytest
 
 from callmetry.modelling import causal, queries, ratings, segments, unusual_behaviour
-from callmetry.schemas import USE_CASES
+from callmetry.operators.deduplication import ROWS_PER_TASK
+from callmetry.schemas import ACCOUNT_REVIEWS, USE_CASES
 from callmetry.sources.inputs import read_logs, read_profiles
 from tests.awkward_data import CATALOG
 from tests.builders import after, rows
+from tests.comparison import shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -229,3 +231,20 @@ def test_the_review_queue_agrees_with_the_verdicts_of_people(spark, large_sample
     assert queue.is_unusual[in_trouble].mean() > 0.7
     assert (reviewed.verdict != "cleared").mean() > 0.7
     assert queue.needs_review.equals(queue.is_unusual & queue.review_id.isna())
+
+
+def test_the_review_queue_takes_more_tasks_for_more_calls(spark, make, settings):
+    settings(ROWS_PER_TASK, "200")
+    steady = [
+        {"customer_id": customer, "timestamp": after(minutes=n)}
+        for customer in range(100)
+        for n in range(40)
+    ]
+    script = [{"customer_id": 0, "timestamp": after(seconds=n % 120)} for n in range(2000)]
+    logs, reviews = make.logs(*steady, *script), make.table(ACCOUNT_REVIEWS, [])
+    with shuffled_rows(spark) as by_task:
+        accounts = unusual_behaviour.unusual_accounts(logs, make.profiles({}))
+        queue = unusual_behaviour.review_queue(accounts, reviews).collect()
+    waiting = [(r.customer_id, r.calls, r.signal, r.value) for r in queue if r.needs_review]
+    assert waiting == [(0, 2040, "bursts", pytest.approx(np.log(1021)))]
+    assert len(queue) == 100 and max(by_task) < 600
