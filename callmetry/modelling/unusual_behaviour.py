@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from callmetry.functions import measures
 from callmetry.functions.calendar import MINUTE, SECOND, slot_of, week_of
 from callmetry.functions.nulls import or_unknown, or_zero, present
-from callmetry.operators.deduplication import SHARE, distinct_call_shares, latest_per_key
+from callmetry.operators.deduplication import SHARE, distinct_call_shares, latest_per_key, tasks_for
 from callmetry.operators.lookups import computed_lookup
 from callmetry.sources.scratch import materialize
 
@@ -182,7 +182,8 @@ def _with_own_means(weeks: DataFrame) -> DataFrame:
         F.coalesce(*(mean_of_others(name, span) for span in (so_far, ever))).alias(name)
         for name in SIGNALS
     ]
-    return weeks.withColumns({"weeks": F.count("*").over(ever), "own": F.struct(*means)})
+    histories = weeks.repartition(tasks_for(weeks), "customer_id")
+    return histories.withColumns({"weeks": F.count("*").over(ever), "own": F.struct(*means)})
 
 
 def _peer_medians(weeks: DataFrame) -> DataFrame:

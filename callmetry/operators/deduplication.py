@@ -16,7 +16,7 @@ from callmetry.sources.warehouse import partition_values
 # in a hundred other ids pass for one of them.
 _PAGE_BITS = 16
 
-# The session setting for the number of log rows among which one task looks for copies.
+# The session setting for the number of rows that one task holds to compare or sort them.
 ROWS_PER_TASK = "spark.callmetry.rowsPerTask"
 
 # The number of tasks is estimated from about this many ids for each, up to a share of all ids.
@@ -47,6 +47,11 @@ def distinct_call_shares(logs: DataFrame, *columns: Column | str) -> tuple[DataF
     return dealt.repartitionById(shares, SHARE).distinct(), shares
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Count a stored table, and tell how many tasks it fills at :data:`ROWS_PER_TASK` each."""
+    return _at_least_all_cores(rows, rows.count() / _rows_per_task(rows))
+
+
 def distinct_by_time(logs: DataFrame) -> DataFrame:
     """The distinct rows, in tasks of bounded size that each hold one stretch of time."""
     rows, tasks = _sized_for_tasks(logs)

@@ -248,3 +248,15 @@ def test_the_review_queue_takes_more_tasks_for_more_calls(spark, make, settings)
     waiting = [(r.customer_id, r.calls, r.signal, r.value) for r in queue if r.needs_review]
     assert waiting == [(0, 2040, "bursts", pytest.approx(np.log(1021)))]
     assert len(queue) == 100 and max(by_task) < 600
+
+
+def test_long_histories_of_quiet_accounts_are_compared_in_many_tasks(spark, make, settings):
+    settings(ROWS_PER_TASK, "200")
+    logs = make.logs(
+        *({"customer_id": c, "timestamp": after(weeks=n)} for c in range(200) for n in range(20))
+    )
+    profiles = make.profiles({}).hint("broadcast")
+    with shuffled_rows(spark) as by_task:
+        found = rows(unusual_behaviour.unusual_accounts(logs, profiles), "customer_id", "score")
+    assert found == [(customer, 0.0) for customer in range(200)]
+    assert max(by_task) < 1000
