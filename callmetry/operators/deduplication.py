@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callmetry.functions.nulls import is_true
-from callmetry.operators.lookups import is_small
+from callmetry.operators.lookups import is_small, shuffle_tasks
 from callmetry.sources.scratch import materialize
 from callmetry.sources.warehouse import partition_values
 
@@ -30,10 +30,14 @@ def distinct_calls(logs: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per ``log_id``, with that id and the given columns.
 
     Rows that share an id are copies, so a plain ``distinct`` is enough. Unlike ``dropDuplicates``
-    on the id, it needs no sort to carry text columns. The ids are read once right away.
+    on the id, it needs no sort to carry text columns. The ids are read once right away, and logs
+    too large for the tasks of an ordinary shuffle are dealt out to more.
     """
-    calls, _ = distinct_call_shares(logs, *columns)
-    return calls.drop(SHARE)
+    rows, needed = _sized_for_tasks(logs.select("log_id", *columns))
+    # Adaptive execution may merge an ordinary shuffle down to one task per core.
+    if needed <= min(shuffle_tasks(rows), _cores(rows)):
+        return rows.distinct()
+    return _distinct_in_shares(rows, max(needed, _cores(rows))).drop(SHARE)
 
 
 def distinct_call_shares(logs: DataFrame, *columns: Column | str) -> tuple[DataFrame, int]:
@@ -42,20 +46,20 @@ def distinct_call_shares(logs: DataFrame, *columns: Column | str) -> tuple[DataF
     A task holds all its calls in memory, so more logs make more shares and not larger ones. An
     aggregate whose keys include the share needs no further shuffle.
     """
-    rows, shares = _sized_for_tasks(logs.select("log_id", *columns))
-    dealt = rows.withColumn(SHARE, F.pmod(F.xxhash64("log_id"), shares).cast("int"))
-    return dealt.repartitionById(shares, SHARE).distinct(), shares
+    rows, needed = _sized_for_tasks(logs.select("log_id", *columns))
+    shares = max(needed, _cores(rows))
+    return _distinct_in_shares(rows, shares), shares
 
 
 def tasks_for(rows: DataFrame) -> int:
     """Count a stored table, and tell how many tasks it fills at :data:`ROWS_PER_TASK` each."""
-    return _at_least_all_cores(rows, rows.count() / _rows_per_task(rows))
+    return max(math.ceil(rows.count() / _rows_per_task(rows)), _cores(rows))
 
 
 def distinct_by_time(logs: DataFrame) -> DataFrame:
     """The distinct rows, in tasks of bounded size that each hold one stretch of time."""
-    rows, tasks = _sized_for_tasks(logs)
-    return rows.repartitionByRange(tasks, "timestamp", "log_id").distinct()
+    rows, needed = _sized_for_tasks(logs)
+    return rows.repartitionByRange(max(needed, _cores(rows)), "timestamp", "log_id").distinct()
 
 
 def unseen_calls(
@@ -125,6 +129,11 @@ def _bitmap_of(ids: DataFrame) -> tuple[DataFrame, Column]:
     return F.broadcast(materialize(bitmap)), is_marked
 
 
+def _distinct_in_shares(rows: DataFrame, shares: int) -> DataFrame:
+    dealt = rows.withColumn(SHARE, F.pmod(F.xxhash64("log_id"), shares).cast("int"))
+    return dealt.repartitionById(shares, SHARE).distinct()
+
+
 def _sized_for_tasks(rows: DataFrame) -> tuple[DataFrame, int]:
     """The rows, and the number of tasks that leaves each about :data:`ROWS_PER_TASK` of them.
 
@@ -139,12 +148,12 @@ def _sized_for_tasks(rows: DataFrame) -> tuple[DataFrame, int]:
     if floods:
         is_flood = is_true(F.col("log_id").isin(floods))
         rows = rows.where(~is_flood).union(rows.where(is_flood).distinct())
-    return rows, _at_least_all_cores(rows, (probes or 0) / per_task)
+    return rows, math.ceil((probes or 0) / per_task)
 
 
 def _rows_per_task(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_TASK, "500000"))
 
 
-def _at_least_all_cores(rows: DataFrame, tasks: float) -> int:
-    return max(math.ceil(tasks), rows.sparkSession.sparkContext.defaultParallelism)
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

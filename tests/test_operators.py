@@ -185,3 +185,14 @@ def test_rows_that_a_crowded_bitmap_marks_by_chance_are_not_dropped(spark, monke
     stored, ids = spark.range(4000).select(F.col("id").cast("int")), spark.range(0, 4000, 2)
     assert deduplication.near_ids(stored, ids).count() > 2000
     assert rows(deduplication.without_ids(stored, ids)) == [(n,) for n in range(1, 4000, 2)]
+
+
+def test_only_logs_too_large_for_an_ordinary_shuffle_are_dealt_out(make, settings):
+    logs = make.logs(*({"log_id": f"L{n % 4000}", "model": None} for n in range(6000)))
+    plain = logs.select("log_id", "model").distinct()
+    assert deduplication.distinct_calls(logs, "model").collect() == plain.collect()
+
+    settings(deduplication.ROWS_PER_TASK, "200")
+    dealt = deduplication.distinct_calls(logs, "model")
+    assert rows(dealt) == rows(plain)
+    assert max(rows(dealt.groupBy(F.spark_partition_id()).count(), "count")) < (250,)
